@@ -1,4 +1,4 @@
-"""Aggregate expressions that give null, instead of noise or an error, on degenerate groups."""
+"""Statistical expressions. The aggregates give null, instead of noise or an error, on degenerate groups."""
 
 from __future__ import annotations
 
@@ -17,3 +17,8 @@ def correlation(x: Column, y: Column, min_pairs: int = 2) -> Column:
     x, y = F.when(paired, x), F.when(paired, y)
     defined = (F.count(x) >= min_pairs) & varies(x) & varies(y)
     return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value held within two bounds, so that an outlier cannot dominate a fit. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

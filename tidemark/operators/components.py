@@ -1,16 +1,39 @@
 """Connected components of a graph given as a table of links.
 
-This is the alternating large-star / small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). The number of links never grows, and a chain of any length is flattened in a logarithmic number of passes. Each
-step is an aggregate and a join rather than a window, so Spark can split a hub with very many links between tasks.
+Each task first reduces the links it holds to stars, which settles every component that lies within one task. The rest
+is flattened by the alternating large-star / small-star method of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014): the number of links never grows, and a chain of any length takes a logarithmic number of passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
+from tidemark.operators.skew import with_group_totals
+
+# How many Arrow batches of links a task holds in memory at once.
+_BATCHES_AT_ONCE = 100
+
+
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and links between ``left`` and ``right``, the least node each one can reach."""
+    root = np.arange(node_count)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := root[root], root):
+            root = further
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return root
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,37 +41,42 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one sortable type. Direction, repeats and self-links do not matter.
     """
-    ends = [F.col(name) for name in links.columns]
-    edges = scratch.materialize(_proper(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))))
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    edges = edges.where(F.col("node") != F.col("root")).hint("rebalance", "node")
+    edges = scratch.materialize(edges.mapInArrow(_local_stars, edges.schema))
     while not _is_flat(edges):
-        edges = scratch.materialize(_small_star(_large_star(edges)))
+        edges = scratch.materialize(_small_star(scratch.materialize(_large_star(edges))))
     return edges
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:
     """Add the least ``key`` of each node's component as ``name``. A node without links is its own component."""
-    roots = component_roots(links).select(F.col("node").alias(key), F.col("root").alias(name))
+    roots = component_roots(links).toDF(key, name)
     return nodes.join(roots, key, "left").withColumn(name, F.coalesce(name, key))
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("node") != F.col("root")).distinct()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(held)
+        nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
+        root = least_connected(len(nodes), *(pc.index_in(end, nodes).to_numpy() for end in edges.columns))
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to its least neighbour."""
-    hops = edges.join(_least_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-    return hops.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    """Link each node's greater neighbours to the least of the node and its neighbours."""
+    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
+    around = with_group_totals(both_ways, "centre", "neighbour", least=(F.min, "neighbour"))
+    greater = around.where(F.col("neighbour") > F.col("centre"))
+    return greater.select("neighbour", F.least("centre", "least")).toDF("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
+    around = with_group_totals(edges, "node", "root", least=(F.min, "root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return around.select(moved, "least").toDF("node", "root").distinct()
 
 
 def _is_flat(edges: DataFrame) -> bool:

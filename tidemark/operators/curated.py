@@ -25,17 +25,33 @@ def current_assets(spans: DataFrame) -> DataFrame:
     return latest.select(schemas.DIM_ASSET.names)
 
 
-def daily_fact(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Staged prices with their returns, intraday range and the day's sentiment, plus ``previous_close``."""
+def label_history(prices: DataFrame) -> DataFrame:
+    """Each asset's symbol and name as numbered versions that never overlap. ``valid_to`` is exclusive."""
+    return (
+        features.with_run_number(prices, "symbol", "name")
+        .groupBy("asset_id", F.col("run").alias("version"), "symbol", "name")
+        .agg(F.min("date").alias("valid_from"), F.count("*").alias("staged_days"))
+        .withColumn("valid_to", F.lead("valid_from").over(features.asset_history("valid_from")))
+        .select("asset_id", "version", "symbol", "name", "valid_from", "valid_to", "staged_days")
+    )
+
+
+def with_daily_figures(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Add the returns, the intraday range and the day's sentiment to staged prices."""
     ranged = features.with_returns(prices).withColumn(
         "high_low_range", intraday_range(F.col("high"), F.col("low"), F.col("close"))
     )
-    return features.with_sentiment(ranged, sentiment).select(*schemas.DAILY_FACT.names, "previous_close")
+    return features.with_sentiment(ranged, sentiment)
+
+
+def daily_fact(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """The narrow fact, plus the ``previous_close`` that its returns were computed from."""
+    return with_daily_figures(prices, sentiment).select(*schemas.DAILY_FACT.names, "previous_close")
 
 
 def wide_fact(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     """The daily fact with rolling volatility, drawdown and regime."""
-    return features.with_rolling_risk(daily_fact(prices, sentiment)).select(schemas.WIDE_FACT.names)
+    return features.with_rolling_risk(with_daily_figures(prices, sentiment)).select(schemas.WIDE_FACT.names)
 
 
 def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -55,6 +55,12 @@ def with_returns(prices: DataFrame) -> DataFrame:
     )
 
 
+def one_day_returns(prices: DataFrame) -> DataFrame:
+    """``with_returns`` for the rows whose asset also has a row for the day before."""
+    days_since = F.datediff("date", F.lag("date").over(asset_history()))
+    return with_returns(prices.withColumn("days_since", days_since)).where(F.col("days_since") == 1).drop("days_since")
+
+
 def with_rolling_risk(returns: DataFrame) -> DataFrame:
     """Add both rolling volatilities, the distance from the rolling peak and the volatility regime.
 

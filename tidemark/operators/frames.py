@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +23,19 @@ def tagged(rows: DataFrame, **tags: str | int) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in tags.items()], "*")
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimiser drop the joins and unions it takes part in."""
+    return spark.range(0).limit(0).select().to(schema.toNullable())
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows, such as a report or model parameters. Sent through Arrow, they need no Python worker to be read."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    if not records:
+        return empty_frame(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def date_spine(spark: SparkSession, first: date, last: date, name: str = "date") -> DataFrame:
     """One row per day from ``first`` to ``last``, both included."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)

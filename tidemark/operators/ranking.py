@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import scratch
+from tidemark.operators.skew import with_group_totals
 
 # ``monotonically_increasing_id`` keeps the row's index within its partition in this many low bits.
 _ROW_BITS = 33
@@ -15,30 +19,36 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position``, counting from 1 without gaps in the given order.
 
     A range sort spreads the rows over many partitions, each numbers its own, and the sizes of the earlier partitions
-    are added. The checkpoint pins the partitions, so that a retried task cannot number them differently.
+    are added; those sizes are all that is collected. The checkpoint pins the partitions, so that a retried task cannot
+    number them differently.
     """
     numbered = scratch.checkpoint(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_slice", F.shiftright("position", _ROW_BITS))
-    size = F.col("count")
-    offsets = numbered.groupBy("_slice").count().select(
-        "_slice", (F.sum(size).over(Window.orderBy("_slice")) - size).alias("_offset")
-    )
-    # One offset per partition, so the broadcast does not grow with the rows.
-    return numbered.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns, (F.col("_offset") + F.col("position") % (1 << _ROW_BITS) + 1).alias("position")
-    )
+    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
+    return numbered.withColumn("position", start + F.col("position") % (1 << _ROW_BITS))
 
 
 def with_rank(rows: DataFrame, value: str, unique_key: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows with a strictly lower ``value``, nulls being lowest.
+    """Add ``rank``: 1 plus the number of rows with a strictly lower ``value``. Nulls come last.
 
-    ``unique_key`` lets the sort split a value that many rows share over several partitions.
+    ``unique_key`` spreads a value that many rows share over many tasks.
     """
-    numbered = with_position(rows, value, unique_key)
-    ranks = numbered.groupBy(F.col(value).alias("_value")).agg(F.min("position").alias("rank"))
-    return numbered.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).select(*rows.columns, "rank")
+    numbered = with_position(rows, F.asc_nulls_last(value), unique_key)
+    return with_group_totals(numbered, value, unique_key, rank=(F.min, "position")).drop("position")
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order with their ``position``. Each task forwards only its own best."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows of each group with their ``position``.
+
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1000), each task forwards only its own best of a
+    group, so the size of the group does not matter.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)

@@ -6,6 +6,8 @@ most one row per calendar day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,31 @@ PRICE_PRECEDENCE = (
 SENTIMENT_PRECEDENCE = ("_ingested_at", "_batch_id", "fear_greed_value", "classification")
 
 
+def price_precedence(through: str) -> tuple[str, ...]:
+    """The precedence columns up to ``through``.
+
+    Later ones only break ties between rows that agree on these. A caller that needs just the close therefore gets the
+    same value without reading and shuffling the other seven.
+    """
+    return PRICE_PRECEDENCE[: PRICE_PRECEDENCE.index(through) + 1]
+
+
 def _typed_prices(raw: DataFrame) -> DataFrame:
     """Dates and amounts may arrive as text; what cannot be read becomes null."""
-    types = {"date": "date", **dict.fromkeys(AMOUNTS, "double")}
-    return raw.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+    found = dict(raw.dtypes)
+    wanted = {"date": "date", **dict.fromkeys(AMOUNTS, "double")}
+    casts = {name: F.col(name).try_cast(kind) for name, kind in wanted.items() if found.get(name) != kind}
+    return raw.withColumns(casts) if casts else raw
 
 
-def _finite_amounts(prices: DataFrame) -> DataFrame:
-    return prices.withColumns({name: finite_or_null(F.col(name)) for name in AMOUNTS})
+def _finite_amounts() -> dict[str, Column]:
+    return {name: finite_or_null(F.col(name)) for name in AMOUNTS}
 
 
 def normalize_prices(raw: DataFrame) -> DataFrame:
     """Canonical ids, symbols and names, with NaN and infinite amounts as null. No row is dropped."""
     labels = {"asset_id": asset_key(F.col("asset_id")), "symbol": F.upper(F.trim("symbol")), "name": F.trim("name")}
-    return _finite_amounts(_typed_prices(raw)).withColumns(labels)
+    return _typed_prices(raw).withColumns(labels | _finite_amounts())
 
 
 def is_valid_price() -> Column:
@@ -67,36 +80,43 @@ def valid_prices(raw: DataFrame) -> DataFrame:
     return normalize_prices(_typed_prices(raw).where(is_valid_price()))
 
 
-def _first_delivery(stamp: str) -> Column:
-    """The earliest stamp of a key. Inside a struct a missing stamp counts as earliest instead of being skipped."""
-    return F.min(F.struct(stamp))[stamp].alias("_first_ingested_at")
+def candidates(raw: DataFrame) -> DataFrame:
+    """The valid deliveries as staged rows that have not competed yet."""
+    return valid_prices(raw).withColumn("_first_ingested_at", F.col("_ingested_at"))
+
+
+def winners(staged: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """The best of the rows offered for each asset and day, with the stamp of the key's first delivery.
+
+    Winners can compete again with new candidates, in any order and any number of times, with the same outcome.
+    """
+    # Inside a struct a missing stamp counts as the earliest instead of being skipped.
+    first_delivery = F.min(F.struct("_first_ingested_at"))["_first_ingested_at"]
+    return best_per_key(staged, ASSET_DAY, precedence, first_delivery.alias("_first_ingested_at"))
 
 
 def stage_prices(raw: DataFrame, through: str = PRICE_PRECEDENCE[-1]) -> DataFrame:
-    """The winning valid delivery per asset and day. An invalid newer delivery never hides a valid older one.
+    """The winning valid delivery per asset and day, in the columns of ``price_precedence(through)``.
 
-    The result holds the precedence columns up to ``through``. Later ones only break ties between rows that agree on
-    those, so a caller that needs just the close can spare reading and shuffling the other seven.
+    An invalid newer delivery never hides a valid older one.
     """
-    precedence = PRICE_PRECEDENCE[: PRICE_PRECEDENCE.index(through) + 1]
-    return best_per_key(valid_prices(raw), ASSET_DAY, precedence, _first_delivery("_ingested_at"))
+    return winners(candidates(raw), price_precedence(through))
 
 
-def combine_staged_prices(left: DataFrame, right: DataFrame) -> DataFrame:
-    """What ``stage_prices`` would give over the deliveries behind two staged tables stamped with ``_processed_at``."""
-    precedence = (*PRICE_PRECEDENCE, "_processed_at")
-    return best_per_key(left.unionByName(right), ASSET_DAY, precedence, _first_delivery("_first_ingested_at"))
+def stage_prices_as_delivered(raw: DataFrame, through: str = PRICE_PRECEDENCE[-1]) -> DataFrame:
+    """The latest delivery per exact id and date, valid or not, with its text untouched. Null is a key value too."""
+    prices = _typed_prices(raw).withColumns({**_finite_amounts(), "_first_ingested_at": F.col("_ingested_at")})
+    return winners(prices, price_precedence(through))
 
 
-def stage_prices_as_delivered(raw: DataFrame) -> DataFrame:
-    """The latest delivery per exact id and date, valid or not, with its text untouched. Null is a key like any other."""
-    prices = _finite_amounts(_typed_prices(raw))
-    return best_per_key(prices, ASSET_DAY, PRICE_PRECEDENCE, _first_delivery("_ingested_at"))
+def positive_closes(staged: DataFrame) -> DataFrame:
+    """Hide the missing and non-positive closes that uncleaned staging lets through."""
+    return staged.where(F.col("close") > 0)
 
 
 def price_view(staged: DataFrame) -> DataFrame:
-    """The fixed columns that models may rely on, without the non-positive closes that uncleaned staging lets through."""
-    return staged.where(F.col("close") > 0).select(schemas.STAGED_PRICES.names)
+    """The fixed columns and the positive closes that models may rely on."""
+    return positive_closes(staged).select(schemas.STAGED_PRICES.names)
 
 
 def _typed_sentiment(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exchange trades: validity, removal of redelivered copies, and price bars that can be merged."""
+"""Exchange trades: validity, removal of redelivered copies, and daily price bars."""
 
 from __future__ import annotations
 
@@ -10,15 +10,19 @@ from tidemark.functions.market import is_positive
 TRADE_SOURCE = "trade_feed"
 
 
+def valid_ticks(ticks: DataFrame) -> DataFrame:
+    """The messages with a finite positive price and quantity, copies included, and the ``date`` they were traded on."""
+    valid = ticks.where(is_positive(F.col("price")) & is_positive(F.col("quantity")))
+    return valid.withColumn("date", F.col("traded_at").cast("date"))
+
+
 def valid_trades(ticks: DataFrame, *columns: str) -> DataFrame:
-    """Each trade with a finite positive price and quantity once: its id, asset, time, ``date`` and ``columns``.
+    """Each valid trade once: its id, asset, time, ``date`` and ``columns``.
 
     The feed delivers at least once and copies are identical, so a plain ``distinct`` removes them. It is spread by
     trade, not by asset, and only the columns asked for are shuffled.
     """
-    valid = ticks.where(is_positive(F.col("price")) & is_positive(F.col("quantity")))
-    trades = valid.select("trade_id", "asset_id", "traded_at", *columns).distinct()
-    return trades.withColumn("date", F.col("traded_at").cast("date"))
+    return valid_ticks(ticks).select("trade_id", "asset_id", "traded_at", "date", *columns).distinct()
 
 
 def notional() -> Column:
@@ -27,7 +31,7 @@ def notional() -> Column:
 
 
 def tick() -> Column:
-    """A trade as one value that sorts in trading order, so ``min`` and ``max`` give a group's first and last trade."""
+    """A trade as one value that sorts in trading order: ``min`` and ``max`` give a group's first and last trade."""
     return F.struct("traded_at", "trade_id", "price")
 
 

@@ -38,20 +38,21 @@ def upsert(
     values = [name for name in source.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("key"), F.struct(*values).alias(side))
+        return rows.select(*[F.col(key).alias(f"{side}_{key}") for key in keys], F.struct(*values).alias(side))
 
     old, new = F.col("old"), F.col("new")
     matched = F.lit(UPDATED)
     if compare:
         unchanged = F.struct(*[old[name] for name in compare]) == F.struct(*[new[name] for name in compare])
         matched = F.when(unchanged, SAME).otherwise(CHANGED)
+    merged = {key: F.coalesce(f"new_{key}", f"old_{key}") for key in keys}
+    merged |= {name: (F.coalesce(old, new) if name in insert_only else F.coalesce(new, old))[name] for name in values}
+    same_key = [F.col(f"old_{key}").eqNullSafe(F.col(f"new_{key}")) for key in keys]
     return (
         packed(target, "old")
-        .join(packed(source, "new"), "key", "full")
+        .join(packed(source, "new"), same_key, "full")
         .select(
-            "key.*",
-            *[(F.coalesce(old, new) if name in insert_only else F.coalesce(new, old))[name].alias(name) for name in values],
+            *[merged[name].alias(name) for name in source.columns],
             F.when(old.isNull(), INSERTED).when(new.isNull(), KEPT).otherwise(matched).alias("action"),
         )
-        .select(*source.columns, "action")
     )

@@ -55,8 +55,13 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 
 def read_price_export(spark: SparkSession, path: str) -> DataFrame:
     """``parse_price_lines`` over CSV files, with each line's ``file_name``. Large files are split between tasks."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return parse_price_lines(lines)
+    line = F.regexp_replace("value", r"\r\z", "").alias("line")
+    return parse_price_lines(spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_name"), line))
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Turn exports that were archived as a table with one ``line`` per row back into a new folder of files."""
+    lines.select("line").write.text(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,7 +1,11 @@
-"""The lake: RAW, STAGED and CURATED tables under one root, and an OPS layer for quarantines and reports."""
+"""The lake: RAW, STAGED and CURATED tables under one root.
+
+Beside them, SERVING holds the dashboard's data and OPS the quarantines and reports.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
+from tidemark.functions.times import utc_now
 from tidemark.operators import curated, staging
 from tidemark.schemas import declare
 from tidemark.sources.files import Files
-from tidemark.sources.tables import Partitioning, Table, TableSpec, latest_manifest
+from tidemark.sources.tables import Partitioning, Table, TableSpec, Written, latest_manifest
 
-RAW, STAGED, CURATED, OPS = LAYERS = ("RAW", "STAGED", "CURATED", "OPS")
+RAW, STAGED, CURATED, SERVING, OPS = LAYERS = ("RAW", "STAGED", "CURATED", "SERVING", "OPS")
 
 # RAW is checked and deduplicated by load day. The other layers change mostly in their latest month.
 BY_INGEST_DAY = Partitioning("_ingested_at", "day")
@@ -67,6 +72,14 @@ class Lake:
         """The current rows of a table or view."""
         return _VIEWS[spec.name](self) if is_view(spec) else self.table(spec).read()
 
+    def publish(self, layer: str, name: str, rows: DataFrame) -> Written:
+        """Replace a table that has no declared schema of its own, such as a report, with ``rows``."""
+        return self.table(TableSpec(layer, name, rows.schema)).replace(rows)
+
+    def new_folder(self, area: str, name: str) -> str:
+        """An unused path for files that are not a table, such as exports and models. Names sort by creation time."""
+        return f"{self.path(area, name)}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def staged_prices(self) -> DataFrame:
         """The staging view of prices that the curated models are built on."""
         return staging.price_view(self.read(STG_PRICES))

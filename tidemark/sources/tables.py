@@ -1,9 +1,9 @@
 """Parquet tables whose writes take effect whole or not at all.
 
-Spark's own overwrite deletes the old files before the new ones exist, and its append can stop half done. Here every
-write goes to a new folder and is then published by a numbered manifest listing the folders that make up the table. A
-stopped job therefore leaves the previous table readable, a job may read the table it replaces, and a merge rewrites only
-the partitions it touches. Nothing is ever deleted. A table is meant to have one writer at a time.
+Spark's own overwrite deletes the old files before the new ones exist, and its append can stop half done. Here Spark
+writes to a new folder, and a small numbered manifest then names the folders that make up the table. A stopped job
+therefore leaves the previous table readable, a job may read the table it replaces, and a merge rewrites only the
+partitions it touches. Nothing is ever deleted. A table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
+from tidemark.operators.frames import empty_frame
 from tidemark.sources.files import Files
 
 Marks = Mapping[str, int]
 
 _PARTITION_COLUMN = "_partition"
-_UNPARTITIONED = "*"
+_WHOLE_TABLE = "*"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _DATA_PREFIX = "data-"
 
@@ -42,10 +44,6 @@ class Partitioning:
         day = F.col(self.column).cast("date")
         return day if self.unit == "day" else F.trunc(day, "month")
 
-    def name(self) -> Column:
-        """The name of a row's partition: its first day in ISO form, as Spark spells it in folder names."""
-        return F.coalesce(self.first_day().cast("string"), F.lit(_UNDATED))
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -61,14 +59,21 @@ class TableSpec:
     def stored_schema(self) -> StructType:
         return schemas.declare(self.schema, self.bookkeeping)
 
+    def partition_name(self) -> Column:
+        """The name of a row's partition: its first day in ISO form, as Spark spells it in folder names."""
+        if self.partitioning is None:
+            return F.lit(_WHOLE_TABLE)
+        return F.coalesce(self.partitioning.first_day().cast("string"), F.lit(_UNDATED))
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its folders by partition, and the ``marks`` in which jobs note their progress."""
+    """One version of a table: its folders by partition, data ``attached`` in place, and jobs' progress ``marks``."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    attached: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -98,7 +103,10 @@ def latest_manifest(files: Files, table_path: str) -> Manifest:
 
 
 class Table:
-    """A table stored under ``path``. Reading one that was never written gives no rows."""
+    """A table stored under ``path``.
+
+    One that was never written has no rows. A frame that was read from it is not changed by later writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -109,105 +117,115 @@ class Table:
     def manifest(self) -> Manifest:
         return latest_manifest(self._files, self.path)
 
-    def exists(self) -> bool:
-        return self.manifest().version > 0
+    def read(self, *, bookkeeping: bool = False) -> DataFrame:
+        """All current rows."""
+        current = self.manifest()
+        schema = self.spec.stored_schema if bookkeeping else self.spec.schema
+        return self._scan(schema, current.folders.values(), current.attached)
 
-    def read(self, partitions: Collection[str] | None = None, *, bookkeeping: bool = False) -> DataFrame:
-        """The current rows, or only those of the named partitions. Later writes do not change the result."""
-        folders = self.manifest().folders
-        if partitions is not None:
-            folders = {name: paths for name, paths in folders.items() if name in partitions or name == _UNPARTITIONED}
-        rows = self._scan(folders)
-        if partitions is not None and self.spec.partitioning and _UNPARTITIONED in folders:
-            rows = rows.where(self.spec.partitioning.name().isin(list(partitions)))
-        return rows if bookkeeping else rows.select(self.spec.schema.names)
-
-    def read_recent(self, since: date) -> DataFrame:
-        """Skip the partitions that end before ``since``, but never the newest one. Rows are not filtered."""
+    def read_since(self, day: date) -> DataFrame:
+        """Skip the partitions that end before ``day``, but never the newest one. Rows are not filtered."""
+        current = self.manifest()
+        dated = sorted(set(current.folders) - {_UNDATED})
+        started = [name for name in dated if name <= day.isoformat()]
+        recent = dated[max(len(started) - 1, 0) :]
+        return self._scan(self.spec.schema, [current.folders[name] for name in recent], current.attached)
+
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows written to the named partitions, with their bookkeeping. Attached data is in no partition."""
         folders = self.manifest().folders
-        dated = sorted(set(folders) - {_UNPARTITIONED, _UNDATED})
-        outdated = [name for name in dated if name <= since.isoformat()][:-1]
-        recent = {name: paths for name, paths in folders.items() if name not in {*outdated, _UNDATED}}
-        return self._scan(recent).select(self.spec.schema.names)
+        return self._scan(self.spec.stored_schema, [paths for name, paths in folders.items() if name in names])
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows."""
+        return set(self.manifest().folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: at most one name per calendar day."""
         if self.spec.partitioning is None:
-            return {_UNPARTITIONED}
-        return {name for (name,) in rows.select(self.spec.partitioning.name()).distinct().collect()}
+            return {_WHOLE_TABLE}
+        first_days = rows.select(self.spec.partitioning.first_day().alias(self.spec.partitioning.column)).distinct()
+        return {name for (name,) in first_days.select(self.spec.partition_name()).collect()}
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         current = self.manifest()
         if current.version == 0:
-            self._publish(current, {}, {})
+            self._publish(current)
 
     def attach(self, parquet_path: str) -> None:
         """Make existing Parquet data part of the table without copying it. Attaching it again changes nothing."""
         current = self.manifest()
-        path = Files(self.spark, parquet_path).absolute(parquet_path)
-        mark = f"attached:{path}"
-        if mark not in current.marks:
-            self._publish(current, _combined(current.folders, {_UNPARTITIONED: [path]}), {**current.marks, mark: 1})
+        files = Files(self.spark, parquet_path)
+        if not files.exists(parquet_path):
+            raise FileNotFoundError(parquet_path)
+        if (path := files.absolute(parquet_path)) not in current.attached:
+            self._publish(replace(current, attached=[*current.attached, path]))
+
+    def mark(self, marks: Marks) -> None:
+        """Note progress without changing any row."""
+        self._publish(self.manifest(), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
         """Add rows and set ``marks`` in one step. Adding nothing leaves the version as it is."""
         current = self.manifest()
-        folders, written = self._write(rows)
-        if folders or marks or current.version == 0:
-            self._publish(current, _combined(current.folders, folders), {**current.marks, **(marks or {})})
+        added, written = self._write(rows)
+        if added or marks or current.version == 0:
+            grown = {name: current.folders.get(name, []) + paths for name, paths in added.items()}
+            self._publish(replace(current, folders=current.folders | grown), marks)
         return written
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> Written:
         """Replace all rows and all marks."""
         current = self.manifest()
         folders, written = self._write(rows)
-        self._publish(current, folders, dict(marks or {}))
+        self._publish(Manifest(current.version, folders=folders), marks)
         return written
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Make ``rows`` the whole content of the named partitions and set ``marks`` in one step."""
+    def replace_partitions(self, names: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Make ``rows`` the whole content of the named partitions and set ``marks`` in one step.
+
+        Rows may also open new partitions, but none may fall in a stored partition that was not named.
+        """
         current = self.manifest()
-        if self.spec.partitioning and _UNPARTITIONED in current.folders:
+        if current.attached:
             raise ValueError(f"{self.spec.name} has attached data outside its partitions; compact it first")
         folders, written = self._write(rows)
-        if strays := set(folders) - set(partitions):
+        kept = {name: paths for name, paths in current.folders.items() if name not in names}
+        if strays := kept.keys() & folders.keys():
             raise ValueError(f"rows for {self.spec.name} fall outside the replaced partitions: {sorted(strays)}")
-        kept = {name: paths for name, paths in current.folders.items() if name not in partitions}
-        self._publish(current, kept | folders, {**current.marks, **(marks or {})})
+        self._publish(replace(current, folders=kept | folders), marks)
         return written
 
     def compact(self) -> Written:
         """Rewrite the partitions that appends have scattered over several folders, and take in attached data."""
         current = self.manifest()
-        if self.spec.partitioning and _UNPARTITIONED in current.folders:
+        if current.attached:
             return self.replace(self.read(bookkeeping=True), current.marks)
         scattered = {name for name, paths in current.folders.items() if len(paths) > 1}
-        return self.replace_partitions(scattered, self.read(scattered, bookkeeping=True))
+        return self.replace_partitions(scattered, self.read_partitions(scattered))
 
     def unused_folders(self) -> list[str]:
         """Data folders the current version does not use. Their owner may remove them once no job is running."""
-        used = {path.split("/")[0] for paths in self.manifest().folders.values() for path in paths}
+        used = {path.split("/")[0] for path in chain(*self.manifest().folders.values())}
         names = self._files.names_in(self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in used]
 
-    def _scan(self, folders: Mapping[str, list[str]]) -> DataFrame:
-        schema = self.spec.stored_schema
-        listed = [path for paths in folders.values() for path in paths]
-        if not listed:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        paths = [f"{self.path}/{path}" if path.startswith(_DATA_PREFIX) else path for path in listed]
+    def _scan(self, schema: StructType, folders: Iterable[list[str]], attached: Iterable[str] = ()) -> DataFrame:
+        paths = [*(f"{self.path}/{folder}" for folder in chain(*folders)), *attached]
+        if not paths:
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], Written]:
         folder = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        absent = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.bookkeeping if f.name not in rows.columns}
-        rows = rows.withColumns(absent).select(self.spec.stored_schema.names).to(self.spec.stored_schema)
+        given = [name for name in self.spec.bookkeeping.names if name in rows.columns]
+        rows = rows.select(*self.spec.schema.names, *given).to(self.spec.stored_schema)
         counter = Observation()
         if self.spec.partitioning is None:
             rows.observe(counter, F.count("*").alias("rows")).write.parquet(target)
-            folders = {_UNPARTITIONED: [folder]} if counter.get["rows"] else {}
+            folders = {_WHOLE_TABLE: [folder]} if counter.get["rows"] else {}
         else:
             # Rebalancing sizes the files: it joins small partitions and splits a large one over many tasks.
             rows = rows.withColumn(_PARTITION_COLUMN, self.spec.partitioning.first_day())
@@ -215,12 +233,13 @@ class Table:
             rows.write.partitionBy(_PARTITION_COLUMN).parquet(target)
             names = [name for name in self._files.names_in(target) if name.startswith(f"{_PARTITION_COLUMN}=")]
             folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        return folders, Written(self._scan(folders), counter.get["rows"])
-
-    def _publish(self, current: Manifest, folders: dict[str, list[str]], marks: dict[str, int]) -> None:
-        manifest = Manifest(current.version + 1, self.spec.schema.jsonValue(), folders, marks)
+        return folders, Written(self._scan(self.spec.stored_schema, folders.values()), counter.get["rows"])
+
+    def _publish(self, changed: Manifest, marks: Marks | None = None) -> None:
+        manifest = replace(
+            changed,
+            version=changed.version + 1,
+            schema=self.spec.schema.jsonValue(),
+            marks={**changed.marks, **(marks or {})},
+        )
         self._files.publish_text(_manifest_path(self.path, manifest.version), json.dumps(asdict(manifest)))
-
-
-def _combined(old: Mapping[str, list[str]], new: Mapping[str, list[str]]) -> dict[str, list[str]]:
-    return {name: old.get(name, []) + new.get(name, []) for name in sorted({*old, *new})}
