@@ -75,7 +75,8 @@ def forecast_volatility(risk: DataFrame, cutoff: date) -> Forecast:
     if not training.isEmpty():
         label = clamp(_log_volatility(F.col("outcome")) - month, -1.5, 1.5)
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training.withColumn("label", label))
-        recent, predicted = model.transform(recent), F.exp(month + F.col("prediction"))
+        recent = model.transform(recent)
+        predicted = F.greatest(F.exp(month + F.col("prediction")) - _LEAST_VOLATILITY, F.lit(0.0))
     rows = recent.select("asset_id", "date", "outcome", "current", predicted)
     rows = rows.toDF("asset_id", "date", "actual", "naive", "predicted")
     errors = rows.agg(*[F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("predicted", "naive")]).first()

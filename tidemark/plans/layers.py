@@ -1,4 +1,4 @@
-"""Setting up the layers and verifying what they hold."""
+"""Setting up the layers, verifying what they hold and keeping them tidy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.frames import tagged, union_all
+from tidemark.operators.frames import small_frame, tagged, union_all
+from tidemark.schemas import declare
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import CORE_OBJECTS, RAW_PRICES, RAW_SENTIMENT, Lake, is_view
 from tidemark.sources.tables import TableSpec
@@ -23,10 +24,13 @@ def import_history(lake: Lake, inputs: Inputs, specs: Sequence[TableSpec] = (RAW
     """Make the inputs' RAW tables part of the lake's, unchanged and only once. Parquet is used in place, not copied."""
     for spec in specs:
         table, path = lake.table(spec), inputs.path(spec.name)
+        source = Files(lake.spark, path).absolute(path)
+        if source in table.manifest().marks:
+            continue
         if inputs.file_format == "parquet":
-            table.attach(path)
-        elif path not in table.manifest().marks:
-            table.append(inputs.read(spec.name), {path: 1})
+            table.attach(path, {source: 1})
+        else:
+            table.append(inputs.read(spec.name), {source: 1})
 
 
 def _row_counts(lake: Lake, specs: Sequence[TableSpec]) -> DataFrame:
@@ -51,3 +55,14 @@ def verify(lake: Lake) -> DataFrame:
     """The row count of each object that a full build fills, and whether it is OK or EMPTY."""
     status = F.when(F.col("row_count") > 0, "OK").otherwise("EMPTY")
     return _row_counts(lake, CORE_OBJECTS).select("layer", "table_name", "row_count", status.alias("status"))
+
+
+def compact(lake: Lake) -> DataFrame:
+    """Join the small files that appends leave in RAW, and list the folders that no table uses any more.
+
+    Nothing is deleted here, because a running job may still be reading an older version.
+    """
+    for spec in (RAW_PRICES, RAW_SENTIMENT):
+        lake.table(spec).compact()
+    unused = [(spec.name, folder) for spec in lake.objects() for folder in lake.table(spec).unused_folders()]
+    return small_frame(lake.spark, unused, declare(table_name="string", unused_folder="string"))

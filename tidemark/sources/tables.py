@@ -153,14 +153,12 @@ class Table:
         if current.version == 0:
             self._publish(current)
 
-    def attach(self, parquet_path: str) -> None:
-        """Make existing Parquet data part of the table without copying it. Attaching it again changes nothing."""
-        current = self.manifest()
-        files = Files(self.spark, parquet_path)
+    def attach(self, parquet_path: str, marks: Marks | None = None) -> None:
+        """Make existing Parquet data part of the table without copying it, and set ``marks`` in the same step."""
+        current, files = self.manifest(), Files(self.spark, parquet_path)
         if not files.exists(parquet_path):
             raise FileNotFoundError(parquet_path)
-        if (path := files.absolute(parquet_path)) not in current.attached:
-            self._publish(replace(current, attached=[*current.attached, path]))
+        self._publish(replace(current, attached=[*current.attached, files.absolute(parquet_path)]), marks)
 
     def mark(self, marks: Marks) -> None:
         """Note progress without changing any row."""
