@@ -45,7 +45,7 @@ def test_equal_values_share_a_rank_even_when_they_span_partitions(scattered):
 
 def test_group_totals_spread_a_dominant_group_over_all_tasks(scattered):
     rows = scattered.range(9000).withColumn("group", F.when(F.col("id") < 10, "small"))
-    totals = with_group_totals(rows, "group", "id", size=(F.sum, F.lit(1)), least=(F.min, "id"))
+    totals = with_group_totals(rows, ["group"], "id", size=(F.sum, F.lit(1)), least=(F.min, "id"))
     assert_same_rows(totals.groupBy("group", "size", "least").count(), [("small", 10, 0, 10), (None, 8990, 10, 8990)])
     assert max(count for _, count in totals.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 3
 

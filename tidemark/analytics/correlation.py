@@ -119,6 +119,6 @@ def clusters(
     assets = union_all([series.select("asset_id"), linked]).groupBy("asset_id")
     assets = assets.agg(F.zeroifnull(F.sum("links")).alias("links"))
     members = with_component(assets, "asset_id", linked.select("asset_id", "anchor"), "cluster_id")
-    return with_group_totals(members, "cluster_id", "asset_id", cluster_size=(F.sum, F.lit(1))).select(
+    return with_group_totals(members, ["cluster_id"], "asset_id", cluster_size=(F.sum, F.lit(1))).select(
         "asset_id", "cluster_id", "cluster_size", "links"
     )

@@ -18,11 +18,11 @@ def identity_groups(prices: DataFrame) -> DataFrame:
     names = scratch.materialize(
         prices.groupBy("asset_id", F.lower("name").alias("name")).agg(F.max("date").alias("last_date"))
     )
-    bearers = with_group_totals(names.where(F.col("name") != ""), "name", "asset_id", least=(F.min, "asset_id"))
+    bearers = with_group_totals(names.where(F.col("name") != ""), ["name"], "asset_id", least=(F.min, "asset_id"))
     assets = names.groupBy("asset_id").agg(F.max("last_date").alias("last_date"))
     groups = with_group_totals(
         with_component(assets, "asset_id", bearers.select("asset_id", "least"), "group_id"),
-        "group_id",
+        ["group_id"],
         "asset_id",
         group_size=(F.sum, F.lit(1)),
         current=(F.min, F.struct(-F.unix_date("last_date"), "asset_id")),

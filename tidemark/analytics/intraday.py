@@ -56,15 +56,12 @@ def hourly_features(ticks: DataFrame) -> DataFrame:
         .agg(F.max(tick())["price"].alias("close"))
     )
     close, frame = F.col("close"), features.last_rows(HOURLY_FRAME_ROWS, "hour_start")
-    return (
-        closes.withColumn("previous_close", F.lag(close).over(features.asset_history("hour_start")))
-        .select(*closes.columns, market.log_return(close, F.col("previous_close")).alias("log_return"))
-        .withColumns(
-            {
-                "volatility_24h": F.stddev_samp("log_return").over(frame),
-                "drawdown_24h": market.drawdown(close, F.max(close).over(frame)),
-            }
-        )
+    returns = closes.withColumn("log_return", F.log(close / F.lag(close).over(features.asset_history("hour_start"))))
+    return returns.withColumns(
+        {
+            "volatility_24h": F.stddev_samp("log_return").over(frame),
+            "drawdown_24h": market.drawdown(close, F.max(close).over(frame)),
+        }
     )
 
 
@@ -80,14 +77,14 @@ def realized_volatility(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
     crosses into a slot is added afterwards, from the slots' first and last ticks. The length of the slots limits how
     much one task sorts and has no effect on the result.
     """
-    slot = Window.partitionBy("asset_id", "slot").orderBy("traded_at", "trade_id")
+    slot = Window.partitionBy(*ASSET_DAY, "slot").orderBy("traded_at", "trade_id")
     move, pause = _step(F.col("previous"), F.col("tick"))
     slots = (
         valid_trades(ticks, "price")
         .withColumn("slot", times.slot_start(F.col("traded_at"), slot_minutes))
         .withColumn("previous", F.struct(*[F.lag(name).over(slot).alias(name) for name in ("traded_at", "price")]))
         .withColumn("tick", tick())
-        .groupBy("asset_id", "slot")
+        .groupBy(*ASSET_DAY, "slot")
         .agg(
             F.min("tick").alias("tick"),
             F.max("tick").alias("last_tick"),
@@ -100,8 +97,8 @@ def realized_volatility(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
     returns = F.sum("returns") + F.count(pause)
     squares = F.sum(F.zeroifnull("squares") + F.zeroifnull(move * move))
     return (
-        slots.withColumn("previous", F.lag("last_tick").over(features.asset_history("slot")))
-        .groupBy("asset_id", F.col("slot").cast("date").alias("date"))
+        slots.withColumn("previous", F.lag("last_tick").over(features.asset_history("tick")))
+        .groupBy(*ASSET_DAY)
         .agg(
             returns.alias("returns"),
             F.when(returns > 0, F.sqrt(squares)).alias("realized_volatility"),

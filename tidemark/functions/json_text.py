@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MISFIT = "_misfit"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_json_text"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -19,29 +17,38 @@ _STRING_TAG = "s"
 _TYPE_BY_FIRST_CHARACTER = {"[": "array", "{": "object", _STRING_TAG: "string", "t": "boolean", "f": "boolean"}
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether the whole text is exactly one JSON object. Never null.
+def parse(text: Column, *declared: str) -> Column:
+    """Parse the ``declared`` fields (DDL) of an object, for ``fits`` and ``fields`` to examine.
 
-    The text is parsed as the first element of a list whose second element is an end mark. The parser finds the mark in
-    second place only if the text is one complete value with nothing after it.
+    The text is parsed as the first item of a list whose second item is an end mark. The parser finds the mark in second
+    place only if the text is one complete value with nothing after it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    marks = F.from_json(wrapped, f"array<struct<{_END_MARK}:boolean>>", _STRICT)[_END_MARK]
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.array_position(marks, True) == 2), F.lit(False))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    item = ", ".join([*declared, f"{_END_MARK} boolean"])
+    return F.from_json(
+        wrapped, f"items array<struct<{item}>>, misfit string", {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
+    )
+
+
+def fields(parsed: Column) -> Column:
+    """The declared fields of a ``parse`` result."""
+    return F.get(parsed["items"], 0).dropFields(_END_MARK)
 
 
-def read_fields(text: Column, fields: str) -> Column:
-    """The declared ``fields`` (DDL) of an object, plus ``MISFIT``, which is set if one of them has another shape."""
-    return F.from_json(text, f"{fields}, {MISFIT} string", {**_STRICT, "columnNameOfCorruptRecord": MISFIT})
+def fits(parsed: Column) -> Column:
+    """Whether a ``parse`` result came from exactly one object whose fields have the declared shapes. Never null."""
+    one_object = F.get(parsed["items"], 0).isNotNull() & (F.array_position(parsed["items"][_END_MARK], True) == 2)
+    return (one_object & parsed["misfit"].isNull()).eqNullSafe(True)
 
 
-def _tag_strings(text: Column) -> Column:
-    """Prefix every string literal, so that a value rendered as text still shows whether it was a string."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is exactly one JSON object. Never null."""
+    return F.forall(F.array(parse(text)), fits)
 
 
-def _untag(tagged: Column) -> Column:
-    return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
+def string_or_null(value: Column) -> Column:
+    """The text of a field declared as ``variant``, if it was a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def _json_type(tagged: Column) -> Column:
@@ -54,24 +61,24 @@ def _json_type(tagged: Column) -> Column:
 def members(text: Column) -> Column:
     """The top-level members of an object in document order, as structs of ``name``, ``json_type`` and ``text``.
 
-    ``text`` is filled for strings only. The result is null unless the text is one object.
+    ``text`` is filled for strings only. The result is null unless the text is one object. Every string literal is
+    tagged before parsing, so that a value rendered as text still shows whether it was a string.
     """
-    entries = F.map_entries(F.from_json(_tag_strings(F.when(is_one_object(text), text)), "map<string,string>", _STRICT))
+
+    def untag(tagged: Column) -> Column:
+        return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
+
+    tagged_text = F.regexp_replace(F.when(is_one_object(text), text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
     return F.transform(
-        entries,
+        F.map_entries(F.from_json(tagged_text, "map<string,string>", _STRICT)),
         lambda entry: F.struct(
-            _untag(entry["key"]).alias("name"),
+            untag(entry["key"]).alias("name"),
             _json_type(entry["value"]).alias("json_type"),
-            F.when(entry["value"].startswith(_STRING_TAG), _untag(entry["value"])).alias("text"),
+            F.when(entry["value"].startswith(_STRING_TAG), untag(entry["value"])).alias("text"),
         ),
     )
 
 
-def last_member(object_members: Column, name: Column | str) -> Column:
-    """The member called ``name`` among ``members(...)``: the last one if it is repeated, null if it is absent."""
-    return F.try_element_at(F.filter(object_members, lambda member: member["name"] == name), F.lit(-1))
-
-
 def whole_number(text: Column, data_type: str) -> Column:
     """Digits with an optional minus sign as ``data_type``; null for any other text and on overflow."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text).try_cast(data_type)

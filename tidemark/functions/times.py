@@ -6,7 +6,7 @@ expressions here do not, so results are the same in every session.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,12 +50,16 @@ def date_from_epoch_seconds(seconds: Column) -> Column:
 
 
 def slot_start(time: Column, minutes: int) -> Column:
-    """The start of the slot holding ``time`` when each day is cut into slots of ``minutes``."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return midnight + (minute_of_day - minute_of_day % minutes) * duration(timedelta(minutes=1))
+    """The start of the tumbling window of ``minutes`` that holds ``time``. Rows without a time are dropped."""
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds, with their fraction."""
     return (later - earlier).cast("decimal(18,6)").cast("double")
+
+
+def within_dates(first: date | None, last: date | None) -> Column:
+    """Whether ``date`` lies from ``first`` to ``last``, both included. None leaves that end open."""
+    day = F.col("date")
+    return day.between(first or day, last or day)

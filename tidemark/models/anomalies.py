@@ -7,18 +7,18 @@ stand out by a combination, such as a large move on thin volume, even if no sing
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tidemark import scratch
 from tidemark.functions.market import finite_or_null, log_return
 from tidemark.operators import features
-from tidemark.operators.frames import small_frame
 from tidemark.schemas import declare
 
 SIGNALS = ("price_move", "move_size", "volume_change", "turnover", "supply_change", "sentiment_change")
@@ -33,7 +33,14 @@ _NORMAL_QUARTILE_RANGE = 1.349
 # No direction is trusted to be narrower than this variance.
 _LEAST_VARIANCE = 0.1
 
-_PRECISIONS = declare(pattern="int").add("precision", ArrayType(DoubleType()))
+SCORES = declare(
+    asset_id="string",
+    date="date",
+    anomaly_score="double",
+    main_signal="string",
+    signals_known="int",
+    needs_review="boolean",
+)
 
 
 @dataclass(frozen=True)
@@ -87,37 +94,26 @@ def learn_normal(signals: DataFrame) -> NormalBehaviour:
     return NormalBehaviour(mean, directions * variances.clip(_LEAST_VARIANCE) @ directions.T)
 
 
-def _precisions(normal: NormalBehaviour) -> list[tuple[int, list[float]]]:
+def _precisions(covariance: np.ndarray) -> np.ndarray:
     """For every pattern of known signals, read as a binary number, the inverse of their covariance."""
-    rows = []
-    for pattern, known in enumerate(product((False, True), repeat=len(SIGNALS))):
-        cells, precision = np.ix_(known, known), np.zeros_like(normal.covariance)
-        precision[cells] = np.linalg.inv(normal.covariance[cells])
-        rows.append((pattern, precision.ravel().tolist()))
-    return rows
+    precisions = np.zeros((2 ** len(SIGNALS), *covariance.shape))
+    for precision, known in zip(precisions, product((False, True), repeat=len(SIGNALS)), strict=True):
+        precision[np.ix_(known, known)] = np.linalg.inv(covariance[np.ix_(known, known)])
+    return precisions
 
 
 def score_days(signals: DataFrame, normal: NormalBehaviour) -> DataFrame:
     """Each asset-day's ``anomaly_score`` over the signals it has, the one that adds most, and ``needs_review``."""
-    size = len(SIGNALS)
-    pattern = sum(F.isnotnull(name).cast("int") * 2**bit for bit, name in enumerate(reversed(SIGNALS)))
-    deviations = {name: F.zeroifnull(F.col(name) - mean) for name, mean in zip(SIGNALS, normal.mean, strict=True)}
-    weighted = [" + ".join(f"precision[{i * size + j}] * {name}" for j, name in enumerate(SIGNALS)) for i in range(size)]
-    contributions = {name: F.col(name) * F.expr(terms) for name, terms in zip(SIGNALS, weighted, strict=True)}
-    score = F.sqrt(F.greatest(sum(F.col(name) for name in SIGNALS), F.lit(0.0)))
-    largest = F.greatest(*SIGNALS)
-    main_signal = F.coalesce(*[F.when(F.col(name) == largest, name) for name in SIGNALS])
-    return (
-        signals.withColumns({"pattern": pattern, **deviations})
-        # There is one matrix per subset of the signals.
-        .join(F.broadcast(small_frame(signals.sparkSession, _precisions(normal), _PRECISIONS)), "pattern")
-        .withColumns(contributions)
-        .select(
-            "asset_id",
-            "date",
-            score.alias("anomaly_score"),
-            F.when(largest > 0, main_signal).alias("main_signal"),
-            F.bit_count("pattern").alias("signals_known"),
-        )
-        .withColumn("needs_review", F.col("anomaly_score") > REVIEW_SCORE)
-    )
+    precisions, bits = _precisions(normal.covariance), 2 ** np.arange(len(SIGNALS))[::-1]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for days in batches:
+            values = np.column_stack([days[name].to_numpy(zero_copy_only=False) for name in SIGNALS])
+            known, deviations = ~np.isnan(values), np.nan_to_num(values - normal.mean)
+            shares = deviations * np.einsum("dij,dj->di", precisions[known @ bits], deviations)
+            distance = np.sqrt(shares.sum(1).clip(0))
+            main_signal = pa.array(SIGNALS).take(pa.array(shares.argmax(1), mask=distance == 0))
+            figures = [distance, main_signal, known.sum(1, dtype=np.int32), distance > REVIEW_SCORE]
+            yield pa.record_batch([days["asset_id"], days["date"], *figures], names=SCORES.names)
+
+    return signals.mapInArrow(score, SCORES)

@@ -1,11 +1,13 @@
 """Forecasts of volatility and of its regime one week ahead, learned across all assets with MLlib.
 
 Features look only backwards, and a model learns only from rows whose outcome was known before the cut-off date, so the
-errors on later rows are honest out-of-sample figures.
+errors on later rows are honest out-of-sample figures. Features are clamped and lie on a grid. All training rows can
+therefore be counted into a table of bounded size in one pass, and the optimiser iterates over that table alone.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,6 +30,9 @@ PROBABILITIES = {regime: f"p_{regime.lower()}" for regime in REGIMES}
 _IMPLAUSIBLE_MOVE = 0.7
 # Keeps the logarithm of a flat series' volatility finite.
 _LEAST_VOLATILITY = 1e-6
+# Features are differences of logarithms: a step is about 5 %, and beyond a limit a larger difference tells no more.
+_GRID_STEP = 0.05
+_TREND_LIMIT, _DISTANCE_LIMIT = 1.5, 0.5
 
 
 @dataclass(frozen=True)
@@ -44,20 +49,43 @@ def _log_volatility(volatility: Column) -> Column:
     return F.log(F.zeroifnull(volatility) + _LEAST_VOLATILITY)
 
 
-def _examples(risk: DataFrame, outcome: str, **extra: Column) -> DataFrame:
+def _on_grid(difference: Column, limit: float) -> Column:
+    return F.rint(clamp(difference, -limit, limit) / _GRID_STEP) * _GRID_STEP
+
+
+def _trends() -> list[Column]:
+    """The typical move of the last week and of the whole past, each relative to that of the last month."""
+    return [_on_grid(F.col(name) - F.col("month"), _TREND_LIMIT) for name in ("week", "ever")]
+
+
+def _examples(risk: DataFrame, outcome: str) -> DataFrame:
     """The rows with a known ``outcome`` a horizon later, and the typical size of their asset's moves so far."""
-    size = F.abs("log_return_1d")
-    frames = {"week": features.last_rows(7), "month": features.last_rows(30), "ever": features.so_far()}
-    rows = risk.withColumn("move", F.when(size < _IMPLAUSIBLE_MOVE, size)).select(
-        "asset_id",
-        "date",
-        F.col(outcome).alias("current"),
-        F.lead(outcome, HORIZON_ROWS).over(features.asset_history()).alias("outcome"),
-        F.lead("date", HORIZON_ROWS).over(features.asset_history()).alias("outcome_date"),
-        *[_log_volatility(F.avg("move").over(frame)).alias(name) for name, frame in frames.items()],
-        *[column.alias(name) for name, column in extra.items()],
+    history, size = features.asset_history(), F.abs("log_return_1d")
+    move = F.when(size < _IMPLAUSIBLE_MOVE, size)
+    totals = {"moved": F.sum(move), "moves": F.count(move), "squared": F.sum(size * size), "returns": F.count(size)}
+
+    def recent_mean(total: str, count: str, rows: int) -> Column:
+        return F.try_divide(*[F.col(name) - F.zeroifnull(F.lag(name, rows).over(history)) for name in (total, count)])
+
+    return (
+        risk.withColumns({name: total.over(features.so_far()) for name, total in totals.items()})
+        .select(
+            "asset_id",
+            "date",
+            F.col(outcome).alias("current"),
+            F.lead(outcome, HORIZON_ROWS).over(history).alias("outcome"),
+            F.lead("date", HORIZON_ROWS).over(history).alias("outcome_date"),
+            _log_volatility(recent_mean("moved", "moves", features.SHORT_FRAME_ROWS)).alias("week"),
+            _log_volatility(recent_mean("moved", "moves", features.LONG_FRAME_ROWS)).alias("month"),
+            _log_volatility(F.try_divide("moved", "moves")).alias("ever"),
+            recent_mean("squared", "returns", features.LONG_FRAME_ROWS - HORIZON_ROWS).alias("staying"),
+        )
+        .where(F.isnotnull("current") & F.isnotnull("outcome"))
     )
-    return scratch.materialize(rows.where(F.isnotnull("current") & F.isnotnull("outcome")))
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
 def forecast_volatility(risk: DataFrame, cutoff: date) -> Forecast:
@@ -66,33 +94,35 @@ def forecast_volatility(risk: DataFrame, cutoff: date) -> Forecast:
     The model is linear in logarithms and relative to the last month's typical move, so one fit serves assets of any
     volatility and aims at the median, which is what the mean absolute error rewards.
     """
-    month = F.col("month")
-    relative = [clamp(F.col(name) - month, -1.5, 1.5) for name in ("week", "ever")]
-    examples = _examples(risk, "volatility_7d").withColumn("features", array_to_vector(F.array(*relative)))
-    training, recent = examples.where(F.col("outcome_date") < cutoff), examples.where(F.col("date") >= cutoff)
+    examples = _examples(risk, "volatility_7d").withColumn("features", F.array(*_trends()))
+    examples = scratch.materialize(examples.drop("week", "ever", "staying"))
+    label = clamp(_log_volatility(F.col("outcome")) - F.col("month"), -_TREND_LIMIT, _TREND_LIMIT)
+    training = scratch.materialize(
+        examples.where(F.col("outcome_date") < cutoff)
+        .groupBy("features")
+        .agg(F.avg(label).alias("label"), F.count("*").alias("count"))
+    )
 
-    model, predicted = None, F.col("current")
+    recent, model, predicted = examples.where(F.col("date") >= cutoff), None, F.col("current")
     if not training.isEmpty():
-        label = clamp(_log_volatility(F.col("outcome")) - month, -1.5, 1.5)
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training.withColumn("label", label))
-        recent = model.transform(recent)
-        predicted = F.greatest(F.exp(month + F.col("prediction")) - _LEAST_VOLATILITY, F.lit(0.0))
+        model = LinearRegression(solver="normal", regParam=1e-4, weightCol="count").fit(_as_vectors(training))
+        recent = model.transform(_as_vectors(recent))
+        predicted = F.greatest(F.exp(F.col("month") + F.col("prediction")) - _LEAST_VOLATILITY, F.lit(0.0))
     rows = recent.select("asset_id", "date", "outcome", "current", predicted)
     rows = rows.toDF("asset_id", "date", "actual", "naive", "predicted")
     errors = rows.agg(*[F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("predicted", "naive")]).first()
     return Forecast(rows, model, *errors)
 
 
-def _regime_features() -> Column:
+def _distances_to_bounds() -> list[Column]:
     """Where the volatility of a week from now is expected to lie, relative to each regime bound.
 
-    Most of that frame is known today. The days to come are filled in with the typical move of the last month.
+    The returns ``staying`` in that frame are known today. The others are taken to be like the last month's; the mean
+    square of a normal variable is pi/2 times its squared mean size.
     """
     share = HORIZON_ROWS / features.LONG_FRAME_ROWS
-    expected = _log_volatility(F.sqrt((1 - share) * F.col("staying") + share * 1.5 * F.exp(2 * F.col("month"))))
-    distances = [clamp(expected - F.log(F.lit(bound)), -0.5, 0.5) for bound in REGIME_BOUNDS]
-    trends = [clamp(F.col(name) - F.col("month"), -1.5, 1.5) for name in ("week", "ever")]
-    return array_to_vector(F.array(*distances, *trends))
+    variance = (1 - share) * F.col("staying") + share * math.pi / 2 * F.exp(2 * F.col("month"))
+    return [_on_grid(_log_volatility(F.sqrt(variance)) - math.log(bound), _DISTANCE_LIMIT) for bound in REGIME_BOUNDS]
 
 
 def _brier_score(probabilities: list[Column]) -> Column:
@@ -105,21 +135,23 @@ def forecast_regime(risk: DataFrame, cutoff: date) -> Forecast:
 
     The baseline always predicts the regimes' shares among the training rows.
     """
-    staying = F.var_samp("log_return_1d").over(features.last_rows(features.LONG_FRAME_ROWS - HORIZON_ROWS))
-    examples = _examples(risk, "volatility_regime", staying=staying).withColumn("features", _regime_features())
-    training, recent = examples.where(F.col("outcome_date") < cutoff), examples.where(F.col("date") >= cutoff)
-
-    counts = dict(training.groupBy("outcome").count().collect()) or dict.fromkeys(REGIMES, 0)
+    examples = _examples(risk, "volatility_regime").withColumn("features", F.array(*_distances_to_bounds(), *_trends()))
+    examples = scratch.materialize(examples.drop("week", "month", "ever", "staying"))
+    training = scratch.materialize(
+        examples.where(F.col("outcome_date") < cutoff).groupBy("features", "outcome").count().coalesce(1)
+    )
+    counts = dict(training.groupBy("outcome").sum("count").collect())
     total = sum(counts.values())
     baseline = [F.lit(counts.get(regime, 0) / total if total else 1 / len(REGIMES)) for regime in REGIMES]
-    model, probabilities = None, baseline
+
+    recent, model, probabilities = examples.where(F.col("date") >= cutoff), None, baseline
     if total:
         # Declaring the classes keeps a regime that never occurs in training among the outputs.
         classes = {"ml_attr": {"type": "nominal", "vals": list(REGIMES)}}
         label = (F.array_position(F.lit(list(REGIMES)), F.col("outcome")) - 1.0).alias("label", metadata=classes)
-        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4)
-        model = learner.fit(training.select("features", label))
-        recent = model.transform(recent).withColumn("probability", vector_to_array(F.col("probability")))
+        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4, weightCol="count")
+        model = learner.fit(_as_vectors(training).select("features", label, "count"))
+        recent = model.transform(_as_vectors(recent)).withColumn("probability", vector_to_array(F.col("probability")))
         probabilities = [F.col("probability")[index] for index in range(len(REGIMES))]
     rows = recent.select("asset_id", "date", "current", "outcome", *probabilities)
     rows = rows.toDF("asset_id", "date", "current_regime", "actual_regime", *PROBABILITIES.values())

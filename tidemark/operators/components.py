@@ -67,14 +67,14 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of the node and its neighbours."""
     both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
-    around = with_group_totals(both_ways, "centre", "neighbour", least=(F.min, "neighbour"))
+    around = with_group_totals(both_ways, ["centre"], "neighbour", least=(F.min, "neighbour"))
     greater = around.where(F.col("neighbour") > F.col("centre"))
     return greater.select("neighbour", F.least("centre", "least")).toDF("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    around = with_group_totals(edges, "node", "root", least=(F.min, "root"))
+    around = with_group_totals(edges, ["node"], "root", least=(F.min, "root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return around.select(moved, "least").toDF("node", "root").distinct()
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.market import intraday_range
+from tidemark.functions.times import within_dates
 from tidemark.operators import features
 from tidemark.operators.dedup import best_per_key
 
@@ -64,12 +67,14 @@ def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return features.with_rolling_risk(fact).join(labels, "asset_id", "left").select(schemas.MART.names)
 
 
-def labelled_risk(prices: DataFrame) -> DataFrame:
-    """The mart without sentiment, straight from staged prices. Labels come from the same sorted pass, not a join."""
-    current = {name: F.last(name).over(features.whole_history()) for name in ("symbol", "name")}
-    return features.with_risk(prices.withColumns(current))
+def with_current_labels(prices: DataFrame) -> DataFrame:
+    """Give all of an asset's rows the labels of its latest. This shares the features' sorted pass and needs no join."""
+    return prices.withColumns({name: F.last(name).over(features.whole_history()) for name in ("symbol", "name")})
 
 
-def volatility_mart(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The rows of ``mart_view`` straight from the staged tables, for callers that store no fact."""
-    return features.with_sentiment(labelled_risk(prices), sentiment).select(schemas.MART.names)
+def volatility_mart(
+    prices: DataFrame, sentiment: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The rows of ``mart_view``, or those from ``first`` to ``last``, straight from the staged tables."""
+    risk = features.with_risk(features.needed_between(with_current_labels(prices), first, last))
+    return features.with_sentiment(risk.where(within_dates(first, last)), sentiment).select(schemas.MART.names)

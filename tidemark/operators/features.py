@@ -6,10 +6,13 @@ count rows, not days: a gap in a series stretches the span they cover.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions import market
+from tidemark.operators.ranking import top_per_group
 
 SHORT_FRAME_ROWS = 7
 LONG_FRAME_ROWS = 30
@@ -82,6 +85,18 @@ def with_risk(prices: DataFrame) -> DataFrame:
     return with_rolling_risk(with_returns(prices))
 
 
+def needed_between(prices: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Only the rows that the rolling values from ``first`` to ``last`` depend on. Frames are the costly part."""
+    frame_end = F.lead("date", LONG_FRAME_ROWS).over(asset_history())
+    needed = F.coalesce(frame_end >= first, F.lit(True)) & F.coalesce(F.col("date") <= last, F.lit(True))
+    return prices.withColumn("needed", needed).where("needed").drop("needed") if first or last else prices
+
+
+def needed_for_latest(prices: DataFrame, count: int) -> DataFrame:
+    """Only the rows that the rolling values of each asset's latest ``count`` rows depend on."""
+    return top_per_group(prices, ["asset_id"], count + LONG_FRAME_ROWS, F.desc("date")).drop("position")
+
+
 def with_daily_values(rows: DataFrame, per_day: DataFrame) -> DataFrame:
     """Left join on ``date`` with a table that has one row per date.
 

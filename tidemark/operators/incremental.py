@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import curated, features, staging
+from tidemark.operators.frames import union_all
 from tidemark.schemas import ASSET_DAY
 
 RESTORED, REMOVED = "RESTORED", "REMOVED"
@@ -14,47 +17,62 @@ RESTORED, REMOVED = "RESTORED", "REMOVED"
 
 def revised_sentiment(old: DataFrame, new: DataFrame) -> DataFrame:
     """The dates whose staged value differs between two states, an absent value included."""
-    was, now = (rows.select("date", F.col("fear_greed_value").alias(name)) for name, rows in [("was", old), ("now", new)])
-    return was.join(now, "date", "full").where(~F.col("was").eqNullSafe(F.col("now"))).select("date")
+    was = old.select("date", F.col("fear_greed_value").alias("was"))
+    return was.join(new, "date", "full").where(~F.col("was").eqNullSafe(F.col("fear_greed_value"))).select("date")
 
 
-def affected_features(
-    stored: DataFrame, prices: DataFrame, sentiment: DataFrame, touched: DataFrame, revised_dates: DataFrame
-) -> DataFrame:
-    """The rows of the ``stored`` wide fact that must be written anew, with their values from the staged tables.
+def touched_assets(new_raw: DataFrame, prices: DataFrame, horizon: date) -> DataFrame:
+    """Per asset with valid new deliveries, their ``touched_days`` and whether it ``looks_back`` beyond ``horizon``.
 
-    ``touched`` has the asset-days with a new valid delivery. A close reaches its own row and, through the next row's
-    return, the ``LONG_FRAME_ROWS`` rows after it. Only assets with such a delivery pass through the windows; the rows of
-    the others on ``revised_dates`` just get the new sentiment.
+    An asset does not if the staged prices from the horizon on hold a whole frame before its first touched day.
     """
-    touched_days = touched.groupBy("asset_id").agg(F.collect_set("date").alias("touched_days"))
-    revised = revised_dates.withColumn("revised", F.lit(True))
+    touched = staging.valid_prices(new_raw).select("asset_id", F.col("date").alias("touched_day"))
+    recent = prices.where(F.col("date") >= horizon).select(*ASSET_DAY)
+    frame_end = F.get(F.sort_array(F.collect_list("date")), features.LONG_FRAME_ROWS - 1)
+    return (
+        union_all([touched, recent])
+        .groupBy("asset_id")
+        .agg(
+            F.collect_set("touched_day").alias("touched_days"),
+            F.coalesce(F.min("touched_day") <= frame_end, F.lit(True)).alias("looks_back"),
+        )
+        .where(F.size("touched_days") > 0)
+    )
+
 
+def reached_features(prices: DataFrame, sentiment: DataFrame, touched: DataFrame, horizon: date) -> DataFrame:
+    """The wide fact rows that the new closes of the ``touched_assets`` reach.
+
+    A close reaches its own row and, through the next row's return, the ``LONG_FRAME_ROWS`` rows after it. Prices before
+    the horizon are used only for the few assets that look back so far, so the work follows the size of the change.
+    """
+    recent = prices.where(F.col("date") >= horizon).join(touched, "asset_id")
+    older = prices.where(F.col("date") < horizon).join(touched.where("looks_back"), "asset_id")
     row = F.col("row")
     last_touched_row = F.max(F.when(F.col("touched"), row)).over(features.so_far())
     histories = (
-        prices.join(touched_days, "asset_id")
-        .withColumn("touched", F.array_contains("touched_days", F.col("date")))
-        .drop("touched_days")
+        recent.union(older)
+        .select(*prices.columns, F.array_contains("touched_days", F.col("date")).alias("touched"))
         .withColumn("row", F.row_number().over(features.asset_history()))
         .withColumn("reached", row - last_touched_row <= features.LONG_FRAME_ROWS)
     )
     recomputed = features.with_rolling_risk(curated.with_daily_figures(histories, sentiment))
-    recomputed = features.with_daily_values(recomputed, revised).where(F.col("reached") | F.col("revised"))
+    return recomputed.where("reached").select(schemas.WIDE_FACT.names)
+
 
-    others = features.with_daily_values(stored, revised).where("revised").join(touched_days, "asset_id", "left_anti")
-    patched = features.with_sentiment(others.drop("fear_greed"), sentiment)
-    return recomputed.select(schemas.WIDE_FACT.names).unionByName(patched.select(schemas.WIDE_FACT.names))
+def with_revised_sentiment(stored: DataFrame, sentiment: DataFrame, revised_dates: DataFrame) -> DataFrame:
+    """The ``stored`` wide fact rows on the revised dates, which the calendar bounds, with the new sentiment."""
+    rows = stored.join(F.broadcast(revised_dates), "date", "left_semi")
+    return features.with_sentiment(rows.drop("fear_greed"), sentiment).select(schemas.WIDE_FACT.names)
 
 
 def replacements(withdrawn: DataFrame, remaining_raw: DataFrame) -> DataFrame:
     """The staged rows that the remaining deliveries give for the keys of the ``withdrawn`` rows.
 
-    RAW is first narrowed to the withdrawn dates, which the calendar bounds, and staged before it meets the keys, so a
-    key with very many deliveries cannot skew the join.
+    If the keys are few enough to broadcast, Spark applies them before staging. Otherwise they meet the staged rows, so
+    a key with very many deliveries never skews the join.
     """
-    on_those_days = remaining_raw.join(F.broadcast(withdrawn.select("date").distinct()), "date", "left_semi")
-    return staging.stage_prices(on_those_days).join(withdrawn, list(ASSET_DAY), "left_semi")
+    return staging.stage_prices(remaining_raw).join(withdrawn, list(ASSET_DAY), "left_semi")
 
 
 def rollback_changes(withdrawn: DataFrame, restored: DataFrame) -> DataFrame:

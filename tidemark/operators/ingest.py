@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.text import title_case
+from tidemark.operators.skew import with_group_totals
 from tidemark.sources import payloads
 
 # What RAW's _source column calls each feed.
@@ -68,8 +69,6 @@ def raw_sentiment_rows(answers: DataFrame) -> DataFrame:
     return entries.select("fetch_id", "point_no", *schemas.RAW_SENTIMENT.names)
 
 
-def with_recovery(failed: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``recovered``: whether the same run got a usable answer for the same asset, before or after the failure."""
-    successes = answers.where(F.col("reason").isNull()).select("batch_id", "asset_id").distinct()
-    marked = failed.join(successes.withColumn("recovered", F.lit(True)), ["batch_id", "asset_id"], "left")
-    return marked.fillna({"recovered": False})
+def with_recovery(answers: DataFrame) -> DataFrame:
+    """Add ``recovered``: whether the same run got a usable answer for the same asset, earlier or later."""
+    return with_group_totals(answers, ["batch_id", "asset_id"], "fetch_id", recovered=(F.max, F.isnull("reason")))

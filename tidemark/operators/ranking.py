@@ -36,7 +36,7 @@ def with_rank(rows: DataFrame, value: str, unique_key: str) -> DataFrame:
     ``unique_key`` spreads a value that many rows share over many tasks.
     """
     numbered = with_position(rows, F.asc_nulls_last(value), unique_key)
-    return with_group_totals(numbered, value, unique_key, rank=(F.min, "position")).drop("position")
+    return with_group_totals(numbered, [value], unique_key, rank=(F.min, "position")).drop("position")
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

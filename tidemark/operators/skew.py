@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +13,15 @@ SALTS = 4096
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
-    """Add ``totals`` over the rows that share a ``key``, null being a key like any other.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
+    """Add ``totals`` over the rows that share their ``keys``, null being a key like any other.
 
     A window, or a join with the aggregate, would send a whole group to one task. Here each group is cut into slices by
     the hash of ``spread_by``, which should vary within it. The slices are aggregated, exchange their partial results,
     and are joined back one by one.
     """
-    sliced = rows.withColumn("_slice", F.struct(key, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).alias("salt")))
+    sliced = rows.withColumn("_slice", F.struct(*keys, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).alias("salt")))
     partial = sliced.groupBy("_slice").agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
-    group = Window.partitionBy(F.col("_slice")[key])
+    group = Window.partitionBy([F.col("_slice")[key] for key in keys])
     complete = partial.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return sliced.join(complete, "_slice").drop("_slice")

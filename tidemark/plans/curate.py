@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # The inputs of a fact row. Its returns and range follow from them.
 _FACT_INPUTS = ("open", "high", "low", "close", "volume", "market_cap", "fear_greed", "previous_close")
+# So much history holds a whole frame for nearly every asset. The others are read further back.
+_USUAL_LOOK_BACK = timedelta(days=45)
 
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
@@ -97,13 +99,16 @@ def refresh_features(lake: Lake, prices: DataFrame, sentiment: DataFrame, since:
 
     ``prices`` and ``sentiment`` are the staged rows with those deliveries in them.
     """
-    table = lake.table(ASSET_FEATURES)
-    touched = staging.valid_prices(deliveries.since(lake.table(RAW_PRICES).read_since(as_utc(since).date()), since))
+    table, day = lake.table(ASSET_FEATURES), as_utc(since).date()
+    new_raw, horizon = deliveries.since(lake.table(RAW_PRICES).read_since(day), since), day - _USUAL_LOOK_BACK
+    with scratch.temporarily(incremental.touched_assets(new_raw, prices, horizon)) as touched:
+        reached = scratch.materialize(incremental.reached_features(prices, sentiment, touched, horizon))
+
     earlier_sentiment = staging.stage_sentiment(deliveries.before(lake.read(RAW_SENTIMENT), since))
     revised_dates = incremental.revised_sentiment(earlier_sentiment, sentiment)
-    affected = scratch.materialize(
-        incremental.affected_features(table.read(), prices, sentiment, touched, revised_dates)
-    )
+    revised = incremental.with_revised_sentiment(table.read(), sentiment, revised_dates)
+    affected = reached.unionByName(scratch.materialize(revised.join(reached, list(ASSET_DAY), "left_anti")))
+
     months = table.partitions_of(affected)
     untouched = table.read_partitions(months).join(affected, list(ASSET_DAY), "left_anti")
     table.replace_partitions(months, untouched.unionByName(affected))

@@ -54,9 +54,9 @@ def _failed(answers: DataFrame) -> DataFrame:
     return answers.where(F.isnotnull("reason"))
 
 
-def _parsed_once(answers: DataFrame) -> DataFrame:
-    """Parsing is the costly part of a load, so its result is stored for all readers. Only failed bodies are kept."""
-    return scratch.materialize(answers.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
+def _without_good_bodies(answers: DataFrame) -> DataFrame:
+    """Parsing is the costly part of a load, so its result is stored for all readers. Only failed bodies are needed."""
+    return answers.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
 def _store(raw: Table, rows: DataFrame, quarantine: Table, answers: DataFrame) -> Load:
@@ -72,20 +72,21 @@ def _store(raw: Table, rows: DataFrame, quarantine: Table, answers: DataFrame) -
 def load_price_answers(lake: Lake, landed: DataFrame, inputs: Inputs, job: ingest.PriceJob) -> Load:
     """Append the points of the job's new answers among ``landed``. Metadata and asset lists come from ``inputs``."""
     raw = lake.table(RAW_PRICES)
-    answers = _parsed_once(payloads.parse_price_answers(_unloaded(landed.where(F.col("job_name") == job.name), raw)))
-    tracked = ingest.only_tracked(answers, inputs.read("tracked_assets"), job)
-    rows = ingest.raw_price_rows(tracked, inputs.read("asset_meta_payloads"), job)
-    return _store(raw, rows, lake.table(FAILED_PRICE_ANSWERS), answers)
+    new = _unloaded(landed.where(F.col("job_name") == job.name), raw)
+    with scratch.temporarily(_without_good_bodies(payloads.parse_price_answers(new))) as answers:
+        tracked = ingest.only_tracked(answers, inputs.read("tracked_assets"), job)
+        rows = ingest.raw_price_rows(tracked, inputs.read("asset_meta_payloads"), job)
+        return _store(raw, rows, lake.table(FAILED_PRICE_ANSWERS), answers)
 
 
 def load_prices(lake: Lake, inputs: Inputs) -> Load:
     """The daily price load."""
-    return load_price_answers(lake, inputs.read("price_payloads"), inputs, ingest.DAILY)
+    return load_price_answers(lake, inputs.read_for_parsing("price_payloads"), inputs, ingest.DAILY)
 
 
 def backfill_prices(lake: Lake, inputs: Inputs) -> Load:
     """Load a year of history, and report the points loaded and the answers failed per asset in ``backfill_report``."""
-    load = load_price_answers(lake, inputs.read("price_payloads"), inputs, ingest.BACKFILL)
+    load = load_price_answers(lake, inputs.read_for_parsing("price_payloads"), inputs, ingest.BACKFILL)
     outcomes = load.appended.rows.select("asset_id", "point_no").unionByName(
         load.failed.rows.select("asset_id", "reason"), allowMissingColumns=True
     )
@@ -99,16 +100,16 @@ def load_sentiment(lake: Lake, inputs: Inputs, job_name: str | None = None) -> L
     raw, landed = lake.table(RAW_SENTIMENT), inputs.read("sentiment_payloads")
     if job_name is not None:
         landed = landed.where(F.col("job_name") == job_name)
-    answers = _parsed_once(payloads.parse_sentiment_answers(_unloaded(landed, raw)))
-    return _store(raw, ingest.raw_sentiment_rows(answers), lake.table(FAILED_SENTIMENT_ANSWERS), answers)
+    with scratch.temporarily(_without_good_bodies(payloads.parse_sentiment_answers(_unloaded(landed, raw)))) as answers:
+        return _store(raw, ingest.raw_sentiment_rows(answers), lake.table(FAILED_SENTIMENT_ANSWERS), answers)
 
 
 def quarantine_price_answers(lake: Lake, landed: DataFrame) -> DataFrame:
     """Put the unusable answers of all jobs in quarantine, and return them with ``reason`` and ``recovered``."""
-    answers = _parsed_once(payloads.parse_price_answers(landed).drop("lists"))
+    answers = scratch.materialize(_without_good_bodies(payloads.parse_price_answers(landed).drop("content")))
     quarantine = lake.table(FAILED_PRICE_ANSWERS)
     quarantine.append(_unseen(_failed(answers), quarantine))
-    return ingest.with_recovery(_failed(answers), answers)
+    return _failed(ingest.with_recovery(answers))
 
 
 def quarantine_csv_lines(lake: Lake, parsed_lines: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 Staging = Callable[[DataFrame], DataFrame]
 
+# The mark in which a staged table notes the version of RAW that it fully reflects.
+_STAGED_THROUGH = "raw_version"
+
 REJECTED_PRICES = TableSpec(OPS, "rejected_prices", declare(schemas.RAW_PRICES, reason="string"))
 # The changes each rollback made. The table's marks name the withdrawn batches.
 ROLLBACKS = TableSpec(
@@ -34,32 +37,33 @@ ROLLBACKS = TableSpec(
 )
 
 
-def price_deliveries(lake: Lake) -> DataFrame:
-    """RAW prices without the batches that were rolled back."""
-    return deliveries.without_batches(lake.read(RAW_PRICES), lake.table(ROLLBACKS).manifest().marks)
+def _without_withdrawn(lake: Lake, raw_prices: DataFrame) -> DataFrame:
+    return deliveries.without_batches(raw_prices, lake.table(ROLLBACKS).manifest().marks)
 
 
-def replace_staged(lake: Lake, spec: TableSpec, rows: DataFrame, now: datetime) -> Written:
+def replace_staged(lake: Lake, spec: TableSpec, rows: DataFrame, now: datetime, marks: Marks | None = None) -> Written:
     """Overwrite a staged table, stamping its rows."""
-    return lake.table(spec).replace(rows.withColumn("_processed_at", moment(now)))
+    return lake.table(spec).replace(rows.withColumn("_processed_at", moment(now)), marks)
 
 
-def _refresh(lake: Lake, spec: TableSpec, raw: DataFrame, stage: Staging, now: datetime) -> Written:
-    raw_count, written = run_together(lake.spark, raw.count, lambda: replace_staged(lake, spec, stage(raw), now))
-    log.info("%s: %d raw rows staged as %d", spec.name, raw_count, written.row_count)
+def _refresh(lake: Lake, source: TableSpec, target: TableSpec, stage: Staging, now: datetime) -> Written:
+    marks = {_STAGED_THROUGH: lake.table(source).manifest().version}
+    raw = lake.read(source)
+    count, written = run_together(lake.spark, raw.count, lambda: replace_staged(lake, target, stage(raw), now, marks))
+    log.info("%s: %d raw rows staged as %d", target.name, count, written.row_count)
     return written
 
 
 def refresh_prices(lake: Lake, now: datetime, *, clean: bool = True) -> Written:
     """Rebuild staged prices from all of RAW. Without ``clean`` the latest delivery is taken as it is."""
     stage = staging.stage_prices if clean else staging.stage_prices_as_delivered
-    return _refresh(lake, STG_PRICES, price_deliveries(lake), stage, now)
+    return _refresh(lake, RAW_PRICES, STG_PRICES, lambda raw: stage(_without_withdrawn(lake, raw)), now)
 
 
 def refresh_sentiment(lake: Lake, now: datetime, *, clean: bool = True) -> Written:
     """Rebuild staged sentiment from all of RAW. Without ``clean`` the latest delivery is taken as it is."""
     stage = staging.stage_sentiment if clean else staging.stage_sentiment_as_delivered
-    return _refresh(lake, STG_SENTIMENT, lake.read(RAW_SENTIMENT), stage, now)
+    return _refresh(lake, RAW_SENTIMENT, STG_SENTIMENT, stage, now)
 
 
 def refresh_both(lake: Lake, now: datetime, *, clean: bool = True) -> None:
@@ -78,8 +82,9 @@ def audit(lake: Lake) -> DataFrame:
 
 def _merge(lake: Lake, raw: DataFrame, months: Collection[str], now: datetime, marks: Marks | None = None) -> Written:
     table = lake.table(STG_PRICES)
-    offered = staging.candidates(raw).withColumn("_processed_at", moment(now)).select(STG_PRICES.stored_schema.names)
-    merged = staging.winners(table.read_partitions(months).union(offered), (*staging.PRICE_PRECEDENCE, "_processed_at"))
+    offered = staging.candidates(_without_withdrawn(lake, raw)).withColumn("_processed_at", moment(now))
+    competing = table.read_partitions(months).union(offered.select(STG_PRICES.stored_schema.names))
+    merged = staging.winners(competing, (*staging.PRICE_PRECEDENCE, "_processed_at"))
     return table.replace_partitions(months, merged, marks)
 
 
@@ -89,41 +94,42 @@ def merge_prices(lake: Lake, raw: DataFrame, now: datetime) -> Written:
 
 
 def merge_pending_loads(lake: Lake, now: datetime) -> list[str]:
-    """Merge RAW into staged prices one monthly load at a time, oldest first, and return the loads merged.
+    """Merge the RAW rows that are not staged yet one monthly load at a time, oldest first, and return those loads.
 
-    A load's size is recorded in the same step as its rows. A run therefore starts with the first load that is
-    unfinished or has grown since.
+    A load is recorded as done in the same step as its rows, so a stopped run resumes with the first unfinished one.
     """
-    raw, name = price_deliveries(lake), deliveries.load_name("_ingested_at")
-    months = F.collect_set(F.when(staging.is_valid_price(), STG_PRICES.partition_name()))
+    source, staged = lake.table(RAW_PRICES), lake.table(STG_PRICES)
+    version, done = source.manifest().version, staged.manifest().marks
+    raw, name = source.read_added(done.get(_STAGED_THROUGH, 0), version), deliveries.load_name("_ingested_at")
+    month = F.when(staging.is_valid_price(), STG_PRICES.partition_name())
     # One row per calendar month.
-    loads = raw.groupBy(name.alias("name")).agg(F.count("*").alias("size"), months.alias("months")).collect()
-    done = lake.table(STG_PRICES).manifest().marks
-    pending = [load for load in loads if done.get(load.name) != load.size]
-    pending.sort(key=lambda load: (load.name != deliveries.UNSTAMPED_LOAD, load.name))
+    loads = dict(raw.groupBy(name).agg(F.collect_set(month)).collect())
+    pending = [load for load in loads if done.get(load) != version]
+    pending.sort(key=lambda load: (load != deliveries.UNSTAMPED_LOAD, load))
     for load in pending:
-        _merge(lake, raw.where(name == load.name), load.months, now, {load.name: load.size})
-        log.info("load %s merged: %d raw rows", load.name, load.size)
-    return [load.name for load in pending]
+        written = _merge(lake, raw.where(name == load), loads[load], now, {load: version})
+        log.info("load %s merged: %d staged rows rewritten", load, written.row_count)
+    if pending:
+        staged.mark({_STAGED_THROUGH: version})
+    return pending
 
 
 def roll_back_batch(lake: Lake, batch_id: str, now: datetime) -> DataFrame:
     """Replace a batch's staged rows by the next best delivery of each day, or remove them, and return the changes.
 
-    RAW stays as it is. The batch is recorded as withdrawn first, so no later refresh or rollback brings it back.
+    RAW stays as it is. The batch is recorded as withdrawn first, so no later refresh, merge or rollback brings it back.
     """
     table, rollbacks = lake.table(STG_PRICES), lake.table(ROLLBACKS)
-    withdrawn = table.read().where(F.col("_batch_id") == batch_id)
-    remaining = deliveries.without_batches(price_deliveries(lake), [batch_id])
-    months, restored = run_together(
-        lake.spark,
-        lambda: table.partitions_of(withdrawn),
-        lambda: scratch.materialize(incremental.replacements(withdrawn, remaining)),
-    )
-    changes = incremental.rollback_changes(withdrawn, restored)
-    if batch_id not in rollbacks.manifest().marks:
-        logged = rollbacks.append(changes.withColumn("withdrawn_batch_id", F.lit(batch_id)), {batch_id: 1})
-        changes = logged.rows.select(changes.columns)
-    kept = deliveries.without_batches(table.read_partitions(months), [batch_id])
-    table.replace_partitions(months, kept.unionByName(restored.withColumn("_processed_at", moment(now))))
-    return changes
+    faulty = table.read().where(F.col("_batch_id") == batch_id).select(*schemas.ASSET_DAY, "close")
+    remaining = deliveries.without_batches(_without_withdrawn(lake, lake.read(RAW_PRICES)), [batch_id])
+    with (
+        scratch.temporarily(faulty) as withdrawn,
+        scratch.temporarily(incremental.replacements(withdrawn, remaining)) as restored,
+    ):
+        if batch_id not in rollbacks.manifest().marks:
+            changes = incremental.rollback_changes(withdrawn, restored)
+            rollbacks.append(changes.withColumn("withdrawn_batch_id", F.lit(batch_id)), {batch_id: 1})
+        months = table.partitions_of(withdrawn)
+        kept = deliveries.without_batches(table.read_partitions(months), [batch_id])
+        table.replace_partitions(months, kept.unionByName(restored.withColumn("_processed_at", moment(now))))
+    return rollbacks.read(bookkeeping=True).where(F.col("withdrawn_batch_id") == batch_id).drop("withdrawn_batch_id")

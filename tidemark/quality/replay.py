@@ -1,7 +1,7 @@
 """What the gates would have said on every day of a period, each in one pass over RAW.
 
-Joining rows to check times by a range condition would compare every row with every check. Instead each row works out
-which checks see it, rows that agree on that are counted together, and only the counts are spread over the days.
+Joining rows to check times by a range condition would compare every row with every check. Instead rows are counted per
+hour of load, and only those counts are spread over the checks that see them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import duration
+from tidemark.functions.times import duration, slot_start
 from tidemark.operators import deliveries
 from tidemark.operators.features import with_daily_values
 from tidemark.operators.frames import date_spine, tagged, union_all
@@ -25,38 +25,42 @@ EXPECTED_MISSING_DAYS = 1
 
 @dataclass(frozen=True)
 class CheckTimes:
-    """One check at ``time_of_day`` (UTC) on every day from ``first`` to ``last``."""
+    """One check at a full ``hour`` (UTC) of every day from ``first`` to ``last``."""
 
     first: date
     last: date
-    time_of_day: timedelta = timedelta(hours=8)
+    hour: int = 8
 
     def days(self, spark: SparkSession) -> DataFrame:
         return date_spine(spark, self.first, self.last, "check_date")
 
     def now(self) -> Column:
         """The moment of the check on ``check_date``."""
-        return F.col("check_date").cast("timestamp_ntz") + duration(self.time_of_day)
+        return F.col("check_date").cast("timestamp_ntz") + duration(self.hour * gates.HOUR)
+
+    def last_until(self, time: Column) -> Column:
+        """The day of the last check at or before ``time``, if checks went on for ever."""
+        return (time - duration(self.hour * gates.HOUR)).cast("date")
 
     def first_to_see(self) -> Column:
-        """The day of the first check at or after a row's load."""
-        last_missed = (F.col("_ingested_at") - duration(self.time_of_day + timedelta.resolution)).cast("date")
+        """The day of the first check at or after a load."""
+        last_missed = self.last_until(F.col("_ingested_at") - duration(timedelta.resolution))
         return F.greatest(F.date_add(last_missed, 1), F.lit(self.first))
 
-    def last_to_see(self, window: Column) -> Column:
-        """The day of the last check at most ``window`` after a row's load."""
-        return F.least((F.col("_ingested_at") + window - duration(self.time_of_day)).cast("date"), F.lit(self.last))
-
-    def rows_seen(self, raw: DataFrame, window: Column, *keys: str) -> DataFrame:
-        """Partial ``count``s per ``check_date`` and ``keys`` of the rows loaded within ``window`` before the check."""
-        return (
-            raw.where(F.isnotnull("_ingested_at"))
-            .groupBy(self.first_to_see().alias("first"), self.last_to_see(window).alias("last"), *keys)
-            .count()
-            .where(F.col("first") <= F.col("last"))
-            .withColumn("day", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
-            .select(F.date_from_unix_date("day").alias("check_date"), *keys, "count")
-        )
+    def seeing(self, loads: DataFrame, window: Column) -> DataFrame:
+        """Repeat each load for every ``check_date`` whose check comes at most ``window``, in whole hours, after it."""
+        first = F.unix_date(self.first_to_see())
+        last = F.unix_date(F.least(self.last_until(F.col("_ingested_at") + window), F.lit(self.last)))
+        seen = loads.where(first <= last).withColumn("check_date", F.explode(F.sequence(first, last)))
+        return seen.withColumn("check_date", F.date_from_unix_date("check_date"))
+
+
+def _loads(raw: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` and the latest stamp of the stamped rows that no check on a full hour can tell apart."""
+    hours = raw.withColumn("hour", slot_start(F.col("_ingested_at"), minutes=60))
+    return hours.groupBy("hour", (F.col("_ingested_at") == F.col("hour")).alias("on_the_hour"), *keys).agg(
+        F.count("*").alias("count"), F.max("_ingested_at").alias("_ingested_at")
+    )
 
 
 def _for_each(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
@@ -71,7 +75,7 @@ def null_gates(raw_tables: Mapping[str, DataFrame], checks: CheckTimes) -> DataF
         for name, rows in raw_tables.items()
     )
     window = F.col("window_hours") * duration(gates.HOUR)
-    seen = checks.rows_seen(_for_each(loaded, "window_hours", hours), window, "table_name", "window_hours", "lacking")
+    seen = checks.seeing(_for_each(_loads(loaded, "table_name", "lacking"), "window_hours", hours), window)
     days = _for_each(checks.days(loaded.sparkSession), "table_name", list(raw_tables))
     return (
         union_all([seen, _for_each(days, "window_hours", hours)])
@@ -87,12 +91,12 @@ def null_gates(raw_tables: Mapping[str, DataFrame], checks: CheckTimes) -> DataF
 def freshness(raw_tables: Mapping[str, DataFrame], checks: CheckTimes) -> DataFrame:
     """Per table and day, the last load known at the check and whether it was too old. No load at all is not stale."""
     loaded = union_all(tagged(rows.select("_ingested_at"), table_name=name) for name, rows in raw_tables.items())
-    seen = loaded.withColumn("check_date", checks.first_to_see()).where(F.col("check_date") <= checks.last)
+    seen = _loads(loaded, "table_name").withColumn("check_date", checks.first_to_see())
     days = _for_each(checks.days(loaded.sparkSession), "table_name", list(raw_tables))
     so_far = Window.partitionBy("table_name").orderBy("check_date")
     stale = F.col("last_ingested_at") < checks.now() - duration(gates.MAX_AGE)
     return (
-        union_all([seen, days])
+        union_all([seen.where(F.col("check_date") <= checks.last), days])
         .groupBy("table_name", "check_date")
         .agg(F.max(F.max("_ingested_at")).over(so_far).alias("last_ingested_at"))
         .withColumn("status", F.when(stale, "STALE").otherwise("FRESH"))
@@ -101,7 +105,7 @@ def freshness(raw_tables: Mapping[str, DataFrame], checks: CheckTimes) -> DataFr
 
 def load_volume(raw: DataFrame, checks: CheckTimes) -> DataFrame:
     """Per day, the rows loaded so far that day against the mean of the recent days that had any."""
-    seen = checks.rows_seen(raw.select("*", deliveries.ingest_date()), duration(gates.VOLUME_WINDOW), "ingest_date")
+    seen = checks.seeing(_loads(raw), duration(gates.VOLUME_WINDOW)).select("*", deliveries.ingest_date())
     today, mean = F.col("today_count"), F.col("avg_count")
     low, high = gates.USUAL_VOLUME_RATIO
     return (

@@ -83,7 +83,7 @@ def approx_heavy_assets(spark: SparkSession, folder: str) -> DataFrame:
 def dq_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Expected fields that are missing or retyped in landed answers, and new fields."""
     data = MarketData(spark, folder)
-    return drift.schema_drift(data.read("price_payloads"), data.read("sentiment_payloads"))
+    return drift.schema_drift(data.read_for_parsing("price_payloads"), data.read("sentiment_payloads"))
 
 
 def dq_prices_non_negative(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,14 +28,14 @@ def init_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_price_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per point of every usable price answer, its three parallel lists paired by position."""
-    points = payloads.price_points(payloads.parse_price_answers(MarketData(spark, folder).read("price_payloads")))
+    points = payloads.price_points(payloads.parse_price_answers(MarketData(spark, folder).read_for_parsing("price_payloads")))
     return points.select("fetch_id", "point_no", "asset_id", "point_at", "date", "close", "volume", "market_cap")
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the price answers that cannot be loaded, and list why and whether a retry made up for them."""
     data = MarketData(spark, folder)
-    failed = loads.quarantine_price_answers(data.new_lake(), data.read("price_payloads"))
+    failed = loads.quarantine_price_answers(data.new_lake(), data.read_for_parsing("price_payloads"))
     return failed.select("fetch_id", "batch_id", "asset_id", "reason", "recovered")
 
 
@@ -66,7 +66,7 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
 def read_price_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of CSV exports as typed RAW rows. Malformed lines are marked and kept in quarantine."""
     data = MarketData(spark, folder)
-    lines = loads.quarantine_csv_lines(data.new_lake(), csv_files.parse_price_lines(data.read("price_csv_lines")))
+    lines = loads.quarantine_csv_lines(data.new_lake(), csv_files.parse_price_lines(data.read_for_parsing("price_csv_lines")))
     return lines.select("line_id", "status", *schemas.RAW_PRICES.names)
 
 
@@ -100,7 +100,7 @@ def csv_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     prices_csv, sentiment_csv = f"{files}/raw_prices", f"{files}/raw_sentiment"
     run_together(
         spark,
-        lambda: csv_files.write_lines(data.read("price_csv_lines"), prices_csv),
+        lambda: csv_files.write_lines(data.read_for_parsing("price_csv_lines"), prices_csv),
         lambda: csv_files.write_csv(data.raw_sentiment(), sentiment_csv),
     )
     return csv_run.csv_run(lake, prices_csv, sentiment_csv, files, utc_now()).fact

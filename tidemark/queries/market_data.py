@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -47,8 +47,8 @@ class MarketData(Inputs):
         """The dimension with one row per asset."""
         return curated.current_assets(curated.label_spans(self.prices()))
 
-    def mart(self) -> DataFrame:
-        return curated.volatility_mart(self.prices(), self.sentiment())
+    def mart(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        return curated.volatility_mart(self.prices(), self.sentiment(), first, last)
 
     def new_lake(self, *history: TableSpec) -> Lake:
         """An empty lake in the shared folder, but for the RAW tables in ``history``, which start as the inputs'."""

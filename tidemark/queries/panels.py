@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import scratch
-from tidemark.operators import curated
+from tidemark.operators import curated, features
 from tidemark.plans import serve
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
@@ -16,7 +16,7 @@ OPEN_SELECTION = Selection()
 
 
 def _selected(spark: SparkSession, folder: str, selection: Selection) -> DataFrame:
-    return dashboard.selected_rows(MarketData(spark, folder).mart(), selection)
+    return dashboard.selected_rows(MarketData(spark, folder).mart(selection.first, selection.last), selection)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = OPEN_SELECTION) -> DataFrame:
@@ -78,11 +78,13 @@ def rows_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.rows_per_symbol(MarketData(spark, folder).prices(through="symbol"))
 
 
-def mart_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most recent mart rows that have a regime."""
-    return summaries.latest_mart_rows(curated.labelled_risk(MarketData(spark, folder).prices()))
+def mart_latest_rows(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The most recent mart rows that have a regime."""
+    prices = features.needed_for_latest(MarketData(spark, folder).prices(), count)
+    return summaries.latest_mart_rows(features.with_risk(curated.with_current_labels(prices)), count)
 
 
-def fact_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most recent rows of the wide fact."""
-    return summaries.latest_fact_rows(MarketData(spark, folder).risk())
+def fact_latest_rows(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The most recent rows of the wide fact."""
+    closes = features.needed_for_latest(MarketData(spark, folder).closes(), count)
+    return summaries.latest_fact_rows(features.with_risk(closes), count)

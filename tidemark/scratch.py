@@ -7,9 +7,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -44,9 +48,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once as Parquet, so later plans can prune its columns and know its true size."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporarily(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the folder made for it is removed again."""
+    path = new_folder(frame.sparkSession, "temporary")
+    stored = _store(frame, path)
+    try:
+        yield stored
+    finally:
+        Files(frame.sparkSession, path).remove_folder(path)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import within_dates
 from tidemark.operators import ranking
 
 DEFAULT_SYMBOL_COUNT = 3
@@ -30,8 +31,7 @@ def with_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
 
 def selected_rows(mart: DataFrame, selection: Selection) -> DataFrame:
     """The mart rows within the selection."""
-    in_range = F.col("date").between(selection.first or F.col("date"), selection.last or F.col("date"))
-    return with_symbols(mart, selection.symbols).where(in_range)
+    return with_symbols(mart, selection.symbols).where(within_dates(selection.first, selection.last))
 
 
 def _symbols(assets: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def remove_folder(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

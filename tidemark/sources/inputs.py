@@ -40,6 +40,14 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).format(self.file_format).load(self.path(name))
 
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """A table of text, which costs much more to parse than to read.
+
+        One that is too small to give every core a split is dealt out among them. A large one is not shuffled.
+        """
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).format(self.file_format)
         if self.files_per_batch:

@@ -1,13 +1,13 @@
 """Landed API answers: decide which are usable and unpack them into rows.
 
 Parsing is a projection, so it needs no shuffle and a broken answer never stops a job. Every ``parse_*`` function keeps
-one row per answer and adds ``reason``, which is null for a usable answer and otherwise says what is wrong with it.
+one row per answer and adds its ``content`` and a ``reason``, which is null for a usable answer and otherwise says what
+is wrong with it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,84 +20,85 @@ HTTP_OK = 200
 # The parallel lists of a price answer, each made of [epoch milliseconds, value] pairs.
 PRICE_LISTS = ("prices", "total_volumes", "market_caps")
 SENTIMENT_LIST = "data"
+_SENTIMENT_ENTRY = "struct<timestamp string, value string, value_classification string>"
+_LABELS = ("symbol", "name")
 
-_PRICE_FIELDS = ", ".join(f"{name} array<array<double>>" for name in PRICE_LISTS)
-_SENTIMENT_FIELDS = f"{SENTIMENT_LIST} array<struct<timestamp:string, value:string, value_classification:string>>"
 
-
-def _failure_reason(well_shaped: Column) -> Column:
-    status = F.col("http_status")
-    return (
+def _parse_answers(payloads: DataFrame, declared: Sequence[str], is_valid: Callable[[Column], Column]) -> DataFrame:
+    """A usable body is parsed once. Only an unusable one is looked at again, to tell what is wrong with it."""
+    status, parsed = F.col("http_status"), F.col("content")
+    reason = (
         F.when(status.isNull(), "NO_RESPONSE")
         .when(status != HTTP_OK, "HTTP_ERROR")
-        .when(~json_text.is_one_object(F.col("body")), "NOT_JSON_OBJECT")
-        .when(~F.coalesce(well_shaped, F.lit(False)), "BAD_SHAPE")
+        .when(json_text.fits(parsed) & is_valid(json_text.fields(parsed)), None)
+        .when(json_text.is_one_object(F.col("body")), "BAD_SHAPE")
+        .otherwise("NOT_JSON_OBJECT")
+    )
+    return (
+        payloads.withColumn("content", json_text.parse(F.col("body"), *declared))
+        .withColumn("reason", reason)
+        .withColumn("content", F.when(F.isnull("reason"), json_text.fields(parsed)))
     )
 
 
+def _call_columns(answers: DataFrame) -> list[str]:
+    return [name for name in answers.columns if name not in ("body", "content", "reason")]
+
+
 def _is_point(pair: Column) -> Column:
     millis, value = F.get(pair, 0), F.get(pair, 1)
     on_calendar = (millis >= 0) & (millis < times.CALENDAR_END_SECONDS * 1000) & (millis == F.rint(millis))
-    return F.coalesce((F.size(pair) == 2) & on_calendar & (value.isNull() | is_finite(value)), F.lit(False))
+    return (F.size(pair) == 2) & on_calendar & (is_finite(value) | value.isNull())
 
 
 def parse_price_answers(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` and ``lists``, the three parsed lists of a price answer."""
-    lists = F.col("lists")
-    all_points = [lists[name].isNull() | F.forall(lists[name], _is_point) for name in PRICE_LISTS]
-    well_shaped = reduce(and_, all_points, lists[json_text.MISFIT].isNull())
-    return (
-        payloads.withColumn("lists", json_text.read_fields(F.col("body"), _PRICE_FIELDS))
-        .withColumn("reason", _failure_reason(well_shaped))
-        .withColumn("lists", F.when(F.col("reason").isNull(), lists.dropFields(json_text.MISFIT)))
-    )
+    """A price answer is usable if each of its three lists is absent, null or made of valid points."""
+
+    def all_points(lists: Column) -> Column:
+        return F.forall(F.flatten(F.array_compact(F.array(*[lists[name] for name in PRICE_LISTS]))), _is_point)
+
+    return _parse_answers(payloads, [f"{name} array<array<double>>" for name in PRICE_LISTS], all_points)
 
 
 def price_points(answers: DataFrame) -> DataFrame:
     """One row per price of each usable answer, with the volume and market cap at the same position, if any."""
-    lists = F.col("lists")
-    points = F.transform(
-        lists["prices"],
-        lambda pair, position: F.struct(
-            times.from_epoch_millis(pair[0]).alias("point_at"),
-            pair[1].alias("close"),
-            F.get(lists["total_volumes"], position)[1].alias("volume"),
-            F.get(lists["market_caps"], position)[1].alias("market_cap"),
-        ),
-    )
-    carried = [name for name in answers.columns if name not in ("body", "lists", "reason")]
-    return (
-        answers.select(*carried, F.posexplode(points).alias("point_no", "point"))
-        .select(*carried, "point_no", "point.*")
-        .withColumn("date", F.col("point_at").cast("date"))
+    point_at = times.from_epoch_millis(F.col("pair")[0])
+    return answers.select("*", F.posexplode("content.prices").alias("point_no", "pair")).select(
+        *_call_columns(answers),
+        "point_no",
+        point_at.alias("point_at"),
+        point_at.cast("date").alias("date"),
+        F.col("pair")[1].alias("close"),
+        F.get("content.total_volumes", "point_no")[1].alias("volume"),
+        F.get("content.market_caps", "point_no")[1].alias("market_cap"),
     )
 
 
 def asset_labels(meta_payloads: DataFrame) -> DataFrame:
     """``symbol`` and ``name`` per ``fetch_id``; null where the metadata answer has no such string."""
-    answered = meta_payloads.where(F.col("http_status") == HTTP_OK)
-    parsed = answered.select("fetch_id", json_text.members(F.col("body")).alias("members"))
-    labels = [json_text.last_member(F.col("members"), name)["text"].alias(name) for name in ("symbol", "name")]
-    return parsed.select("fetch_id", *labels)
+    parsed = F.col("parsed")
+    sent = F.when(json_text.fits(parsed), json_text.fields(parsed))
+    return (
+        meta_payloads.where(F.col("http_status") == HTTP_OK)
+        .withColumn("parsed", json_text.parse(F.col("body"), *[f"{name} variant" for name in _LABELS]))
+        .select("fetch_id", *[json_text.string_or_null(sent[name]).alias(name) for name in _LABELS])
+    )
 
 
 def parse_sentiment_answers(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` and ``entries``, the parsed list of a sentiment answer."""
-    parsed = F.col("entries")
-    well_shaped = parsed[json_text.MISFIT].isNull() & F.forall(parsed[SENTIMENT_LIST], lambda entry: entry.isNotNull())
-    return (
-        payloads.withColumn("entries", json_text.read_fields(F.col("body"), _SENTIMENT_FIELDS))
-        .withColumn("reason", _failure_reason(well_shaped))
-        .withColumn("entries", F.when(F.col("reason").isNull(), parsed[SENTIMENT_LIST]))
+    """A sentiment answer is usable if it has a list of objects."""
+    return _parse_answers(
+        payloads,
+        [f"{SENTIMENT_LIST} array<{_SENTIMENT_ENTRY}>"],
+        lambda content: F.forall(content[SENTIMENT_LIST], F.isnotnull),
     )
 
 
 def sentiment_entries(answers: DataFrame) -> DataFrame:
     """One row per entry of each usable answer. An unreadable timestamp or value is null, and the row stays."""
     entry = F.col("entry")
-    carried = [name for name in answers.columns if name not in ("body", "entries", "reason")]
-    return answers.select(*carried, F.posexplode("entries").alias("point_no", "entry")).select(
-        *carried,
+    return answers.select("*", F.posexplode(f"content.{SENTIMENT_LIST}").alias("point_no", "entry")).select(
+        *_call_columns(answers),
         "point_no",
         times.date_from_epoch_seconds(json_text.whole_number(entry["timestamp"], "bigint")).alias("date"),
         json_text.whole_number(entry["value"], "int").alias("value"),

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property, partial
 from itertools import chain
 from typing import Literal
 
@@ -79,16 +80,25 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Written:
-    """The rows one write stored, bookkeeping included, and how many they are."""
+    """The rows one write stored, bookkeeping included, how many they are and which partitions they went to."""
 
-    rows: DataFrame
+    scan: Callable[[], DataFrame]
     row_count: int
+    partitions: Collection[str]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.scan()
 
 
 def _manifest_path(table_path: str, version: int) -> str:
     return f"{table_path}/_manifests/{version:010d}.json"
 
 
+def _read_manifest(files: Files, table_path: str, version: int) -> Manifest:
+    return Manifest(**json.loads(files.read_text(_manifest_path(table_path, version)))) if version else Manifest()
+
+
 def latest_manifest(files: Files, table_path: str) -> Manifest:
     """The newest manifest, found by bisection because versions have no gaps. Version 0 means no table."""
 
@@ -98,8 +108,7 @@ def latest_manifest(files: Files, table_path: str) -> Manifest:
     beyond = 1
     while not missing(beyond):
         beyond *= 2
-    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-    return Manifest(**json.loads(files.read_text(_manifest_path(table_path, version)))) if version else Manifest()
+    return _read_manifest(files, table_path, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
 
 
 class Table:
@@ -131,6 +140,13 @@ class Table:
         recent = dated[max(len(started) - 1, 0) :]
         return self._scan(self.spec.schema, [current.folders[name] for name in recent], current.attached)
 
+    def read_added(self, after: int, through: int) -> DataFrame:
+        """The rows in the files that the versions ``after`` one and ``through`` another have added."""
+        old, new = (_read_manifest(self._files, self.path, version) for version in (after, through))
+        known = {*chain(*old.folders.values()), *old.attached}
+        added = [path for path in chain(*new.folders.values()) if path not in known]
+        return self._scan(self.spec.schema, [added], [path for path in new.attached if path not in known])
+
     def read_partitions(self, names: Collection[str]) -> DataFrame:
         """The rows written to the named partitions, with their bookkeeping. Attached data is in no partition."""
         folders = self.manifest().folders
@@ -141,11 +157,12 @@ class Table:
         return set(self.manifest().folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall in: at most one name per calendar day."""
-        if self.spec.partitioning is None:
-            return {_WHOLE_TABLE}
-        first_days = rows.select(self.spec.partitioning.first_day().alias(self.spec.partitioning.column)).distinct()
-        return {name for (name,) in first_days.select(self.spec.partition_name()).collect()}
+        """The stored partitions that ``rows`` fall in. At most one name per calendar day is collected."""
+        stored, partitioning = self.partitions(), self.spec.partitioning
+        if partitioning is None or not stored:
+            return stored
+        first_days = rows.select(partitioning.first_day().alias(partitioning.column)).distinct()
+        return stored & {name for (name,) in first_days.select(self.spec.partition_name()).collect()}
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -205,9 +222,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders the current version does not use. Their owner may remove them once no job is running."""
-        used = {path.split("/")[0] for path in chain(*self.manifest().folders.values())}
-        names = self._files.names_in(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in used]
+        used = set(chain(*self.manifest().folders.values()))
+        partly_used = {path.partition("/")[0] for path in used} - used
+        found = [name for name in self._files.names_in(self.path) if name.startswith(_DATA_PREFIX)]
+        found += [f"{folder}/{name}" for folder in partly_used for name in self._partition_folders(folder)]
+        return [f"{self.path}/{path}" for path in sorted(set(found) - used - partly_used)]
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        return [name for name in self._files.names_in(f"{self.path}/{folder}") if name.startswith(_PARTITION_COLUMN)]
 
     def _scan(self, schema: StructType, folders: Iterable[list[str]], attached: Iterable[str] = ()) -> DataFrame:
         paths = [*(f"{self.path}/{folder}" for folder in chain(*folders)), *attached]
@@ -229,9 +251,9 @@ class Table:
             rows = rows.withColumn(_PARTITION_COLUMN, self.spec.partitioning.first_day())
             rows = rows.hint("rebalance", _PARTITION_COLUMN).observe(counter, F.count("*").alias("rows"))
             rows.write.partitionBy(_PARTITION_COLUMN).parquet(target)
-            names = [name for name in self._files.names_in(target) if name.startswith(f"{_PARTITION_COLUMN}=")]
-            folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        return folders, Written(self._scan(self.spec.stored_schema, folders.values()), counter.get["rows"])
+            folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._partition_folders(folder)}
+        scan = partial(self._scan, self.spec.stored_schema, folders.values())
+        return folders, Written(scan, counter.get["rows"], folders.keys())
 
     def _publish(self, changed: Manifest, marks: Marks | None = None) -> None:
         manifest = replace(

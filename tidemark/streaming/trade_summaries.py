@@ -60,21 +60,32 @@ def peak_periods(prices: DataFrame) -> DataFrame:
     )
 
 
-def breaches(trades: DataFrame, peaks: DataFrame) -> DataFrame:
-    """The trades at or beyond ``ALERT_DRAWDOWN`` from the peak in force on their date, with that ``peak``.
+def daily_lows(trades: DataFrame) -> DataFrame:
+    """The lowest ``price`` of each traded asset-day."""
+    return trades.groupBy(*ASSET_DAY).agg(F.min("price").alias("price"))
 
-    The traded asset-days are sorted in among the periods and take the latest peak, so the lookup happens once per
-    asset-day instead of once per trade and needs no range join.
+
+def _is_breach() -> Column:
+    return market.drawdown(F.col("price"), F.col("peak")) <= ALERT_DRAWDOWN
+
+
+def breached_days(lows: DataFrame, peaks: DataFrame) -> DataFrame:
+    """The asset-days whose low is at or beyond ``ALERT_DRAWDOWN`` from the peak in force, with that ``peak``.
+
+    The days are sorted in among the periods and take the latest peak, so the lookup needs no range join.
     """
-    so_far = Window.partitionBy("asset_id").orderBy("date")
-    daily_peaks = (
-        union_all([peaks.withColumnRenamed("first_day", "date"), trades.select(*ASSET_DAY).distinct()])
-        .withColumn("peak", F.last("peak", ignorenulls=True).over(so_far))
-        .where(F.isnull("last_day"))
-        .drop("last_day")
+    periods = peaks.where(F.col("last_day") >= lows.agg(F.min("date")).scalar())
+    return (
+        union_all([periods.withColumnRenamed("first_day", "date"), lows])
+        .withColumn("peak", F.last("peak", ignorenulls=True).over(Window.partitionBy("asset_id").orderBy("date")))
+        .where(_is_breach())
+        .select(*ASSET_DAY, "peak")
     )
-    priced = trades.join(daily_peaks, list(ASSET_DAY))
-    return priced.where(market.drawdown(F.col("price"), F.col("peak")) <= ALERT_DRAWDOWN)
+
+
+def breaches(trades: DataFrame, days: DataFrame) -> DataFrame:
+    """The trades that caused the ``breached_days``."""
+    return trades.join(days, list(ASSET_DAY)).where(_is_breach())
 
 
 def merge_alerts(alerts: DataFrame, new_breaches: DataFrame) -> DataFrame:

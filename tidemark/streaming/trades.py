@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,22 +69,16 @@ TRADING_SESSIONS = TableSpec(
 )
 
 
-def _trade_dates(ticks: DataFrame) -> list[date]:
-    return sorted(row.date for row in ticks.select("date").distinct().collect())
-
-
-def _partitions(days: Collection[date]) -> set[str]:
-    return {day.isoformat() for day in days}
-
-
-def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame, days: Collection[date]) -> DataFrame:
-    """Enter the batch's ``ticks`` in the stream's ledger, and return those trades that no earlier batch had."""
+def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame) -> tuple[DataFrame, Collection[str]]:
+    """Enter the batch's ``ticks`` in the stream's ledger. Return the trades no earlier batch had, and their days."""
     schema = declare(ticks.schema.toNullable(), micro_batch="bigint")
     ledger = lake.table(TableSpec(OPS, f"{batch.stream}_ledger", schema, _BY_TRADE_DATE))
-    if not batch.is_in(ledger):
-        new = ticks.distinct().join(ledger.read_partitions(_partitions(days)), "trade_id", "left_anti")
-        ledger.append(new.withColumn("micro_batch", F.lit(batch.number)), batch.mark)
-    return ledger.read_partitions(_partitions(days)).where(F.col("micro_batch") == batch.number)
+    days = ledger.partitions_of(ticks)
+    if batch.is_in(ledger):
+        return ledger.read_partitions(days).where(F.col("micro_batch") == batch.number), days
+    new = ticks.distinct().join(ledger.read_partitions(days), "trade_id", "left_anti")
+    entered = ledger.append(new.withColumn("micro_batch", F.lit(batch.number)), batch.mark)
+    return entered.rows, entered.partitions
 
 
 def build_hourly_bars(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
@@ -91,13 +86,12 @@ def build_hourly_bars(lake: Lake, inputs: Inputs, every: timedelta | None = None
     bars, late = lake.table(HOURLY_BARS), lake.table(LATE_TRADES)
 
     def apply(batch: MicroBatch) -> None:
-        days = _trade_dates(batch.rows)
-        trades, partitions = _first_deliveries(lake, batch, batch.rows, days), _partitions(days)
+        trades, days = _first_deliveries(lake, batch, batch.rows)
 
         def merge() -> None:
             if not batch.is_in(bars):
-                merged = trade_summaries.merge_bars(bars.read_partitions(partitions), trades)
-                bars.replace_partitions(partitions, merged, batch.mark)
+                merged = trade_summaries.merge_bars(bars.read_partitions(days), trades)
+                bars.replace_partitions(days, merged, batch.mark)
 
         def set_aside() -> None:
             if not batch.is_in(late):
@@ -111,19 +105,22 @@ def build_hourly_bars(lake: Lake, inputs: Inputs, every: timedelta | None = None
 def raise_drawdown_alerts(lake: Lake, inputs: Inputs, prices: DataFrame, every: timedelta | None = None) -> None:
     """Keep ``DRAWDOWN_ALERTS`` current. Peaks come from the staged ``prices`` as they stand when the job starts."""
     alerts = lake.table(DRAWDOWN_ALERTS)
-    peaks = scratch.materialize(trade_summaries.peak_periods(prices))
 
-    def apply(batch: MicroBatch) -> None:
-        days = _trade_dates(batch.rows)
-        if not days or batch.is_in(alerts):
+    def apply(peaks: DataFrame, batch: MicroBatch) -> None:
+        if batch.is_in(alerts):
             return
-        in_force = peaks.where((F.col("last_day") >= days[0]) & (F.col("first_day") <= days[-1]))
-        breaches = _first_deliveries(lake, batch, trade_summaries.breaches(batch.rows, in_force), days)
-        merged = trade_summaries.merge_alerts(alerts.read_partitions(_partitions(days)), breaches)
-        alerts.replace_partitions(_partitions(days), merged, batch.mark)
+        # Knowing how few days were breached, Spark can usually pick out their trades without a shuffle.
+        with (
+            scratch.temporarily(trade_summaries.daily_lows(batch.rows)) as lows,
+            scratch.temporarily(trade_summaries.breached_days(lows, peaks)) as breached,
+        ):
+            breaches, days = _first_deliveries(lake, batch, trade_summaries.breaches(batch.rows, breached))
+        merged = trade_summaries.merge_alerts(alerts.read_partitions(days), breaches)
+        alerts.replace_partitions(days, merged, batch.mark)
 
     ticks = valid_ticks(inputs.stream("trade_ticks")).select("trade_id", "asset_id", "date", "traded_at", "price")
-    run_stream(lake, "drawdown_alerts", ticks, apply, every)
+    with scratch.temporarily(trade_summaries.peak_periods(prices)) as peaks:
+        run_stream(lake, "drawdown_alerts", ticks, partial(apply, peaks), every)
 
 
 def track_sessions(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
@@ -131,11 +128,11 @@ def track_sessions(lake: Lake, inputs: Inputs, every: timedelta | None = None) -
     sessions = lake.table(TRADING_SESSIONS)
 
     def apply(batch: MicroBatch) -> None:
-        days = _trade_dates(batch.rows)
-        if not days or batch.is_in(sessions):
+        if batch.is_in(sessions):
             return
-        trades = _first_deliveries(lake, batch, batch.rows, days)
-        reachable = {name for name in sessions.partitions() if (days[0] - date.fromisoformat(name)).days <= 1}
+        trades, days = _first_deliveries(lake, batch, batch.rows)
+        first_day = min(map(date.fromisoformat, days), default=date.max)
+        reachable = {name for name in sessions.partitions() if (first_day - date.fromisoformat(name)).days <= 1}
         merged = trade_summaries.merge_sessions(sessions.read_partitions(reachable), trades)
         sessions.replace_partitions(reachable, merged, batch.mark)
 
