@@ -184,7 +184,8 @@ def _messy_trades(rng: random.Random) -> list[dict]:
 
 
 def _messy_lines(rng: random.Random) -> list[dict]:
-    numbers = ("", '""', "n/a", "NaN", "Infinity", '"1,204.5"', "0", "-1", "1e2", ".5", "5.", '"7"', " 1", "1d", "1e999")
+    numbers = ("", '""', "n/a", "NaN", "Infinity", '"1,204.5"', "0", "-1")
+    numbers += ("1e2", ".5", "5.", '"7"', " 1", "1d", "1e999")
     spoilers = dict.fromkeys(schemas.AMOUNTS, numbers) | {
         "asset_id": ("", " ABC ", "#abc", "a,b"),
         "name": ('"a, ""b"""', '"open', '""', "back\\slash", '"ends\\"', 'in"side', " é ", '""""', "null"),
@@ -206,22 +207,25 @@ _FAILURES = {"http_status": (None, 429, 500), "body": _BROKEN_BODIES}
 
 
 def _messy_price_answers(rng: random.Random) -> dict[str, list[dict]]:
-    odd_lists = (None, [], {}, "x", 3, True, [None], [[]], [[1]], [[1, 2, 3]], [[-1, 2]], [[1.5, 2]], [[1, "2"]], [1, 2])
-    odd_labels = (None, 5, ["x"], {"a": "b"}, True, "", " é ", 'a\\"b')
+    odd_lists = (None, [], {}, "x", 3, True, [None], [[]])
+    odd_lists += ([[1]], [[1, 2, 3]], [[-1, 2]], [[1.5, 2]], [[1, "2"]], [1, 2])
+    odd_labels = dict.fromkeys(("symbol", "name"), (None, 5, ["x"], {"a": "b"}, True, "", " é ", 'a\\"b'))
     payloads, metadata = [], []
     for fetch_id in range(300):
-        job, fetched_at = rng.choice(("daily", "daily", "manual")), at(day(rng.randint(90, 96)), hours=6, seconds=fetch_id)
+        job = rng.choice(("daily", "daily", "manual"))
+        fetched_at = at(day(rng.randint(90, 96)), hours=6, seconds=fetch_id)
         times = [at(fetched_at.date(), days=-age) for age in (366, 365, 3, 2, 1, 0)] + [fetched_at]
         body = {
             name: [[epoch_seconds(time) * 1000, rng.choice((None, 0, -1, *[rng.uniform(9, 11)] * 9))] for time in times]
             for name in ("prices", "market_caps", "total_volumes")
             if rng.random() > 0.05
         }
-        spoilers = dict.fromkeys(("prices", "market_caps", "Prices", "extra"), odd_lists) | {"total_volumes": ([[0, 1]],)}
+        spoilers = dict.fromkeys(("prices", "market_caps", "Prices", "extra"), odd_lists)
+        spoilers["total_volumes"] = ([[0, 1]],)
         text = json.dumps(_spoil(rng, body, spoilers, 0.1), indent=rng.choice((None, 1)))
         call = {"job_name": job, "fetched_at": fetched_at, "batch_id": f"{job}-{fetched_at.day}"}
         payloads.append(_spoil(rng, answer(fetch_id, text, asset_id=rng.choice(_ASSETS[:6]), **call), _FAILURES, 0.1))
-        labels = _spoil(rng, {"symbol": "sym", "more": {"name": "inner"}}, dict.fromkeys(("symbol", "name"), odd_labels), 0.5)
+        labels = _spoil(rng, {"symbol": "sym", "more": {"name": "inner"}}, odd_labels, 0.5)
         if rng.random() > 0.1:
             metadata.append(_spoil(rng, answer(fetch_id, labels), _FAILURES, 0.1))
     listed = [(asset, "daily") for asset in (*_ASSETS[:5], "abc", " TWIN ", "retired")]

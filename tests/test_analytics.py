@@ -48,9 +48,11 @@ def test_a_chain_of_renames_spread_over_many_tasks_is_one_identity(scattered, tm
     rows = []
     for number in range(40):
         asset = f"id{number * 7 % 40}"
-        rows += closes(asset, [1], name=f"Name {number}") + closes(asset, [1], 1 + number % 9, name=f"NAME {number + 1}")
+        rows += closes(asset, [1], name=f"Name {number}")
+        rows += closes(asset, [1], 1 + number % 9, name=f"NAME {number + 1}")
     folder = write_inputs(tmp_path, raw_prices=rows + closes("blank", [1], name="") + closes("void", [1], name=" "))
-    assert_matches_sql(identity.identity_groups(MarketData(scattered, folder).prices()), "asset_identity_groups", folder)
+    groups = identity.identity_groups(MarketData(scattered, folder).prices())
+    assert_matches_sql(groups, "asset_identity_groups", folder)
 
 
 @pytest.mark.parametrize("slot_minutes", [1, 7, 1440])

@@ -111,7 +111,8 @@ def test_correlation_with_a_constant_side_is_null_not_noise(spark):
 def test_only_one_strict_json_object_counts_as_an_object(spark):
     # These texts are made up, and the second list is corrupted on purpose.
     objects = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a": "}{"}']
-    others = [None, "", "{", "{}x", "{},{}", "{}]", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{a: 1}", '{"a": 01}']
+    others = [None, "", "{", "{}x", "{},{}", "{}]", "[{}]", "{'a': 1}"]
+    others += ['{"a": NaN}', '{"a": 1,}', "{a: 1}", '{"a": 01}', '""', "null", "7"]
     assert apply_to_texts(spark, json_text.is_one_object, objects + others) == [True] * 3 + [False] * len(others)
 
 

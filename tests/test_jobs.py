@@ -30,6 +30,7 @@ from tidemark.sources.lake import (
 )
 
 LATER = NOON + timedelta(days=1)
+TRACKED = [{"asset_id": "abc", "job_name": "daily"}]
 
 
 @pytest.fixture
@@ -50,9 +51,8 @@ def one_point(close):
 
 
 def test_a_load_takes_each_answer_once_whenever_it_is_stopped(spark, lake, tmp_path):
-    tracked = [{"asset_id": "abc", "job_name": "daily"}] * 2
     landed = [answer(1, one_point(1)), answer(2, "busy", http_status=429)]
-    data = MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=tracked))
+    data = MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=TRACKED * 2))
     with stopped_before_publishing(RAW_PRICES.name):
         loads.load_prices(lake, data)
     assert loads.load_prices(lake, data).appended.row_count == 1
@@ -86,8 +86,8 @@ def test_a_daily_run_stopped_at_every_layer_ends_like_an_unbroken_one(lake, mess
 
 
 def test_an_enforced_gate_blocks_the_later_layers_and_is_recorded(spark, lake, tmp_path):
-    tables = {"price_payloads": [answer(1, one_point(None)), answer(2, one_point(5))]}
-    data = MarketData(spark, write_inputs(tmp_path, tracked_assets=[{"asset_id": "abc", "job_name": "daily"}], **tables))
+    landed = [answer(1, one_point(None)), answer(2, one_point(5))]
+    data = MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=TRACKED))
     with pytest.raises(QualityError, match="raw_prices load gate failed"):
         daily.daily_run(lake, data, NOON, enforce=True)
     assert (lake.read(RAW_PRICES).count(), lake.read(STG_PRICES).count()) == (2, 0)
@@ -196,7 +196,9 @@ def test_a_late_close_reaches_thirty_rows_and_revised_sentiment_every_asset(spar
 
 
 def test_the_dashboard_stores_every_panel_for_a_selection(lake, messy):
-    panels = serve.refresh_dashboard(lake, messy.mart(), messy.assets(), Selection(["S1", "S4"], day(50), day(55)))
+    stage.refresh_both(lake, NOON)
+    curate.build_models(lake, NOON)
+    panels = serve.refresh_from_curated(lake, Selection(["S1", "S4"], day(50), day(55)))
     chosen = messy.mart().where(F.col("symbol").isin("S1", "S4") & F.col("date").between(day(50), day(55)))
     assert {spec.name for spec in lake.objects() if spec.layer == "SERVING"} == set(panels)
     for name in ("price_volatility_series", "regime_timeline", "table_view"):

@@ -92,7 +92,8 @@ def test_later_prices_change_no_forecast(spark, predict):
 def test_forecasts_without_training_rows_fall_back_and_flat_prices_are_harmless(spark):
     risk = features.with_risk(frame(spark, "raw_prices", closes("abc", [1] * 40)))
     untrained = date(2000, 1, 1)
-    assert {row.predicted == row.naive for row in forecasts.forecast_volatility(risk, untrained).rows.collect()} == {True}
+    naive = forecasts.forecast_volatility(risk, untrained).rows.collect()
+    assert {row.predicted == row.naive for row in naive} == {True}
     assert {row[4:] for row in forecasts.forecast_regime(risk, untrained).rows.collect()} == {(0.25,) * 4}
     assert forecasts.forecast_volatility(risk, day(20)).error == pytest.approx(0, abs=1e-6)
     assert forecasts.forecast_regime(risk, day(20)).error == pytest.approx(0, abs=1e-6)
@@ -153,7 +154,8 @@ def test_the_market_factor_equals_the_first_singular_vector(scattered, folder):
 
 def test_asset_clusters_are_tight_stable_and_numbered_by_volatility(spark, folder):
     assets = fact_of(folder).dropna(subset="volatility_regime").groupby("asset_id")
-    expected = assets.agg({"volatility_30d": "median", "max_drawdown_30d": "median", "return_1d": lambda r: (r > 0).mean()})
+    expected = assets[["volatility_30d", "max_drawdown_30d"]].median()
+    expected["up_share"] = assets.return_1d.agg(lambda returns: (returns > 0).mean())
     found = to_pandas(learning.cluster_assets(spark, folder), "asset_id")
     traits = found[list(segments.TRAITS)]
     np.testing.assert_allclose(traits, expected[assets.size() >= 30], atol=1e-12)

@@ -51,7 +51,7 @@ def test_shuffles_are_few_and_nothing_passes_through_one_task(scattered, messy_f
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan)
 
 
-def test_staging_filters_at_the_scan_reads_only_what_it_needs_and_reduces_before_the_shuffle(spark, messy_folder, plan_of):
+def test_staging_filters_and_prunes_at_the_scan_and_reduces_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(MarketData(spark, messy_folder).closes())
     assert "GreaterThan(close,0.0)" in plan
     assert "partial_max" in plan

@@ -130,7 +130,10 @@ def test_repeated_and_reordered_rows_change_no_key_estimate(flood):
 
 def test_heavy_assets_are_found_among_many_light_ones(flood):
     heavy = {row.asset_id: (row.estimated_rows, row.total_rows) for row in profiles.heavy_assets(flood).collect()}
-    assert heavy == {"hot": (pytest.approx(133_334, abs=1000), 400_000), "warm": (pytest.approx(4445, abs=1000), 400_000)}
+    assert heavy == {
+        "hot": (pytest.approx(133_334, abs=1000), 400_000),
+        "warm": (pytest.approx(4445, abs=1000), 400_000),
+    }
 
 
 @pytest.mark.parametrize("inputs", ["sample_folder", "messy_folder"])

@@ -66,12 +66,12 @@ def test_compaction_keeps_every_row_and_only_lists_what_is_unused(spark, lake, t
     inputs = Inputs(spark, write_inputs(tmp_path, raw_prices=[price(close=7.0, _ingested_at=None)]))
     table = lake.table(RAW_PRICES)
     layers.import_history(lake, inputs)
-    for rounds in (1, 2):
+    for pairs in (1, 2):
         table.append(loaded_on(spark, 1))
         table.append(loaded_on(spark, 1))
         unused = [row.unused_folder for row in layers.compact(lake).collect()]
         layers.import_history(lake, inputs)
-        assert stored_closes(table.read()) == [1, 1] * rounds + [7]
+        assert stored_closes(table.read()) == [1, 1] * pairs + [7]
         assert len(table.read().inputFiles()) == 2
     assert unused and all(Path(folder).exists() for folder in unused)
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
@@ -87,8 +87,18 @@ def test_history_is_imported_once_from_any_format(spark, lake, tmp_path, file_fo
     assert_same_rows(lake.read(RAW_PRICES), rows)
 
 
+def test_one_file_of_text_that_is_worth_it_is_parsed_by_several_tasks(spark, tmp_path):
+    lines = spark.range(20_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    lines.write.parquet(f"{tmp_path}/price_csv_lines.parquet")
+    spread = Inputs(spark, str(tmp_path)).read_for_parsing("price_csv_lines")
+    shares = sum(file.stat().st_size for file in tmp_path.glob("*/*.parquet")) // (256 * 1024)
+    assert shares > 1 and spread.rdd.getNumPartitions() == min(shares, spark.sparkContext.defaultParallelism)
+    assert spread.count() == 20_000
+
+
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
-    names = [None, "", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "null", "#1", "é\U0001f680", '""']
+    names = [None, "", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "null", "#1"]
+    names += ["é\U0001f680", '""']
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 123456789.12345679]
     rows = [price(name, name=name, _batch_id=name) for name in names] + [price(close=close) for close in numbers]
     rows += [{}, price(when=date(1, 1, 1), _ingested_at=datetime(2025, 3, 9, 2, 30, 0, 123_456))]
@@ -107,7 +117,8 @@ def test_exports_with_windows_line_ends_and_broken_lines_are_read(spark, tmp_pat
 
 
 def test_price_lists_are_paired_by_position_whatever_their_times(spark):
-    body = {"prices": [[0, 1], [86_399_999, None], [86_400_000, -3]], "total_volumes": [[5, 10]], "other": {"prices": 1}}
+    prices = [[0, 1], [86_399_999, None], [86_400_000, -3]]
+    body = {"prices": prices, "total_volumes": [[5, 10]], "other": {"prices": 1}}
     points = payloads.price_points(payloads.parse_price_answers(frame(spark, "price_payloads", [answer(1, body)])))
     first, second = date(1970, 1, 1), date(1970, 1, 2)
     assert_same_rows(

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.made_up import NOON, START, day, frame, mood, price
-from tidemark.operators import staging
+from tidemark.operators import deliveries, incremental, staging
+from tidemark.queries.market_data import MarketData
 
 LATER = NOON + timedelta(hours=1)
 
@@ -53,7 +54,8 @@ def test_text_columns_with_upper_case_names_are_read(spark):
 
 
 def test_sentiment_keeps_the_latest_value_in_range_and_reads_decimal_text(spark):
-    rows = [mood(value=45, classification=" fear "), mood(value=101, _ingested_at=LATER), mood(None), mood(day(1), None)]
+    rows = [mood(value=45, classification=" fear "), mood(value=101, _ingested_at=LATER)]
+    rows += [mood(None), mood(day(1), None)]
     raw = frame(spark, "raw_sentiment", rows)
     for source in (raw, raw.withColumn("value", (raw.value + 0.9).cast("string"))):
         assert_same_rows(staging.stage_sentiment(source), [(START, 45, "fear", "b1")])
@@ -77,3 +79,12 @@ def test_order_repeats_and_staging_in_steps_change_nothing(spark, rows, rng):
     stored = staging.stage_prices(first)
     merged = staging.winners(stored.union(staging.candidates(rest).select(stored.columns)), staging.PRICE_PRECEDENCE)
     assert_same_rows(merged, staging.stage_prices(frame(spark, "raw_prices", rows)))
+
+
+def test_replacements_are_the_same_with_and_without_the_broadcast(spark, messy_folder):
+    data = MarketData(spark, messy_folder)
+    withdrawn = data.closes().where("_batch_id = 'b2'")
+    remaining = deliveries.without_batches(data.raw_prices(), ["b2"])
+    narrowed = incremental.replacements(withdrawn, remaining)
+    assert not narrowed.isEmpty()
+    assert_same_rows(narrowed, incremental.replacements(withdrawn, remaining, max_broadcast_keys=0))

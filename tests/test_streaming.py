@@ -55,7 +55,8 @@ def test_batches_stops_and_restarts_change_nothing(spark, lake, tmp_path, name):
 
 
 def test_only_changed_assets_are_published(spark, lake, tmp_path):
-    data = MarketData(spark, write_inputs(tmp_path, raw_prices=closes("abc", range(1, 50)) + closes("xyz", range(1, 50))))
+    history = closes("abc", range(1, 50)) + closes("xyz", range(1, 50))
+    data = MarketData(spark, write_inputs(tmp_path, raw_prices=history))
     regimes.track_regimes(lake, data)
     later = {"_ingested_at": NOON + timedelta(days=1)}
     land(tmp_path, "raw_prices", [price("abc", day(40), 900.0, **later), price("xyz", day(3), 900.0, **later)])

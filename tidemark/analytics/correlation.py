@@ -1,8 +1,8 @@
 """Which assets move together.
 
-Any two assets can be each other's best match, and with missing days no index can rule a pair out, so an exact answer has
-to weigh every pair. Pairs never become rows, though. Assets are hashed into blocks of bounded size, each pair of blocks
-is a tile that one task multiplies out, and a tile returns only a few rows per asset.
+Any two assets can be each other's best match, and with missing days no index can rule a pair out, so an exact answer
+has to weigh every pair. Pairs never become rows, though. Assets are hashed into blocks of bounded size, each pair of
+blocks is a tile that one task multiplies out, and a tile returns only a few rows per asset.
 """
 
 from __future__ import annotations

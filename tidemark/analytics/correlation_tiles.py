@@ -1,4 +1,4 @@
-"""The arithmetic inside one tile of the correlation matrix: matrix products, reduced at once to a few rows per asset."""
+"""The arithmetic inside one tile of the correlation matrix: matrix products, reduced to a few rows per asset."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ HOURLY_FRAME_ROWS = 24
 
 
 def on_traded_days(prices: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The prices of the dates that have trades. The calendar bounds the broadcast, which Spark applies at the scan."""
+    """The RAW or staged prices of the dates that have trades. The calendar bounds the broadcast."""
     return prices.join(F.broadcast(valid_ticks(ticks).select("date").distinct()), "date", "left_semi")
 
 
@@ -43,9 +43,7 @@ def liquidity(ticks: DataFrame, prices: DataFrame) -> DataFrame:
         F.count("venue").cast("int").alias("venues"),
     )
     turnover = F.when(F.col("market_cap") > 0, F.col("notional") / F.col("market_cap"))
-    return per_day.join(on_traded_days(prices, ticks), list(ASSET_DAY), "left").select(
-        *per_day.columns, "close", turnover.alias("turnover")
-    )
+    return per_day.join(prices, list(ASSET_DAY), "left").select(*per_day.columns, "close", turnover.alias("turnover"))
 
 
 def hourly_features(ticks: DataFrame) -> DataFrame:

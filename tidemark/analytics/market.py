@@ -1,4 +1,4 @@
-"""The market as a whole: its index, each asset's sensitivity to it, and the day's biggest moves."""
+"""The market as a whole: its index and breadth, each asset's sensitivity to it, and the day's biggest moves."""
 
 from __future__ import annotations
 
@@ -64,3 +64,20 @@ def top_movers(prices: DataFrame, count: int = 10) -> DataFrame:
     return top_per_group(moves, ["date", "direction"], count, F.abs(change).desc(), "asset_id").select(
         "date", "direction", "position", "asset_id", "close", "return_1d"
     )
+
+
+def breadth(risk: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per date, how widely a move is shared among the assets, each counting the same, next to the sentiment index."""
+    change = F.col("change")
+    per_day = (
+        risk.withColumn("change", F.col("close") - features.day_before("close"))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("assets"),
+            F.count_if(change > 0).alias("advancing"),
+            F.count_if(change < 0).alias("declining"),
+            F.count_if(F.col("max_drawdown_30d") == 0).alias("at_peak"),
+            F.avg(F.col("volatility_regime").isin("HIGH", "EXTREME").cast("int")).alias("stressed_share"),
+        )
+    )
+    return features.with_sentiment(per_day, sentiment)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,3 +62,24 @@ def ewma_regimes(prices: DataFrame) -> DataFrame:
     return with_ewma_volatility(features.with_returns(prices)).select(
         "asset_id", "date", "ewma_volatility", market.regime(F.col("ewma_volatility")).alias("ewma_regime")
     )
+
+
+def value_at_risk_backtest(risk: DataFrame, confidence: float = 0.99, significance: float = 0.05) -> DataFrame:
+    """Per asset, how often a day lost more than the value at risk that a full frame up to the day before implied.
+
+    Kupiec's (1995) likelihood ratio tells whether that frequency is compatible with ``confidence``. Where it is
+    ``rejected``, ``volatility_30d`` misstates the asset's tail risk.
+    """
+    full_frame = F.row_number().over(features.asset_history()) > features.LONG_FRAME_ROWS + 1
+    limit = F.when(full_frame, -NormalDist().inv_cdf(confidence) * features.day_before("volatility_30d"))
+    days, breaches, rate = F.col("days"), F.col("breaches"), F.col("breach_rate")
+    evidence = [breaches * F.log(rate / (1 - confidence)), (days - breaches) * F.log((1 - rate) / confidence)]
+    return (
+        risk.withColumn("limit", limit)
+        .where(F.isnotnull("limit"))
+        .groupBy("asset_id")
+        .agg(F.count("*").alias("days"), F.count_if(F.col("log_return_1d") < F.col("limit")).alias("breaches"))
+        .withColumn("breach_rate", breaches / days)
+        .withColumn("likelihood_ratio", 2 * sum(map(F.zeroifnull, evidence)))
+        .withColumn("rejected", F.col("likelihood_ratio") > NormalDist().inv_cdf(significance / 2) ** 2)
+    )

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.analytics import intraday
 from tidemark.operators import curated
 from tidemark.plans import checks, csv_run, curate, daily, layers, loads, manual, serve, stage, train
 from tidemark.quality.verdict import Verdict, require_passed
@@ -14,7 +15,7 @@ from tidemark.queries.catalog import QUERIES
 from tidemark.serving.dashboard import Selection
 from tidemark.sources.demo import demo_prices, demo_sentiment
 from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import ASSET_FEATURES, CURATED, DIM_ASSET, MART_VOLATILITY, RAW_PRICES, RAW_SENTIMENT, Lake
+from tidemark.sources.lake import ASSET_FEATURES, CURATED, RAW_PRICES, RAW_SENTIMENT, Lake
 from tidemark.streaming import prices, regimes, sentiment, trades
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -161,7 +162,8 @@ def merge_fact(lake: Lake, now: datetime) -> None:
 @command
 def liquidity(lake: Lake, inputs: Inputs) -> None:
     """Rebuild the liquidity mart."""
-    curate.build_liquidity(lake, inputs.read("trade_ticks"), lake.staged_prices())
+    ticks = inputs.read("trade_ticks")
+    curate.build_liquidity(lake, ticks, intraday.on_traded_days(lake.staged_prices(), ticks))
 
 
 @command
@@ -191,11 +193,11 @@ def dashboard(
     demo: bool = False,
 ) -> DataFrame:
     """Store the data of every dashboard panel, and show the headline figures."""
-    mart, dimension = lake.read(MART_VOLATILITY), lake.read(DIM_ASSET)
+    selection = Selection(symbols, first, last)
     if demo:
-        invented = demo_prices(lake.spark)
-        mart, dimension = curated.volatility_mart(invented, demo_sentiment(lake.spark)), curated.label_spans(invented)
-    panels = serve.refresh_dashboard(lake, mart, curated.current_assets(dimension), Selection(symbols, first, last))
+        panels = serve.refresh_from_staged(lake, demo_prices(lake.spark), demo_sentiment(lake.spark), selection)
+    else:
+        panels = serve.refresh_from_curated(lake, selection)
     return panels["headline_figures"]
 
 

@@ -19,15 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.functions.market import REGIME_BOUNDS, REGIMES
+from tidemark.functions.market import REGIME_BOUNDS, REGIMES, plausible_or_null
 from tidemark.functions.statistics import clamp
 from tidemark.operators import features
 
 HORIZON_ROWS = 7
 PROBABILITIES = {regime: f"p_{regime.lower()}" for regime in REGIMES}
 
-# A price that more than doubles or halves in a day is mostly a unit error, and says nothing about the coming week.
-_IMPLAUSIBLE_MOVE = 0.7
 # Keeps the logarithm of a flat series' volatility finite.
 _LEAST_VOLATILITY = 1e-6
 # Features are differences of logarithms: a step is about 5 %, and beyond a limit a larger difference tells no more.
@@ -61,7 +59,7 @@ def _trends() -> list[Column]:
 def _examples(risk: DataFrame, outcome: str) -> DataFrame:
     """The rows with a known ``outcome`` a horizon later, and the typical size of their asset's moves so far."""
     history, size = features.asset_history(), F.abs("log_return_1d")
-    move = F.when(size < _IMPLAUSIBLE_MOVE, size)
+    move = plausible_or_null(size)
     totals = {"moved": F.sum(move), "moves": F.count(move), "squared": F.sum(size * size), "returns": F.count(size)}
 
     def recent_mean(total: str, count: str, rows: int) -> Column:

@@ -32,7 +32,7 @@ _ASSETS_AT_ONCE = 128
 
 
 def fit_volatility(prices: DataFrame, min_returns: int = 100) -> DataFrame:
-    """Per asset with enough returns, not all zero: the fitted parameters and the volatility forecast for the next day."""
+    """Per asset with enough returns, not all zero: the fitted parameters and the next day's expected volatility."""
     returns = features.with_returns(prices).where(F.isnotnull("log_return_1d"))
     squares = returns.withColumn("square", F.pow("log_return_1d", 2))
     series = collect_series(squares, ["square"], F.avg("square").alias("mean_square")).drop("date")
@@ -76,5 +76,5 @@ def _fit_assets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean_square = assets["mean_square"].to_numpy()
         alpha, beta, misfit, variance = _search(padded(assets["square"], 0.0) / mean_square[:, None], lengths)
         log_likelihood = -0.5 * (misfit + lengths * np.log(mean_square))
-        columns = [assets["asset_id"], lengths, mean_square, alpha, beta, log_likelihood, np.sqrt(variance * mean_square)]
-        yield pa.record_batch(columns, names=FITS.names)
+        fit = [alpha, beta, log_likelihood, np.sqrt(variance * mean_square)]
+        yield pa.record_batch([assets["asset_id"], lengths, mean_square, *fit], names=FITS.names)

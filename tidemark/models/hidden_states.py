@@ -1,9 +1,9 @@
 """Market states learned from the data, as an alternative to fixed volatility thresholds.
 
 The model is a hidden Markov chain shared by all assets. A state sets the distribution of the day's log return, a
-Student t, whose heavy tails keep price errors from claiming a state of their own. The day's sentiment selects the matrix
-of switching probabilities. It is fitted by Baum-Welch (Rabiner 1989): every pass is one Spark job in which the tasks run
-the forward-backward recursions for their assets and only the summed expectations are collected.
+heavy-tailed Student t, and the day's sentiment selects the matrix of switching probabilities. It is fitted by
+Baum-Welch (Rabiner 1989): every pass is one Spark job in which the tasks run the forward-backward recursions for their
+assets, and only the summed expectations are collected.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.functions.market import bucketize, finite_or_null
+from tidemark.functions.market import bucketize, plausible_or_null
 from tidemark.operators import features
 from tidemark.operators.frames import small_frame
 from tidemark.operators.series import chunks_by_length, collect_series, filled_cells, padded, sum_over_tasks
@@ -77,10 +77,13 @@ class StateModel:
 
 
 def observations(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Each asset's log returns and moods as arrays, stored once for all passes."""
+    """Each asset's log returns and moods as arrays, stored once for all passes.
+
+    Implausible returns count as unobserved, or price errors would claim a state of their own.
+    """
     mood = F.coalesce(bucketize(F.col("fear_greed"), MOOD_BOUNDS, range(len(MOODS) - 1)), F.lit(len(MOODS) - 1))
     days = features.with_sentiment(features.with_returns(prices), sentiment).withColumns(
-        {"mood": mood, "log_return": finite_or_null(F.col("log_return_1d"))}
+        {"mood": mood, "log_return": plausible_or_null(F.col("log_return_1d"))}
     )
     return scratch.materialize(collect_series(days, ["log_return", "mood"]))
 

@@ -49,8 +49,9 @@ def with_cluster(profiles: DataFrame, count: int = 4) -> DataFrame:
     # A run can end with an empty cluster, in which case it is started again from other centres.
     for seed in range(_MAX_STARTS):
         model = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, initSteps=2 + seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            centres = [tuple(centre) for centre in model.clusterCenters()]
-            numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-            return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster"))
+        assigned = model.transform(points)
+        means = dict(assigned.groupBy("prediction").avg(TRAITS[0]).collect())
+        if len(means) == count:
+            number = F.array_position(F.lit(sorted(means, key=means.get)), F.col("prediction")) - 1
+            return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
     raise RuntimeError(f"k-means found no {count} non-empty clusters in {_MAX_STARTS} starts")

@@ -35,7 +35,7 @@ def fill_calendar(prices: DataFrame, sentiment: DataFrame, max_age_days: int = 7
 
 
 def calendar_volatility(prices: DataFrame) -> DataFrame:
-    """Volatility of one-day returns over the last 7 and 30 days. A gap neither stretches the span nor gives a return."""
+    """Volatility of one-day returns over the last 7 and 30 days. A gap neither stretches a span nor gives a return."""
     by_day = asset_history("day")
     close_before = F.when(F.lag("day").over(by_day) == F.col("day") - 1, F.lag("close").over(by_day))
     week, month = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-29, 0)

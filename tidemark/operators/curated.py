@@ -57,14 +57,15 @@ def wide_fact(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     return features.with_rolling_risk(with_daily_figures(prices, sentiment)).select(schemas.WIDE_FACT.names)
 
 
-def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The volatility mart over a stored fact and dimension.
-
-    The dimension is reduced to one row per asset and joined after the windows, so a renamed asset neither multiplies
-    rows nor changes rolling values, and the mart always has as many rows as the fact.
-    """
+def labelled_mart(wide: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The mart's columns of wide fact rows. The dimension is reduced to one row per asset, so no row is multiplied."""
     labels = current_assets(dimension).select("asset_id", "symbol", "name")
-    return features.with_rolling_risk(fact).join(labels, "asset_id", "left").select(schemas.MART.names)
+    return wide.join(labels, "asset_id", "left").select(schemas.MART.names)
+
+
+def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The volatility mart over a stored fact and dimension. Labels join after the windows and cannot change them."""
+    return labelled_mart(features.with_rolling_risk(fact), dimension)
 
 
 def with_current_labels(prices: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ def load_name(stamp: str) -> Column:
     return F.coalesce(F.substring_index(F.col(stamp).cast("date").cast("string"), "-", 2), F.lit(UNSTAMPED_LOAD))
 
 
+def of_load(raw: DataFrame, name: str) -> DataFrame:
+    """The rows of the load with this ``load_name``."""
+    if name == UNSTAMPED_LOAD:
+        return raw.where(F.isnull("_ingested_at"))
+    stamp, start = F.col("_ingested_at"), F.lit(f"{name}-01").cast("timestamp_ntz")
+    return raw.where((stamp >= start) & (stamp < start + F.expr("INTERVAL 1 MONTH")))
+
+
 def known_at(raw: DataFrame, time: datetime) -> DataFrame:
     """The rows that had provably arrived at ``time`` or earlier."""
     return raw.where(F.col("_ingested_at") <= moment(time))

@@ -66,13 +66,17 @@ def with_revised_sentiment(stored: DataFrame, sentiment: DataFrame, revised_date
     return features.with_sentiment(rows.drop("fear_greed"), sentiment).select(schemas.WIDE_FACT.names)
 
 
-def replacements(withdrawn: DataFrame, remaining_raw: DataFrame) -> DataFrame:
+def replacements(withdrawn: DataFrame, remaining_raw: DataFrame, max_broadcast_keys: int = 2_000_000) -> DataFrame:
     """The staged rows that the remaining deliveries give for the keys of the ``withdrawn`` rows.
 
-    If the keys are few enough to broadcast, Spark applies them before staging. Otherwise they meet the staged rows, so
-    a key with very many deliveries never skews the join.
+    If the keys are few enough, their hashes are broadcast to narrow RAW before it is shuffled. The exact keys meet only
+    staged rows, so a key with very many deliveries never skews the join.
     """
-    return staging.stage_prices(remaining_raw).join(withdrawn, list(ASSET_DAY), "left_semi")
+    offered = staging.candidates(remaining_raw)
+    if withdrawn.count() <= max_broadcast_keys:
+        key = F.xxhash64(*ASSET_DAY)
+        offered = offered.join(F.broadcast(withdrawn.select(key.alias("wanted"))), key == F.col("wanted"), "left_semi")
+    return staging.winners(offered, staging.PRICE_PRECEDENCE).join(withdrawn, list(ASSET_DAY), "left_semi")
 
 
 def rollback_changes(withdrawn: DataFrame, restored: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def winners(staged: DataFrame, precedence: Sequence[str]) -> DataFrame:
 
     Winners can compete again with new candidates, in any order and any number of times, with the same outcome.
     """
-    # Inside a struct a missing stamp counts as the earliest instead of being skipped.
-    first_delivery = F.min(F.struct("_first_ingested_at"))["_first_ingested_at"]
+    # A missing stamp counts as the earliest.
+    first_delivery = F.when(F.every(F.isnotnull("_first_ingested_at")), F.min("_first_ingested_at"))
     return best_per_key(staged, ASSET_DAY, precedence, first_delivery.alias("_first_ingested_at"))
 
 

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.market import is_positive
+from tidemark.functions.times import duration
 
 TRADE_SOURCE = "trade_feed"
+MAX_DELAY = timedelta(hours=1)
+
+
+def is_valid_trade() -> Column:
+    """A trade counts if its price and quantity are finite and above zero."""
+    return is_positive(F.col("price")) & is_positive(F.col("quantity"))
+
+
+def is_late() -> Column:
+    """Whether the feed published a trade too long after it happened for it to be part of a live bar."""
+    return F.col("received_at") > F.col("traded_at") + duration(MAX_DELAY)
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """The messages with a finite positive price and quantity, copies included, and the ``date`` they were traded on."""
-    valid = ticks.where(is_positive(F.col("price")) & is_positive(F.col("quantity")))
-    return valid.withColumn("date", F.col("traded_at").cast("date"))
+    """The messages of valid trades, copies included, and the ``date`` they were traded on."""
+    return ticks.where(is_valid_trade()).withColumn("date", F.col("traded_at").cast("date"))
 
 
 def valid_trades(ticks: DataFrame, *columns: str) -> DataFrame:

@@ -7,13 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import Row
 
+from tidemark.operators import curated
 from tidemark.operators.ingest import BACKFILL
 from tidemark.plans import curate, layers, loads, stage
 from tidemark.plans.reports import log_rows
 from tidemark.serving import summaries
 from tidemark.session import run_together
 from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import MART_VOLATILITY, STG_PRICES, STG_SENTIMENT, Lake
+from tidemark.sources.lake import STG_PRICES, STG_SENTIMENT, Lake
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,17 @@ def manual_load(lake: Lake, inputs: Inputs, now: datetime) -> ManualLoad:
     )
     stage.refresh_both(lake, now, clean=False)
     prices, sentiment = lake.read(STG_PRICES), lake.read(STG_SENTIMENT)
-    run_together(
+    wide, _, dimension = run_together(
         lake.spark,
         lambda: curate.build_features(lake, prices, sentiment),
         lambda: curate.build_fact(lake, prices, sentiment, now),
         lambda: curate.build_dimension(lake, prices, now, per_label=True),
     )
+    # The wide fact already holds the mart's rolling values.
+    mart = curated.labelled_mart(wide.rows, dimension.rows)
     reports = run_together(
         lake.spark,
         lambda: log_rows("layer counts", layers.verify(lake)),
-        lambda: log_rows("latest mart rows", summaries.latest_mart_rows(lake.read(MART_VOLATILITY))),
+        lambda: log_rows("latest mart rows", summaries.latest_mart_rows(mart)),
     )
     return ManualLoad(*reports)

@@ -1,39 +1,53 @@
-"""Refreshing the tables that a dashboard draws from."""
+"""Refreshing the tables that a dashboard draws from: one per panel, in the SERVING layer.
+
+The selection is resolved to assets first, so rolling values are computed only for the histories that are shown.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tidemark import scratch
+from tidemark.operators import curated
 from tidemark.serving import dashboard
+from tidemark.serving.dashboard import Selection
 from tidemark.session import run_together
-from tidemark.sources.lake import SERVING, Lake
-
-
-def refresh_dashboard(
-    lake: Lake, mart: DataFrame, assets: DataFrame, selection: dashboard.Selection
-) -> dict[str, DataFrame]:
-    """Store one table per panel in the SERVING layer, and return them by name.
-
-    ``assets`` is the dimension with one row per asset. Without chosen symbols the default ones are shown.
-    """
-    if selection.symbols is None:
-        selection = replace(selection, symbols=dashboard.default_symbols(assets))
-    # Spark moves a semi-join on the asset below the mart's windows, so only the selected histories are computed.
-    histories = mart.join(dashboard.with_symbols(assets, selection.symbols), "asset_id", "left_semi")
-    rows = scratch.materialize(dashboard.selected_rows(histories, selection))
-    latest = dashboard.latest_per_symbol(rows)
-    panels: dict[str, Callable[[], DataFrame]] = {
-        "filter_options": lambda: dashboard.filter_options(assets),
-        "headline_figures": lambda: dashboard.headline_figures(latest),
-        "price_volatility_series": lambda: dashboard.price_volatility_series(rows),
-        "regime_timeline": lambda: dashboard.regime_timeline(rows),
-        "sentiment_return_points": lambda: dashboard.sentiment_return_points(rows),
-        "drawdown_ranking": lambda: dashboard.drawdown_ranking(latest),
-        "table_view": lambda: dashboard.table_view(rows),
-    }
-    steps = [lambda name=name: lake.publish(SERVING, name, panels[name]()).rows for name in panels]
-    return dict(zip(panels, run_together(lake.spark, *steps), strict=True))
+from tidemark.sources.lake import DIM_ASSET, FACT_MARKET_DAILY, SERVING, Lake
+
+Panels = dict[str, DataFrame]
+
+
+def refresh_from_curated(lake: Lake, selection: Selection) -> Panels:
+    """Refresh the panels from the lake's dimension and fact, and return them by name."""
+    assets = curated.current_assets(lake.read(DIM_ASSET))
+    shown = dashboard.shown_assets(assets, selection)
+    fact = lake.read(FACT_MARKET_DAILY).join(shown, "asset_id", "left_semi")
+    return _store_panels(lake, assets, dashboard.selected_rows(curated.mart_view(fact, shown), selection))
+
+
+def refresh_from_staged(lake: Lake, prices: DataFrame, sentiment: DataFrame, selection: Selection) -> Panels:
+    """Refresh the panels from staged rows for which no curated layer was built."""
+    with (
+        scratch.temporarily(prices.select("asset_id", "symbol", "name", "date", "close")) as closes,
+        scratch.temporarily(curated.current_assets(curated.label_spans(closes))) as assets,
+    ):
+        shown = closes.join(dashboard.shown_assets(assets, selection), "asset_id", "left_semi")
+        return _store_panels(lake, assets, curated.volatility_mart(shown, sentiment, selection.first, selection.last))
+
+
+def _store_panels(lake: Lake, assets: DataFrame, selected: DataFrame) -> Panels:
+    with scratch.temporarily(selected) as rows:
+        latest = dashboard.latest_per_symbol(rows)
+        panels: dict[str, Callable[[], DataFrame]] = {
+            "filter_options": lambda: dashboard.filter_options(assets),
+            "headline_figures": lambda: dashboard.headline_figures(latest),
+            "price_volatility_series": lambda: dashboard.price_volatility_series(rows),
+            "regime_timeline": lambda: dashboard.regime_timeline(rows),
+            "sentiment_return_points": lambda: dashboard.sentiment_return_points(rows),
+            "drawdown_ranking": lambda: dashboard.drawdown_ranking(latest),
+            "table_view": lambda: dashboard.table_view(rows),
+        }
+        steps = [lambda name=name: lake.publish(SERVING, name, panels[name]()).rows for name in panels]
+        return dict(zip(panels, run_together(lake.spark, *steps), strict=True))

@@ -93,6 +93,13 @@ def merge_prices(lake: Lake, raw: DataFrame, now: datetime) -> Written:
     return _merge(lake, raw, lake.table(STG_PRICES).partitions_of(raw.where(staging.is_valid_price())), now)
 
 
+def _months_by_load(raw: DataFrame) -> dict[str, list[str]]:
+    """For each monthly load, the staged partitions that it brings valid prices for."""
+    days = raw.select(deliveries.ingest_date(), F.when(staging.is_valid_price(), F.col("date")).alias("date"))
+    loads = days.distinct().groupBy(deliveries.load_name("ingest_date"))
+    return dict(loads.agg(F.collect_set(STG_PRICES.partition_name())).collect())
+
+
 def merge_pending_loads(lake: Lake, now: datetime) -> list[str]:
     """Merge the RAW rows that are not staged yet one monthly load at a time, oldest first, and return those loads.
 
@@ -100,14 +107,12 @@ def merge_pending_loads(lake: Lake, now: datetime) -> list[str]:
     """
     source, staged = lake.table(RAW_PRICES), lake.table(STG_PRICES)
     version, done = source.manifest().version, staged.manifest().marks
-    raw, name = source.read_added(done.get(_STAGED_THROUGH, 0), version), deliveries.load_name("_ingested_at")
-    month = F.when(staging.is_valid_price(), STG_PRICES.partition_name())
-    # One row per calendar month.
-    loads = dict(raw.groupBy(name).agg(F.collect_set(month)).collect())
+    raw = source.read_added(done.get(_STAGED_THROUGH, 0), version)
+    loads = _months_by_load(raw)
     pending = [load for load in loads if done.get(load) != version]
     pending.sort(key=lambda load: (load != deliveries.UNSTAMPED_LOAD, load))
     for load in pending:
-        written = _merge(lake, raw.where(name == load), loads[load], now, {load: version})
+        written = _merge(lake, deliveries.of_load(raw, load), loads[load], now, {load: version})
         log.info("load %s merged: %d staged rows rewritten", load, written.row_count)
     if pending:
         staged.mark({_STAGED_THROUGH: version})

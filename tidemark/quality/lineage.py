@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.market import simple_return
 from tidemark.operators import deliveries, staging
+from tidemark.operators.skew import with_group_totals
 from tidemark.schemas import ASSET_DAY
 
 KEPT, SUPERSEDED = "KEPT", "SUPERSEDED"
@@ -77,6 +78,29 @@ def revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def batch_shifts(raw: DataFrame, tolerance: float = 0.02, min_days: int = 10, min_share: float = 0.8) -> DataFrame:
+    """Per batch, how the closes that it delivered again compare with each day's first delivery.
+
+    Ordinary revisions are small and go both ways. A batch in the wrong currency or unit moves nearly all of its days
+    the same way, and is ``suspect``: a candidate for a rollback.
+    """
+    delivery = F.struct(*staging.price_precedence(through="close"))
+    offers = staging.valid_prices(raw).groupBy(*ASSET_DAY, "_batch_id").agg(F.min(delivery).alias("own"))
+    ratio = F.col("own.close") / F.col("original.close")
+    shifted = F.greatest(F.count_if(ratio > 1 + tolerance), F.count_if(ratio < 1 - tolerance))
+    return (
+        with_group_totals(offers, ASSET_DAY, "_batch_id", original=(F.min, "own"))
+        .where(F.col("own") != F.col("original"))
+        .groupBy("_batch_id")
+        .agg(
+            F.count("*").alias("restated_days"),
+            F.exp(F.avg(F.log(ratio))).alias("mean_ratio"),
+            (shifted / F.count("*")).alias("shifted_share"),
+        )
+        .withColumn("suspect", (F.col("restated_days") >= min_days) & (F.col("shifted_share") >= min_share))
+    )
+
+
 def staging_differences(cleaned: DataFrame, manual: DataFrame) -> DataFrame:
     """The keys that only one staging path has, and those for which the two chose different closes."""
     cleaned_close, manual_close = F.col("cleaned_close"), F.col("manual_close")

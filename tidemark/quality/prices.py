@@ -42,6 +42,17 @@ def gaps(prices: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
+def frozen_runs(prices: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Runs of rows with the very same close. Unless the asset is pegged its feed is stuck, and only looks calm."""
+    return (
+        features.with_run_number(prices, "close")
+        .groupBy("asset_id", "run", "close")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("row_count"))
+        .where(F.col("row_count") >= min_rows)
+        .drop("run")
+    )
+
+
 def spikes(prices: DataFrame, min_score: float = 10.0, min_returns: int = 20) -> DataFrame:
     """The returns that lie more than ``min_score`` median absolute deviations from their asset's median.
 

@@ -1,4 +1,4 @@
-"""Profiles of the RAW tables: exact ones for nulls and repeated keys, and sketches for cheap daily monitoring."""
+"""Profiles of what the feeds deliver: exact ones for nulls, repeats and delays, and sketches for cheap monitoring."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.text import asset_key
-from tidemark.operators import deliveries, staging
+from tidemark.functions.times import seconds_between
+from tidemark.operators import deliveries, staging, trades
 from tidemark.operators.dedup import repeated_keys
 from tidemark.operators.frames import tagged, union_all
 from tidemark.quality.gates import CRITICAL_COLUMNS
@@ -85,3 +86,27 @@ def heavy_assets(raw_prices: DataFrame, min_share: float = 0.0075) -> DataFrame:
         .select(F.inline("frequent").alias("asset_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > min_share * F.col("total_rows"))
     )
+
+
+def trade_feed_health(ticks: DataFrame) -> DataFrame:
+    """Per venue and day: its trades, and how many were sent again, were unusable or came late."""
+    delay = seconds_between(F.col("traded_at"), F.col("received_at"))
+    messages = ticks.select(
+        "trade_id",
+        "venue",
+        F.col("traded_at").cast("date").alias("date"),
+        trades.is_valid_trade().alias("valid"),
+        delay.alias("delay"),
+    )
+    return (
+        messages.groupBy(messages.columns)
+        .count()
+        .groupBy("venue", "date")
+        .agg(
+            F.count("*").alias("trades"),
+            F.sum(F.col("count") - 1).alias("copies"),
+            (F.count("*") - F.count_if("valid")).alias("invalid_trades"),
+            F.count_if(F.col("delay") > trades.MAX_DELAY.total_seconds()).alias("late_trades"),
+            F.max("delay").alias("longest_delay_seconds"),
+        )
+    )

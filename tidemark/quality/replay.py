@@ -97,6 +97,8 @@ def freshness(raw_tables: Mapping[str, DataFrame], checks: CheckTimes) -> DataFr
     stale = F.col("last_ingested_at") < checks.now() - duration(gates.MAX_AGE)
     return (
         union_all([seen.where(F.col("check_date") <= checks.last), days])
+        # A table has at most two rows per hour here, and one shuffle serves both the aggregate and the window.
+        .repartition("table_name")
         .groupBy("table_name", "check_date")
         .agg(F.max(F.max("_ingested_at")).over(so_far).alias("last_ingested_at"))
         .withColumn("status", F.when(stale, "STALE").otherwise("FRESH"))
@@ -127,13 +129,11 @@ def sentiment_coverage(raw_sentiment: DataFrame, checks: CheckTimes) -> DataFram
     arrivals = raw_sentiment.groupBy("date").agg(F.min("_ingested_at").alias("arrived_at"))
     expected = _for_each(checks.days(raw_sentiment.sparkSession), "age", range(gates.COVERAGE_DAYS))
     missing = F.when(F.isnull("arrived_at") | (F.col("arrived_at") > checks.now()), F.col("date"))
-    count = F.col("missing_days")
+    days = F.col("missing_days")
+    status = F.when(days <= EXPECTED_MISSING_DAYS, "OK").when(days <= gates.MAX_MISSING_DAYS, "WARN").otherwise("FAIL")
     return (
         with_daily_values(expected.withColumn("date", F.date_sub("check_date", "age")), arrivals)
         .groupBy("check_date")
         .agg(F.count(missing).cast("int").alias("missing_days"), F.min(missing).alias("first_missing"))
-        .withColumn(
-            "status",
-            F.when(count <= EXPECTED_MISSING_DAYS, "OK").when(count <= gates.MAX_MISSING_DAYS, "WARN").otherwise("FAIL"),
-        )
+        .withColumn("status", status)
     )

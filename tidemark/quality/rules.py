@@ -52,6 +52,19 @@ def impossible_amounts(prices: DataFrame) -> DataFrame:
     return with_broken_rules(prices, amount_rules()).select(*schemas.ASSET_DAY, *schemas.AMOUNTS, bad_columns)
 
 
+def candle_violations(prices: DataFrame) -> DataFrame:
+    """One row per price row and way in which its open, high, low and close contradict each other."""
+    high, low = F.col("high"), F.col("low")
+    rules = {
+        "HIGH_BELOW_LOW": high < low,
+        "OPEN_OUTSIDE_RANGE": (low <= high) & ~F.col("open").between(low, high),
+        "CLOSE_OUTSIDE_RANGE": (low <= high) & ~F.col("close").between(low, high),
+    }
+    return with_broken_rules(prices, rules).select(
+        *schemas.ASSET_DAY, F.explode("broken").alias("rule_name"), "open", "high", "low", "close"
+    )
+
+
 def sentiment_violations(sentiment: DataFrame) -> DataFrame:
     """One row per staged sentiment row and rule it breaks. A missing label breaks none."""
     value = F.col("fear_greed_value")

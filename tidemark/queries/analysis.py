@@ -36,6 +36,11 @@ def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return risk.ewma_regimes(MarketData(spark, folder).closes())
 
 
+def var_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Test per asset whether losses beyond the value at risk implied by its volatility are as rare as promised."""
+    return risk.value_at_risk_backtest(MarketData(spark, folder).risk())
+
+
 def sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset, how the sentiment index relates to the same day's return and to the next day's."""
     data = MarketData(spark, folder)
@@ -53,6 +58,12 @@ def market_index(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_index(market.weighted_returns(MarketData(spark, folder).prices(through="market_cap")))
 
 
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the assets that rose, fell, stood at their peak or were under stress, next to the sentiment index."""
+    data = MarketData(spark, folder)
+    return market.breadth(data.risk(), data.sentiment())
+
+
 def asset_beta(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's beta, alpha and explained share against the market index."""
     returns = market.weighted_returns(MarketData(spark, folder).prices(through="market_cap"))

@@ -125,3 +125,18 @@ def dq_tracked_assets(spark: SparkSession, folder: str, today: date = defaults.Q
 def dq_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Price moves far outside an asset's own usual range, such as unit errors."""
     return prices.spikes(MarketData(spark, folder).closes())
+
+
+def dq_frozen_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which an asset's close never changed, a sign of a stuck feed."""
+    return prices.frozen_runs(MarketData(spark, folder).closes())
+
+
+def dq_candle_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows whose high is below their low, or whose open or close lies outside the two."""
+    return rules.candle_violations(MarketData(spark, folder).prices(through="low"))
+
+
+def dq_trade_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The health of the trade feed per venue and day: copies, unusable trades and delays."""
+    return profiles.trade_feed_health(MarketData(spark, folder).ticks())

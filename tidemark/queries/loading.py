@@ -28,7 +28,8 @@ def init_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_price_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per point of every usable price answer, its three parallel lists paired by position."""
-    points = payloads.price_points(payloads.parse_price_answers(MarketData(spark, folder).read_for_parsing("price_payloads")))
+    landed = MarketData(spark, folder).read_for_parsing("price_payloads")
+    points = payloads.price_points(payloads.parse_price_answers(landed))
     return points.select("fetch_id", "point_no", "asset_id", "point_at", "date", "close", "volume", "market_cap")
 
 
@@ -66,8 +67,8 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
 def read_price_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of CSV exports as typed RAW rows. Malformed lines are marked and kept in quarantine."""
     data = MarketData(spark, folder)
-    lines = loads.quarantine_csv_lines(data.new_lake(), csv_files.parse_price_lines(data.read_for_parsing("price_csv_lines")))
-    return lines.select("line_id", "status", *schemas.RAW_PRICES.names)
+    lines = csv_files.parse_price_lines(data.read_for_parsing("price_csv_lines"))
+    return loads.quarantine_csv_lines(data.new_lake(), lines).select("line_id", "status", *schemas.RAW_PRICES.names)
 
 
 def ticks_to_daily_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas, scratch
+from tidemark.analytics import intraday
 from tidemark.functions.times import utc_now
 from tidemark.operators import calendar, curated, deliveries, staging
 from tidemark.plans import checks, curate, layers, stage
@@ -108,7 +109,8 @@ def incremental_features(
 def liquidity_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the daily liquidity mart from exchange trades and staged prices."""
     data = MarketData(spark, folder)
-    return curate.build_liquidity(data.new_lake(), data.ticks(), data.prices(through="market_cap")).rows
+    prices = staging.stage_prices(intraday.on_traded_days(data.raw_prices(), data.ticks()), through="market_cap")
+    return curate.build_liquidity(data.new_lake(), data.ticks(), prices).rows
 
 
 def calendar_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,7 @@ def _selected(spark: SparkSession, folder: str, selection: Selection) -> DataFra
 def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = OPEN_SELECTION) -> DataFrame:
     """Store the data of every panel for a selection, by default the first symbols, and return the table panel."""
     data = MarketData(spark, folder)
-    prices = scratch.materialize(data.prices().select("asset_id", "symbol", "name", "date", "close"))
-    assets = scratch.materialize(curated.current_assets(curated.label_spans(prices)))
-    mart = curated.volatility_mart(prices, data.sentiment())
-    return serve.refresh_dashboard(data.new_lake(), mart, assets, selection)["table_view"]
+    return serve.refresh_from_staged(data.new_lake(), data.prices(), data.sentiment(), selection)["table_view"]
 
 
 def dash_filter_options(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT _batch_id, count(*) AS raw_rows, min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
+    SELECT _batch_id, count(*) AS raw_rows,
+        min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
     FROM raw_prices
     GROUP BY _batch_id
 ), usable AS (

@@ -1,6 +1,7 @@
 WITH prices AS {{stage_prices}}, sentiment AS {{stage_sentiment}}, dim AS {{dim_asset}}, fact AS {{compute_features}},
 results(test_names, failures) AS (
-    SELECT ['not_null:stg_prices.asset_id', 'not_null:stg_market_prices.asset_id'], count(*) - count(asset_id) FROM prices
+    SELECT ['not_null:stg_prices.asset_id', 'not_null:stg_market_prices.asset_id'], count(*) - count(asset_id)
+        FROM prices
     UNION ALL SELECT ['not_null:stg_prices.date', 'not_null:stg_market_prices.date'], count(*) - count(date) FROM prices
     UNION ALL SELECT ['not_null:stg_market_prices.close'], count(*) - count(close) FROM prices
     UNION ALL SELECT ['not_null:stg_sentiment.date', 'not_null:stg_market_sentiment.date'], count(*) - count(date)
@@ -24,7 +25,8 @@ results(test_names, failures) AS (
     UNION ALL SELECT ['relationships:fact_market_daily.asset_id'], count(*) FROM fact ANTI JOIN dim USING (asset_id)
     UNION ALL SELECT ['fact_unique_key'], count(*)
         FROM (SELECT asset_id, date FROM fact GROUP BY ALL HAVING count(*) > 1)
-    UNION ALL SELECT ['prices_non_negative'], count(*) FROM fact WHERE least(open, high, low, close, volume, market_cap) < 0
+    UNION ALL SELECT ['prices_non_negative'], count(*)
+        FROM fact WHERE least(open, high, low, close, volume, market_cap) < 0
     UNION ALL SELECT ['no_future_dates'], count(*) FROM {{dq_no_future_dates}}
     UNION ALL SELECT ['accepted_values:mart_volatility.volatility_regime'], count(DISTINCT volatility_regime)
         FROM fact WHERE volatility_regime NOT IN ('LOW', 'NORMAL', 'HIGH', 'EXTREME')

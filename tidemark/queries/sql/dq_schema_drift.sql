@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT 'prices' AS feed, ['prices', 'total_volumes', 'market_caps'] AS expected, fetch_id, fetched_at, http_status, body
+    SELECT 'prices' AS feed, ['prices', 'total_volumes', 'market_caps'] AS expected,
+        fetch_id, fetched_at, http_status, body
     FROM price_payloads
     UNION ALL
     SELECT 'sentiment', ['data'], fetch_id, fetched_at, http_status, body FROM sentiment_payloads

@@ -7,4 +7,5 @@ WITH bars AS (
 )
 SELECT bars.*, (bars.close - earlier.close) / earlier.close AS month_return
 FROM bars
-LEFT JOIN bars AS earlier ON bars.asset_id = earlier.asset_id AND bars.month_start = earlier.month_start + INTERVAL 1 MONTH
+LEFT JOIN bars AS earlier
+    ON bars.asset_id = earlier.asset_id AND bars.month_start = earlier.month_start + INTERVAL 1 MONTH

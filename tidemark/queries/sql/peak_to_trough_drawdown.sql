@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT asset_id, date, close, max(close) OVER (PARTITION BY asset_id ORDER BY date) AS peak FROM {{stage_prices}}
 ), troughs AS (
-    SELECT asset_id, (close - peak) / peak AS max_drawdown, peak AS lost_peak, if(close < peak, date, NULL) AS trough_date
+    SELECT asset_id, (close - peak) / peak AS max_drawdown, peak AS lost_peak,
+        if(close < peak, date, NULL) AS trough_date
     FROM days
     QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY max_drawdown, date) = 1
 )

@@ -70,3 +70,8 @@ def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The asset-days whose close changed between deliveries, and by how much."""
     return lineage.revisions(MarketData(spark, folder).raw_prices())
+
+
+def suspect_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the batches that shifted nearly all closes they delivered again, as a wrong currency or unit does."""
+    return lineage.batch_shifts(MarketData(spark, folder).raw_prices())

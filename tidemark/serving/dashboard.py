@@ -24,23 +24,26 @@ class Selection:
     last: date | None = None
 
 
-def with_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
+def _with_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     """The rows that have one of ``symbols``, or any symbol at all."""
     return rows.where(F.isnotnull("symbol") if symbols is None else F.col("symbol").isin(list(symbols)))
 
 
 def selected_rows(mart: DataFrame, selection: Selection) -> DataFrame:
     """The mart rows within the selection."""
-    return with_symbols(mart, selection.symbols).where(within_dates(selection.first, selection.last))
+    return _with_symbols(mart, selection.symbols).where(within_dates(selection.first, selection.last))
 
 
 def _symbols(assets: DataFrame) -> DataFrame:
     return assets.select("symbol").dropna().distinct()
 
 
-def default_symbols(assets: DataFrame) -> list[str]:
-    """The symbols shown before anything is chosen: the first few in code point order."""
-    return [row.symbol for row in _symbols(assets).orderBy("symbol").take(DEFAULT_SYMBOL_COUNT)]
+def shown_assets(assets: DataFrame, selection: Selection) -> DataFrame:
+    """The assets that bear a chosen symbol or, before anything is chosen, one of the first few in code point order."""
+    symbols = selection.symbols
+    if symbols is None:
+        symbols = [row.symbol for row in _symbols(assets).orderBy("symbol").take(DEFAULT_SYMBOL_COUNT)]
+    return _with_symbols(assets, symbols)
 
 
 def filter_options(assets: DataFrame) -> DataFrame:
@@ -57,8 +60,8 @@ def filter_options(assets: DataFrame) -> DataFrame:
 def latest_per_symbol(rows: DataFrame) -> DataFrame:
     """Each column's last known value per symbol, by date and then asset. One row can thus mix days and assets."""
     order = F.struct("date", "asset_id")
-    values = [name for name in rows.columns if name != "symbol"]
-    return rows.groupBy("symbol").agg(*[F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in values])
+    last = [F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in rows.columns if name != "symbol"]
+    return rows.groupBy("symbol").agg(*last)
 
 
 def headline_figures(latest: DataFrame) -> DataFrame:

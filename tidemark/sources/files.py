@@ -20,6 +20,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 

@@ -20,6 +20,8 @@ INPUT_SCHEMAS = {
     "trade_ticks": schemas.TRADE_TICKS,
 }
 
+_BYTES_WORTH_A_PARSING_TASK = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -43,10 +45,14 @@ class Inputs:
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of text, which costs much more to parse than to read.
 
-        One that is too small to give every core a split is dealt out among them. A large one is not shuffled.
+        One that has fewer splits than it could keep cores busy is dealt out among them. A large one is not shuffled.
         """
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        splits = rows.rdd.getNumPartitions()
+        if splits >= cores:
+            return rows
+        tasks = min(cores, Files(self.spark, self.folder).size(self.path(name)) // _BYTES_WORTH_A_PARSING_TASK)
+        return rows.repartition(tasks) if tasks > splits else rows
 
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).format(self.file_format)

@@ -16,7 +16,7 @@ from tidemark.sources.tables import Marks, Table
 class MicroBatch:
     """The ``rows`` of one step of a stream. After a stop, Spark offers the unfinished step again under its ``number``.
 
-    A write that must not be repeated passes ``mark`` along with its rows and is skipped if the batch ``is_in`` the table.
+    A write that must not be repeated passes ``mark`` with its rows, and is skipped if the batch ``is_in`` the table.
     """
 
     stream: str

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 from tidemark.functions import market, times
 from tidemark.operators import features
 from tidemark.operators.frames import union_all
-from tidemark.operators.trades import notional, tick
+from tidemark.operators.trades import is_late, notional, tick
 from tidemark.schemas import ASSET_DAY
 
-MAX_DELAY = timedelta(hours=1)
 ALERT_DRAWDOWN = -0.2
 SESSION_GAP_MINUTES = 30
 
 
-def is_late() -> Column:
-    """Whether the feed published a trade too long after it happened to be part of a bar."""
-    return F.col("received_at") > F.col("traded_at") + times.duration(MAX_DELAY)
-
-
 def merge_bars(bars: DataFrame, trades: DataFrame) -> DataFrame:
     """Hourly bars with ``first_tick`` and ``last_tick``. Late trades are counted but move no price."""
     on_time = ~is_late()

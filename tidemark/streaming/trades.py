@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas, scratch
-from tidemark.operators.trades import valid_ticks
+from tidemark.operators.trades import is_late, valid_ticks
 from tidemark.schemas import declare
 from tidemark.session import run_together
 from tidemark.sources.inputs import Inputs
@@ -95,7 +95,7 @@ def build_hourly_bars(lake: Lake, inputs: Inputs, every: timedelta | None = None
 
         def set_aside() -> None:
             if not batch.is_in(late):
-                late.append(trades.where(trade_summaries.is_late()), batch.mark)
+                late.append(trades.where(is_late()), batch.mark)
 
         run_together(lake.spark, merge, set_aside)
 
