@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.made_up import closes, write_inputs
+from tests.made_up import at, closes, day, messy_market, trade, write_inputs
 from tidemark.analytics import correlation, identity, intraday
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
+from tidemark.session import with_settings
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,9 @@ def test_a_chain_of_renames_spread_over_many_tasks_is_one_identity(scattered, tm
     assert_matches_sql(groups, "asset_identity_groups", folder)
 
 
-@pytest.mark.parametrize("slot_minutes", [1, 7, 1440])
-def test_realized_volatility_does_not_depend_on_the_slots(spark, messy_folder, slot_minutes):
-    found = intraday.realized_volatility(MarketData(spark, messy_folder).ticks(), slot_minutes)
-    assert_matches_sql(found, "realized_volatility", messy_folder)
+@pytest.mark.parametrize("tasks", [1, 7, 40])
+def test_realized_volatility_does_not_depend_on_where_the_trades_are_cut(scattered, tmp_path, tasks):
+    burst = [trade(20_000 + number, at(day(18)), 1.0 + number % 7) for number in range(1500)]
+    folder = write_inputs(tmp_path, trade_ticks=messy_market()["trade_ticks"] + burst)
+    session = with_settings(scattered, {"spark.sql.shuffle.partitions": str(tasks)})
+    assert_matches_sql(intraday.realized_volatility(MarketData(session, folder).ticks()), "realized_volatility", folder)

@@ -5,16 +5,28 @@ One asset may have most of the trades, so no window here runs over all of an ass
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import market, times
 from tidemark.operators import features
+from tidemark.operators.series import large_batches
 from tidemark.operators.trades import notional, tick, valid_ticks, valid_trades
-from tidemark.schemas import ASSET_DAY
+from tidemark.schemas import ASSET_DAY, declare
 
 HOURLY_FRAME_ROWS = 24
 
+_RUNS = declare(
+    declare(trade_id="bigint", asset_id="string", traded_at="timestamp_ntz", date="date", price="double"),
+    declare(last_traded_at="timestamp_ntz", last_price="double"),
+    declare(returns="bigint", squares="double", largest="double", longest="double"),
+)
+
 
 def on_traded_days(prices: DataFrame, ticks: DataFrame) -> DataFrame:
     """The RAW or staged prices of the dates that have trades. The calendar bounds the broadcast."""
@@ -63,44 +75,42 @@ def hourly_features(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _step(earlier: Column, later: Column) -> tuple[Column, Column]:
-    """The log return and the pause in seconds from one tick to the next."""
-    return F.log(later["price"] / earlier["price"]), times.seconds_between(earlier["traded_at"], later["traded_at"])
-
-
-def realized_volatility(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
+def realized_volatility(ticks: DataFrame) -> DataFrame:
     """Daily realised volatility, largest move and longest pause from trade-to-trade returns.
 
-    Each asset's trades are cut into slots of ``slot_minutes`` that are processed in parallel. The one return that
-    crosses into a slot is added afterwards, from the slots' first and last ticks. The length of the slots limits how
-    much one task sorts and has no effect on the result.
+    A range sort cuts the trades into even shares, even through a burst within one instant, and each task summarises
+    its runs of one asset and day. The return that leads into a run is added afterwards, from the run before it.
     """
-    slot = Window.partitionBy(*ASSET_DAY, "slot").orderBy("traded_at", "trade_id")
-    move, pause = _step(F.col("previous"), F.col("tick"))
-    slots = (
-        valid_trades(ticks, "price")
-        .withColumn("slot", times.slot_start(F.col("traded_at"), slot_minutes))
-        .withColumn("previous", F.struct(*[F.lag(name).over(slot).alias(name) for name in ("traded_at", "price")]))
-        .withColumn("tick", tick())
-        .groupBy(*ASSET_DAY, "slot")
-        .agg(
-            F.min("tick").alias("tick"),
-            F.max("tick").alias("last_tick"),
-            F.count(pause).alias("returns"),
-            F.sum(move * move).alias("squares"),
-            F.max(F.abs(move)).alias("largest"),
-            F.max(pause).alias("longest"),
-        )
+    order = ("asset_id", "traded_at", "trade_id")
+    in_order = valid_trades(ticks, "price").repartitionByRange(*order).sortWithinPartitions(*order)
+    earlier = Window.partitionBy("asset_id").orderBy("traded_at", "trade_id")
+    runs = in_order.mapInArrow(_summarise_runs, _RUNS).withColumns(
+        {
+            "move": F.abs(F.log(F.col("price") / F.lag("last_price").over(earlier))),
+            "pause": times.seconds_between(F.lag("last_traded_at").over(earlier), F.col("traded_at")),
+        }
     )
-    returns = F.sum("returns") + F.count(pause)
-    squares = F.sum(F.zeroifnull("squares") + F.zeroifnull(move * move))
-    return (
-        slots.withColumn("previous", F.lag("last_tick").over(features.asset_history("tick")))
-        .groupBy(*ASSET_DAY)
-        .agg(
-            returns.alias("returns"),
-            F.when(returns > 0, F.sqrt(squares)).alias("realized_volatility"),
-            F.max(F.greatest("largest", F.abs(move))).alias("max_abs_return"),
-            F.max(F.greatest("longest", pause)).alias("longest_pause_seconds"),
-        )
+    returns = F.sum("returns") + F.count("pause")
+    measures = {
+        "realized_volatility": F.sqrt(F.sum(F.col("squares") + F.zeroifnull(F.pow("move", 2)))),
+        "max_abs_return": F.max(F.greatest("largest", "move")),
+        "longest_pause_seconds": F.max(F.greatest("longest", "pause")),
+    }
+    return runs.groupBy(*ASSET_DAY).agg(
+        returns.alias("returns"), *[F.when(returns > 0, measure).alias(name) for name, measure in measures.items()]
     )
+
+
+def _summarise_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's first trade, its last time and price, and the totals of the returns within it."""
+    for trades in large_batches(batches):
+        price, time = trades["price"].to_numpy(), trades["traded_at"].to_numpy()
+        changes = [pc.not_equal(trades[name][1:], trades[name][:-1]) for name in ASSET_DAY]
+        first = np.flatnonzero(np.append(True, pc.or_(*changes)))
+        last = np.append(first[1:], len(price)) - 1
+        move = np.append(0.0, np.abs(np.log(price[1:] / price[:-1])))
+        pause = np.append(0.0, np.diff(time) / np.timedelta64(1, "s"))
+        move[first] = pause[first] = 0.0
+        totals = [np.add.reduceat(move**2, first), np.maximum.reduceat(move, first), np.maximum.reduceat(pause, first)]
+        ends = [*trades.take(first).columns, time[last], price[last]]
+        yield pa.record_batch([*ends, last - first, *totals], names=_RUNS.names)

@@ -8,7 +8,6 @@ Beyond" (2014): the number of links never grows, and a chain of any length takes
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
+from tidemark.operators.series import large_batches
 from tidemark.operators.skew import with_group_totals
 
-# How many Arrow batches of links a task holds in memory at once.
-_BATCHES_AT_ONCE = 100
-
 
 def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and links between ``left`` and ``right``, the least node each one can reach."""
@@ -56,9 +53,8 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> D
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(held)
-        nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
+    for edges in large_batches(batches):
+        nodes = pa.concat_arrays(edges.columns).unique().sort()
         root = least_connected(len(nodes), *(pc.index_in(end, nodes).to_numpy() for end in edges.columns))
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)

@@ -40,7 +40,7 @@ def _lineage(source: str) -> dict[str, Column]:
 
 def only_tracked(answers: DataFrame, tracked_assets: DataFrame, job: PriceJob) -> DataFrame:
     """The answers for assets on the job's list. The list grows with the market, so Spark picks the join by its size."""
-    return answers.join(tracked_assets.where(F.col("job_name") == job.name), "asset_id", "left_semi")
+    return answers.join(tracked_assets.where(F.col("job_name") == job.name).distinct(), "asset_id", "left_semi")
 
 
 def raw_price_rows(answers: DataFrame, meta_payloads: DataFrame, job: PriceJob) -> DataFrame:

@@ -6,6 +6,7 @@ A staged asset has at most one row per day, so a whole series fits in one row of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,12 @@ def collect_series(rows: DataFrame, columns: Iterable[str], *aggregates: Column)
     return grouped.withColumns({name: F.col("days")[name] for name in names}).drop("days")
 
 
+def large_batches(batches: Iterator[pa.RecordBatch], count: int = 100) -> Iterator[pa.RecordBatch]:
+    """Join every ``count`` batches into one, which still bounds what a task holds in memory."""
+    while held := list(islice(batches, count)):
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def chunks_by_length(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The rows in chunks of ``size`` whose series have similar lengths, longest first, so that little is padded."""
     for batch in batches:

@@ -76,7 +76,7 @@ def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame) -> tuple[
     days = ledger.partitions_of(ticks)
     if batch.is_in(ledger):
         return ledger.read_partitions(days).where(F.col("micro_batch") == batch.number), days
-    new = ticks.distinct().join(ledger.read_partitions(days), "trade_id", "left_anti")
+    new = ticks.dropDuplicates(["trade_id"]).join(ledger.read_partitions(days), "trade_id", "left_anti")
     entered = ledger.append(new.withColumn("micro_batch", F.lit(batch.number)), batch.mark)
     return entered.rows, entered.partitions
 
