@@ -71,10 +71,11 @@ def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
 
 
 def land(folder: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It stays hidden until it is complete, because a stream may be watching."""
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_table(name, rows), table_folder / "_landing")
+    (table_folder / "_landing").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_inputs(folder: Path, **tables: Sequence[dict]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -12,7 +14,7 @@ from tests.made_up import NOON, at, closes, day, land, price, trade, write_input
 from tests.stopping import stopped_before_publishing
 from tidemark.queries.market_data import MarketData
 from tidemark.sources.lake import RAW_PRICES, STG_PRICES
-from tidemark.streaming import prices, regimes, sentiment, trades
+from tidemark.streaming import prices, regimes, runner, sentiment, trades
 
 
 def raise_alerts(lake, data):
@@ -82,3 +84,31 @@ def test_a_very_late_trade_is_set_aside_once_and_moves_no_price(spark, lake, tmp
     trades.build_hourly_bars(lake, data)
     assert lake.read(trades.LATE_TRADES).select("trade_id").collect() == [(1,)]
     assert_same_rows(lake.read(trades.HOURLY_BARS), [("abc", NOON, None, None, None, None, None, 0, 1)])
+
+
+def test_losing_the_checkpoint_neither_loses_nor_doubles_trades(spark, lake, tmp_path, monkeypatch):
+    data = MarketData(spark, write_inputs(tmp_path, trade_ticks=[trade(1, NOON)]))
+    trades.track_sessions(lake, data)
+    land(tmp_path, "trade_ticks", [trade(2, NOON)])
+    monkeypatch.setattr(runner, "CHECKPOINT_AREA", "_new_streams")
+    trades.track_sessions(lake, data)
+    assert_same_rows(lake.read(trades.TRADING_SESSIONS), [("abc", NOON, NOON, 2, 2.0)])
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, lake, tmp_path):
+    def wait_for_rows(count):
+        deadline = time.monotonic() + 120
+        while lake.read(STG_PRICES).count() < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    data = MarketData(spark, write_inputs(tmp_path, raw_prices=[price()]))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(prices.stage_prices, lake, data, every=timedelta(milliseconds=200))
+        try:
+            wait_for_rows(1)
+            land(tmp_path, "raw_prices", [price("xyz")])
+            wait_for_rows(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -49,27 +50,42 @@ def _pair_by_pair(x: np.ndarray, y: np.ndarray, common: np.ndarray) -> np.ndarra
     return np.where(constant[0] | constant[1], -np.inf, (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)))
 
 
+def _moments(block: Block) -> list[np.ndarray]:
+    """Per patch of assets: the day indicators, the centred returns and their squares."""
+    deviations = centred(block.returns, block.present)
+    powers = np.stack([block.present, deviations, deviations**2])
+    return [powers[:, start : start + _PATCH] for start in range(0, len(block.ids), _PATCH)]
+
+
+def _all_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Common days and correlation of all pairs from two sets of ``_moments``, and whether the latter is precise.
+
+    With missing days as zeros, every sum over a pair's common days is an entry of a matrix product.
+    """
+    days, x_sum, y_sum = x[0] @ y[0].T, x[1] @ y[0].T, x[0] @ y[1].T
+    x_squares, y_squares = days * (x[2] @ y[0].T), days * (x[0] @ y[2].T)
+    x_spread, y_spread = x_squares - x_sum * x_sum, y_squares - y_sum * y_sum
+    precise = (x_spread > _CANCELLATION * x_squares) & (y_spread > _CANCELLATION * y_squares)
+    return days, (days * (x[1] @ y[1].T) - x_sum * y_sum) / np.sqrt(x_spread * y_spread), precise
+
+
 def _patches(left: Block, right: Block, min_days: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """The first row, first column and correlations of each patch. Pairs that cannot be compared have minus infinity.
 
-    With missing days as zeros, every sum over a pair's common days is an entry of a matrix product. Within one block,
-    each pair is given once.
+    Within one block, each pair is given once.
     """
-    left_centred, right_centred = centred(left.returns, left.present), centred(right.returns, right.present)
-    for row in range(0, len(left.ids), _PATCH):
-        x, x_days = left_centred[row : row + _PATCH], left.present[row : row + _PATCH]
-        for column in range(row if left is right else 0, len(right.ids), _PATCH):
-            y, y_days = right_centred[column : column + _PATCH].T, right.present[column : column + _PATCH].T
-            days, x_sum, y_sum = x_days @ y_days, x @ y_days, x_days @ y
-            x_squares, y_squares = (x * x) @ y_days, x_days @ (y * y)
-            comparable = np.triu(days >= min_days, 1) if left is right and row == column else days >= min_days
-            with np.errstate(divide="ignore", invalid="ignore"):
-                x_spread, y_spread = x_squares - x_sum * x_sum / days, y_squares - y_sum * y_sum / days
-                patch = np.where(comparable, (x @ y - x_sum * y_sum / days) / np.sqrt(x_spread * y_spread), -np.inf)
-                trusted = (x_spread > _CANCELLATION * x_squares) & (y_spread > _CANCELLATION * y_squares)
-                i, j = np.nonzero(comparable & ~trusted)
-                patch[i, j] = _pair_by_pair(left.returns[row + i], right.returns[column + j], x_days[i] * y_days.T[j])
-            yield row, column, patch
+    for (down, x), (across, y) in product(enumerate(_moments(left)), enumerate(_moments(right))):
+        if left is right and across < down:
+            continue
+        row, column = down * _PATCH, across * _PATCH
+        with np.errstate(divide="ignore", invalid="ignore"):
+            days, patch, precise = _all_pairs(x, y)
+            comparable = np.triu(days >= min_days, 1) if left is right and across == down else days >= min_days
+            patch[~comparable] = -np.inf
+            if (doubtful := comparable & ~precise).any():
+                i, j = np.nonzero(doubtful)
+                patch[i, j] = _pair_by_pair(left.returns[row + i], right.returns[column + j], x[0, i] * y[0, j])
+        yield row, column, patch
 
 
 class _Leaders:

@@ -38,6 +38,7 @@ def _seconds(text: str) -> timedelta:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "lake": {"help": "root folder of the lake"},
     "inputs": {"help": "folder of input tables"},
+    "folder": {"help": "folder of Parquet input tables"},
     "now": {"type": _time, "required": False, "help": "the run's time in ISO form (default: the current time)"},
     "since": {"type": _time, "help": "when the table was last built"},
     "enforce": {"action": "store_true", "help": "stop with status 1 when a check fails"},

@@ -227,6 +227,6 @@ def sql(lake: Lake, statement: str) -> DataFrame:
 
 
 @command
-def query(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+def query(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet inputs."""
-    return QUERIES[name](spark, inputs.folder)
+    return QUERIES[name](spark, folder)

@@ -28,7 +28,7 @@ FITS = declare(
 # The likelihood can have several peaks, so the search starts from a full grid and then narrows around the best point.
 _GRID_STEPS = 20
 _REFINEMENTS = 6
-_ASSETS_AT_ONCE = 128
+_RETURNS_AT_ONCE = 50_000
 
 
 def fit_volatility(prices: DataFrame, min_returns: int = 100) -> DataFrame:
@@ -71,7 +71,7 @@ def _search(squares: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
 
 
 def _fit_assets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for assets in chunks_by_length(batches, "square", _ASSETS_AT_ONCE):
+    for assets in chunks_by_length(batches, "square", _RETURNS_AT_ONCE):
         lengths = assets["square"].value_lengths().to_numpy().astype(np.int64)
         mean_square = assets["mean_square"].to_numpy()
         alpha, beta, misfit, variance = _search(padded(assets["square"], 0.0) / mean_square[:, None], lengths)

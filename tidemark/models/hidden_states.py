@@ -46,7 +46,7 @@ PARAMETERS = declare(
 
 _DEGREES_OF_FREEDOM = 5
 _LEAST_SCALE = 1e-4
-_ASSETS_AT_ONCE = 1024
+_DAYS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def label_states(series: DataFrame, model: StateModel) -> DataFrame:
     """Every asset-day's most probable state given the asset's whole history, and how likely the state is to last."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for assets in chunks_by_length(batches, "mood", _ASSETS_AT_ONCE):
+        for assets in chunks_by_length(batches, "mood", _DAYS_AT_ONCE):
             belief = _Inference(model, assets).belief.transpose(1, 0, 2)[filled_cells(assets["mood"])]
             state, mood = belief.argmax(1).astype(np.int32), assets["mood"].flatten().to_numpy()
             keys = [assets["asset_id"].take(pc.list_parent_indices(assets["date"])), assets["date"].flatten()]
@@ -144,7 +144,7 @@ class _Inference:
 
 def _expectations(model: StateModel, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Log likelihood (up to a constant) and number of returns, followed by the sums that ``_reestimate`` needs."""
-    for assets in chunks_by_length(batches, "mood", _ASSETS_AT_ONCE):
+    for assets in chunks_by_length(batches, "mood", _DAYS_AT_ONCE):
         found, filled = _Inference(model, assets), filled_cells(assets["mood"]).T
         returns, belief = found.returns[found.observed], found.belief[found.observed]
         weight = belief * (1 + 1 / _DEGREES_OF_FREEDOM) / found.tail[found.observed]

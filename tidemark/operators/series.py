@@ -27,12 +27,14 @@ def large_batches(batches: Iterator[pa.RecordBatch], count: int = 100) -> Iterat
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def chunks_by_length(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The rows in chunks of ``size`` whose series have similar lengths, longest first, so that little is padded."""
+def chunks_by_length(batches: Iterable[pa.RecordBatch], column: str, cells: int) -> Iterator[pa.RecordBatch]:
+    """The rows in chunks whose series have similar lengths, longest first, and fill at most ``cells`` when padded."""
     for batch in batches:
-        order = np.argsort(-batch[column].value_lengths().to_numpy(), kind="stable")
-        for start in range(0, len(order), size):
-            yield batch.take(order[start : start + size])
+        lengths = batch[column].value_lengths().to_numpy()
+        waiting = np.argsort(-lengths, kind="stable")
+        while len(waiting):
+            chunk, waiting = np.split(waiting, [max(1, cells // lengths[waiting[0]])])
+            yield batch.take(chunk)
 
 
 def filled_cells(series: pa.ListArray) -> np.ndarray:

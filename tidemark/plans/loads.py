@@ -75,7 +75,9 @@ def load_price_answers(lake: Lake, landed: DataFrame, inputs: Inputs, job: inges
     new = _unloaded(landed.where(F.col("job_name") == job.name), raw)
     with scratch.temporarily(_without_good_bodies(payloads.parse_price_answers(new))) as answers:
         tracked = ingest.only_tracked(answers, inputs.read("tracked_assets"), job)
-        rows = ingest.raw_price_rows(tracked, inputs.read("asset_meta_payloads"), job)
+        # Calls are usually numbered in order, so their range spares parsing the metadata of other loads.
+        calls = F.col("fetch_id").between(*answers.agg(F.min("fetch_id"), F.max("fetch_id")).first())
+        rows = ingest.raw_price_rows(tracked, inputs.read("asset_meta_payloads").where(calls), job)
         return _store(raw, rows, lake.table(FAILED_PRICE_ANSWERS), answers)
 
 

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tidemark.sources.files import Files
 from tidemark.sources.lake import Lake
 from tidemark.sources.tables import Marks, Table
 
+CHECKPOINT_AREA = "_streams"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
     """The ``rows`` of one step of a stream. After a stop, Spark offers the unfinished step again under its ``number``.
 
     A write that must not be repeated passes ``mark`` with its rows, and is skipped if the batch ``is_in`` the table.
+    Numbers start again when a checkpoint is lost, so they count only together with the checkpoint's ``query_id``.
     """
 
     stream: str
+    query_id: str
     number: int
     rows: DataFrame
 
     @property
     def mark(self) -> Marks:
-        return {self.stream: self.number}
+        return {self.query_id: self.number}
 
     def is_in(self, table: Table) -> bool:
-        return table.manifest().marks.get(self.stream, -1) >= self.number
+        return table.manifest().marks.get(self.query_id, -1) >= self.number
 
 
 def run_stream(
@@ -40,12 +46,12 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Apply each micro-batch until the input is drained or, given ``every``, at that pace until stopped."""
+    checkpoint = lake.path(CHECKPOINT_AREA, name)
+
+    def step(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(Files(lake.spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+        apply(MicroBatch(name, query_id, number, rows))
+
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(MicroBatch(name, number, rows)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", lake.path("_streams", name))
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.foreachBatch(step).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.queryName(f"{name} into {lake.root}").trigger(**trigger).start().awaitTermination()

@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas, scratch
@@ -71,13 +70,13 @@ TRADING_SESSIONS = TableSpec(
 
 def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame) -> tuple[DataFrame, Collection[str]]:
     """Enter the batch's ``ticks`` in the stream's ledger. Return the trades no earlier batch had, and their days."""
-    schema = declare(ticks.schema.toNullable(), micro_batch="bigint")
-    ledger = lake.table(TableSpec(OPS, f"{batch.stream}_ledger", schema, _BY_TRADE_DATE))
+    ledger = lake.table(TableSpec(OPS, f"{batch.stream}_ledger", ticks.schema.toNullable(), _BY_TRADE_DATE))
     days = ledger.partitions_of(ticks)
     if batch.is_in(ledger):
-        return ledger.read_partitions(days).where(F.col("micro_batch") == batch.number), days
+        latest = ledger.manifest().version
+        return ledger.read_added(latest - 1, latest), days
     new = ticks.dropDuplicates(["trade_id"]).join(ledger.read_partitions(days), "trade_id", "left_anti")
-    entered = ledger.append(new.withColumn("micro_batch", F.lit(batch.number)), batch.mark)
+    entered = ledger.append(new, batch.mark)
     return entered.rows, entered.partitions
 
 
