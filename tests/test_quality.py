@@ -24,8 +24,8 @@ TICK = timedelta(microseconds=1)
 
 def gate_findings(spark, prices=(), sentiment=(), staged=(), **options):
     tables = [frame(spark, "raw_prices", prices), frame(spark, "raw_sentiment", sentiment)]
-    report = gates.daily_gates(*tables, frame(spark, "raw_prices", staged), NOW, **options)
-    return {name: (observed, passed) for name, observed, passed in evaluate("gates", report).findings}
+    reports = gates.daily_gates(*tables, frame(spark, "raw_prices", staged), NOW, **options)
+    return {name: (observed, passed) for name, observed, passed in evaluate("gates", reports).findings}
 
 
 def test_gates_pass_exactly_on_their_limits(spark):
@@ -79,7 +79,7 @@ def test_every_data_test_can_fail(spark):
         "fact_market_daily": model(schemas.DAILY_FACT, {}, orphan, orphan, orphan),
         "mart_volatility": model(schemas.MART, {}, {"volatility_regime": "WILD"}, {"volatility_regime": "WILD"}),
     }
-    verdict = evaluate("data tests", model_tests.run_tests(models, model_tests.standard_suite(START)))
+    verdict = evaluate("data tests", model_tests.failure_reports(models, model_tests.standard_suite(START)))
     failures = {finding.check_name: finding.observed for finding in verdict.findings}
     assert len(verdict.failed) == 26
     assert failures["relationships:fact_market_daily.asset_id"] == failures["prices_non_negative"] == 3

@@ -28,9 +28,9 @@ PROBABILITIES = {regime: f"p_{regime.lower()}" for regime in REGIMES}
 
 # Keeps the logarithm of a flat series' volatility finite.
 _LEAST_VOLATILITY = 1e-6
-# Features are differences of logarithms: a step is about 5 %, and beyond a limit a larger difference tells no more.
-_GRID_STEP = 0.05
+# Features are differences of logarithms. Beyond a limit a larger one tells no more, and ten steps up to it suffice.
 _TREND_LIMIT, _DISTANCE_LIMIT = 1.5, 0.5
+_GRID_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ def _log_volatility(volatility: Column) -> Column:
 
 
 def _on_grid(difference: Column, limit: float) -> Column:
-    return F.rint(clamp(difference, -limit, limit) / _GRID_STEP) * _GRID_STEP
+    step = limit / _GRID_STEPS
+    return F.rint(clamp(difference, -limit, limit) / step) * step
 
 
 def _trends() -> list[Column]:

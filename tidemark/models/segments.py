@@ -14,6 +14,8 @@ TRAITS = ("median_volatility", "median_drawdown", "up_share")
 
 _MAX_ITERATIONS = 200
 _MAX_STARTS = 10
+# A split is good enough if it leaves no more than this share of the variance within its groups.
+_GOOD_SHARE_LEFT = 0.65
 
 
 def risk_profiles(risk: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -34,24 +36,37 @@ def risk_profiles(risk: DataFrame, min_rows: int = 30) -> DataFrame:
 
 def with_cluster(profiles: DataFrame, count: int = 4) -> DataFrame:
     """Add ``cluster``: ``count`` groups of standardised traits, or one per distinct profile, numbered by volatility."""
-    profiles = scratch.materialize(profiles)
-    summary = profiles.agg(
-        F.count_distinct(*TRAITS).alias("distinct"),
-        *[F.struct(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))).alias(name) for name in TRAITS],
+    profiles = scratch.materialize(profiles.hint("rebalance"))
+    assets, distinct, *scales = profiles.agg(
+        F.count("*"),
+        F.count_distinct(*TRAITS),
+        *[F.struct(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in TRAITS],
     ).first()
-    count = min(count, summary.distinct)
-    if count < 2:
+    if min(count, distinct) < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    scales = {name: summary[name] for name in TRAITS}
-    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales.items()]
+    scores = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(TRAITS, scales, strict=True) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    # A run can end with an empty cluster, in which case it is started again from other centres.
+    assigned, order = _split(points, min(count, distinct), good_cost=_GOOD_SHARE_LEFT * assets * len(scores))
+    number = F.array_position(F.lit(order), F.col("prediction")) - 1
+    return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
+
+
+def _split(points: DataFrame, count: int, good_cost: float) -> tuple[DataFrame, list[int]]:
+    """The points with their ``prediction``, and the predictions from calmest to wildest.
+
+    A run can end with an empty cluster or spend its centres on a few outliers. It is then started again from other
+    centres, and the best run counts.
+    """
+    runs = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, initSteps=2 + seed).fit(points)
         assigned = model.transform(points)
-        means = dict(assigned.groupBy("prediction").avg(TRAITS[0]).collect())
+        means = dict(assigned.groupBy("prediction").avg("median_volatility").collect())
         if len(means) == count:
-            number = F.array_position(F.lit(sorted(means, key=means.get)), F.col("prediction")) - 1
-            return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
-    raise RuntimeError(f"k-means found no {count} non-empty clusters in {_MAX_STARTS} starts")
+            runs.append((model.summary.trainingCost, assigned, sorted(means, key=means.get)))
+            if model.summary.trainingCost <= good_cost:
+                break
+    if not runs:
+        raise RuntimeError(f"k-means found no {count} non-empty clusters in {_MAX_STARTS} starts")
+    return min(runs, key=lambda run: run[0])[1:]

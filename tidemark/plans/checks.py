@@ -34,14 +34,14 @@ CHECK_RESULTS = TableSpec(
 def gate_load(lake: Lake, spec: TableSpec, now: datetime) -> Verdict:
     """The null gate that follows a load into a RAW table. Only the latest partitions are read."""
     recent = lake.table(spec).read_since(as_utc(now - gates.LOAD_NULL_WINDOW).date())
-    return evaluate(f"{spec.name} load gate", gates.null_gate(recent, spec.name, now, gates.LOAD_NULL_WINDOW))
+    return evaluate(f"{spec.name} load gate", [gates.null_gate(recent, spec.name, now, gates.LOAD_NULL_WINDOW)])
 
 
 def run_quality_gates(lake: Lake, now: datetime, *, strict: bool = False) -> Verdict:
     """The daily gates across RAW and STAGED."""
     recent = lake.table(RAW_PRICES).read_since(as_utc(now - gates.VOLUME_WINDOW).date())
-    report = gates.daily_gates(recent, lake.read(RAW_SENTIMENT), lake.read(STG_PRICES), now, strict=strict)
-    return evaluate("quality gates", report)
+    reports = gates.daily_gates(recent, lake.read(RAW_SENTIMENT), lake.read(STG_PRICES), now, strict=strict)
+    return evaluate("quality gates", reports)
 
 
 def stored_models(lake: Lake) -> model_tests.Models:
@@ -61,7 +61,7 @@ def stored_models(lake: Lake) -> model_tests.Models:
 def run_data_tests(lake: Lake, now: datetime) -> Verdict:
     """The standard suite over the stored models."""
     suite = model_tests.standard_suite(as_utc(now).date())
-    return evaluate("data tests", model_tests.run_tests(stored_models(lake), suite))
+    return evaluate("data tests", model_tests.failure_reports(stored_models(lake), suite))
 
 
 def record(lake: Lake, verdicts: Iterable[Verdict], now: datetime) -> None:

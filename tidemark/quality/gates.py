@@ -18,7 +18,6 @@ from tidemark import schemas
 from tidemark.functions import times
 from tidemark.operators import deliveries
 from tidemark.operators.dedup import repeated_keys
-from tidemark.operators.frames import union_all
 
 # The columns without which a RAW row is of no use.
 CRITICAL_COLUMNS = {"raw_prices": ("asset_id", "date", "close"), "raw_sentiment": ("date", "value")}
@@ -81,15 +80,15 @@ def volume_gate(raw: DataFrame, now: datetime) -> DataFrame:
 
 def daily_gates(
     raw_prices: DataFrame, raw_sentiment: DataFrame, staged_prices: DataFrame, now: datetime, *, strict: bool = False
-) -> DataFrame:
-    """All five gates in one report, so each runs whatever the others find."""
-    report = union_all(
-        [
-            null_gate(raw_prices, "raw_prices", now, DAILY_NULL_WINDOW),
-            duplicate_gate(staged_prices),
-            freshness_gate(raw_prices, now),
-            coverage_gate(raw_sentiment, times.as_utc(now).date()),
-            volume_gate(raw_prices, now),
-        ]
-    )
-    return report.withColumn("passed", F.col("passed") & F.isnotnull("observed")) if strict else report
+) -> list[DataFrame]:
+    """The five gates of the daily quality run."""
+    reports = [
+        null_gate(raw_prices, "raw_prices", now, DAILY_NULL_WINDOW),
+        duplicate_gate(staged_prices),
+        freshness_gate(raw_prices, now),
+        coverage_gate(raw_sentiment, times.as_utc(now).date()),
+        volume_gate(raw_prices, now),
+    ]
+    if strict:
+        return [report.withColumn("passed", F.col("passed") & F.isnotnull("observed")) for report in reports]
+    return reports

@@ -1,7 +1,7 @@
 """Declarative tests of the staged and curated models.
 
-A test names what must not exist. Row tests of one model share a single scan, and the whole suite is one Spark query, so
-every test runs whatever the others find.
+A test names what must not exist. The row tests of one model share a single scan, and every test runs whatever the
+others find.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -96,22 +97,19 @@ def standard_suite(today: date) -> list[RowTest | QueryTest]:
     ]
 
 
-def run_tests(models: Models, tests: Sequence[RowTest | QueryTest]) -> DataFrame:
-    """``test_name``, ``failures`` and ``passed`` for each test."""
-    spark = next(iter(models.values())).sparkSession
-    failures = [spark.range(1, numPartitions=1).select(F.explode(F.lit([test.name for test in tests])), F.lit(0))]
-    row_rules: dict[str, dict[str, Column]] = defaultdict(dict)
+def _count_broken(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
+    offenders = rows.where(reduce(or_, [test.is_broken for test in tests]))
+    counts = chain(*[(F.lit(test.name), F.count_if(test.is_broken)) for test in tests])
+    return offenders.agg(F.create_map(*counts).alias("counts")).select(F.explode("counts"))
+
+
+def failure_reports(models: Models, tests: Sequence[RowTest | QueryTest]) -> list[DataFrame]:
+    """Reports that together hold ``test_name``, ``failures`` and ``passed`` for each test."""
+    counts, row_tests = [], defaultdict(list)
     for test in tests:
         if isinstance(test, RowTest):
-            row_rules[test.model][test.name] = test.is_broken
+            row_tests[test.model].append(test)
         else:
-            failures.append(test.offenders(models).select(F.lit(test.name), test.weight or F.lit(1)))
-    for model, named_rules in row_rules.items():
-        failures.append(rules.with_broken_rules(models[model], named_rules).select(F.explode("broken"), F.lit(1)))
-    return (
-        reduce(DataFrame.union, failures)
-        .toDF("test_name", "failures")
-        .groupBy("test_name")
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+            counts.append(test.offenders(models).agg(F.lit(test.name), F.zeroifnull(F.sum(test.weight or F.lit(1)))))
+    counts += [_count_broken(models[model], own_tests) for model, own_tests in row_tests.items()]
+    return [count.toDF("test_name", "failures").withColumn("passed", F.col("failures") == 0) for count in counts]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tidemark.session import run_together
+
 log = logging.getLogger(__name__)
 
 
@@ -40,9 +43,10 @@ class Verdict:
         return f"{self.suite} passed" if self.passed else f"{self.suite} failed: {', '.join(self.failed)}"
 
 
-def evaluate(suite: str, report: DataFrame) -> Verdict:
-    """Run a report with one row of name, observed value and passed per check, and log the outcome."""
-    verdict = Verdict(suite, tuple(sorted(Finding(*row) for row in report.collect())))
+def evaluate(suite: str, reports: Sequence[DataFrame]) -> Verdict:
+    """Run reports with one row of name, observed value and passed per check side by side, and log the outcome."""
+    results = run_together(reports[0].sparkSession, *[report.collect for report in reports])
+    verdict = Verdict(suite, tuple(sorted(Finding(*row) for rows in results for row in rows)))
     log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
     return verdict
 

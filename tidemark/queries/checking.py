@@ -33,11 +33,11 @@ def quality_gates(
 ) -> DataFrame:
     """Judge nulls, duplicates, freshness, sentiment coverage and load volume. ``enforce`` raises on a failure."""
     data = MarketData(spark, folder)
-    report = gates.daily_gates(data.raw_prices(), data.raw_sentiment(), data.closes(), now)
-    verdict = evaluate("quality gates", report)
+    reports = gates.daily_gates(data.raw_prices(), data.raw_sentiment(), data.closes(), now)
+    verdict = evaluate("quality gates", reports)
     if enforce:
         require_passed(verdict)
-    return small_frame(spark, verdict.findings, report.schema)
+    return small_frame(spark, verdict.findings, declare(check_name="string", observed="double", passed="boolean"))
 
 
 def dq_null_gate(spark: SparkSession, folder: str, times: CheckTimes = defaults.REPLAYED_CHECKS) -> DataFrame:
