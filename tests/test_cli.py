@@ -45,6 +45,13 @@ def test_the_dashboard_can_show_demo_data(run, capsys):
     assert "|AUR " in capsys.readouterr().out
 
 
+def test_a_ready_made_query_can_be_listed_and_written_out(spark, run, messy_folder, tmp_path, capsys):
+    assert cli.main(["list-queries"]) == 0
+    assert "top_movers: The ten biggest" in capsys.readouterr().out
+    assert cli.main(["query", "--name", "top_movers", "--folder", messy_folder, "--output", f"{tmp_path}/movers"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/movers"), "top_movers", messy_folder)
+
+
 def test_every_command_and_query_explains_itself():
     assert all(function.__doc__ for function in (*COMMANDS.values(), *QUERIES.values()))
     assert all(name in cli.build_parser().format_help() for name in COMMANDS)

@@ -129,9 +129,15 @@ _JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array"
 def test_members_agree_with_pythons_parser(spark, documents, escaped):
     found = apply_to_texts(spark, json_text.members, [json.dumps(value, ensure_ascii=escaped) for value in documents])
     assert found == [
-        [
-            (name, _JSON_TYPES.get(type(value), "number"), value if isinstance(value, str) else None)
-            for name, value in document.items()
-        ]
-        for document in documents
+        [(name, _JSON_TYPES.get(type(value), "number")) for name, value in document.items()] for document in documents
     ]
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(st.lists(_JSON_VALUES, min_size=1, max_size=20), st.booleans())
+def test_only_json_strings_are_read_as_text(spark, values, escaped):
+    def read_label(document):
+        return json_text.string_or_null(json_text.fields(json_text.parse(document, "label variant"))["label"])
+
+    found = apply_to_texts(spark, read_label, [json.dumps({"label": value}, ensure_ascii=escaped) for value in values])
+    assert found == [value if isinstance(value, str) else None for value in values]

@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,23 @@ def test_a_job_can_replace_the_table_it_reads_without_disturbing_earlier_readers
     assert (stored_closes(earlier), stored_closes(table.read())) == ([1, 2], [10, 20])
 
 
+def test_the_slower_of_two_overlapping_writes_fails_instead_of_undoing_the_other(spark, lake, monkeypatch):
+    slower, faster = lake.table(RAW_PRICES), lake.table(RAW_PRICES)
+    seen_at_start = slower.manifest()
+    faster.append(loaded_on(spark, 1))
+    monkeypatch.setattr(slower, "manifest", lambda: seen_at_start)
+    with pytest.raises(FileExistsError):
+        slower.append(loaded_on(spark, 2))
+    assert stored_closes(faster.read()) == [1]
+
+
+def test_partitioned_history_keeps_its_partition_column(spark, lake, tmp_path):
+    rows = loaded_on(spark, 1, 2)
+    rows.write.partitionBy("date").parquet(f"{tmp_path}/history")
+    lake.table(RAW_PRICES).attach(f"{tmp_path}/history")
+    assert_same_rows(lake.read(RAW_PRICES), rows)
+
+
 def test_replacing_partitions_leaves_the_others_files_alone(spark, lake):
     table = lake.table(RAW_PRICES)
     table.append(loaded_on(spark, 1, 2, 2, 3))
@@ -160,6 +178,13 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in scratch.materialize(session.range(3)).inputFiles())
 
 
+def test_a_temporary_table_is_removed_after_its_block(spark):
+    with scratch.temporarily(spark.range(3)) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

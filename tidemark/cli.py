@@ -57,7 +57,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"choices": MODELS},
     "job": {"choices": STREAMS},
     "every": {"type": _seconds, "help": "keep running, with a micro-batch every so many seconds (default: drain)"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name that list-queries shows"},
     "statement": {"help": "Spark SQL over the lake's tables and views"},
 }
 

@@ -207,6 +207,18 @@ def forecast(lake: Lake, model: str, cutoff: date) -> None:
     lake.publish(CURATED, model, MODELS[model](lake, lake.read(ASSET_FEATURES), cutoff).rows)
 
 
+@command
+def learn_states(lake: Lake) -> None:
+    """Learn hidden market states and store every asset-day's in the curated layer."""
+    lake.publish(CURATED, "market_states", train.learn_states(lake, lake.staged_prices(), lake.staged_sentiment()))
+
+
+@command
+def score_anomalies(lake: Lake) -> None:
+    """Learn what an ordinary day looks like and store every asset-day's score in the curated layer."""
+    lake.publish(CURATED, "anomaly_scores", train.score_anomalies(lake, lake.staged_prices(), lake.staged_sentiment()))
+
+
 @command
 def stream(lake: Lake, inputs: Inputs, job: str, every: timedelta | None = None) -> None:
     """Run a streaming job from where it last stopped."""
@@ -230,3 +242,10 @@ def sql(lake: Lake, statement: str) -> DataFrame:
 def query(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet inputs."""
     return QUERIES[name](spark, folder)
+
+
+@command
+def list_queries() -> None:
+    """Show what each ready-made query does."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")

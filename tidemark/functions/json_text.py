@@ -43,6 +43,7 @@ def fits(parsed: Column) -> Column:
 
 def is_one_object(text: Column) -> Column:
     """Whether the whole text is exactly one JSON object. Never null."""
+    # Passing the result through a one-element array keeps Spark from parsing once for each condition.
     return F.forall(F.array(parse(text)), fits)
 
 
@@ -59,22 +60,16 @@ def _json_type(tagged: Column) -> Column:
 
 
 def members(text: Column) -> Column:
-    """The top-level members of an object in document order, as structs of ``name``, ``json_type`` and ``text``.
+    """The ``name`` and ``json_type`` of each top-level member in document order; null unless the text is one object.
 
-    ``text`` is filled for strings only. The result is null unless the text is one object. Every string literal is
-    tagged before parsing, so that a value rendered as text still shows whether it was a string.
+    Every string literal is tagged before parsing, so that a value rendered as text still shows whether it was a string.
     """
-
-    def untag(tagged: Column) -> Column:
-        return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
-
-    tagged_text = F.regexp_replace(F.when(is_one_object(text), text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+    tagged = F.regexp_replace(F.when(is_one_object(text), text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
     return F.transform(
-        F.map_entries(F.from_json(tagged_text, "map<string,string>", _STRICT)),
+        F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT)),
         lambda entry: F.struct(
-            untag(entry["key"]).alias("name"),
+            F.substr(entry["key"], F.lit(len(_STRING_TAG) + 1)).alias("name"),
             _json_type(entry["value"]).alias("json_type"),
-            F.when(entry["value"].startswith(_STRING_TAG), untag(entry["value"])).alias("text"),
         ),
     )
 

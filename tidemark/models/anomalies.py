@@ -13,12 +13,13 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import scratch
 from tidemark.functions.market import finite_or_null, log_return
 from tidemark.operators import features
+from tidemark.operators.frames import small_frame
 from tidemark.schemas import declare
 
 SIGNALS = ("price_move", "move_size", "volume_change", "turnover", "supply_change", "sentiment_change")
@@ -33,6 +34,7 @@ _NORMAL_QUARTILE_RANGE = 1.349
 # No direction is trusted to be narrower than this variance.
 _LEAST_VARIANCE = 0.1
 
+PARAMETERS = declare(signal="string", other_signal="string", mean="double", covariance="double")
 SCORES = declare(
     asset_id="string",
     date="date",
@@ -50,6 +52,11 @@ class NormalBehaviour:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """The covariance of each pair of signals as a table, with the first one's mean."""
+        rows = [(SIGNALS[i], SIGNALS[j], self.mean[i], value) for (i, j), value in np.ndenumerate(self.covariance)]
+        return small_frame(spark, rows, PARAMETERS)
+
 
 def _change(level: Column) -> Column:
     return log_return(level, F.lag(level).over(features.asset_history()))

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tidemark.models import forecasts, hidden_states
+from tidemark.models import anomalies, forecasts, hidden_states
 from tidemark.sources.lake import CURATED, Lake
 
 log = logging.getLogger(__name__)
@@ -40,3 +40,11 @@ def learn_states(lake: Lake, prices: DataFrame, sentiment: DataFrame) -> DataFra
     model = hidden_states.fit_states(series)
     lake.publish(CURATED, "state_switching", model.parameters(lake.spark).coalesce(1))
     return hidden_states.label_states(series, model)
+
+
+def score_anomalies(lake: Lake, prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Learn what an ordinary day looks like, store that in ``normal_behaviour``, and score every asset-day."""
+    signals = anomalies.daily_signals(prices, sentiment)
+    normal = anomalies.learn_normal(signals)
+    lake.publish(CURATED, "normal_behaviour", normal.parameters(lake.spark).coalesce(1))
+    return anomalies.score_days(signals, normal)

@@ -15,9 +15,8 @@ from tidemark.sources import payloads
 def _fields(answers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per answer and field that it has or should have, with the type of the field's last value."""
     absent = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("absent").alias("json_type")) for name in expected])
-    members = F.transform(json_text.members(F.col("body")), lambda member: member.dropFields("text"))
     numbered = F.transform(
-        F.concat(absent, members),
+        F.concat(absent, json_text.members(F.col("body"))),
         lambda field, order: F.struct(field["name"].alias("name"), order, field["json_type"].alias("json_type")),
     )
     fields = F.col("fields")

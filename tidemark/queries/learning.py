@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.analytics.correlation import Period
-from tidemark.models import anomalies, factor, garch, regression, segments
+from tidemark.models import factor, garch, regression, segments
 from tidemark.plans import train
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
@@ -55,5 +55,4 @@ def learned_regimes(spark: SparkSession, folder: str) -> DataFrame:
 def market_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the normal joint behaviour of price, volume, market cap and sentiment, and score every asset-day."""
     data = MarketData(spark, folder)
-    signals = anomalies.daily_signals(data.prices(through="market_cap"), data.sentiment())
-    return anomalies.score_days(signals, anomalies.learn_normal(signals))
+    return train.score_anomalies(data.new_lake(), data.prices(through="market_cap"), data.sentiment())

@@ -12,7 +12,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property, partial
 from itertools import chain
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
-from tidemark.operators.frames import empty_frame
+from tidemark.operators.frames import empty_frame, union_all
 from tidemark.sources.files import Files
 
 Marks = Mapping[str, int]
@@ -171,11 +171,11 @@ class Table:
             self._publish(current)
 
     def attach(self, parquet_path: str, marks: Marks | None = None) -> None:
-        """Make existing Parquet data part of the table without copying it, and set ``marks`` in the same step."""
+        """Make Parquet data that will not change part of the table without copying it, and set ``marks`` too."""
         current, files = self.manifest(), Files(self.spark, parquet_path)
         if not files.exists(parquet_path):
             raise FileNotFoundError(parquet_path)
-        self._publish(replace(current, attached=[*current.attached, files.absolute(parquet_path)]), marks)
+        self._publish(current, marks, attached=[*current.attached, files.absolute(parquet_path)])
 
     def mark(self, marks: Marks) -> None:
         """Note progress without changing any row."""
@@ -187,14 +187,14 @@ class Table:
         added, written = self._write(rows)
         if added or marks or current.version == 0:
             grown = {name: current.folders.get(name, []) + paths for name, paths in added.items()}
-            self._publish(replace(current, folders=current.folders | grown), marks)
+            self._publish(current, marks, folders=current.folders | grown)
         return written
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> Written:
         """Replace all rows and all marks."""
         current = self.manifest()
         folders, written = self._write(rows)
-        self._publish(Manifest(current.version, folders=folders), marks)
+        self._publish(Manifest(current.version), marks, folders=folders)
         return written
 
     def replace_partitions(self, names: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
@@ -209,7 +209,7 @@ class Table:
         kept = {name: paths for name, paths in current.folders.items() if name not in names}
         if strays := kept.keys() & folders.keys():
             raise ValueError(f"rows for {self.spec.name} fall outside the replaced partitions: {sorted(strays)}")
-        self._publish(replace(current, folders=kept | folders), marks)
+        self._publish(current, marks, folders=kept | folders)
         return written
 
     def compact(self) -> Written:
@@ -232,10 +232,10 @@ class Table:
         return [name for name in self._files.names_in(f"{self.path}/{folder}") if name.startswith(_PARTITION_COLUMN)]
 
     def _scan(self, schema: StructType, folders: Iterable[list[str]], attached: Iterable[str] = ()) -> DataFrame:
-        paths = [*(f"{self.path}/{folder}" for folder in chain(*folders)), *attached]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in attached]
+        if paths := [f"{self.path}/{folder}" for folder in chain(*folders)]:
+            parts.append(self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths))
+        return union_all(parts) if parts else empty_frame(self.spark, schema)
 
     def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], Written]:
         folder = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
@@ -255,11 +255,8 @@ class Table:
         scan = partial(self._scan, self.spec.stored_schema, folders.values())
         return folders, Written(scan, counter.get["rows"], folders.keys())
 
-    def _publish(self, changed: Manifest, marks: Marks | None = None) -> None:
-        manifest = replace(
-            changed,
-            version=changed.version + 1,
-            schema=self.spec.schema.jsonValue(),
-            marks={**changed.marks, **(marks or {})},
-        )
-        self._files.publish_text(_manifest_path(self.path, manifest.version), json.dumps(asdict(manifest)))
+    def _publish(self, base: Manifest, marks: Marks | None = None, **changes: object) -> None:
+        """Write the version after ``base``. This fails if another job has written it in the meantime."""
+        version, marks = base.version + 1, {**base.marks, **(marks or {})}
+        content = asdict(base) | {"version": version, "schema": self.spec.schema.jsonValue(), "marks": marks} | changes
+        self._files.publish_text(_manifest_path(self.path, version), json.dumps(content))
