@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.compare import assert_matches_sql
+from tidemark.queries.catalog import QUERIES
 from tidemark.session import build_session, with_settings
 from tidemark.sources.lake import Lake
 
@@ -52,3 +56,28 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request, spark, messy_folder, empty_folder) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons of queries with their SQL.
+
+    A query on small inputs leaves most cores idle, so these run in the background from the start of the session.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("sql_comparison")]
+    folders = {"messy": messy_folder, "empty": empty_folder}
+    if cases:
+        folders["sample"] = request.getfixturevalue("sample_folder")
+
+    def compare(name: str, inputs: str) -> None:
+        folder = folders[inputs]
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder, may_be_empty=inputs == "empty")
+
+    pool = ThreadPoolExecutor(3)
+    yield {(case["name"], case["inputs"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """Wait for the background comparisons only when everything else is done."""
+    items.sort(key=lambda item: item.get_closest_marker("sql_comparison") is not None)

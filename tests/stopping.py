@@ -8,15 +8,16 @@ from contextlib import contextmanager
 import pytest
 
 from tidemark.sources.files import Files
+from tidemark.sources.lake import Lake
 
 
 @contextmanager
-def stopped_before_publishing(table_name: str, after: int = 0) -> Iterator[None]:
+def stopped_before_publishing(lake: Lake, table_name: str, after: int = 0) -> Iterator[None]:
     """The job in the block must reach, and dies at, the table's next write once ``after`` others have succeeded."""
     publish, allowed = Files.publish_text, iter(range(after))
 
     def publish_or_stop(files: Files, path: str, text: str) -> None:
-        if f"/{table_name}/" in path and next(allowed, None) is None:
+        if path.startswith(lake.root) and f"/{table_name}/" in path and next(allowed, None) is None:
             raise InterruptedError("stopped by the test")
         publish(files, path, text)
 

@@ -53,7 +53,7 @@ def one_point(close):
 def test_a_load_takes_each_answer_once_whenever_it_is_stopped(spark, lake, tmp_path):
     landed = [answer(1, one_point(1)), answer(2, "busy", http_status=429)]
     data = MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=TRACKED * 2))
-    with stopped_before_publishing(RAW_PRICES.name):
+    with stopped_before_publishing(lake, RAW_PRICES.name):
         loads.load_prices(lake, data)
     assert loads.load_prices(lake, data).appended.row_count == 1
     land(tmp_path, "price_payloads", [answer(0, one_point(None))])
@@ -73,7 +73,7 @@ def test_trade_bars_are_appended_once_without_labels(spark, lake, messy_folder):
 
 def test_a_daily_run_stopped_at_every_layer_ends_like_an_unbroken_one(lake, messy):
     for table in (RAW_SENTIMENT, STG_PRICES, FACT_MARKET_DAILY):
-        with stopped_before_publishing(table.name):
+        with stopped_before_publishing(lake, table.name):
             daily.daily_run(lake, messy, defaults.NEXT_RUN)
     staged_files = lake.read(STG_PRICES).inputFiles()
     for _ in range(2):
@@ -123,7 +123,7 @@ def test_the_audit_accounts_for_every_row_and_quarantines_the_rejected(lake, mes
 
 
 def test_merging_loads_resumes_with_the_first_unfinished_one_and_notices_growth(spark, lake, messy):
-    with stopped_before_publishing(STG_PRICES.name, after=2):
+    with stopped_before_publishing(lake, STG_PRICES.name, after=2):
         stage.merge_pending_loads(lake, NOON)
     assert stage.merge_pending_loads(lake, NOON) == ["2025-01", "2025-02", "2025-03", "2025-04"]
     assert stage.merge_pending_loads(lake, NOON) == []
@@ -134,7 +134,7 @@ def test_merging_loads_resumes_with_the_first_unfinished_one_and_notices_growth(
 
 def test_a_withdrawn_batch_stays_out_through_stops_refreshes_and_further_rollbacks(lake, messy):
     stage.refresh_prices(lake, NOON)
-    with stopped_before_publishing(STG_PRICES.name):
+    with stopped_before_publishing(lake, STG_PRICES.name):
         stage.roll_back_batch(lake, "b2", NOON)
     stage.roll_back_batch(lake, "b2", NOON)
     stage.roll_back_batch(lake, "b1", NOON)

@@ -2,34 +2,17 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.compare import assert_matches_sql
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.statements import has_statement
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_folder, messy_folder, empty_folder):
-    """The selected comparisons, run a few at a time because each alone leaves most cores idle."""
-    folders = {"sample": sample_folder, "messy": messy_folder, "empty": empty_folder}
-
-    def compare(name: str, inputs: str) -> None:
-        folder = folders[inputs]
-        assert_matches_sql(QUERIES[name](spark, folder), name, folder, may_be_empty=inputs == "empty")
-
-    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.sql_comparison
 @pytest.mark.parametrize("inputs", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(request, comparisons, name, inputs):
-    comparisons[request.node.name].result()
+def test_query_matches_its_statement(sql_comparisons, name, inputs):
+    sql_comparisons[name, inputs].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])

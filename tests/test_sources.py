@@ -32,7 +32,7 @@ def test_a_failed_or_stopped_write_leaves_the_previous_table(spark, lake):
     table.replace(loaded_on(spark, 1, 2))
     with pytest.raises(Exception, match="lost task"):
         table.replace(table.read().where(F.assert_true(F.col("close") < 2, "lost task").isNull()))
-    with stopped_before_publishing(RAW_PRICES.name):
+    with stopped_before_publishing(lake, RAW_PRICES.name):
         table.append(loaded_on(spark, 3))
     assert stored_closes(table.read()) == [1, 2]
 

@@ -49,7 +49,7 @@ def test_batches_stops_and_restarts_change_nothing(spark, lake, tmp_path, name):
     for table in streamed:
         land(folder, table, tables[table][1::3])
         land(folder, table, tables[table][2::3])
-    with stopped_before_publishing(stop_at):
+    with stopped_before_publishing(lake, stop_at):
         job(lake, data)
     job(lake, data)
     expected = sql_result(name, folder)
