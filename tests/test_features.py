@@ -79,6 +79,13 @@ def test_ewma_equals_the_recursion_in_histories_too_long_for_plain_weights(spark
     assert_same_rows(risk.with_ewma_volatility(returns, decay).select("date", "ewma_volatility"), expected)
 
 
+def test_value_at_risk_is_rejected_for_an_asset_that_crashes_after_every_calm_month(spark):
+    crashing = [close * 0.5 ** (number // 35) for number, close in enumerate(walk(700))]
+    prices = frame(spark, "raw_prices", closes("crashing", crashing) + closes("ordinary", walk(700)))
+    verdicts = risk.value_at_risk_backtest(features.with_risk(prices)).select("asset_id", "days", "rejected")
+    assert_same_rows(verdicts, [("crashing", 669, True), ("ordinary", 669, False)])
+
+
 def test_demo_data_is_repeatable_and_as_volatile_as_intended(spark):
     mart = curated.volatility_mart(demo.demo_prices(spark), demo.demo_sentiment(spark))
     rows, volatility, calmest = mart.agg(F.count("fear_greed"), F.avg("volatility_30d"), F.min("fear_greed")).first()

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_result
-from tests.made_up import NOON, START, at, day, frame, mood, price
+from tests.made_up import NOON, START, at, closes, day, frame, mood, price
 from tidemark import schemas
 from tidemark.analytics.regimes import QUANTILES
 from tidemark.functions.times import duration, moment
 from tidemark.operators.frames import small_frame
-from tidemark.quality import gates, model_tests, profiles
+from tidemark.quality import gates, lineage, model_tests, profiles
 from tidemark.quality.verdict import QualityError, evaluate, require_passed
 from tidemark.queries import analysis, checking
 from tidemark.queries.market_data import MarketData
@@ -89,6 +89,15 @@ def test_every_data_test_can_fail(spark):
         require_passed(verdict)
 
 
+def test_a_wrong_currency_batch_is_suspect_but_its_correction_and_ordinary_revisions_are_not(spark):
+    factors = {"first": [1.0] * 12, "revised": [1.05, 0.95] * 6, "in euros": [0.9] * 12, "corrected": [1.0] * 12}
+    rows = []
+    for number, (batch, values) in enumerate(factors.items()):
+        rows += closes("abc", values, _batch_id=batch, _ingested_at=at(day(20 + number)))
+    shifts = lineage.batch_shifts(frame(spark, "raw_prices", rows)).select("_batch_id", "shifted_share", "suspect")
+    assert_same_rows(shifts, [("revised", 0.5, False), ("in euros", 1.0, True), ("corrected", 0.0, False)])
+
+
 @pytest.fixture
 def flood(spark):
     """Far more keys than the sketches hold exactly; every third row belongs to one asset."""
