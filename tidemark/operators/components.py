@@ -36,14 +36,16 @@ def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is not itself a root.
 
-    ``links`` has two columns of one sortable type. Direction, repeats and self-links do not matter.
+    ``links`` has two columns of one sortable type. Direction, repeats and self-links do not matter. Only the result
+    stays in the shared folder; the tables of the passes are removed.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = edges.where(F.col("node") != F.col("root")).hint("rebalance", "node")
-    edges = scratch.materialize(edges.mapInArrow(_local_stars, edges.schema))
-    while not _is_flat(edges):
-        edges = scratch.materialize(_small_star(scratch.materialize(_large_star(edges))))
-    return edges
+    with scratch.workspace(links.sparkSession) as store:
+        edges = store(edges.mapInArrow(_local_stars, edges.schema))
+        while not _is_flat(edges):
+            edges = store(_small_star(store(_large_star(edges))))
+        return scratch.materialize(edges)
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            context.setCheckpointDir(configured or _local_folder(context.master))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def _temporary_folder(master: str) -> str:
+def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tidemark-")
@@ -59,11 +59,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporarily(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, after which the folder made for it is removed again."""
-    path = new_folder(frame.sparkSession, "temporary")
-    stored = _store(frame, path)
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. Whatever the block writes there is removed when it ends."""
+    path = new_folder(spark, "temporary")
     try:
-        yield stored
+        yield path
     finally:
-        Files(frame.sparkSession, path).remove_folder(path)
+        Files(spark, path).remove_folder(path)
+
+
+@contextmanager
+def temporarily(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the folder made for it is removed again."""
+    with temporary_folder(frame.sparkSession) as path:
+        yield _store(frame, path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that works like ``materialize``, all of whose tables are removed when the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
