@@ -12,7 +12,7 @@ from tidemark import scratch
 from tidemark.operators.skew import with_group_totals
 
 # ``monotonically_increasing_id`` keeps the row's index within its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -23,11 +23,11 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     number them differently.
     """
     numbered = scratch.checkpoint(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
-    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    partition = F.shiftright("position", ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
-    return numbered.withColumn("position", start + F.col("position") % (1 << _ROW_BITS))
+    return numbered.withColumn("position", start + F.col("position") % (1 << ROW_BITS))
 
 
 def with_rank(rows: DataFrame, value: str, unique_key: str) -> DataFrame:

@@ -27,6 +27,10 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute path in the escaped form that tools other than Spark expect."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
