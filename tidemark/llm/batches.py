@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,11 +19,13 @@ PORTION_SIZE = 2 << 20
 def portions(batches: Iterable[pa.RecordBatch], column: int | str, size: int = PORTION_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes or list elements, or else a single row.
 
+    A column of whole numbers is taken to state the rows' sizes.
     Working arrays are many times larger than the text they describe, so this is what bounds a task's memory.
     """
     for batch in batches:
-        values = batch.column(column)
-        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        lengths = batch.column(column)
+        if not pa.types.is_integer(lengths.type):
+            lengths = pc.list_value_length(lengths) if pa.types.is_list(lengths.type) else pc.binary_length(lengths)
         ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(ends):
@@ -53,30 +56,25 @@ def with_computed(
     rows: DataFrame,
     source: Column | str,
     fields: str,
-    compute: Callable[[pa.Array], Sequence],
+    compute: Callable[..., Sequence],
     size: int = PORTION_SIZE,
+    beside: str | None = None,
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from portions of ``source``, one value per row.
 
-    Columns that already bear one of these names are replaced. Nothing is shuffled.
+    If ``beside`` names a further column, ``compute`` gets that too. As with ``withColumn``, a new column takes the place
+    of one that has its name. Nothing is shuffled.
     """
-    added, schema = StructType.fromDDL(fields), arrow_schema(fields)
-    given = rows.drop(*added.names)
-    kept = given.columns
-    if isinstance(source, str) and source in kept:
-        place = kept.index(source)
-    else:
-        place = len(kept)
-        given = rows.withColumn(unused_name(), rows[source] if isinstance(source, str) else source).drop(*added.names)
-    given = given.toDF(*(f"_{number}" for number in range(len(given.columns))))
-    result = StructType([*given.schema.fields[: len(kept)], *added.fields])
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, place, size):
-            computed = typed(compute(portion.column(place)), schema)
-            yield pa.record_batch([*portion.columns[: len(kept)], *computed], names=result.names)
-
-    return given.mapInArrow(extend, result).toDF(*kept, *added.names)
+    added, schema, name = StructType.fromDDL(fields), arrow_schema(fields), unused_name()
+
+    def extend(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in portions(map(pa.RecordBatch.from_struct_array, inputs), 0, size):
+            yield pa.StructArray.from_arrays(typed(compute(*portion.columns), schema), fields=list(schema))
+
+    # Marked so, the function is not copied into later filters and projections, where it would run again.
+    once = F.arrow_udf(extend, added).asNondeterministic()
+    computed = rows.withColumn(name, once(F.struct(source, *([beside] if beside else []))))
+    return computed.withColumns({field: F.col(name)[field] for field in added.names}).drop(name)
 
 
 def from_portions(

@@ -5,12 +5,29 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, pieces, simhash
+from tidemark import scratch
+from tidemark.llm import (
+    chat_trees,
+    contamination,
+    disclosure,
+    licences,
+    main_text,
+    pieces,
+    sanitising,
+    search,
+    simhash,
+    token_files,
+    toxicity,
+)
+from tidemark.llm.byte_pairs import BytePairTokenizer
+from tidemark.llm.identifiers import KINDS
 from tidemark.llm.piece_model import PieceModel
-from tidemark.llm.tables import PIECE_MODEL, read, tokenizer_file
+from tidemark.llm.tables import BYTE_PAIR_TOKENIZER, PIECE_MODEL, held_out, read, tokenizer_file
+
+END_OF_DOCUMENT = 2
 
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -20,12 +37,83 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that has not seen the labels of the held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out()))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def token_file_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token files, and report each one's place, length and checksum as read from them."""
+    tokenizer = BytePairTokenizer(tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizers))
+    output = scratch.new_folder(spark, "tokens")
+    token_files.write(token_files.tokenize(read(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT), output)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return token_files.read(spark, output).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the least id among its near copies."""
     groups = simhash.near_copy_groups(read(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The identifiers in each document by kind, and all spans that sanitising would replace."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    identifiers = F.filter("spans", lambda span: span.kind != sanitising.REVEALING)
+    return sanitising.with_spans(docs, disclosure.revealing_terms(docs)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by weights learned from the pages that mark their article."""
+    pages = read(spark, folder, "pages")
+    return main_text.extract(pages, main_text.learn(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has one of the core notices, all licences found in it, and how freely it may be reused."""
+    scanned = licences.scan(read(spark, folder, "documents").select("doc_id", "text"))
+    core = F.filter("findings", lambda finding: finding.phrase.isin(*licences.CORE_NOTICES))
+    return scanned.withColumn("core", core).select(
+        "doc_id",
+        "n_words",
+        F.size("core").cast("long").alias("n_base"),
+        F.array_min("core.word").alias("first_word"),
+        F.array_max("core.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("core.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def chat_digests(conversations: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Pack conversations as prefix trees, and report the turns and the learned text of each as read from the packs."""
+    tokenizer = BytePairTokenizer(tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizers))
+    return chat_trees.digests(chat_trees.unpack(chat_trees.pack(conversations, tokenizer), tokenizer))
+
+
+def similar_documents(spark: SparkSession, folder: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """The ``k`` best BM25 matches among all documents for the whole text of each whose id ``query_every`` divides."""
+    docs = read(spark, folder, "documents")
+    asking = docs.where(F.col("doc_id") % query_every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search_documents(docs, asking, k)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, from which items, and whether that is too many."""
     measured = contamination.measure(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
@@ -15,6 +16,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels are kept for judging models."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, or else in the one that TOKENIZER_DIR names. Executors need no access to it."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
