@@ -5,6 +5,7 @@ A text is cut at white space. Each distinct token of a portion is examined once,
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 
 import numpy as np
@@ -29,7 +30,7 @@ SECOND_PERSON = (
 # Signs that stand in for the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 5, 6)
 ADDRESS_REACH = 4
 
 FEATURES = (
@@ -53,6 +54,9 @@ FEATURES = (
 # Rates are rounded to so many steps of a logarithmic scale, few enough that the trees can try every one as a split.
 LEVELS = 64
 
+_PUNCTUATION = string.punctuation + "«»“”„‘’…¿¡"
+_OPENING_PUNCTUATION = _PUNCTUATION.replace("@", "").replace("$", "")
+
 
 class Tokens:
     """The tokens of several texts. ``words`` are the distinct ones, lower-cased and without surrounding punctuation."""
@@ -61,7 +65,8 @@ class Tokens:
         pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.cast(pa.string()).fill_null("")))
         self.distinct, self.places = numbered(pieces.flatten())
         self.offsets = offsets_of(pieces.value_lengths().to_numpy())
-        self.words = pc.utf8_lower(pc.utf8_trim(self.distinct, ".,;:!?\"'()[]{}<>*_-«»“”„‘’…¿¡"))
+        trimmed = pc.utf8_rtrim(pc.utf8_ltrim(self.distinct, _OPENING_PUNCTUATION), _PUNCTUATION)
+        self.words = pc.utf8_lower(trimmed)
 
     def stems(self) -> list[pa.Array]:
         """The words' beginnings, marked with a dash, which let one labelled form speak for its inflections."""
