@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -88,3 +89,20 @@ def from_portions(
             yield pa.record_batch(typed(compute(portion), schema), schema=schema)
 
     return rows.mapInArrow(derive, fields)
+
+
+def from_rows(
+    rows: DataFrame,
+    fields: str,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """A table of the ``fields`` that ``compute`` yields row by row while it streams through each task's input."""
+    schema = arrow_schema(fields)
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(batches)
+        while finished := list(islice(results, batch_rows)):
+            yield pa.record_batch(typed(list(zip(*finished)), schema), schema=schema)
+
+    return rows.mapInArrow(derive, fields)

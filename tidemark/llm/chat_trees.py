@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark import scratch
 from tidemark.llm.arrays import flat_list
-from tidemark.llm.batches import arrow_schema, from_portions
+from tidemark.llm.batches import from_portions, from_rows, portions
 from tidemark.llm.byte_pairs import BytePairTokenizer
 from tidemark.llm.chat_template import TURN_END, TURN_START, escape, parse, role_line, unescape
 from tidemark.operators.ranking import with_position
@@ -38,6 +38,9 @@ PACK_TOKENS = 8192
 PART_TURNS = 1024
 LEARNED_ROLE = "assistant"
 
+# Copies of a conversation add no tokens, so this is what bounds a pack of them.
+_MOST_MEMBERS = 10_000
+
 PACK_FIELDS = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, ancestors array<struct<start int, end int>>>>,
@@ -138,18 +141,23 @@ def pack(
     size = F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + F.octet_length(turn.text) + 16)
     ordered = sequences(conversations, part_turns).withColumn("path", path).orderBy("path", "conv_id", "part")
 
-    def build(portion: pa.RecordBatch):
-        turns, trees = _tokenized(portion["turns"].flatten(), tokenizer, learn_turn_end), [_Tree()]
-        lengths = portion["turns"].value_lengths()
-        for conv_id, part, length in zip(*(c.to_pylist() for c in (portion["conv_id"], portion["part"], lengths))):
-            own = list(islice(turns, length))
-            needed = sum(len(turn.ids) for turn in trees[-1].new_turns(own))
-            if needed and trees[-1].size and trees[-1].size + needed > pack_tokens:
-                trees.append(_Tree())
-            trees[-1].add(conv_id, part, own)
-        return list(zip(*(tree.row() for tree in trees)))
-
-    return from_portions(ordered.select("conv_id", "part", "turns", size.alias("size")), "size", PACK_FIELDS, build)
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tree]:
+        tree = _Tree()
+        for portion in portions(batches, "size"):
+            turns = _tokenized(portion["turns"].flatten(), tokenizer, learn_turn_end)
+            columns = portion["conv_id"], portion["part"], portion["turns"].value_lengths()
+            for conv_id, part, length in zip(*(column.to_pylist() for column in columns)):
+                own = list(islice(turns, length))
+                needed = sum(len(turn.ids) for turn in tree.new_turns(own))
+                if tree.size and (needed and tree.size + needed > pack_tokens or len(tree.members) == _MOST_MEMBERS):
+                    yield tree
+                    tree = _Tree()
+                tree.add(conv_id, part, own)
+        if tree.size:
+            yield tree
+
+    sized = ordered.select("conv_id", "part", "turns", size.alias("size"))
+    return from_rows(sized, PACK_FIELDS, lambda batches: map(_Tree.row, trees(batches)), batch_rows=32)
 
 
 def _tokenized(turns: pa.StructArray, tokenizer: BytePairTokenizer, learn_turn_end: bool) -> Iterator[_Turn]:
@@ -215,7 +223,6 @@ def digests(unpacked: DataFrame) -> DataFrame:
         F.length("formatted").alias("formatted_chars"),
     )
     fields = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    schema = arrow_schema(fields)
 
     def summary(conv_id: int | None, own_parts: Iterable[dict]) -> tuple:
         turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
@@ -227,10 +234,8 @@ def digests(unpacked: DataFrame) -> DataFrame:
             formatted_chars += part["formatted_chars"]
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        summaries = (summary(*conversation) for conversation in groupby(rows, lambda row: row["conv_id"]))
-        while finished := list(islice(summaries, 10_000)):
-            yield pa.record_batch(list(zip(*finished)), schema=schema)
+        return (summary(*conversation) for conversation in groupby(rows, lambda row: row["conv_id"]))
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(summarise, fields)
+    return from_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), fields, summaries)

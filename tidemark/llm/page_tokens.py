@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -75,7 +76,7 @@ def page_tokens(html: str | None) -> list[Token]:
     return [Token(kind, element, place(context), text, size) for kind, element, context, text, size in scanned]
 
 
-def _scan(html: str):
+def _scan(html: str) -> Iterator[tuple[str, str, _Context, str, int]]:
     """A piece of furniture yields only its outer tags, so that a long menu inside an article cannot split it."""
     stack, open_elements, at = [_Context()], Counter(), 0
     while at < len(html):
@@ -90,15 +91,16 @@ def _scan(html: str):
             while (context := stack.pop()).name != name:
                 open_elements[context.name] -= 1
             open_elements[name] -= 1
-        hidden = stack[-1].furniture
+        outer = stack[-1]
         if not closing and name in NOT_TEXT and not attributes.endswith("/"):
             end = re.compile(rf"</{name}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
         elif not closing and name not in VOID and not attributes.endswith(('"/', "'/", " /")):
             stack.append(context := _entered(context, name, attributes))
             open_elements[name] += 1
-        if not hidden:
-            yield TAG, name if name in BLOCKS or name == "a" else "inline", context, " " * (name in BLOCKS), 1
+        if not outer.furniture:
+            element = name if name in BLOCKS or name == "a" else "inline"
+            yield TAG, element, outer if context.furniture else context, " " * (name in BLOCKS), 1
 
 
 def _decoded(text: str) -> str:
