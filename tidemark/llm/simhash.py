@@ -34,17 +34,15 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     Words lie between ASCII white space, with A to Z lower-cased, and repeated shingles count each time. A text shorter
     than a shingle is one shingle. A text without words, or a null, has the fingerprint 0.
     """
+    words = unused_name()
 
-    def hashes(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words))))
+    def shingle_hash(start: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words))))
 
-        last_start = F.greatest(F.size(words) - shingle_words, F.lit(0))
-        return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last_start), shingle))
-
-    # Passing the words through a one-element array binds them to a variable, so the text is split only once.
-    shingle_hashes = F.transform(F.array(word_array(F.col("text"), WHITE_SPACE)), hashes)[0]
-    return with_computed(docs, shingle_hashes, "fingerprint long", lambda lists: [_majority_bits(lists)])
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+    hashes = F.when(F.size(words) > 0, F.transform(starts, shingle_hash))
+    worded = docs.withColumn(words, word_array(F.col("text"), WHITE_SPACE))
+    return with_computed(worded, hashes, "fingerprint long", lambda lists: [_majority_bits(lists)]).drop(words)
 
 
 def _majority_bits(hash_lists: pa.Array) -> np.ndarray:
