@@ -74,7 +74,7 @@ def test_the_regime_forecast_beats_the_base_rates_on_held_out_rows(spark, lake,
     shares = np.array([(training.label == regime).mean() for regime in REGIMES])
     scores = [((guess - hits) ** 2).sum(1).mean() for guess in (probabilities, shares)]
     assert [forecast.error, forecast.baseline_error] == pytest.approx(scores)
-    assert scores[0] <= 0.9 * scores[1]
+    assert scores[0] <= 0.9 * scores[1] and forecast.converged
     assert LogisticRegressionModel.load(saved_model(lake, "regime_forecast")).numClasses == len(REGIMES)
 
 
@@ -195,6 +195,38 @@ def test_hidden_states_recover_planted_regimes_and_the_effect_of_fear(scattered,
     assert (in_fear, in_greed) == (pytest.approx(0.10, abs=0.03), pytest.approx(0.01, abs=0.01))
 
 
+def test_a_lasting_crash_and_a_collapse_over_days_get_the_wildest_state(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    returns = {f"a{n}": rng.normal(0, (0.008, 0.02, 0.04, 0.08)[n % 4], 200) for n in range(16)}
+    returns["a0"][100], returns["a4"][100:105] = np.log(0.4), np.log(0.4)
+    rows = [row for asset, own in returns.items() for row in closes(asset, np.exp(np.cumsum(own)))]
+    states = to_pandas(learning.learned_regimes(spark, write_inputs(tmp_path, raw_prices=rows)), KEY).set_index(KEY).state
+    assert {states["a0", day(100)], *(states["a4", day(number)] for number in range(100, 105))} == {3}
+    assert (states["a0"] == 0).mean() > 0.9 and (states["a3"] == 3).mean() > 0.9
+
+
+def test_fits_that_were_cut_short_say_so(spark, lake, messy_folder, caplog):
+    data = MarketData(spark, messy_folder)
+    series = hidden_states.observations(data.closes(), data.sentiment())
+    assert not hidden_states.fit_states(series, max_passes=1).converged and "did not converge" in caplog.text
+    assert hidden_states.fit_states(series, tolerance=1.0).converged
+    assert not forecasts.forecast_regime(data.risk(), CUTOFF, forecasts.Settings(max_iterations=1)).converged
+
+
+def test_a_larger_crash_forecasts_more_volatility_and_training_leaves_one_table(own_scratch, tmp_path):
+    rng = np.random.default_rng(5)
+    calm, falls = np.exp(np.cumsum(rng.normal(0, 0.02, 120))), {"a": 1.0, "b": 0.4, "c": 0.01}
+    paths = {asset: calm * np.where(np.arange(120) < 100, 1, left) for asset, left in falls.items()}
+    # In the other assets volatility comes in spells, from which the model learns that recent moves matter.
+    spells = np.repeat(rng.choice([0.01, 0.03, 0.09], (20, 4)), 30, axis=1)
+    paths |= {f"other{n}": np.exp(np.cumsum(rng.normal(0, spread))) for n, spread in enumerate(spells)}
+    prices = frame(own_scratch, "raw_prices", [row for asset, path in paths.items() for row in closes(asset, path)])
+    rows = forecasts.forecast_volatility(features.with_risk(prices), day(90)).rows
+    predicted = to_pandas(rows.where((rows.date == day(101)) & rows.asset_id.isin(*falls)), KEY).predicted
+    assert (predicted.diff()[1:] > 0).all() and predicted[1] > 1.5 * predicted[0]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_every_asset_day_gets_a_state_and_a_score(spark, folder):
     keys = fact_of(folder)[KEY]
     states = to_pandas(learning.learned_regimes(spark, folder), KEY)

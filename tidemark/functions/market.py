@@ -16,9 +16,6 @@ REGIME_BOUNDS = (0.02, 0.05, 0.08)
 SENTIMENT_RANGE = (0, 100)
 SENTIMENT_LABELS = ("Extreme Fear", "Fear", "Neutral", "Greed", "Extreme Greed")
 
-# A price that more than doubles or halves in a day is mostly a unit error.
-IMPLAUSIBLE_MOVE = math.log(2)
-
 
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark sorts above infinity."""
@@ -45,11 +42,6 @@ def log_return(close: Column, previous: Column) -> Column:
     return F.when((previous > 0) & (close > 0), F.log(close / previous))
 
 
-def plausible_or_null(move: Column) -> Column:
-    """The log return, or null in place of one that a model should not learn from."""
-    return F.when(F.abs(move) <= IMPLAUSIBLE_MOVE, move)
-
-
 def intraday_range(high: Column, low: Column, close: Column) -> Column:
     """The day's span as a share of a positive close."""
     return F.when(close > 0, (high - low) / close)

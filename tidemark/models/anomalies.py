@@ -27,8 +27,6 @@ REVIEW_SCORE = 10.0
 
 # The least spread assumed for a signal, so that an asset that never moves does not turn rounding into an alarm.
 _LEAST_SPREAD = 0.005
-# Signals beyond this many robust standard deviations are left out when learning what is normal.
-_ORDINARY = 4.0
 # The interquartile range of the standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 # No direction is trusted to be narrower than this variance.
@@ -87,9 +85,12 @@ def daily_signals(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     )
 
 
-def learn_normal(signals: DataFrame) -> NormalBehaviour:
-    """Estimate the ordinary days' moments in one pass, each from the days that have the signals it needs."""
-    ordinary = signals.withColumns({name: F.when(F.abs(name) <= _ORDINARY, F.col(name)) for name in SIGNALS})
+def learn_normal(signals: DataFrame, ordinary_within: float = 4.0) -> NormalBehaviour:
+    """Estimate the ordinary days' moments in one pass, each from the days that have the signals it needs.
+
+    A signal is ordinary within so many robust standard deviations. The others teach nothing here, but are all scored.
+    """
+    ordinary = signals.withColumns({name: F.when(F.abs(name) <= ordinary_within, F.col(name)) for name in SIGNALS})
     moments = ordinary.agg(
         F.array(*[F.avg(name) for name in SIGNALS]),
         F.array(*[F.covar_pop(*pair) for pair in combinations_with_replacement(SIGNALS, 2)]),

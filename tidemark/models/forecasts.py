@@ -1,13 +1,15 @@
 """Forecasts of volatility and of its regime one week ahead, learned across all assets with MLlib.
 
 Features look only backwards, and a model learns only from rows whose outcome was known before the cut-off date, so the
-errors on later rows are honest out-of-sample figures. Features are clamped and lie on a grid. All training rows can
+errors on later rows are honest out-of-sample figures. Features lie on a grid of limited size. All training rows can
 therefore be counted into a table of bounded size in one pass, and the optimiser iterates over that table alone.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.functions.market import REGIME_BOUNDS, REGIMES, plausible_or_null
+from tidemark.functions.market import REGIME_BOUNDS, REGIMES
 from tidemark.functions.statistics import clamp
 from tidemark.operators import features
 
@@ -28,9 +30,24 @@ PROBABILITIES = {regime: f"p_{regime.lower()}" for regime in REGIMES}
 
 # Keeps the logarithm of a flat series' volatility finite.
 _LEAST_VOLATILITY = 1e-6
-# Features are differences of logarithms. Beyond a limit a larger one tells no more, and ten steps up to it suffice.
-_TREND_LIMIT, _DISTANCE_LIMIT = 1.5, 0.5
-_GRID_STEPS = 10
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How the past is summarised, and how long the optimiser may run.
+
+    Every move counts, and a larger one for more. Beyond ``damping`` its weight grows only with its logarithm, so that a
+    single unit error does not govern a month.
+
+    Features and the label are differences of logarithms. The grid has ``grid_steps`` steps up to ``trend_limit`` for
+    trends and up to ``distance_limit`` for distances to a regime bound, and a larger one takes the last step.
+    """
+
+    damping: float = 0.1
+    trend_limit: float = 1.5
+    distance_limit: float = 0.5
+    grid_steps: int = 10
+    max_iterations: int = 100
 
 
 @dataclass(frozen=True)
@@ -41,26 +58,28 @@ class Forecast:
     model: Model | None
     error: float | None
     baseline_error: float | None
+    converged: bool = True
 
 
 def _log_volatility(volatility: Column) -> Column:
     return F.log(F.zeroifnull(volatility) + _LEAST_VOLATILITY)
 
 
-def _on_grid(difference: Column, limit: float) -> Column:
-    step = limit / _GRID_STEPS
+def _on_grid(difference: Column, limit: float, steps: int) -> Column:
+    step = limit / steps
     return F.rint(clamp(difference, -limit, limit) / step) * step
 
 
-def _trends() -> list[Column]:
+def _trends(settings: Settings) -> list[Column]:
     """The typical move of the last week and of the whole past, each relative to that of the last month."""
-    return [_on_grid(F.col(name) - F.col("month"), _TREND_LIMIT) for name in ("week", "ever")]
+    differences = [F.col(name) - F.col("month") for name in ("week", "ever")]
+    return [_on_grid(difference, settings.trend_limit, settings.grid_steps) for difference in differences]
 
 
-def _examples(risk: DataFrame, outcome: str) -> DataFrame:
+def _examples(risk: DataFrame, outcome: str, settings: Settings) -> DataFrame:
     """The rows with a known ``outcome`` a horizon later, and the typical size of their asset's moves so far."""
     history, size = features.asset_history(), F.abs("log_return_1d")
-    move = plausible_or_null(size)
+    move = settings.damping * F.asinh(size / settings.damping)
     totals = {"moved": F.sum(move), "moves": F.count(move), "squared": F.sum(size * size), "returns": F.count(size)}
 
     def recent_mean(total: str, count: str, rows: int) -> Column:
@@ -87,24 +106,32 @@ def _as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
-def forecast_volatility(risk: DataFrame, cutoff: date) -> Forecast:
+@contextmanager
+def _grid_table(counted: DataFrame) -> Iterator[DataFrame]:
+    """The training rows counted per grid cell, stored for the length of a fit.
+
+    All tasks take part in the counting. Only its result, which the grid bounds, is read as one partition.
+    """
+    with scratch.temporarily(counted) as cells:
+        yield _as_vectors(cells.coalesce(1))
+
+
+def forecast_volatility(risk: DataFrame, cutoff: date, settings: Settings = Settings()) -> Forecast:
     """Predict ``volatility_7d`` a horizon ahead for the rows from ``cutoff`` on. The baseline is today's value.
 
     The model is linear in logarithms and relative to the last month's typical move, so one fit serves assets of any
     volatility and aims at the median, which is what the mean absolute error rewards.
     """
-    examples = _examples(risk, "volatility_7d").withColumn("features", F.array(*_trends()))
+    examples = _examples(risk, "volatility_7d", settings).withColumn("features", F.array(*_trends(settings)))
     examples = scratch.materialize(examples.drop("week", "ever", "staying"))
-    label = clamp(_log_volatility(F.col("outcome")) - F.col("month"), -_TREND_LIMIT, _TREND_LIMIT)
-    training = scratch.materialize(
-        examples.where(F.col("outcome_date") < cutoff)
-        .groupBy("features")
-        .agg(F.avg(label).alias("label"), F.count("*").alias("count"))
-    )
-
-    recent, model, predicted = examples.where(F.col("date") >= cutoff), None, F.col("current")
-    if not training.isEmpty():
-        model = LinearRegression(solver="normal", regParam=1e-4, weightCol="count").fit(_as_vectors(training))
+    label = clamp(_log_volatility(F.col("outcome")) - F.col("month"), -settings.trend_limit, settings.trend_limit)
+    training = examples.where(F.col("outcome_date") < cutoff).groupBy("features")
+    with _grid_table(training.agg(F.avg(label).alias("label"), F.count("*").alias("count"))) as cells:
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="count")
+        model = None if cells.isEmpty() else learner.fit(cells)
+
+    recent, predicted = examples.where(F.col("date") >= cutoff), F.col("current")
+    if model:
         recent = model.transform(_as_vectors(recent))
         predicted = F.greatest(F.exp(F.col("month") + F.col("prediction")) - _LEAST_VOLATILITY, F.lit(0.0))
     rows = recent.select("asset_id", "date", "outcome", "current", predicted)
@@ -113,7 +140,7 @@ def forecast_volatility(risk: DataFrame, cutoff: date) -> Forecast:
     return Forecast(rows, model, *errors)
 
 
-def _distances_to_bounds() -> list[Column]:
+def _distances_to_bounds(settings: Settings) -> list[Column]:
     """Where the volatility of a week from now is expected to lie, relative to each regime bound.
 
     The returns ``staying`` in that frame are known today. The others are taken to be like the last month's; the mean
@@ -121,7 +148,8 @@ def _distances_to_bounds() -> list[Column]:
     """
     share = HORIZON_ROWS / features.LONG_FRAME_ROWS
     variance = (1 - share) * F.col("staying") + share * math.pi / 2 * F.exp(2 * F.col("month"))
-    return [_on_grid(_log_volatility(F.sqrt(variance)) - math.log(bound), _DISTANCE_LIMIT) for bound in REGIME_BOUNDS]
+    distances = [_log_volatility(F.sqrt(variance)) - math.log(bound) for bound in REGIME_BOUNDS]
+    return [_on_grid(distance, settings.distance_limit, settings.grid_steps) for distance in distances]
 
 
 def _brier_score(probabilities: list[Column]) -> Column:
@@ -129,30 +157,31 @@ def _brier_score(probabilities: list[Column]) -> Column:
     return F.avg(sum((probability - hit) ** 2 for probability, hit in zip(probabilities, hits, strict=True)))
 
 
-def forecast_regime(risk: DataFrame, cutoff: date) -> Forecast:
+def forecast_regime(risk: DataFrame, cutoff: date, settings: Settings = Settings()) -> Forecast:
     """The probability of each regime a horizon ahead for the rows from ``cutoff`` on, judged by the Brier score.
 
     The baseline always predicts the regimes' shares among the training rows.
     """
-    examples = _examples(risk, "volatility_regime").withColumn("features", F.array(*_distances_to_bounds(), *_trends()))
+    described = F.array(*_distances_to_bounds(settings), *_trends(settings))
+    examples = _examples(risk, "volatility_regime", settings).withColumn("features", described)
     examples = scratch.materialize(examples.drop("week", "month", "ever", "staying"))
-    training = scratch.materialize(
-        examples.where(F.col("outcome_date") < cutoff).groupBy("features", "outcome").count().coalesce(1)
+    # Declaring the classes keeps a regime that never occurs in training among the outputs.
+    classes = {"ml_attr": {"type": "nominal", "vals": list(REGIMES)}}
+    label = (F.array_position(F.lit(list(REGIMES)), F.col("outcome")) - 1.0).alias("label", metadata=classes)
+    learner = LogisticRegression(
+        family="multinomial", regParam=1e-3, maxIter=settings.max_iterations, tol=1e-4, weightCol="count"
     )
-    counts = dict(training.groupBy("outcome").sum("count").collect())
+    with _grid_table(examples.where(F.col("outcome_date") < cutoff).groupBy("features", "outcome").count()) as cells:
+        counts = dict(cells.groupBy("outcome").sum("count").collect())
+        model = learner.fit(cells.select("features", label, "count")) if counts else None
     total = sum(counts.values())
     baseline = [F.lit(counts.get(regime, 0) / total if total else 1 / len(REGIMES)) for regime in REGIMES]
 
-    recent, model, probabilities = examples.where(F.col("date") >= cutoff), None, baseline
-    if total:
-        # Declaring the classes keeps a regime that never occurs in training among the outputs.
-        classes = {"ml_attr": {"type": "nominal", "vals": list(REGIMES)}}
-        label = (F.array_position(F.lit(list(REGIMES)), F.col("outcome")) - 1.0).alias("label", metadata=classes)
-        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4, weightCol="count")
-        model = learner.fit(_as_vectors(training).select("features", label, "count"))
+    recent, probabilities = examples.where(F.col("date") >= cutoff), baseline
+    if model:
         recent = model.transform(_as_vectors(recent)).withColumn("probability", vector_to_array(F.col("probability")))
         probabilities = [F.col("probability")[index] for index in range(len(REGIMES))]
     rows = recent.select("asset_id", "date", "current", "outcome", *probabilities)
     rows = rows.toDF("asset_id", "date", "current_regime", "actual_regime", *PROBABILITIES.values())
     scores = rows.agg(_brier_score([F.col(name) for name in PROBABILITIES.values()]), _brier_score(baseline)).first()
-    return Forecast(rows, model, *scores)
+    return Forecast(rows, model, *scores, not model or model.summary.totalIterations < settings.max_iterations)

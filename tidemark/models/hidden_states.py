@@ -4,6 +4,9 @@ The model is a hidden Markov chain shared by all assets. A state sets the distri
 heavy-tailed Student t, and the day's sentiment selects the matrix of switching probabilities. It is fitted by
 Baum-Welch (Rabiner 1989): every pass is one Spark job in which the tasks run the forward-backward recursions for their
 assets, and only the summed expectations are collected.
+
+Every return is seen as it is. The wildest state also has rare jumps of a far wider spread, so crashes and price errors
+belong to it without stretching its scale or claiming a state of their own.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.functions.market import bucketize, plausible_or_null
+from tidemark.functions.market import bucketize
 from tidemark.operators import features
 from tidemark.operators.frames import small_frame
 from tidemark.operators.series import chunks_by_length, collect_series, filled_cells, padded, sum_over_tasks
@@ -45,6 +48,7 @@ PARAMETERS = declare(
 )
 
 _DEGREES_OF_FREEDOM = 5
+_JUMP_SHARE, _JUMP_SCALE = 0.02, 2.0
 _LEAST_SCALE = 1e-4
 _DAYS_AT_ONCE = 250_000
 
@@ -57,6 +61,7 @@ class StateModel:
     switching: np.ndarray
     location: np.ndarray
     scale: np.ndarray
+    converged: bool = False
 
     @classmethod
     def initial(cls, states: int) -> StateModel:
@@ -77,28 +82,29 @@ class StateModel:
 
 
 def observations(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Each asset's log returns and moods as arrays, stored once for all passes.
-
-    Implausible returns count as unobserved, or price errors would claim a state of their own.
-    """
+    """Each asset's log returns and moods as arrays, stored once for all passes."""
     mood = F.coalesce(bucketize(F.col("fear_greed"), MOOD_BOUNDS, range(len(MOODS) - 1)), F.lit(len(MOODS) - 1))
     days = features.with_sentiment(features.with_returns(prices), sentiment).withColumns(
-        {"mood": mood, "log_return": plausible_or_null(F.col("log_return_1d"))}
+        {"mood": mood, "log_return": F.log("close") - F.log("previous_close")}
     )
     return scratch.materialize(collect_series(days, ["log_return", "mood"]))
 
 
 def fit_states(series: DataFrame, states: int = 4, max_passes: int = 25, tolerance: float = 1e-3) -> StateModel:
-    """Improve the model until a pass gains less than ``tolerance`` in log likelihood per return."""
+    """Improve the model until a pass gains less than ``tolerance`` in log likelihood per return.
+
+    One that is still improving after ``max_passes`` is returned with a warning, and is not ``converged``.
+    """
     model, reached = StateModel.initial(states), -math.inf
     for number in range(max_passes):
         totals = sum_over_tasks(series.select("log_return", "mood"), partial(_expectations, model))
         if totals is None or totals[1] == 0:
-            break
+            return model
         model, previous, reached = _reestimate(model, totals[2:]), reached, totals[0] / totals[1]
         log.info("pass %d: log likelihood %.4f per return", number + 1, reached)
         if reached - previous < tolerance:
-            break
+            return replace(model, converged=True)
+    log.warning("the hidden states did not converge in %d passes", max_passes)
     return model
 
 
@@ -116,6 +122,12 @@ def label_states(series: DataFrame, model: StateModel) -> DataFrame:
     return series.mapInArrow(label, LABELS)
 
 
+def _student(deviation: np.ndarray, scale: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """How far out in the tail of a Student t a deviation lies, from 1 upwards, and its density up to a constant."""
+    tail = 1 + (deviation / scale) ** 2 / _DEGREES_OF_FREEDOM
+    return tail, tail ** (-(_DEGREES_OF_FREEDOM + 1) / 2) / scale
+
+
 class _Inference:
     """The scaled forward-backward recursions for many assets at once. Arrays are indexed by step, asset and state.
 
@@ -125,8 +137,12 @@ class _Inference:
     def __init__(self, model: StateModel, assets: pa.RecordBatch) -> None:
         self.returns, self.moods = padded(assets["log_return"], np.nan).T.copy(), padded(assets["mood"], 0).T.copy()
         self.observed = ~np.isnan(self.returns)
-        self.tail = 1 + ((self.returns[..., None] - model.location) / model.scale) ** 2 / _DEGREES_OF_FREEDOM
-        density = np.where(self.observed[..., None], self.tail ** (-(_DEGREES_OF_FREEDOM + 1) / 2) / model.scale, 1.0)
+        self.tail, density = _student(self.returns[..., None] - model.location, model.scale)
+        jump = np.zeros_like(density)
+        jump[..., -1] = _JUMP_SHARE * _student(self.returns, _JUMP_SCALE)[1]
+        density[..., -1] *= 1 - _JUMP_SHARE
+        self.ordinary = density / (density + jump)
+        density = np.where(self.observed[..., None], density + jump, 1.0)
 
         self.forward, self.evidence = np.empty_like(density), np.empty_like(self.returns)
         for step, moods in enumerate(self.moods):
@@ -146,7 +162,7 @@ def _expectations(model: StateModel, batches: Iterator[pa.RecordBatch]) -> Itera
     """Log likelihood (up to a constant) and number of returns, followed by the sums that ``_reestimate`` needs."""
     for assets in chunks_by_length(batches, "mood", _DAYS_AT_ONCE):
         found, filled = _Inference(model, assets), filled_cells(assets["mood"]).T
-        returns, belief = found.returns[found.observed], found.belief[found.observed]
+        returns, belief = found.returns[found.observed], (found.belief * found.ordinary)[found.observed]
         weight = belief * (1 + 1 / _DEGREES_OF_FREEDOM) / found.tail[found.observed]
         sums = [found.belief[0].sum(0), belief.sum(0), weight.sum(0), returns @ weight, returns**2 @ weight]
         for mood, switching in enumerate(model.switching):

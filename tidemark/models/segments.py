@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,12 +12,9 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.functions.statistics import varies
 
-TRAITS = ("median_volatility", "median_drawdown", "up_share")
+log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 200
-_MAX_STARTS = 10
-# A split is good enough if it leaves no more than this share of the variance within its groups.
-_GOOD_SHARE_LEFT = 0.65
+TRAITS = ("median_volatility", "median_drawdown", "up_share")
 
 
 def risk_profiles(risk: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -34,8 +33,14 @@ def risk_profiles(risk: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def with_cluster(profiles: DataFrame, count: int = 4) -> DataFrame:
-    """Add ``cluster``: ``count`` groups of standardised traits, or one per distinct profile, numbered by volatility."""
+def with_cluster(
+    profiles: DataFrame, count: int = 4, good_share_left: float = 0.65, max_starts: int = 10, max_iterations: int = 200
+) -> DataFrame:
+    """Add ``cluster``: ``count`` groups of standardised traits, or one per distinct profile, numbered by volatility.
+
+    A split is good enough if it leaves at most ``good_share_left`` of the variance within its groups. If none of
+    ``max_starts`` is, or the best has not settled in ``max_iterations``, that is used with a warning.
+    """
     profiles = scratch.materialize(profiles.hint("rebalance"))
     assets, distinct, *scales = profiles.agg(
         F.count("*"),
@@ -47,26 +52,32 @@ def with_cluster(profiles: DataFrame, count: int = 4) -> DataFrame:
 
     scores = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(TRAITS, scales, strict=True) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    assigned, order = _split(points, min(count, distinct), good_cost=_GOOD_SHARE_LEFT * assets * len(scores))
+    good_cost = good_share_left * assets * len(scores)
+    assigned, order = _split(points, min(count, distinct), good_cost, max_starts, max_iterations)
     number = F.array_position(F.lit(order), F.col("prediction")) - 1
     return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
 
 
-def _split(points: DataFrame, count: int, good_cost: float) -> tuple[DataFrame, list[int]]:
+def _split(
+    points: DataFrame, count: int, good_cost: float, max_starts: int, max_iterations: int
+) -> tuple[DataFrame, list[int]]:
     """The points with their ``prediction``, and the predictions from calmest to wildest.
 
     A run can end with an empty cluster or spend its centres on a few outliers. It is then started again from other
     centres, and the best run counts.
     """
     runs = []
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, initSteps=2 + seed).fit(points)
+    for seed in range(max_starts):
+        model = KMeans(k=count, seed=seed, maxIter=max_iterations, tol=1e-3, initSteps=2 + seed).fit(points)
         assigned = model.transform(points)
         means = dict(assigned.groupBy("prediction").avg("median_volatility").collect())
         if len(means) == count:
-            runs.append((model.summary.trainingCost, assigned, sorted(means, key=means.get)))
+            runs.append((model.summary.trainingCost, model.summary.numIter, assigned, sorted(means, key=means.get)))
             if model.summary.trainingCost <= good_cost:
                 break
     if not runs:
-        raise RuntimeError(f"k-means found no {count} non-empty clusters in {_MAX_STARTS} starts")
-    return min(runs, key=lambda run: run[0])[1:]
+        raise RuntimeError(f"k-means found no {count} non-empty clusters in {max_starts} starts")
+    cost, iterations, assigned, order = min(runs, key=lambda run: run[0])
+    if cost > good_cost or iterations >= max_iterations:
+        log.warning("the best split costs %.4g, against %.4g wanted, after %d iterations", cost, good_cost, iterations)
+    return assigned, order

@@ -20,6 +20,8 @@ def _keep(lake: Lake, name: str, measure: str, forecast: forecasts.Forecast) ->
         path = lake.new_folder(MODELS_AREA, name)
         forecast.model.save(path)
         log.info("%s saved in %s", name, path)
+    if not forecast.converged:
+        log.warning("%s: the optimiser stopped before it had converged", name)
     log.info("%s: %s %s, baseline %s", name, measure, forecast.error, forecast.baseline_error)
     return forecast
 
