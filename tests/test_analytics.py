@@ -37,7 +37,7 @@ def test_correlations_do_not_depend_on_how_assets_are_tiled(spark, crowded_folde
     assert_matches_sql(clusters, "correlation_clusters", crowded_folder)
 
 
-def test_tiles_with_an_empty_block_are_harmless(spark, messy_folder):
+def test_blocks_of_a_single_asset_are_harmless(spark, messy_folder):
     prices = MarketData(spark, messy_folder).closes()
     partners = correlation.most_correlated(prices, defaults.QUARTER, block_sizes=(1, 1))
     assert_matches_sql(partners, "correlated_assets", messy_folder)
@@ -45,6 +45,17 @@ def test_tiles_with_an_empty_block_are_harmless(spark, messy_folder):
     assert_matches_sql(clusters, "correlation_clusters", messy_folder)
 
 
+def test_blocks_of_assets_that_never_lived_together_make_no_tile(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [row for n in range(16) for row in closes(f"a{n}", np.exp(rng.normal(0, 0.02, 40)), first=45 * (n % 2))]
+    folder = write_inputs(tmp_path, raw_prices=rows)
+    prices = MarketData(spark, folder).closes()
+    tiles = correlation.tiled(correlation.return_series(prices, defaults.QUARTER), defaults.QUARTER.min_days, (4, 4))
+    assert_same_rows(tiles.select("block", "other").distinct(), [(a, b) for a in range(4) for b in (a, a ^ 1)])
+    partners = correlation.most_correlated(prices, defaults.QUARTER, block_sizes=(4, 4))
+    assert_matches_sql(partners, "correlated_assets", folder)
+
+
 def test_a_chain_of_renames_spread_over_many_tasks_is_one_identity(scattered, tmp_path):
     rows = []
     for number in range(40):

@@ -1,8 +1,8 @@
 """Which assets move together.
 
-Any two assets can be each other's best match, and with missing days no index can rule a pair out, so an exact answer
-has to weigh every pair. Pairs never become rows, though. Assets are hashed into blocks of bounded size, each pair of
-blocks is a tile that one task multiplies out, and a tile returns only a few rows per asset.
+Any two assets that share enough days can be each other's best match, so an exact answer has to weigh every such pair.
+Pairs never become rows, though. Assets are sorted by their span of days into blocks of bounded size. Each pair of blocks
+whose spans overlap enough is a tile that one task multiplies out, and a tile returns only a few rows per asset.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
@@ -24,7 +25,7 @@ from tidemark.functions.statistics import varies
 from tidemark.operators import features
 from tidemark.operators.components import with_component
 from tidemark.operators.frames import union_all
-from tidemark.operators.ranking import top_per_group
+from tidemark.operators.ranking import top_per_group, with_position
 from tidemark.operators.series import collect_series
 from tidemark.operators.skew import with_group_totals
 
@@ -57,17 +58,39 @@ def return_series(prices: DataFrame, period: Period) -> DataFrame:
     return scratch.materialize(series.where(F.size("day") >= period.min_days).drop("date"))
 
 
+def tiled(series: DataFrame, min_days: int, block_sizes: tuple[int, int] = BLOCK_SIZES) -> DataFrame:
+    """Each varying series once per ``tile`` of its ``block`` and an ``other`` with which it may share ``min_days``."""
+    series = series.where("varies").drop("varies")
+    assets, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
+    most, fewest = (math.ceil(assets / size) for size in block_sizes)
+    blocks = max(1, fewest, min(most, math.isqrt(2 * _TILES_PER_CORE * cores) + 1))
+
+    first, last = F.array_min("day"), F.array_max("day")
+    block = F.floor((F.col("position") - 1) * blocks / max(assets, 1)).cast("int")
+    ordered = with_position(series, first, last, "asset_id").withColumn("block", block).drop("position")
+    spans = sorted(ordered.groupBy("block").agg(F.min(first), F.max(last)).collect())
+    starts, ends = (F.lit(np.array([span[end] for span in spans], np.int32)) for end in (1, 2))
+
+    def overlaps(other: Column) -> Column:
+        own = F.col("block")
+        return F.least(ends[own], ends[other]) - F.greatest(starts[own], starts[other]) + 1 >= min_days
+
+    low, high = F.least("block", "other"), F.greatest("block", "other").cast("bigint")
+    return (
+        ordered.withColumn("other", F.explode(F.filter(F.sequence(F.lit(0), F.lit(blocks - 1)), overlaps)))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(blocks * (blocks + 1) // 2, "tile")
+    )
+
+
 def _over_tiles(
     series: DataFrame,
-    day_count: int,
+    period: Period,
     reduce_tile: Callable[[Block, Block], pa.Table],
     schema: str,
     block_sizes: tuple[int, int],
 ) -> DataFrame:
-    series = series.where("varies").drop("varies")
-    assets, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
-    most, fewest = (math.ceil(assets / size) for size in block_sizes)
-    blocks = max(1, fewest, min(most, math.isqrt(2 * _TILES_PER_CORE * cores) + 1))
+    day_count = period.day_count
 
     def apply(tile: pa.Table) -> pa.Table:
         left = Block.of(tile.filter(pc.field("block") <= pc.field("other")), day_count)
@@ -75,15 +98,7 @@ def _over_tiles(
             return reduce_tile(left, left)
         return reduce_tile(left, Block.of(tile.filter(pc.field("block") > pc.field("other")), day_count))
 
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    return (
-        series.withColumn("block", F.pmod(F.xxhash64("asset_id"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))))
-        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
-        .groupBy("tile")
-        .applyInArrow(apply, schema)
-    )
+    return tiled(series, period.min_days, block_sizes).groupBy("tile").applyInArrow(apply, schema)
 
 
 def most_correlated(
@@ -92,7 +107,7 @@ def most_correlated(
     """For every asset, the ``count`` others whose returns correlate best with its own over their common dates."""
     candidates = _over_tiles(
         return_series(prices, period),
-        period.day_count,
+        period,
         partial(best_partners, min_days=period.min_days, count=count),
         "asset_id string, other_asset_id string, common_days int, correlation double, rounded double",
         block_sizes,
@@ -110,7 +125,7 @@ def clusters(
     linked = scratch.materialize(
         _over_tiles(
             series,
-            period.day_count,
+            period,
             partial(linked_assets, min_days=period.min_days, threshold=threshold),
             "asset_id string, anchor string, links bigint",
             block_sizes,
