@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from tests.compare import assert_matches_sql
+from tidemark import scratch
 from tidemark.queries.catalog import QUERIES
 from tidemark.session import build_session, with_settings
 from tidemark.sources.lake import Lake
@@ -21,9 +22,11 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    scratch.shared_folder(session)
     return session
 
 
@@ -53,6 +56,14 @@ def empty_folder(tmp_path_factory) -> str:
     return made_up.write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def own_scratch(scattered, tmp_path) -> SparkSession:
+    """A session whose shared folder is the test's ``tmp_path``."""
+    session = with_settings(scattered, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
+    return session
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -14,13 +14,13 @@ from tidemark.sources.lake import Lake
 @contextmanager
 def stopped_before_publishing(lake: Lake, table_name: str, after: int = 0) -> Iterator[None]:
     """The job in the block must reach, and dies at, the table's next write once ``after`` others have succeeded."""
-    publish, allowed = Files.publish_text, iter(range(after))
+    publish, allowed = Files.publish, iter(range(after))
 
-    def publish_or_stop(files: Files, path: str, text: str) -> None:
+    def publish_or_stop(files: Files, draft: str, path: str) -> None:
         if path.startswith(lake.root) and f"/{table_name}/" in path and next(allowed, None) is None:
             raise InterruptedError("stopped by the test")
-        publish(files, path, text)
+        publish(files, draft, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Files, "publish_text", publish_or_stop)
+        patch.setattr(Files, "publish", publish_or_stop)
         yield

@@ -8,7 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_result
-from tests.made_up import NOON, START, answer, at, closes, day, epoch_seconds, frame, land, mood, price, write_inputs
+from tests.made_up import (
+    NOON,
+    START,
+    answer,
+    at,
+    closes,
+    day,
+    epoch_seconds,
+    frame,
+    land,
+    mood,
+    price,
+    trade,
+    write_inputs,
+)
 from tests.stopping import stopped_before_publishing
 from tidemark import schemas
 from tidemark.operators import curated, deliveries, staging
@@ -71,6 +85,44 @@ def test_trade_bars_are_appended_once_without_labels(spark, lake, messy_folder):
     assert_same_rows(appended, [(None, None, None, "trade_feed", bars.count())])
 
 
+@pytest.mark.parametrize(("minutes", "bar"), [(30, (10.0, 50.0, 10.0, 11.0, 71.0)), (90, (10.0, 11.0, 2.0, 2.0, 23.0))])
+def test_a_trade_that_lands_late_changes_its_bar_in_raw_and_in_staged(spark, lake, minutes, bar):
+    known = [trade(1, NOON, 10.0), trade(2, NOON + timedelta(hours=1), 11.0, received_at=NOON + timedelta(hours=2))]
+    late = trade(3, NOON + timedelta(minutes=minutes), bar[-1] - 21)
+    for ticks in (known, [*known, late], [*known, late]):
+        loads.load_trade_bars(lake, frame(spark, "trade_ticks", ticks))
+    assert lake.read(RAW_PRICES).count() == 2
+    assert_same_rows(stage.refresh_prices(lake, NOON).rows.select("open", "high", "low", "close", "volume"), [bar])
+
+
+def test_the_backfill_report_is_the_same_after_a_stop_and_after_a_rerun(spark, lake, tmp_path):
+    landed = [answer(1, one_point(1), job_name="manual"), answer(2, "busy", job_name="manual", asset_id="xyz")]
+    tracked = [{"asset_id": "abc", "job_name": "manual"}, *TRACKED]
+    landed.append(answer(3, one_point(2)))
+    data = MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=tracked))
+    loads.load_prices(lake, data)
+    with stopped_before_publishing(lake, "backfill_report"):
+        loads.backfill_prices(lake, data)
+    for _ in range(2):
+        assert loads.backfill_prices(lake, data).appended.row_count == 0
+        assert_same_rows(stored(lake, "backfill_report"), [("abc", 1, 0), ("xyz", 0, 1)])
+
+
+def test_imported_history_no_longer_depends_on_its_input_and_all_of_it_is_staged(spark, lake, tmp_path):
+    layers.import_history(lake, MarketData(spark, write_inputs(tmp_path / "inputs", raw_prices=[price()])))
+    stage.merge_pending_loads(lake, NOON)
+    land(tmp_path / "inputs", "raw_prices", [price("landed afterwards")])
+    assert all(lake.root in file for file in lake.read(RAW_PRICES).inputFiles())
+    assert spark.read.parquet(lake.table(RAW_PRICES).path).count() == lake.read(RAW_PRICES).count() == 1
+    assert stage.merge_pending_loads(lake, NOON) == [] and lake.read(STG_PRICES).count() == 1
+
+
+def test_the_gates_notice_a_feed_that_stopped_long_ago(spark, lake):
+    lake.table(RAW_PRICES).append(frame(spark, "raw_prices", [price()]))
+    findings = checks.run_quality_gates(lake, NOON + timedelta(days=50)).findings
+    assert any(finding.observed == 50 * 24 and not finding.passed for finding in findings)
+
+
 def test_a_daily_run_stopped_at_every_layer_ends_like_an_unbroken_one(lake, messy):
     for table in (RAW_SENTIMENT, STG_PRICES, FACT_MARKET_DAILY):
         with stopped_before_publishing(lake, table.name):
@@ -115,6 +167,19 @@ def test_a_csv_run_leaves_files_tables_and_reports(spark, lake, messy, tmp_path)
     assert "abc,too,few" in [row.line for row in stored(lake, "malformed_price_lines").collect()]
 
 
+def test_a_csv_run_on_the_lakes_own_export_can_be_stopped_and_repeated(spark, lake, messy, tmp_path):
+    with stopped_before_publishing(lake, ASSET_FEATURES.name):
+        csv_run.csv_run_from_raw(lake, f"{tmp_path}/out", NOON)
+    run = csv_run.csv_run_from_raw(lake, f"{tmp_path}/out", NOON)
+    exported = csv_files.as_export(messy.raw_prices()).toDF(*schemas.RAW_PRICES.names)
+    expected = curated.wide_fact(staging.stage_prices(exported), messy.sentiment())
+    assert run.row_counts["raw_prices"] == exported.count()
+    assert_same_rows(csv_files.read_csv(spark, f"{tmp_path}/out/asset_features", schemas.WIDE_FACT), expected)
+    assert_same_rows(lake.read(ASSET_FEATURES), expected)
+    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("out/raw_prices/*.csv")}
+    assert headers == {",".join(schemas.RAW_PRICES.names).upper()}
+
+
 def test_the_audit_accounts_for_every_row_and_quarantines_the_rejected(lake, messy):
     counts = dict(stage.audit(lake).groupBy("outcome").sum("row_count").collect())
     assert sum(counts.values()) == messy.raw_prices().count()
@@ -177,7 +242,8 @@ def test_the_fact_merge_deletes_nothing_and_the_mart_follows_it(spark, lake):
 def test_refreshed_features_equal_a_full_rebuild(lake, messy, last_build):
     old_prices, old_sentiment = (deliveries.before(raw, last_build) for raw in messy.raw_tables().values())
     curate.build_features(lake, staging.stage_prices(old_prices), staging.stage_sentiment(old_sentiment))
-    curate.refresh_features(lake, messy.prices(), messy.sentiment(), last_build)
+    stage.refresh_both(lake, NOON)
+    curate.refresh_features(lake, lake.staged_prices, lake.staged_sentiment(), last_build)
     assert_matches_sql(lake.read(ASSET_FEATURES), "compute_features", messy.folder)
 
 
@@ -189,7 +255,7 @@ def test_a_late_close_reaches_thirty_rows_and_revised_sentiment_every_asset(spar
     lake.table(RAW_PRICES).append(frame(spark, "raw_prices", [price(when=day(10), close=99.0, _ingested_at=LATER)]))
     lake.table(RAW_SENTIMENT).append(frame(spark, "raw_sentiment", [mood(day(70), _ingested_at=LATER)]))
     stage.refresh_both(lake, LATER)
-    affected = curate.refresh_features(lake, lake.staged_prices(), lake.staged_sentiment(), LATER)
+    affected = curate.refresh_features(lake, lake.staged_prices, lake.staged_sentiment(), LATER)
     expected = [("abc", day(number)) for number in (*range(10, 41), 70)] + [("xyz", day(70))]
     assert_same_rows(affected.select("asset_id", "date"), expected)
     assert_same_rows(lake.read(ASSET_FEATURES), curated.wide_fact(lake.staged_prices(), lake.staged_sentiment()))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -50,6 +51,30 @@ def test_group_totals_spread_a_dominant_group_over_all_tasks(scattered):
     assert max(count for _, count in totals.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 3
 
 
+def test_neighbours_are_found_across_chunks_but_not_across_groups(scattered):
+    rows = scattered.range(100).withColumn("group", F.when(F.col("id") < 90, "large"))
+
+    def around(window):
+        return {"before": F.lag("id", 3).over(window), "after": F.lead("id", 3).over(window)}
+
+    for chunk_rows in (2, 7):
+        found = ranking.with_neighbours(rows, ["group"], ["id"], 3, around, chunk_rows)
+        assert_same_rows(found, rows.withColumns(around(Window.partitionBy("group").orderBy("id"))))
+
+
+def test_medians_are_exact_for_odd_even_and_tied_groups(scattered):
+    groups = {"one": [7], "even": [1, 9, 2, 4], None: [*[3] * 500, *range(401)], "unknown": [None, 5]}
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    medians = ranking.exact_medians(small_frame(scattered, pairs, declare(key="string", value="int")), "key", "value")
+    assert_same_rows(medians, [("one", 1, 7.0), ("even", 4, 3.0), (None, 901, 3.0), ("unknown", 1, 5.0)])
+
+
+def test_components_leave_only_their_result_behind(own_scratch, tmp_path):
+    chain = own_scratch.range(12).select("id", (F.col("id") + 1).alias("next"))
+    assert components.component_roots(chain).select("root").distinct().collect() == [(0,)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def _roots_by_search(links):
     roots = {node: node for link in links for node in link}
     while unsettled := [(a, b) for a, b in links if roots[a] != roots[b]]:

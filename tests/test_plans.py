@@ -7,8 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import NOON, closes, day, write_inputs
+from tests.measuring import measured
+from tidemark.plans import checks, curate
 from tidemark.queries import analysis, checking, loading, marts, panels, staged
 from tidemark.queries.market_data import MarketData
+from tidemark.sources.lake import ASSET_FEATURES, FACT_MARKET_DAILY, STG_PRICES
+
+ROWS = 5000
 
 
 @pytest.fixture
@@ -65,3 +71,52 @@ def test_a_days_top_movers_are_narrowed_before_the_shuffle(spark, messy_folder,
 def test_choosing_an_asset_narrows_the_mart_before_any_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(MarketData(spark, messy_folder).mart().where(F.col("asset_id") == "chosen"))
     assert plan.index("partial_max") < plan.index("chosen")
+
+
+@pytest.fixture(scope="module")
+def plain_folder(tmp_path_factory) -> str:
+    rows = [row for asset in range(ROWS // 100) for row in closes(f"a{asset}", range(1, 101))]
+    return write_inputs(tmp_path_factory.mktemp("plain"), raw_prices=rows)
+
+
+@pytest.fixture(scope="module")
+def built(spark, plain_folder):
+    lake = MarketData(spark, plain_folder).built_lake(NOON)
+    curate.build_features(lake, lake.staged_prices(), lake.staged_sentiment())
+    return lake
+
+
+def table_sized(counts: list[int]) -> int:
+    return sum(count >= ROWS / 2 for count in counts)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [(staged.stage_prices, 1, 1), (marts.fact_market_daily, 1, 2), (marts.compute_features, 2, 2)],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_rebuilds_neither_scan_to_count_nor_shuffle_to_write(spark, plain_folder, job, scans, shuffles):
+    with measured(spark) as work:
+        job(spark, plain_folder)
+    assert (table_sized(work.read), table_sized(work.shuffled)) == (scans, shuffles)
+
+
+def test_the_data_tests_scan_the_staged_prices_once_and_the_fact_at_most_twice(spark, built):
+    with measured(spark) as work:
+        checks.run_data_tests(built, NOON)
+    assert 2 <= table_sized(work.read) <= 3
+
+
+def test_a_merge_computes_its_source_once(spark, built):
+    with measured(spark) as work:
+        curate.merge_fact(built, built.staged_prices(), built.staged_sentiment(), NOON)
+    assert table_sized(work.read) == len(["keys", "source", "target"])
+
+
+@pytest.mark.parametrize("spec", [STG_PRICES, FACT_MARKET_DAILY, ASSET_FEATURES], ids=lambda spec: spec.name)
+def test_spark_prunes_the_periods_outside_a_range_of_dates(spark, built, plan_of, spec):
+    rows = built.table(spec).between(day(35), day(40))
+    assert re.search(r"PartitionFilters: \[[^\]]*period", plan_of(rows))
+    with measured(spark) as work:
+        assert len(rows.collect()) == 6 * ROWS // 100
+    assert sum(work.read) <= 28 * ROWS // 100

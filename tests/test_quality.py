@@ -79,7 +79,7 @@ def test_every_data_test_can_fail(spark):
         "fact_market_daily": model(schemas.DAILY_FACT, {}, orphan, orphan, orphan),
         "mart_volatility": model(schemas.MART, {}, {"volatility_regime": "WILD"}, {"volatility_regime": "WILD"}),
     }
-    verdict = evaluate("data tests", model_tests.failure_reports(models, model_tests.standard_suite(START)))
+    verdict = evaluate("data tests", [model_tests.failure_report(models, model_tests.standard_suite(START))])
     failures = {finding.check_name: finding.observed for finding in verdict.findings}
     assert len(verdict.failed) == 26
     assert failures["relationships:fact_market_daily.asset_id"] == failures["prices_non_negative"] == 3

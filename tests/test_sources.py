@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,9 @@ from tidemark.session import run_together, with_settings
 from tidemark.sources import csv_files, payloads
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import RAW_PRICES
+from tidemark.sources.tables import Log, Table
+
+REPLACEABLE = replace(RAW_PRICES, append_only=False)
 
 
 def loaded_on(spark, *days):
@@ -27,19 +31,20 @@ def stored_closes(rows):
     return sorted(row.close for row in rows.collect())
 
 
-def test_a_failed_or_stopped_write_leaves_the_previous_table(spark, lake):
-    table = lake.table(RAW_PRICES)
-    table.replace(loaded_on(spark, 1, 2))
+@pytest.mark.parametrize(("spec", "write"), [(REPLACEABLE, Table.replace), (RAW_PRICES, Log.append)])
+def test_a_failed_or_stopped_write_leaves_the_previous_table(spark, lake, spec, write):
+    table = lake.table(spec)
+    write(table, loaded_on(spark, 1, 2))
     with pytest.raises(Exception, match="lost task"):
-        table.replace(table.read().where(F.assert_true(F.col("close") < 2, "lost task").isNull()))
-    with stopped_before_publishing(lake, RAW_PRICES.name):
-        table.append(loaded_on(spark, 3))
+        write(table, table.read().where(F.assert_true(F.col("close") < 2, "lost task").isNull()))
+    with stopped_before_publishing(lake, spec.name):
+        write(table, loaded_on(spark, 3))
     assert stored_closes(table.read()) == [1, 2]
 
 
 def test_a_job_can_replace_the_table_it_reads_without_disturbing_earlier_readers(spark, lake):
-    table = lake.table(RAW_PRICES)
-    table.append(loaded_on(spark, 1, 2))
+    table = lake.table(REPLACEABLE)
+    table.replace(loaded_on(spark, 1, 2))
     earlier = table.read()
     assert table.replace(earlier.withColumn("close", F.col("close") * 10)).row_count == 2
     assert (stored_closes(earlier), stored_closes(table.read())) == ([1, 2], [10, 20])
@@ -47,9 +52,9 @@ def test_a_job_can_replace_the_table_it_reads_without_disturbing_earlier_readers
 
 def test_the_slower_of_two_overlapping_writes_fails_instead_of_undoing_the_other(spark, lake, monkeypatch):
     slower, faster = lake.table(RAW_PRICES), lake.table(RAW_PRICES)
-    seen_at_start = slower.manifest()
+    seen_at_start = slower.state()
     faster.append(loaded_on(spark, 1))
-    monkeypatch.setattr(slower, "manifest", lambda: seen_at_start)
+    monkeypatch.setattr(slower, "state", lambda: seen_at_start)
     with pytest.raises(FileExistsError):
         slower.append(loaded_on(spark, 2))
     assert stored_closes(faster.read()) == [1]
@@ -57,42 +62,42 @@ def test_the_slower_of_two_overlapping_writes_fails_instead_of_undoing_the_other
 
 def test_partitioned_history_keeps_its_partition_column(spark, lake, tmp_path):
     rows = loaded_on(spark, 1, 2)
-    rows.write.partitionBy("date").parquet(f"{tmp_path}/history")
-    lake.table(RAW_PRICES).attach(f"{tmp_path}/history")
+    rows.write.partitionBy("date").parquet(f"{tmp_path}/raw_prices.parquet")
+    layers.import_history(lake, Inputs(spark, str(tmp_path)), [RAW_PRICES])
     assert_same_rows(lake.read(RAW_PRICES), rows)
 
 
-def test_replacing_partitions_leaves_the_others_files_alone(spark, lake):
-    table = lake.table(RAW_PRICES)
-    table.append(loaded_on(spark, 1, 2, 2, 3))
-    untouched = table.read_partitions([str(day(1))]).inputFiles()
-    table.replace_partitions(table.partitions_of(loaded_on(spark, 2, 3)), loaded_on(spark, 2, 4))
+def test_replacing_periods_leaves_the_others_files_alone(spark, lake):
+    table = lake.table(REPLACEABLE)
+    table.replace(loaded_on(spark, 1, 2, 2, 3))
+    untouched = table.replaced_by([str(day(1))]).inputFiles()
+    table.replace_periods(table.periods_of(loaded_on(spark, 2, 3)), loaded_on(spark, 2, 4))
     assert stored_closes(table.read()) == [1, 2, 4]
-    assert set(untouched) < set(table.read().inputFiles())
-    with pytest.raises(ValueError, match="outside the replaced partitions"):
-        table.replace_partitions([str(day(2))], loaded_on(spark, 1))
+    assert untouched and set(untouched) < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="outside the replaced periods"):
+        table.replace_periods([str(day(2))], loaded_on(spark, 1))
 
 
-def test_recent_reads_skip_old_partitions_but_never_the_newest(spark, lake):
-    table = lake.table(RAW_PRICES)
-    table.append(loaded_on(spark, 1, 5, 9).union(frame(spark, "raw_prices", [price(_ingested_at=None)])))
-    assert stored_closes(table.read_since(day(5))) == [5, 9]
-    assert stored_closes(table.read_since(day(50))) == [9]
+@pytest.mark.parametrize("unit", ["month", "day", "hour"])
+def test_a_range_of_days_is_exact_in_every_layout(spark, lake, unit):
+    table, late_evening = lake.table(REPLACEABLE), price(close=9.5, _ingested_at=at(day(9), hours=23.9))
+    table.replace(loaded_on(spark, 1, 5, 9, 10).union(frame(spark, "raw_prices", [late_evening, {}])), unit=unit)
+    assert stored_closes(table.between(day(5), day(9))) == [5, 9, 9.5]
+    assert stored_closes(table.between(day(10))) == [10]
 
 
-def test_compaction_keeps_every_row_and_only_lists_what_is_unused(spark, lake, tmp_path):
-    inputs = Inputs(spark, write_inputs(tmp_path, raw_prices=[price(close=7.0, _ingested_at=None)]))
-    table = lake.table(RAW_PRICES)
-    layers.import_history(lake, inputs)
-    for pairs in (1, 2):
-        table.append(loaded_on(spark, 1))
-        table.append(loaded_on(spark, 1))
-        unused = [row.unused_folder for row in layers.compact(lake).collect()]
-        layers.import_history(lake, inputs)
-        assert stored_closes(table.read()) == [1, 1] * pairs + [7]
-        assert len(table.read().inputFiles()) == 2
-    assert unused and all(Path(folder).exists() for folder in unused)
-    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+def test_plain_parquet_readers_find_the_current_rows_in_the_listed_folders(spark, lake):
+    raw, other = lake.table(RAW_PRICES), lake.table(replace(REPLACEABLE, name="other"))
+    for days in ((1, 2), (2,)):
+        raw.append(loaded_on(spark, *days))
+        other.replace_periods([str(day(2))], loaded_on(spark, *days))
+    with stopped_before_publishing(lake, RAW_PRICES.name):
+        raw.append(loaded_on(spark, 3))
+    listed = layers.folders(lake).collect()
+    for name, expected in ((RAW_PRICES.name, [1, 2, 2]), ("other", [1, 2])):
+        current = [row.folder for row in listed if row.table_name == name and row.current]
+        assert stored_closes(spark.read.parquet(*current)) == expected
+    assert sorted(row.table_name for row in listed if not row.current) == ["other", RAW_PRICES.name]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
@@ -134,6 +139,26 @@ def test_exports_with_windows_line_ends_and_broken_lines_are_read(spark, tmp_pat
     assert_same_rows(rows, [("ok", "a, b", 2.5, None, "b1"), *[("malformed", None, None, None, None)] * 2])
 
 
+def test_quoted_line_breaks_survive_any_split_and_a_stray_quote_costs_one_line(spark, tmp_path):
+    # Made-up lines; those that leave a quote open are corrupted on purpose.
+    names = ["two\nlines", "plain", 'cr\r\nlf, "and"\n\nmore', "\n"] * 5
+    lines = ['abc,A,"{}",2025-01-01,,,,2.5,,,,s,b1'.format(name.replace('"', '""')) for name in names]
+    (tmp_path / "export.csv").write_bytes("\n".join([lines[0], 'abc,A,"open,', *lines[1:], 'abc,"last']).encode())
+    split_finely = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "37"})
+    rows = csv_files.read_price_export(split_finely, str(tmp_path)).select("status", "name")
+    assert_same_rows(rows, [("ok", name) for name in names] + [("malformed", None)] * 2)
+
+
+def test_only_an_earlier_export_is_ever_overwritten(spark, tmp_path):
+    for days in ((1, 2, 3), (4,)):
+        assert csv_files.replace_csv(loaded_on(spark, *days), f"{tmp_path}/export") == len(days)
+    assert stored_closes(csv_files.read_csv(spark, f"{tmp_path}/export", schemas.RAW_PRICES)) == [4]
+    csv_files.write_csv(loaded_on(spark, 5), f"{tmp_path}/foreign")
+    with pytest.raises(FileExistsError):
+        csv_files.replace_csv(loaded_on(spark, 6), f"{tmp_path}/foreign")
+    assert stored_closes(csv_files.read_csv(spark, f"{tmp_path}/foreign", schemas.RAW_PRICES)) == [5]
+
+
 def test_price_lists_are_paired_by_position_whatever_their_times(spark):
     prices = [[0, 1], [86_399_999, None], [86_400_000, -3]]
     body = {"prices": prices, "total_volumes": [[5, 10]], "other": {"prices": 1}}
@@ -165,6 +190,8 @@ def test_each_unusable_answer_has_its_reason(spark):
         ('{"prices": [[1, NaN]]}', "NOT_JSON_OBJECT"),
         ('{"prices": []} trailing', "NOT_JSON_OBJECT"),
         ('{"prices": "x", "cut": ', "NOT_JSON_OBJECT"),
+        ('{"prices": [], "_end_of_json_text": true}', None),
+        ('{"prices": []},{"_end_of_json_text": true}', "NOT_JSON_OBJECT"),
         ('[{"prices": []}]', "NOT_JSON_OBJECT"),
     ]
     rows = [answer(number, body) for number, (body, _) in enumerate(cases)]
@@ -172,10 +199,8 @@ def test_each_unusable_answer_has_its_reason(spark):
     assert_same_rows(parsed.select("body", "reason"), cases)
 
 
-def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
-    session = with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
-    assert all(str(tmp_path) in file for file in scratch.materialize(session.range(3)).inputFiles())
+def test_scratch_space_is_the_sessions_checkpoint_folder(own_scratch, tmp_path):
+    assert all(str(tmp_path) in file for file in scratch.materialize(own_scratch.range(3)).inputFiles())
 
 
 def test_a_temporary_table_is_removed_after_its_block(spark):

@@ -7,81 +7,205 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same_rows, sql_result
-from tests.made_up import NOON, at, closes, day, land, price, trade, write_inputs
+from tests.made_up import NOON, answer, at, closes, day, epoch_seconds, frame, land, mood, price, trade, write_inputs
+from tests.measuring import measured
 from tests.stopping import stopped_before_publishing
+from tidemark import schemas
+from tidemark.plans import checks
 from tidemark.queries.market_data import MarketData
-from tidemark.sources.lake import RAW_PRICES, STG_PRICES
-from tidemark.streaming import prices, regimes, runner, sentiment, trades
+from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES, RAW_SENTIMENT, STG_PRICES
+from tidemark.streaming import landing, prices, regimes, runner, sentiment, trade_summaries, trades
+from tidemark.streaming.runner import Pace
 
+RAW_TABLES = {spec.name: spec for spec in (RAW_PRICES, RAW_SENTIMENT)}
+FILE_BY_FILE = Pace(files_per_batch=1)
 
-def raise_alerts(lake, data):
-    trades.raise_drawdown_alerts(lake, data, data.closes())
 
+def on_raw(job):
+    return lambda lake, data, pace: job(lake)
 
-# Per statement: the job, its streamed inputs, its result table, and the table at whose write the job is stopped.
+
+def raise_alerts(lake, data, pace):
+    trades.raise_drawdown_alerts(lake, data, data.closes(), pace)
+
+
+def stored(spec):
+    return lambda lake: lake.table(spec).read(bookkeeping=True)
+
+
+def mart_with_batches(lake):
+    batches = lake.read(STG_PRICES).select(*schemas.ASSET_DAY, "_batch_id")
+    return lake.read(MART_VOLATILITY).join(batches, list(schemas.ASSET_DAY))
+
+
+def deliver(lake, folder, name, rows):
+    """Let rows arrive among the inputs and, if they are RAW rows, in the lake."""
+    land(folder, name, rows)
+    if name in RAW_TABLES:
+        lake.table(RAW_TABLES[name]).append(frame(lake.spark, name, rows))
+
+
+# Per statement: the job, the tables that arrive in parts, its result, and the table at whose write the job is stopped.
 JOBS = {
-    "stream_ingest_prices": (prices.ingest_prices, ["price_payloads"], RAW_PRICES, "failed_price_answers"),
-    "stream_stage_prices": (prices.stage_prices, ["raw_prices"], STG_PRICES, "stg_prices"),
-    "stream_ingest_monitor": (prices.monitor_ingest, ["raw_prices"], prices.INGEST_MONITOR, "ingest_monitor"),
-    "stream_regime_state": (regimes.track_regimes, ["raw_prices"], regimes.REGIME_STATE, "regime_updates"),
+    "stream_ingest_prices": (prices.ingest_prices, ["price_payloads"], stored(RAW_PRICES), "failed_price_answers"),
+    "stream_stage_prices": (on_raw(prices.stage_prices), ["raw_prices"], stored(STG_PRICES), "stg_prices"),
+    "stream_ingest_monitor": (
+        on_raw(prices.monitor_ingest),
+        ["raw_prices"],
+        stored(prices.INGEST_MONITOR),
+        "ingest_monitor",
+    ),
+    "stream_regime_state": (on_raw(regimes.track_regimes), ["raw_prices"], regimes.current_regimes, "regime_updates"),
     "stream_sentiment_join": (
-        sentiment.join_sentiment,
+        on_raw(sentiment.join_sentiment),
         ["raw_prices", "raw_sentiment"],
-        sentiment.PRICE_SENTIMENT_PAIRS,
-        "price_sentiment_pairs",
+        sentiment.current_pairs,
+        "sentiment_deliveries",
+    ),
+    "stream_hourly_bars": (trades.build_hourly_bars, ["trade_ticks"], stored(trades.HOURLY_BARS), "late_trades"),
+    "stream_drawdown_alerts": (raise_alerts, ["trade_ticks"], stored(trades.DRAWDOWN_ALERTS), "drawdown_alerts"),
+    "stream_trading_sessions": (trades.track_sessions, ["trade_ticks"], trades.current_sessions, "trading_stretches"),
+    "stream_landing_to_mart": (
+        lambda lake, data, pace: landing.landing_to_mart(lake, data),
+        ["price_payloads", "sentiment_payloads"],
+        mart_with_batches,
+        "fact_market_daily",
     ),
-    "stream_hourly_bars": (trades.build_hourly_bars, ["trade_ticks"], trades.HOURLY_BARS, "late_trades"),
-    "stream_drawdown_alerts": (raise_alerts, ["trade_ticks"], trades.DRAWDOWN_ALERTS, "drawdown_alerts"),
-    "stream_trading_sessions": (trades.track_sessions, ["trade_ticks"], trades.TRADING_SESSIONS, "trading_sessions"),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_restarts_change_nothing(spark, lake, tmp_path, name):
+def test_batches_stops_and_restarts_change_nothing(spark, tmp_path, name):
     job, streamed, result, stop_at = JOBS[name]
     tables = made_up.messy_market()
-    folder = write_inputs(tmp_path, **tables | {table: tables[table][::3] for table in streamed})
-    data = MarketData(spark, folder, files_per_batch=1)
-    job(lake, data)
-    for table in streamed:
-        land(folder, table, tables[table][1::3])
-        land(folder, table, tables[table][2::3])
+    data = MarketData(spark, write_inputs(tmp_path, **tables | dict.fromkeys(streamed, [])))
+    lake = data.loaded_lake() if result is mart_with_batches else data.new_lake()
+
+    def deliver_part(number):
+        for table in streamed:
+            deliver(lake, data.folder, table, tables[table][number::3])
+
+    deliver_part(0)
+    job(lake, data, Pace())
+    deliver_part(1)
     with stopped_before_publishing(lake, stop_at):
-        job(lake, data)
-    job(lake, data)
-    expected = sql_result(name, folder)
-    assert_same_rows(lake.table(result).read(bookkeeping=True).select(expected.column_names), expected)
+        job(lake, data, FILE_BY_FILE)
+    deliver_part(2)
+    job(lake, data, FILE_BY_FILE)
+    expected = sql_result(name, data.folder)
+    assert_same_rows(result(lake).select(expected.column_names), expected)
+
+
+ASSETS, PERIODS = 200, 40
+
+
+def large_market(name: str) -> tuple[str, list[dict], dict]:
+    """The table that a job follows, with a row per asset and day or hour, and one more row for the middle of it."""
+    cells = [(f"a{asset}", period) for asset in range(ASSETS) for period in range(PERIODS)]
+    if "trade_ticks" in JOBS[name][1]:
+        rows = [trade(n, at(day(0), hours=hour), asset_id=asset) for n, (asset, hour) in enumerate(cells)]
+        return "trade_ticks", rows, trade(-1, at(day(0), hours=20.5), 7.0, asset_id="a0")
+    rows = [price(asset, day(number), _ingested_at=at(day(number), hours=6)) for asset, number in cells]
+    return "raw_prices", rows, price("a0", day(20), 7.0, _ingested_at=at(day(30), hours=7))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_read", "most_written"),
+    [
+        ("stream_stage_prices", 2 * ASSETS + 10, ASSETS + 1),
+        ("stream_regime_state", 1, 1),
+        ("stream_sentiment_join", 5, 1),
+        ("stream_hourly_bars", 2 * ASSETS + 10, ASSETS + 2),
+        ("stream_trading_sessions", 2 * ASSETS + 10, ASSETS + 3),
+    ],
+)
+def test_one_more_row_costs_at_most_its_own_day_or_hour(spark, lake, tmp_path, name, most_read, most_written):
+    data, job, (table, history, latest) = MarketData(spark, write_inputs(tmp_path)), JOBS[name][0], large_market(name)
+    deliver(lake, tmp_path, table, history)
+    job(lake, data, Pace())
+    deliver(lake, tmp_path, table, [latest])
+    with measured(spark) as work:
+        job(lake, data, Pace())
+    assert 0 < sum(work.read) <= most_read and 0 < sum(work.written) <= most_written
+
+
+def test_a_delivery_that_loses_rewrites_nothing(spark, lake, tmp_path):
+    deliver(lake, tmp_path, "raw_prices", [price(close=2.0)])
+    prices.stage_prices(lake)
+    files = lake.read(STG_PRICES).inputFiles()
+    deliver(lake, tmp_path, "raw_prices", [price(close=1.0), price(close=2.0)])
+    prices.stage_prices(lake)
+    assert lake.read(STG_PRICES).inputFiles() == files
+
+
+def test_late_sentiment_appends_only_the_pairs_it_takes_part_in(spark, lake, tmp_path):
+    deliver(lake, tmp_path, "raw_prices", closes("abc", range(1, 30)))
+    sentiment.join_sentiment(lake)
+    deliver(lake, tmp_path, "raw_sentiment", [mood(day(4), 7)])
+    sentiment.join_sentiment(lake)
+    assert lake.read(sentiment.PRICE_SENTIMENT_PAIRS).count() == 30
+    assert_same_rows(sentiment.current_pairs(lake).groupBy("fear_greed").count(), [(None, 28), (7, 1)])
+
+
+def test_a_landed_answer_passes_through_the_chain_of_streams_on_one_lake(spark, lake, tmp_path):
+    data = MarketData(spark, write_inputs(tmp_path, tracked_assets=[{"asset_id": "abc", "job_name": "daily"}]))
+    for number, close in enumerate((100, 110)):
+        fetched = NOON + timedelta(days=number)
+        points = {"prices": [[epoch_seconds(fetched) * 1000, close]]}
+        land(tmp_path, "price_payloads", [answer(number, points, fetched_at=fetched)])
+        prices.ingest_prices(lake, data)
+        prices.stage_prices(lake)
+        regimes.track_regimes(lake)
+    assert_same_rows(lake.read(STG_PRICES).select("date", "close"), [(day(0), 100.0), (day(1), 110.0)])
+    assert_same_rows(regimes.current_regimes(lake).select("asset_id", "date", "return_1d"), [("abc", day(1), 0.1)])
+
+
+def test_the_stream_to_the_mart_reports_null_closes_but_keeps_them_in_raw(spark, lake, tmp_path):
+    landed = [answer(number, {"prices": [[epoch_seconds(NOON) * 1000, close]]}) for number, close in enumerate((5, None))]
+    tracked = [{"asset_id": "abc", "job_name": "daily"}]
+    landing.landing_to_mart(lake, MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=tracked)))
+    assert (lake.read(RAW_PRICES).count(), lake.read(MART_VOLATILITY).first().close) == (2, 5)
+    gates = lake.read(checks.CHECK_RESULTS).select("suite", "observed", "passed")
+    assert_same_rows(gates, [("raw_prices load gate", 1.0, False), ("raw_sentiment load gate", 0.0, True)])
 
 
 def test_only_changed_assets_are_published(spark, lake, tmp_path):
-    history = closes("abc", range(1, 50)) + closes("xyz", range(1, 50))
-    data = MarketData(spark, write_inputs(tmp_path, raw_prices=history))
-    regimes.track_regimes(lake, data)
+    deliver(lake, tmp_path, "raw_prices", closes("abc", range(1, 50)) + closes("xyz", range(1, 50)))
+    regimes.track_regimes(lake)
     later = {"_ingested_at": NOON + timedelta(days=1)}
-    land(tmp_path, "raw_prices", [price("abc", day(40), 900.0, **later), price("xyz", day(3), 900.0, **later)])
-    regimes.track_regimes(lake, data)
+    deliver(lake, tmp_path, "raw_prices", [price("abc", day(40), 900.0, **later), price("xyz", day(3), 900.0, **later)])
+    regimes.track_regimes(lake)
     published = lake.read(regimes.REGIME_UPDATES).select("micro_batch", "asset_id")
     assert_same_rows(published, [(0, "abc"), (0, "xyz"), (1, "abc")])
 
 
+def test_the_trades_of_one_dominant_asset_day_are_spread_over_the_tasks(scattered):
+    same_day = {"asset_id": F.when(F.col("trade_id") < 8000, "hot").otherwise("other"), "date": F.lit(day(0))}
+    ticks = scattered.range(9000).toDF("trade_id").withColumns({**same_day, "price": F.lit(1.0)})
+    breached = ticks.groupBy(*schemas.ASSET_DAY).agg((2 * F.max("price")).alias("peak"))
+    per_task = dict(trade_summaries.breaches(ticks, breached).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 9000 and max(per_task.values()) < 9000 / 3
+
+
 def test_a_late_trade_joins_two_sessions_across_midnight(spark, lake, tmp_path):
     first, last = at(day(1), minutes=-20), at(day(1), minutes=40)
     data = MarketData(spark, write_inputs(tmp_path, trade_ticks=[trade(1, first), trade(2, last)]))
     trades.track_sessions(lake, data)
-    assert lake.read(trades.TRADING_SESSIONS).count() == 2
+    assert trades.current_sessions(lake).count() == 2
     land(tmp_path, "trade_ticks", [trade(3, at(day(1), minutes=10)), trade(2, last)])
     trades.track_sessions(lake, data)
-    assert_same_rows(lake.read(trades.TRADING_SESSIONS), [("abc", first, last, 3, 3.0)])
+    assert_same_rows(trades.current_sessions(lake), [("abc", first, last, 3, 3.0)])
 
 
 def test_a_very_late_trade_is_set_aside_once_and_moves_no_price(spark, lake, tmp_path):
     late = trade(1, NOON, received_at=NOON + timedelta(hours=1, microseconds=1))
-    data = MarketData(spark, write_inputs(tmp_path, trade_ticks=[late]), files_per_batch=1)
+    data = MarketData(spark, write_inputs(tmp_path, trade_ticks=[late]))
     land(tmp_path, "trade_ticks", [late, late])
-    trades.build_hourly_bars(lake, data)
+    trades.build_hourly_bars(lake, data, FILE_BY_FILE)
     assert lake.read(trades.LATE_TRADES).select("trade_id").collect() == [(1,)]
     assert_same_rows(lake.read(trades.HOURLY_BARS), [("abc", NOON, None, None, None, None, None, 0, 1)])
 
@@ -92,23 +216,24 @@ def test_losing_the_checkpoint_neither_loses_nor_doubles_trades(spark, lake, tmp
     land(tmp_path, "trade_ticks", [trade(2, NOON)])
     monkeypatch.setattr(runner, "CHECKPOINT_AREA", "_new_streams")
     trades.track_sessions(lake, data)
-    assert_same_rows(lake.read(trades.TRADING_SESSIONS), [("abc", NOON, NOON, 2, 2.0)])
+    assert_same_rows(trades.current_sessions(lake), [("abc", NOON, NOON, 2, 2.0)])
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, lake, tmp_path):
+def test_a_running_stream_takes_rows_as_they_arrive(spark, lake, tmp_path):
     def wait_for_rows(count):
         deadline = time.monotonic() + 120
         while lake.read(STG_PRICES).count() < count:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
-    data = MarketData(spark, write_inputs(tmp_path, raw_prices=[price()]))
+    deliver(lake, tmp_path, "raw_prices", [price()])
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(prices.stage_prices, lake, data, every=timedelta(milliseconds=200))
+        job = pool.submit(prices.stage_prices, lake, Pace(every=timedelta(milliseconds=200)))
         try:
             wait_for_rows(1)
-            land(tmp_path, "raw_prices", [price("xyz")])
+            deliver(lake, tmp_path, "raw_prices", [price("xyz")])
             wait_for_rows(2)
         finally:
             for query in spark.streams.active:
-                query.stop()
+                if lake.root in query.name:
+                    query.stop()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.market import drawdown
 from tidemark.operators import features
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -66,3 +69,26 @@ def return_quantiles(risk: DataFrame) -> DataFrame:
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
         .drop("estimates")
     )
+
+
+def backtest(risk: DataFrame, held_in: Collection[str] = ("LOW", "NORMAL")) -> DataFrame:
+    """Per asset, the return and worst drawdown of holding it only after a row in one of ``held_in``, and of holding it.
+
+    Each decision uses the previous row's regime, which was known by then. There are no costs.
+    """
+    history, held = features.asset_history(), F.col("held")
+    decided = risk.withColumn("held", F.coalesce(F.lag("volatility_regime").over(history).isin(*held_in), F.lit(False)))
+    growth = F.when(held, F.col("close") / F.col("previous_close")).otherwise(1.0)
+    values = {
+        "strategy": F.product(growth).over(features.so_far()),
+        "hold": F.col("close") / F.first("close").over(features.so_far()),
+    }
+    valued = decided.withColumns({**values, "switched": held != F.lag(held).over(history)})
+    falls = {f"{name}_drawdown": drawdown(F.col(name), F.max(name).over(features.so_far())) for name in values}
+    outcomes = [
+        figure
+        for name, fall in zip(values, falls, strict=True)
+        for figure in ((F.max_by(name, "date") - 1).alias(f"{name}_return"), F.min(fall).alias(fall))
+    ]
+    counts = F.count("*").alias("days"), F.count_if(held).alias("held_days"), F.count_if("switched").alias("switches")
+    return valued.withColumns(falls).groupBy("asset_id").agg(*counts, *outcomes)

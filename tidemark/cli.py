@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tidemark.commands import COMMANDS, MODELS, STREAMS
+from tidemark.commands import COMMANDS, INPUT_STREAMS, MODELS, RAW_STREAMS
 from tidemark.functions.times import as_utc, utc_now
 from tidemark.quality.verdict import QualityError
 from tidemark.queries.catalog import QUERIES
@@ -49,13 +49,16 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "batch_id": {"help": "the batch to withdraw"},
     "prices_csv": {"help": "CSV export of RAW prices"},
     "sentiment_csv": {"help": "CSV export of RAW sentiment"},
-    "results": {"help": "new folder for the CSV results"},
+    "results": {"help": "folder for the CSV files; those of an earlier run are replaced"},
+    "location": {"help": "folder to publish the tables in"},
+    "database": {"help": "database of the SQL catalog to publish the tables in"},
     "symbols": {"nargs": "+", "help": "symbols to show (default: the first three)"},
     "first": {"type": date.fromisoformat, "help": "first date to show"},
     "last": {"type": date.fromisoformat, "help": "last date to show"},
     "cutoff": {"type": date.fromisoformat, "help": "train on outcomes before this date and score the rows from it on"},
     "model": {"choices": MODELS},
-    "job": {"choices": STREAMS},
+    "job": {"choices": [*INPUT_STREAMS, *RAW_STREAMS]},
+    "files_per_batch": {"type": int, "help": "most files of each input in one micro-batch"},
     "every": {"type": _seconds, "help": "keep running, with a micro-batch every so many seconds (default: drain)"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name that list-queries shows"},
     "statement": {"help": "Spark SQL over the lake's tables and views"},
@@ -74,7 +77,6 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
         if "inputs" in signature.parameters:
             options.add_argument("--input-format", choices=("parquet", "orc", "json"), default="parquet")
-            options.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch of a stream")
         if signature.return_annotation is DataFrame:
             options.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
             options.add_argument("--output-format", choices=("parquet", "orc", "json", "csv"), default="parquet")
@@ -99,8 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     values = {**vars(options), "spark": spark}
     if "lake" in options:
         values["lake"] = Lake(spark, options.lake)
-    if "inputs" in options:
-        values["inputs"] = Inputs(spark, options.inputs, options.input_format, options.files_per_batch)
+    if values.get("inputs"):
+        values["inputs"] = Inputs(spark, options.inputs, options.input_format)
     if "now" in options:
         values["now"] = options.now or utc_now()
     try:

@@ -9,27 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.analytics import intraday
 from tidemark.operators import curated
-from tidemark.plans import checks, csv_run, curate, daily, layers, loads, manual, serve, stage, train
+from tidemark.plans import checks, csv_run, curate, daily, layers, loads, manual, publish, recovery, serve, stage, train
 from tidemark.quality.verdict import Verdict, require_passed
 from tidemark.queries.catalog import QUERIES
 from tidemark.serving.dashboard import Selection
 from tidemark.sources.demo import demo_prices, demo_sentiment
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import ASSET_FEATURES, CURATED, RAW_PRICES, RAW_SENTIMENT, Lake
-from tidemark.streaming import prices, regimes, sentiment, trades
+from tidemark.streaming import landing, prices, regimes, sentiment, trades
+from tidemark.streaming.runner import Pace
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
 MODELS = {"volatility_forecast": train.train_volatility_forecast, "regime_forecast": train.train_regime_forecast}
-STREAMS: dict[str, Callable[[Lake, Inputs, timedelta | None], None]] = {
-    "ingest-prices": prices.ingest_prices,
+# Streams read either the lake's RAW tables or landed inputs.
+RAW_STREAMS: dict[str, Callable[[Lake, Pace], None]] = {
     "stage-prices": prices.stage_prices,
     "ingest-monitor": prices.monitor_ingest,
     "regime-state": regimes.track_regimes,
     "sentiment-join": sentiment.join_sentiment,
+}
+INPUT_STREAMS: dict[str, Callable[[Lake, Inputs, Pace], None]] = {
+    "landing-to-mart": landing.landing_to_mart,
+    "ingest-prices": prices.ingest_prices,
     "hourly-bars": trades.build_hourly_bars,
     "trading-sessions": trades.track_sessions,
-    "drawdown-alerts": lambda lake, feed, every: trades.raise_drawdown_alerts(lake, feed, lake.staged_prices(), every),
+    "drawdown-alerts": lambda lake, feed, pace: trades.raise_drawdown_alerts(lake, feed, lake.staged_prices(), pace),
+}
+# What follows from the tables that some streams keep, by its name in SQL.
+STREAM_VIEWS = {
+    "regime_state": regimes.current_regimes,
+    "sentiment_pairs": sentiment.current_pairs,
+    "trading_sessions": trades.current_sessions,
 }
 
 
@@ -70,9 +81,22 @@ def manual_load(lake: Lake, inputs: Inputs, now: datetime) -> None:
 
 
 @command
-def csv_batch(lake: Lake, prices_csv: str, sentiment_csv: str, results: str, now: datetime) -> None:
-    """Stage CSV exports of RAW and compute the features, as CSV files and as tables."""
-    csv_run.csv_run(lake, prices_csv, sentiment_csv, results, now)
+def csv_batch(
+    lake: Lake, results: str, now: datetime, prices_csv: str | None = None, sentiment_csv: str | None = None
+) -> None:
+    """Stage CSV exports of RAW, by default the lake's own, and compute the features, as CSV files and as tables."""
+    if prices_csv and sentiment_csv:
+        csv_run.csv_run(lake, prices_csv, sentiment_csv, results, now)
+    elif prices_csv or sentiment_csv:
+        raise ValueError("give both exports, or neither to export the lake's RAW tables")
+    else:
+        csv_run.csv_run_from_raw(lake, results, now)
+
+
+@command
+def export_raw(lake: Lake, results: str) -> None:
+    """Export both RAW tables as CSV, in place of any earlier export."""
+    csv_run.export_raw(lake, results)
 
 
 @command
@@ -131,13 +155,46 @@ def rollback(lake: Lake, batch_id: str, now: datetime) -> DataFrame:
     return stage.roll_back_batch(lake, batch_id, now)
 
 
+@command
+def recover(lake: Lake, now: datetime) -> DataFrame:
+    """Find the batches in a wrong currency or unit, withdraw them and repair every layer."""
+    return recovery.recover(lake, now)
+
+
+@command
+def stage_trades(lake: Lake, inputs: Inputs) -> None:
+    """Rebuild the staged trades, and quarantine those that are unusable or far off the market."""
+    stage.refresh_trades(lake, inputs.read("trade_ticks"))
+
+
+@command
+def catch_up(lake: Lake, now: datetime) -> None:
+    """Bring the staged tables, the dimension and the facts up to RAW and to any rollback, rewriting only what changed."""
+    stage.catch_up(lake, now)
+    curate.catch_up(lake, now)
+
+
+@command
+def feature_history(lake: Lake) -> None:
+    """Rebuild the features as they were known every morning."""
+    curate.build_feature_history(lake)
+
+
+@command
+def publish_tables(lake: Lake, location: str, database: str) -> DataFrame:
+    """Publish the staged and curated tables as plain Parquet and in the SQL catalog, and total what readers see."""
+    publication = publish.Publication(location, database)
+    publish.publish(lake, publication)
+    return publish.control_totals(lake.spark, publication)
+
+
 @command
 def features(lake: Lake, since: datetime | None = None) -> None:
-    """Rebuild the wide fact or, with --since, only the rows that newer deliveries affect."""
+    """Rebuild the wide fact or, with --since, only the rows that newer deliveries and rollbacks affect."""
     if since is None:
         curate.build_features(lake, lake.staged_prices(), lake.staged_sentiment())
     else:
-        curate.refresh_features(lake, lake.staged_prices(), lake.staged_sentiment(), since)
+        curate.refresh_features(lake, lake.staged_prices, lake.staged_sentiment(), since)
 
 
 @command
@@ -220,21 +277,34 @@ def score_anomalies(lake: Lake) -> None:
 
 
 @command
-def stream(lake: Lake, inputs: Inputs, job: str, every: timedelta | None = None) -> None:
+def stream(
+    lake: Lake,
+    job: str,
+    inputs: Inputs | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Run a streaming job from where it last stopped."""
-    STREAMS[job](lake, inputs, every)
+    if job in RAW_STREAMS:
+        RAW_STREAMS[job](lake, Pace(every, files_per_batch))
+    elif inputs:
+        INPUT_STREAMS[job](lake, inputs, Pace(every, files_per_batch))
+    else:
+        raise ValueError(f"{job} needs the folder of inputs")
 
 
 @command
-def compact(lake: Lake) -> DataFrame:
-    """Join the small files of the RAW tables, and list the folders that no table uses any more."""
-    return layers.compact(lake)
+def folders(lake: Lake) -> DataFrame:
+    """List the folders that hold each table's current rows, and those that are no longer used."""
+    return layers.folders(lake)
 
 
 @command
 def sql(lake: Lake, statement: str) -> DataFrame:
     """Run Spark SQL over the lake."""
     lake.register_views()
+    for name, view in STREAM_VIEWS.items():
+        view(lake).createOrReplaceTempView(name)
     return lake.spark.sql(statement)
 
 

@@ -7,11 +7,14 @@ gaps while leaving the parsing to Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_json_text"
+# Drawn anew in every process, so that no text can contain it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 _TYPE_BY_FIRST_CHARACTER = {"[": "array", "{": "object", _STRING_TAG: "string", "t": "boolean", "f": "boolean"}

@@ -7,6 +7,7 @@ expressions here do not, so results are the same in every session.
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ SECONDS_PER_DAY = 86_400
 CALENDAR_START_SECONDS = -62_135_596_800
 CALENDAR_END_SECONDS = 253_402_300_800
 
+Unit = Literal["month", "day", "hour"]
+UNDATED = "none"
+_NAME_LENGTHS = {"month": len("2025-01"), "day": len("2025-01-31"), "hour": len("2025-01-31T23")}
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone."""
@@ -54,6 +59,13 @@ def slot_start(time: Column, minutes: int) -> Column:
     return F.window(time, f"{minutes} minutes")["start"]
 
 
+def period_name(time: Column, unit: Unit) -> Column:
+    """The month, day or hour that holds ``time`` in ISO form, which sorts like the times; ``UNDATED`` for a null."""
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
+    within_calendar = F.when(text.startswith("+"), "9999-12-31T23").otherwise(text)
+    return F.coalesce(F.substring(within_calendar, 1, _NAME_LENGTHS[unit]), F.lit(UNDATED))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds, with their fraction."""
     return (later - earlier).cast("decimal(18,6)").cast("double")

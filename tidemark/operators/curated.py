@@ -28,6 +28,12 @@ def current_assets(spans: DataFrame) -> DataFrame:
     return latest.select(schemas.DIM_ASSET.names)
 
 
+def span_ends(assets: DataFrame) -> DataFrame:
+    """The first and the last day of each row of a dimension with its labels, from which that row can be made again."""
+    day = F.explode(F.array("first_seen_date", "last_seen_date")).alias("date")
+    return assets.select("asset_id", "symbol", "name", day)
+
+
 def label_history(prices: DataFrame) -> DataFrame:
     """Each asset's symbol and name as numbered versions that never overlap. ``valid_to`` is exclusive."""
     return (

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import moment
+from tidemark.functions.times import UNDATED, moment, period_name
 
-UNSTAMPED_LOAD = "none"
+UNSTAMPED_LOAD = UNDATED
 
 
 def ingest_date() -> Column:
@@ -20,7 +20,7 @@ def ingest_date() -> Column:
 
 def load_name(stamp: str) -> Column:
     """The monthly load that a stamp belongs to, as 'yyyy-MM'; ``UNSTAMPED_LOAD`` without one."""
-    return F.coalesce(F.substring_index(F.col(stamp).cast("date").cast("string"), "-", 2), F.lit(UNSTAMPED_LOAD))
+    return period_name(F.col(stamp), "month")
 
 
 def of_load(raw: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import curated, features, staging
+from tidemark.operators import features, staging
 from tidemark.operators.frames import union_all
 from tidemark.schemas import ASSET_DAY
 
@@ -21,16 +21,27 @@ def revised_sentiment(old: DataFrame, new: DataFrame) -> DataFrame:
     return was.join(new, "date", "full").where(~F.col("was").eqNullSafe(F.col("fear_greed_value"))).select("date")
 
 
-def touched_assets(new_raw: DataFrame, prices: DataFrame, horizon: date) -> DataFrame:
-    """Per asset with valid new deliveries, their ``touched_days`` and whether it ``looks_back`` beyond ``horizon``.
+def outdated_sentiment(fact: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """The dates on which some row of a ``fact`` does not have the staged value."""
+    applied = features.with_sentiment(fact.select("date", F.col("fear_greed").alias("was")).distinct(), sentiment)
+    return applied.where(~F.col("was").eqNullSafe(F.col("fear_greed"))).select("date").distinct()
 
-    An asset does not if the staged prices from the horizon on hold a whole frame before its first touched day.
+
+def changed_days(prices: DataFrame, fact: DataFrame) -> DataFrame:
+    """The keys that only the staged ``prices`` or only the ``fact`` has, and those whose amounts differ."""
+    staged, built = (rows.select(*ASSET_DAY, F.struct(*schemas.AMOUNTS).alias("amounts")) for rows in (prices, fact))
+    both = staged.join(built.withColumnRenamed("amounts", "built"), list(ASSET_DAY), "full")
+    return both.where(~F.col("amounts").eqNullSafe(F.col("built"))).select(*ASSET_DAY)
+
+
+def touched_assets(days: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
+    """Per asset among the keys ``days``, its ``touched_days`` and whether it ``looks_back`` beyond the ``recent`` prices.
+
+    An asset does not if those hold ``reach`` rows before its first touched day.
     """
-    touched = staging.valid_prices(new_raw).select("asset_id", F.col("date").alias("touched_day"))
-    recent = prices.where(F.col("date") >= horizon).select(*ASSET_DAY)
-    frame_end = F.get(F.sort_array(F.collect_list("date")), features.LONG_FRAME_ROWS - 1)
+    frame_end = F.get(F.sort_array(F.collect_list("date")), reach - 1)
     return (
-        union_all([touched, recent])
+        union_all([days.select("asset_id", F.col("date").alias("touched_day")), recent.select(*ASSET_DAY)])
         .groupBy("asset_id")
         .agg(
             F.collect_set("touched_day").alias("touched_days"),
@@ -40,30 +51,23 @@ def touched_assets(new_raw: DataFrame, prices: DataFrame, horizon: date) -> Data
     )
 
 
-def reached_features(prices: DataFrame, sentiment: DataFrame, touched: DataFrame, horizon: date) -> DataFrame:
-    """The wide fact rows that the new closes of the ``touched_assets`` reach.
+def with_reached(histories: DataFrame, reach: int) -> DataFrame:
+    """Add ``reached`` to prices that carry their asset's ``touched_days``.
 
-    A close reaches its own row and, through the next row's return, the ``LONG_FRAME_ROWS`` rows after it. Prices before
-    the horizon are used only for the few assets that look back so far, so the work follows the size of the change.
+    A day touches its own row or, if it was removed, the next one. Through returns and frames that reaches ``reach`` more.
     """
-    recent = prices.where(F.col("date") >= horizon).join(touched, "asset_id")
-    older = prices.where(F.col("date") < horizon).join(touched.where("looks_back"), "asset_id")
-    row = F.col("row")
-    last_touched_row = F.max(F.when(F.col("touched"), row)).over(features.so_far())
-    histories = (
-        recent.union(older)
-        .select(*prices.columns, F.array_contains("touched_days", F.col("date")).alias("touched"))
-        .withColumn("row", F.row_number().over(features.asset_history()))
-        .withColumn("reached", row - last_touched_row <= features.LONG_FRAME_ROWS)
-    )
-    recomputed = features.with_rolling_risk(curated.with_daily_figures(histories, sentiment))
-    return recomputed.where("reached").select(schemas.WIDE_FACT.names)
+    row, previous = F.col("row"), F.col("previous_date")
+    touched = F.exists("touched_days", lambda day: (day <= F.col("date")) & F.coalesce(day > previous, F.lit(True)))
+    history = features.asset_history()
+    numbered = histories.withColumns({"row": F.row_number().over(history), "previous_date": F.lag("date").over(history)})
+    marked = numbered.withColumn("touched_row", F.when(touched, row)).drop("touched_days")
+    return marked.withColumn("reached", row - F.max("touched_row").over(features.so_far()) <= reach)
 
 
 def with_revised_sentiment(stored: DataFrame, sentiment: DataFrame, revised_dates: DataFrame) -> DataFrame:
-    """The ``stored`` wide fact rows on the revised dates, which the calendar bounds, with the new sentiment."""
+    """The ``stored`` fact rows on the revised dates, which the calendar bounds, with the new sentiment."""
     rows = stored.join(F.broadcast(revised_dates), "date", "left_semi")
-    return features.with_sentiment(rows.drop("fear_greed"), sentiment).select(schemas.WIDE_FACT.names)
+    return features.with_sentiment(rows.drop("fear_greed"), sentiment)
 
 
 def replacements(withdrawn: DataFrame, remaining_raw: DataFrame, max_broadcast_keys: int = 2_000_000) -> DataFrame:
@@ -88,4 +92,5 @@ def rollback_changes(withdrawn: DataFrame, restored: DataFrame) -> DataFrame:
         F.col("close").alias("old_close"),
         "new_close",
         "new_batch_id",
+        F.col("_batch_id").alias("withdrawn_batch_id"),
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark import scratch
@@ -30,6 +30,35 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return numbered.withColumn("position", start + F.col("position") % (1 << ROW_BITS))
 
 
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    chunk_rows: int = 20_000,
+) -> DataFrame:
+    """Add window ``columns`` that look at most ``reach`` rows back or ahead, without sending a group to one task.
+
+    ``columns`` gets the window by ``keys`` in ``order``, which together should identify a row. The sorted rows are cut
+    into even chunks, and each chunk borrows the ``reach`` rows on either side of it.
+    """
+    position = F.col("position")
+    own, first, last = (F.floor((position + shift) / chunk_rows) for shift in (0, -reach, reach))
+    lent = with_position(rows, *keys, *order).withColumn("chunk", F.explode(F.sequence(first, last)))
+    window = Window.partitionBy("chunk", *keys).orderBy(position)
+    return lent.withColumns(dict(columns(window))).where(F.col("chunk") == own).drop("position", "chunk")
+
+
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key`` the ``count`` and ``median`` of ``value``, picked out of a range sort so that no task holds a group."""
+    values = rows.select(key, value, F.monotonically_increasing_id().alias("tie")).where(F.isnotnull(value))
+    numbered = with_position(values, key, value, "tie")
+    spans = numbered.groupBy(key).agg(F.count("*").alias("count"), (F.min("position") + F.max("position")).alias("ends"))
+    middle = F.explode(F.array(F.shiftright("ends", 1), F.shiftright(F.col("ends") + 1, 1))).alias("position")
+    return numbered.join(spans.select("count", middle), "position").groupBy(key, "count").agg(F.avg(value).alias("median"))
+
+
 def with_rank(rows: DataFrame, value: str, unique_key: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a strictly lower ``value``. Nulls come last.
 

@@ -1,4 +1,4 @@
-"""Handing a group's totals to each of its rows when one group may hold most of the table."""
+"""Handing a group's totals or attributes to each of its rows when one group may hold most of the table."""
 
 from __future__ import annotations
 
@@ -25,3 +25,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     group = Window.partitionBy([F.col("_slice")[key] for key in keys])
     complete = partial.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return sliced.join(complete, "_slice").drop("_slice")
+
+
+def join_spread(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The inner join of ``rows`` with a table that has one row per ``keys``, however many rows share a key.
+
+    Each group is cut into slices by the hash of ``spread_by``, and its partner is repeated for the slices that occur.
+    """
+    sliced = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    partners = sliced.select(*keys, "_salt").distinct().join(per_group, list(keys))
+    return sliced.join(partners, [*keys, "_salt"]).drop("_salt")

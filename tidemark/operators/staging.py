@@ -95,6 +95,17 @@ def winners(staged: DataFrame, precedence: Sequence[str]) -> DataFrame:
     return best_per_key(staged, ASSET_DAY, precedence, first_delivery.alias("_first_ingested_at"))
 
 
+def prevailing(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The best of the ``offered`` rows for each key, unless the ``stored`` row would stay just as it is."""
+    best = winners(offered, [*PRICE_PRECEDENCE, "_processed_at"])
+    standing = F.struct(*PRICE_PRECEDENCE)
+    # Within a struct a missing stamp compares as the earliest.
+    first = F.struct("_first_ingested_at")
+    rivals = stored.select(*ASSET_DAY, standing.alias("stored"), first.alias("stored_first"))
+    changes = F.isnull("stored") | (standing > F.col("stored")) | (first < F.col("stored_first"))
+    return best.join(rivals, list(ASSET_DAY), "left").where(changes).select(offered.columns)
+
+
 def stage_prices(raw: DataFrame, through: str = PRICE_PRECEDENCE[-1]) -> DataFrame:
     """The winning valid delivery per asset and day, in the columns of ``price_precedence(through)``.
 

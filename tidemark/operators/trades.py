@@ -1,18 +1,22 @@
-"""Exchange trades: validity, removal of redelivered copies, and daily price bars."""
+"""Exchange trades: validity, removal of redelivered copies, screening, and daily price bars."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.market import is_positive
 from tidemark.functions.times import duration
+from tidemark.operators.frames import union_all
+from tidemark.operators.ranking import with_neighbours
 
 TRADE_SOURCE = "trade_feed"
 MAX_DELAY = timedelta(hours=1)
 
+OK, INVALID, OFF_MARKET = "OK", "INVALID", "OFF_MARKET"
+
 
 def is_valid_trade() -> Column:
     """A trade counts if its price and quantity are finite and above zero."""
@@ -64,3 +68,23 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
         )
         .withColumn("_source", F.lit(TRADE_SOURCE))
     )
+
+
+def screened(ticks: DataFrame, reach: int = 5, min_neighbours: int = 3, max_factor: float = 2.0) -> DataFrame:
+    """Each trade once, with its ``status`` and the ``reference_price`` it was held against.
+
+    That is the median price of the asset's ``reach`` valid trades before and after it, if there are ``min_neighbours``.
+    A trade is off the market if it is more than ``max_factor`` times higher or lower.
+    """
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        prices = [F.lag("price", step).over(window) for step in range(-reach, reach + 1) if step]
+        return {"around": F.sort_array(F.array(*prices), asc=False), "known": sum(p.isNotNull().cast("int") for p in prices)}
+
+    usable, price, known = is_valid_trade().eqNullSafe(True), F.col("price"), F.col("known")
+    valid = with_neighbours(ticks.where(usable).distinct(), ["asset_id"], ["traded_at", "trade_id"], reach, neighbours)
+    lower, upper = (F.get("around", F.shiftright(count, 1)) for count in (known, known - 1))
+    reference = F.when(known >= min_neighbours, lower / 2 + upper / 2)
+    status = F.when((price > reference * max_factor) | (price < reference / max_factor), OFF_MARKET).otherwise(OK)
+    judged = valid.select(*ticks.columns, reference.alias("reference_price"), status.alias("status"))
+    return union_all([judged, ticks.where(~usable).distinct().withColumn("status", F.lit(INVALID))])

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import repeated_keys
-
 INSERTED, UPDATED, CHANGED, SAME, KEPT = "INSERTED", "UPDATED", "CHANGED", "SAME", "KEPT"
 
 
@@ -16,10 +14,16 @@ class RepeatedKeyError(ValueError):
     """A merge source offers several rows for one key, so the outcome would be arbitrary."""
 
 
-def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``RepeatedKeyError``, naming one offender, unless ``keys`` identify the rows of ``source``."""
-    if offenders := repeated_keys(source, keys).orderBy(*keys).take(1):
+def groups_if_unique(source: DataFrame, keys: Sequence[str], group: Column) -> set:
+    """The few distinct values that ``group``, an expression of the ``keys``, takes in ``source``.
+
+    The same aggregate raises ``RepeatedKeyError``, naming one offender, unless ``keys`` identify the rows.
+    """
+    repeated = F.min(F.when(F.col("count") > 1, F.struct(*keys)))
+    groups = dict(source.groupBy(*keys).count().groupBy(group).agg(repeated).collect())
+    if offenders := [key for key in groups.values() if key]:
         raise RepeatedKeyError(f"the source repeats keys, such as {offenders[0].asDict()}")
+    return set(groups)
 
 
 def upsert(

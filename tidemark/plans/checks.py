@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tidemark.functions.times import as_utc
 from tidemark.operators import curated, staging
 from tidemark.operators.frames import small_frame
@@ -22,24 +24,34 @@ from tidemark.sources.lake import (
     STG_SENTIMENT,
     Lake,
 )
-from tidemark.sources.tables import TableSpec
+from tidemark.sources.tables import Marks, TableSpec
 
 CHECK_RESULTS = TableSpec(
     OPS,
     "check_results",
     declare(checked_at="timestamp_ntz", suite="string", check_name="string", observed="double", passed="boolean"),
+    append_only=True,
 )
 
 
 def gate_load(lake: Lake, spec: TableSpec, now: datetime) -> Verdict:
     """The null gate that follows a load into a RAW table. Only the latest partitions are read."""
-    recent = lake.table(spec).read_since(as_utc(now - gates.LOAD_NULL_WINDOW).date())
+    table = lake.table(spec)
+    recent = table.between(as_utc(now - gates.LOAD_NULL_WINDOW).date()) if spec.partitioning else table.read()
     return evaluate(f"{spec.name} load gate", [gates.null_gate(recent, spec.name, now, gates.LOAD_NULL_WINDOW)])
 
 
+def gate_rows(spec: TableSpec, rows: DataFrame) -> Verdict:
+    """The null gate on given rows of a RAW table, however old their stamps."""
+    return evaluate(f"{spec.name} load gate", [gates.nulls_among(rows, spec.name)])
+
+
 def run_quality_gates(lake: Lake, now: datetime, *, strict: bool = False) -> Verdict:
     """The daily gates across RAW and STAGED."""
-    recent = lake.table(RAW_PRICES).read_since(as_utc(now - gates.VOLUME_WINDOW).date())
+    recent = lake.table(RAW_PRICES).between(as_utc(now - gates.VOLUME_WINDOW).date())
+    if recent.isEmpty():
+        # The freshness gate still needs the last load, however long ago that was.
+        recent = lake.read(RAW_PRICES)
     reports = gates.daily_gates(recent, lake.read(RAW_SENTIMENT), lake.read(STG_PRICES), now, strict=strict)
     return evaluate("quality gates", reports)
 
@@ -61,10 +73,10 @@ def stored_models(lake: Lake) -> model_tests.Models:
 def run_data_tests(lake: Lake, now: datetime) -> Verdict:
     """The standard suite over the stored models."""
     suite = model_tests.standard_suite(as_utc(now).date())
-    return evaluate("data tests", model_tests.failure_reports(stored_models(lake), suite))
+    return evaluate("data tests", [model_tests.failure_report(stored_models(lake), suite)])
 
 
-def record(lake: Lake, verdicts: Iterable[Verdict], now: datetime) -> None:
+def record(lake: Lake, verdicts: Iterable[Verdict], now: datetime, marks: Marks | None = None) -> None:
     """Append the findings to ``CHECK_RESULTS``."""
     rows = [(as_utc(now), verdict.suite, *finding) for verdict in verdicts for finding in verdict.findings]
-    lake.table(CHECK_RESULTS).append(small_frame(lake.spark, rows, CHECK_RESULTS.schema).coalesce(1))
+    lake.table(CHECK_RESULTS).append(small_frame(lake.spark, rows, CHECK_RESULTS.schema).coalesce(1), marks)

@@ -16,7 +16,8 @@ from tidemark.plans.reports import log_rows
 from tidemark.serving import summaries
 from tidemark.session import run_together
 from tidemark.sources import csv_files
-from tidemark.sources.lake import ASSET_FEATURES, OPS, STG_PRICES, STG_SENTIMENT, Lake
+from tidemark.sources.lake import ASSET_FEATURES, OPS, RAW_PRICES, RAW_SENTIMENT, STG_PRICES, STG_SENTIMENT, Lake
+from tidemark.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -34,20 +35,37 @@ class CsvRun:
     latest_rows: list[Row]
 
 
+def export_raw(lake: Lake, folder: str) -> dict[str, int]:
+    """Write both RAW tables as ``<folder>/<name>``, in place of any earlier export, and return their numbers of rows."""
+
+    def export(spec: TableSpec) -> tuple[str, int]:
+        return spec.name, csv_files.replace_csv(csv_files.as_export(lake.read(spec)), f"{folder}/{spec.name}")
+
+    counts = dict(run_together(lake.spark, lambda: export(RAW_PRICES), lambda: export(RAW_SENTIMENT)))
+    log.info("rows exported: %s", counts)
+    return counts
+
+
+def csv_run_from_raw(lake: Lake, output: str, now: datetime) -> CsvRun:
+    """Export the lake's own RAW tables under ``output``, and make the file-based run on that export."""
+    export_raw(lake, output)
+    return csv_run(lake, f"{output}/{RAW_PRICES.name}", f"{output}/{RAW_SENTIMENT.name}", output, now)
+
+
 def csv_run(lake: Lake, prices_csv: str, sentiment_csv: str, output: str, now: datetime) -> CsvRun:
     """Stage two CSV exports and compute the features, as CSV folders under ``output`` and as tables loaded from them.
 
-    ``output`` must not hold an earlier result. The rows per symbol are reported in the table of that name.
+    Those of an earlier run, finished or not, are replaced. The rows per symbol are reported in the table of that name.
     """
     spark = lake.spark
     lines = loads.quarantine_csv_lines(lake, csv_files.read_price_export(spark, prices_csv))
-    raw_prices = lines.where(F.col("status") == csv_files.OK)
+    raw_prices = stage.without_withdrawn(lake, lines.where(F.col("status") == csv_files.OK))
     raw_sentiment = csv_files.read_csv(spark, sentiment_csv, schemas.RAW_SENTIMENT)
     prices_output, fact_output = f"{output}/{STG_PRICES.name}", f"{output}/{ASSET_FEATURES.name}"
 
     _, sentiment, raw_price_count, raw_sentiment_count = run_together(
         spark,
-        lambda: csv_files.write_csv(staging.stage_prices(raw_prices).select(_STAGED_EXPORT.names), prices_output),
+        lambda: csv_files.replace_csv(staging.stage_prices(raw_prices).select(_STAGED_EXPORT.names), prices_output),
         lambda: stage.replace_staged(lake, STG_SENTIMENT, staging.stage_sentiment(raw_sentiment), now),
         raw_prices.count,
         raw_sentiment.count,
@@ -55,7 +73,7 @@ def csv_run(lake: Lake, prices_csv: str, sentiment_csv: str, output: str, now: d
     exported_prices = csv_files.read_csv(spark, prices_output, _STAGED_EXPORT)
     _, prices = run_together(
         spark,
-        lambda: csv_files.write_csv(curated.wide_fact(exported_prices, sentiment.rows), fact_output),
+        lambda: csv_files.replace_csv(curated.wide_fact(exported_prices, sentiment.rows), fact_output),
         lambda: stage.replace_staged(lake, STG_PRICES, exported_prices, now),
     )
     fact, _ = run_together(

@@ -1,18 +1,23 @@
-"""Building the curated layer from staged rows, by full rebuild or by upsert."""
+"""Building the curated layer from staged rows, by full rebuild, by upsert or from what has changed."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark import scratch
+from tidemark import schemas, scratch
 from tidemark.analytics import intraday
 from tidemark.functions.times import as_utc, moment
-from tidemark.operators import curated, deliveries, incremental, staging
-from tidemark.operators.upsert import require_unique, upsert
+from tidemark.operators import curated, deliveries, features, incremental, point_in_time, staging
+from tidemark.operators.frames import union_all
+from tidemark.operators.ranking import top_per_group
+from tidemark.operators.upsert import groups_if_unique, upsert
+from tidemark.plans.stage import ROLLBACKS, without_withdrawn
 from tidemark.schemas import ASSET_DAY
 from tidemark.session import run_together
 from tidemark.sources.lake import (
@@ -23,16 +28,21 @@ from tidemark.sources.lake import (
     MART_VOLATILITY,
     RAW_PRICES,
     RAW_SENTIMENT,
+    STG_PRICES,
+    STG_SENTIMENT,
     Lake,
 )
-from tidemark.sources.tables import Table, TableSpec, Written
+from tidemark.sources.tables import Marks, Table, TableSpec, Written
 
 log = logging.getLogger(__name__)
 
 # The inputs of a fact row. Its returns and range follow from them.
 _FACT_INPUTS = ("open", "high", "low", "close", "volume", "market_cap", "fear_greed", "previous_close")
-# So much history holds a whole frame for nearly every asset. The others are read further back.
-_USUAL_LOOK_BACK = timedelta(days=45)
+# So many days per row needed hold a whole frame for nearly every asset. The others are read further back.
+_USUAL_DAYS_PER_ROW = 2
+
+# The staged prices from a first to a last day, where None leaves that end open.
+PricesBetween = Callable[[date | None, date | None], DataFrame]
 
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
@@ -77,39 +87,142 @@ def build_liquidity(lake: Lake, ticks: DataFrame, prices: DataFrame) -> Written:
     return lake.publish(CURATED, "mart_liquidity", intraday.liquidity(ticks, prices))
 
 
-def _merge(table: Table, source: DataFrame, keys: Sequence[str], **rules: Sequence[str]) -> Written:
-    """Upsert into the partitions that ``source`` falls in. Each row there keeps its ``action`` as bookkeeping."""
-    _, partitions = run_together(table.spark, lambda: require_unique(source, keys), lambda: table.partitions_of(source))
-    return table.replace_partitions(partitions, upsert(table.read_partitions(partitions), source, keys, **rules))
+def build_feature_history(lake: Lake) -> Written:
+    """Rebuild the history of what was known every morning. Only the final values leave out withdrawn batches."""
+    raw_prices, raw_sentiment = lake.read(RAW_PRICES), lake.read(RAW_SENTIMENT)
+    final = staging.stage_prices(without_withdrawn(lake, raw_prices), through="close")
+    return lake.publish(CURATED, "feature_history", point_in_time.feature_history(raw_prices, raw_sentiment, final))
 
 
 def merge_dimension(lake: Lake, assets: DataFrame, now: datetime) -> Written:
     """Upsert one row per asset. A known asset keeps its first date, and none is deleted."""
-    return _merge(lake.table(DIM_ASSET), _stamped(assets, now), ["asset_id"], insert_only=["first_seen_date"])
+    table, keys = lake.table(DIM_ASSET), ["asset_id"]
+    groups_if_unique(assets, keys, table.period())
+    return table.replace(upsert(table.read(), _stamped(assets, now), keys, insert_only=["first_seen_date"]))
 
 
 def merge_fact(lake: Lake, prices: DataFrame, sentiment: DataFrame, now: datetime) -> Written:
-    """Upsert the fact rows of the staged prices. Matched rows take every new value, and none is deleted."""
+    """Upsert the fact rows of the staged prices into the periods they fall in, each row's ``action`` as bookkeeping.
+
+    Matched rows take every new value, and none is deleted. The keys are checked on the staged rows themselves, so the
+    fact rows are computed only once.
+    """
+    table = lake.table(FACT_MARKET_DAILY)
+    periods, _ = run_together(
+        lake.spark,
+        lambda: groups_if_unique(prices, ASSET_DAY, table.period()),
+        lambda: groups_if_unique(sentiment, ["date"], table.period()),
+    )
     source = _stamped(curated.daily_fact(prices, sentiment), now)
-    return _merge(lake.table(FACT_MARKET_DAILY), source, ASSET_DAY, compare=_FACT_INPUTS)
+    return table.replace_periods(periods, upsert(table.replaced_by(periods), source, ASSET_DAY, compare=_FACT_INPUTS))
 
 
-def refresh_features(lake: Lake, prices: DataFrame, sentiment: DataFrame, since: datetime) -> DataFrame:
-    """Upsert the wide fact rows that deliveries ``since`` the last build can have changed, and return them.
+def refresh_features(lake: Lake, prices: PricesBetween, sentiment: DataFrame, since: datetime) -> DataFrame:
+    """Upsert the wide fact rows that deliveries ``since`` the last build, or rollbacks, can have changed, and return them.
 
-    ``prices`` and ``sentiment`` are the staged rows with those deliveries in them.
+    ``prices`` and ``sentiment`` give the staged rows as they are now. Days that a rollback removed are deleted.
     """
-    table, day = lake.table(ASSET_FEATURES), as_utc(since).date()
-    new_raw, horizon = deliveries.since(lake.table(RAW_PRICES).read_since(day), since), day - _USUAL_LOOK_BACK
-    with scratch.temporarily(incremental.touched_assets(new_raw, prices, horizon)) as touched:
-        reached = scratch.materialize(incremental.reached_features(prices, sentiment, touched, horizon))
-
+    table, rollbacks = lake.table(ASSET_FEATURES), lake.table(ROLLBACKS)
+    new_raw = deliveries.since(lake.table(RAW_PRICES).between(as_utc(since).date()), since)
+    latest = rollbacks.state().version
+    withdrawn = rollbacks.added(table.state().marks.get(ROLLBACKS.name, 0), latest)
+    days = staging.valid_prices(new_raw).select(*ASSET_DAY).union(withdrawn.select(*ASSET_DAY))
     earlier_sentiment = staging.stage_sentiment(deliveries.before(lake.read(RAW_SENTIMENT), since))
-    revised_dates = incremental.revised_sentiment(earlier_sentiment, sentiment)
-    revised = incremental.with_revised_sentiment(table.read(), sentiment, revised_dates)
-    affected = reached.unionByName(scratch.materialize(revised.join(reached, list(ASSET_DAY), "left_anti")))
-
-    months = table.partitions_of(affected)
-    untouched = table.read_partitions(months).join(affected, list(ASSET_DAY), "left_anti")
-    table.replace_partitions(months, untouched.unionByName(affected))
+    revised = incremental.revised_sentiment(earlier_sentiment, sentiment)
+    with scratch.temporarily(days.distinct()) as touched:
+        affected = scratch.materialize(_renewed_rows(table, touched, revised, prices, sentiment))
+        _exchange_rows(table, touched, affected, {ROLLBACKS.name: latest})
     return affected
+
+
+def catch_up(lake: Lake, now: datetime) -> None:
+    """Bring the dimension, the fact and, if it was ever built, the wide fact up to the staged tables.
+
+    Each notes which staged versions it reflects, and looks only at the periods that were rewritten since, be it by a
+    merge or by a rollback. The outcome equals a full rebuild, and a stopped run goes on with the tables left.
+    """
+    facts = [FACT_MARKET_DAILY, *([ASSET_FEATURES] if lake.table(ASSET_FEATURES).state().version else [])]
+    run_together(
+        lake.spark, lambda: _catch_up_dimension(lake, now), *(partial(_catch_up_fact, lake, spec, now) for spec in facts)
+    )
+    lake.table(MART_VOLATILITY).create()
+
+
+def _staged_versions(lake: Lake) -> Marks:
+    return {spec.name: lake.table(spec).state().version for spec in (STG_PRICES, STG_SENTIMENT)}
+
+
+def _untouched_periods(staged: Table, built: Table) -> set[str]:
+    """The staged periods that have stayed as they were when ``built`` last caught up."""
+    seen = built.state().marks.get(STG_PRICES.name, 0)
+    return {name for name, version in staged.state().periods.items() if version <= seen}
+
+
+def _catch_up_dimension(lake: Lake, now: datetime) -> None:
+    """An asset's row follows from its first and last day. Only if one of these was removed are all prices read."""
+    staged, table, marks = lake.table(STG_PRICES), lake.table(DIM_ASSET), _staged_versions(lake)
+    if table.state().marks.get(STG_PRICES.name) == marks[STG_PRICES.name]:
+        return
+    untouched, stored = _untouched_periods(staged, table), table.read().select(schemas.DIM_ASSET.names)
+    rewritten = staging.price_view(staged.replaced_by(staged.state().periods.keys() - untouched))
+    ends = curated.span_ends(stored)
+    standing = staged.period().isin(untouched)
+    if untouched and ends.where(~standing).join(rewritten, list(ASSET_DAY), "left_anti").isEmpty():
+        prices = union_all([ends.where(standing), rewritten])
+    else:
+        prices = lake.staged_prices()
+    table.replace(_stamped(curated.current_assets(curated.label_spans(prices)), now), marks)
+
+
+def _catch_up_fact(lake: Lake, spec: TableSpec, now: datetime) -> None:
+    staged, table, marks = lake.table(STG_PRICES), lake.table(spec), _staged_versions(lake)
+    built, sentiment, untouched = table.state(), lake.staged_sentiment(), _untouched_periods(staged, table)
+    if marks.items() <= built.marks.items():
+        return
+    if not untouched or built.unit != staged.state().unit:
+        table.replace(_stamped(_fact_rows(spec, lake.staged_prices(), sentiment), now), marks, staged.state().unit)
+        return
+    periods = (staged.state().periods.keys() | built.periods.keys()) - untouched
+    days = incremental.changed_days(staging.price_view(staged.replaced_by(periods)), table.replaced_by(periods))
+    applied = table.read() if built.marks.get(STG_SENTIMENT.name) != marks[STG_SENTIMENT.name] else table.replaced_by(())
+    with scratch.workspace(lake.spark) as store:
+        touched, revised = store(days), store(incremental.outdated_sentiment(applied, sentiment))
+        affected = store(_stamped(_renewed_rows(table, touched, revised, lake.staged_prices, sentiment), now))
+        _exchange_rows(table, touched, affected, marks)
+
+
+def _fact_rows(spec: TableSpec, prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+    daily = curated.with_daily_figures(prices, sentiment)
+    return features.with_rolling_risk(daily) if spec is ASSET_FEATURES else daily
+
+
+def _renewed_rows(
+    table: Table, days: DataFrame, revised_dates: DataFrame, prices: PricesBetween, sentiment: DataFrame
+) -> DataFrame:
+    """The rows of a fact that the changed keys ``days`` reach, and those on the dates whose sentiment was revised.
+
+    Prices well before the earliest change are read only if some asset has to look back that far.
+    """
+    reach = features.LONG_FRAME_ROWS if table.spec is ASSET_FEATURES else 1
+    look_back = timedelta(days=_USUAL_DAYS_PER_ROW * reach)
+    earliest = days.agg(F.min("date")).first()[0] or date.max
+    horizon = max(earliest, date.min + 2 * look_back) - look_back
+    recent = prices(horizon, None)
+    touched = incremental.touched_assets(days, recent, reach)
+    histories = recent.join(touched, "asset_id")
+    if not touched.where("looks_back").isEmpty():
+        histories = histories.union(prices(None, horizon - timedelta(days=1)).join(touched.where("looks_back"), "asset_id"))
+    reached = _fact_rows(table.spec, incremental.with_reached(histories, reach), sentiment).where("reached")
+    stored = table.replaced_by(table.periods_of(revised_dates))
+    revised = incremental.with_revised_sentiment(stored, sentiment, revised_dates)
+    preferred = top_per_group(union_all([reached, revised]), ASSET_DAY, 1, F.desc_nulls_last("reached"))
+    return preferred.select(table.spec.stored_schema.names)
+
+
+def _exchange_rows(table: Table, days: DataFrame, affected: DataFrame, marks: Marks) -> None:
+    """Take the keys ``days`` out of a fact and upsert ``affected``, rewriting only the periods that these fall in."""
+    keys = days.select(*ASSET_DAY).union(affected.select(*ASSET_DAY))
+    periods = table.periods_of(keys)
+    kept = table.replaced_by(periods).join(keys, list(ASSET_DAY), "left_anti")
+    written = table.replace_periods(periods, kept.union(affected.select(kept.columns)), marks)
+    log.info("%s: %d rows rewritten", table.spec.name, written.row_count)

@@ -64,13 +64,13 @@ def daily_run(lake: Lake, inputs: Inputs, now: datetime, *, enforce: bool = Fals
 def _unless_done(lake: Lake, name: str, tables: Sequence[TableSpec], step: Callable[[], None]) -> None:
     """Run a step unless none of the tables that it reads or writes has changed since it last finished."""
 
-    def state() -> int:
+    def versions() -> int:
         # Versions only ever rise, so their sum changes whenever one of them does.
-        return sum(lake.table(spec).manifest().version for spec in tables)
+        return sum(lake.table(spec).state().version for spec in tables)
 
     progress = lake.table(checks.CHECK_RESULTS)
-    if progress.manifest().marks.get(name) == state():
+    if progress.state().marks.get(name) == versions():
         log.info("%s: up to date", name)
         return
     step()
-    progress.mark({name: state()})
+    progress.mark({name: versions()})

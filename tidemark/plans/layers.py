@@ -1,4 +1,4 @@
-"""Setting up the layers, verifying what they hold and keeping them tidy."""
+"""Setting up the layers, verifying what they hold and finding what they no longer need."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tidemark.schemas import declare
 from tidemark.sources.files import Files
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import CORE_OBJECTS, RAW_PRICES, RAW_SENTIMENT, Lake, is_view
-from tidemark.sources.tables import TableSpec
+from tidemark.sources.tables import PERIOD, VERSION, TableSpec
 
 
 def set_up(lake: Lake) -> None:
@@ -22,15 +22,11 @@ def set_up(lake: Lake) -> None:
 
 
 def import_history(lake: Lake, inputs: Inputs, specs: Sequence[TableSpec] = (RAW_PRICES, RAW_SENTIMENT)) -> None:
-    """Make the inputs' RAW tables part of the lake's, unchanged and only once. Parquet is used in place, not copied."""
+    """Copy the inputs' RAW tables into the lake's, unchanged and only once. The lake does not depend on them later."""
     for spec in specs:
         table, path = lake.table(spec), inputs.path(spec.name)
         source = Files(lake.spark, path).absolute(path)
-        if source in table.manifest().marks:
-            continue
-        if inputs.file_format == "parquet":
-            table.attach(path, {source: 1})
-        else:
+        if source not in table.state().marks:
             table.append(inputs.read(spec.name), {source: 1})
 
 
@@ -58,12 +54,21 @@ def verify(lake: Lake) -> DataFrame:
     return _row_counts(lake, CORE_OBJECTS).select("layer", "table_name", "row_count", status.alias("status"))
 
 
-def compact(lake: Lake) -> DataFrame:
-    """Join the small files that appends leave in RAW, and list the folders that no table uses any more.
+def folders(lake: Lake) -> DataFrame:
+    """Every data folder of every table, and whether it is ``current``.
 
-    Nothing is deleted here, because a running job may still be reading an older version.
+    A plain Parquet reader gets a table's rows from its current folders. The others may be removed once no job is running.
     """
-    for spec in (RAW_PRICES, RAW_SENTIMENT):
-        lake.table(spec).compact()
-    unused = [(spec.name, folder) for spec in lake.objects() for folder in lake.table(spec).unused_folders()]
-    return small_frame(lake.spark, unused, declare(table_name="string", unused_folder="string"))
+    files, found = Files(lake.spark, lake.root), []
+    for spec in lake.objects():
+        path, periods = lake.path(spec.layer, spec.name), lake.table(spec).state().periods
+        current = {f"{VERSION}={version}/{PERIOD}={name}" for name, version in periods.items()}
+        if spec.append_only:
+            found.append((spec.name, path, True))
+        for name in files.names_in(path):
+            if not name.startswith(VERSION):
+                found.append((spec.name, f"{path}/{name}", False))
+            elif not spec.append_only:
+                parts = [f"{name}/{part}" for part in files.names_in(f"{path}/{name}") if part.startswith(PERIOD)]
+                found += [(spec.name, f"{path}/{part}", part in current) for part in parts]
+    return small_frame(lake.spark, found, declare(table_name="string", folder="string", current="boolean"))

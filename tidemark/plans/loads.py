@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas, scratch
 from tidemark.operators import ingest, trades
+from tidemark.operators.frames import union_all
 from tidemark.schemas import declare
 from tidemark.session import run_together
 from tidemark.sources import csv_files, payloads
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import OPS, RAW_PRICES, RAW_SENTIMENT, Lake
-from tidemark.sources.tables import Table, TableSpec, Written
+from tidemark.sources.tables import PERIOD, Log, TableSpec, Written
 
 log = logging.getLogger(__name__)
 
-FAILED_PRICE_ANSWERS = TableSpec(OPS, "failed_price_answers", declare(schemas.PRICE_PAYLOADS, reason="string"))
+FAILED_PRICE_ANSWERS = TableSpec(
+    OPS, "failed_price_answers", declare(schemas.PRICE_PAYLOADS, reason="string"), append_only=True
+)
 FAILED_SENTIMENT_ANSWERS = TableSpec(
-    OPS, "failed_sentiment_answers", declare(schemas.SENTIMENT_PAYLOADS, reason="string")
+    OPS, "failed_sentiment_answers", declare(schemas.SENTIMENT_PAYLOADS, reason="string"), append_only=True
 )
 
+_BAR_VALUES = (*schemas.ASSET_DAY, "open", "high", "low", "close", "_ingested_at", "_batch_id")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -38,18 +43,29 @@ class Load:
     failed: Written
 
 
-def _unseen(rows: DataFrame, table: Table, keys: Sequence[str] = ("fetch_id",)) -> DataFrame:
+def _unseen(rows: DataFrame, table: Log, keys: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """The rows whose ``keys`` the table does not hold. Only the partitions that they fall in are searched."""
-    if not table.partitions():
+    if not table.state().version:
         return rows
-    known = table.read_partitions(table.partitions_of(rows)).select(*keys).distinct()
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(_near(rows, table).select(*keys).distinct(), list(keys), "left_anti")
+
 
+def _near(rows: DataFrame, table: Log) -> DataFrame:
+    """The table's rows in the periods that ``rows`` fall in."""
+    stored = table.read(bookkeeping=True)
+    return stored.where(F.col(PERIOD).isin(table.periods_of(rows))) if table.spec.partitioning else stored
 
-def _unloaded(answers: DataFrame, raw: Table) -> DataFrame:
+
+def _unloaded(answers: DataFrame, raw: Log) -> DataFrame:
     return _unseen(answers.withColumn("_ingested_at", F.col("fetched_at")), raw).drop("_ingested_at")
 
 
+def rows_of_calls(lake: Lake, spec: TableSpec, answers: DataFrame) -> DataFrame:
+    """The rows of a RAW table that came from the given answers, whichever load appended them."""
+    calls = answers.select("fetch_id", F.col("fetched_at").alias("_ingested_at"))
+    return _near(calls, lake.table(spec)).join(calls, "fetch_id", "left_semi")
+
+
 def _failed(answers: DataFrame) -> DataFrame:
     return answers.where(F.isnotnull("reason"))
 
@@ -59,7 +75,7 @@ def _without_good_bodies(answers: DataFrame) -> DataFrame:
     return answers.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
-def _store(raw: Table, rows: DataFrame, quarantine: Table, answers: DataFrame) -> Load:
+def _store(raw: Log, rows: DataFrame, quarantine: Log, answers: DataFrame) -> Load:
     load = Load(
         *run_together(
             raw.spark, lambda: raw.append(rows), lambda: quarantine.append(_unseen(_failed(answers), quarantine))
@@ -87,21 +103,30 @@ def load_prices(lake: Lake, inputs: Inputs) -> Load:
 
 
 def backfill_prices(lake: Lake, inputs: Inputs) -> Load:
-    """Load a year of history, and report the points loaded and the answers failed per asset in ``backfill_report``."""
+    """Load a year of history, and report the points loaded and the answers failed per asset in ``backfill_report``.
+
+    The report covers what RAW and the quarantine hold of the landed calls, whichever attempt put it there.
+    """
     load = load_price_answers(lake, inputs.read_for_parsing("price_payloads"), inputs, ingest.BACKFILL)
-    outcomes = load.appended.rows.select("asset_id", "point_no").unionByName(
-        load.failed.rows.select("asset_id", "reason"), allowMissingColumns=True
-    )
+    landed = inputs.read("price_payloads").where(F.col("job_name") == ingest.BACKFILL.name)
+    failures = lake.read(FAILED_PRICE_ANSWERS).join(landed, "fetch_id", "left_semi").select("asset_id", "reason")
+    outcomes = union_all([rows_of_calls(lake, RAW_PRICES, landed).select("asset_id", "point_no"), failures])
     counts = [F.count("point_no").alias("points"), F.count("reason").alias("failed_answers")]
-    lake.publish(OPS, "backfill_report", outcomes.groupBy("asset_id").agg(*counts))
+    report = lake.publish(OPS, "backfill_report", outcomes.groupBy("asset_id").agg(*counts))
+    total = report.rows.agg(F.zeroifnull(F.sum("points"))).first()[0]
+    log.info("backfill: RAW holds %d points of %d assets", total, report.row_count)
     return load
 
 
 def load_sentiment(lake: Lake, inputs: Inputs, job_name: str | None = None) -> Load:
     """Append the entries of the new sentiment answers of one job, or of all jobs."""
-    raw, landed = lake.table(RAW_SENTIMENT), inputs.read("sentiment_payloads")
-    if job_name is not None:
-        landed = landed.where(F.col("job_name") == job_name)
+    landed = inputs.read("sentiment_payloads")
+    return load_sentiment_answers(lake, landed if job_name is None else landed.where(F.col("job_name") == job_name))
+
+
+def load_sentiment_answers(lake: Lake, landed: DataFrame) -> Load:
+    """Append the entries of the new answers among ``landed``."""
+    raw = lake.table(RAW_SENTIMENT)
     with scratch.temporarily(_without_good_bodies(payloads.parse_sentiment_answers(_unloaded(landed, raw)))) as answers:
         return _store(raw, ingest.raw_sentiment_rows(answers), lake.table(FAILED_SENTIMENT_ANSWERS), answers)
 
@@ -126,10 +151,15 @@ def quarantine_csv_lines(lake: Lake, parsed_lines: DataFrame) -> DataFrame:
 def load_trade_bars(lake: Lake, ticks: DataFrame) -> DataFrame:
     """Append daily bars to RAW as a further price source, and return them.
 
-    A bar that RAW already holds is not added again. One that late trades have changed is a newer delivery.
+    A bar that RAW already holds is not added again. One that late trades have changed is a further delivery. Its stamp
+    may be the same as before, so its batch id carries the number of trades, by which the fuller bar wins staging.
     """
     raw = lake.table(RAW_PRICES)
     bars = scratch.materialize(trades.daily_bars(ticks))
-    new = _unseen(bars.to(schemas.RAW_PRICES), raw, [*schemas.ASSET_DAY, "_source", "_ingested_at", "close"])
+    delivered = bars.withColumn("_batch_id", F.format_string("trades_%015d", "trades")).to(schemas.RAW_PRICES)
+    # The last digits of a sum depend on its order, so volumes are compared in single precision.
+    bar = F.struct(*_BAR_VALUES, F.col("volume").cast("float").alias("volume"))
+    known = _near(delivered, raw).where(F.col("_source") == trades.TRADE_SOURCE).select(bar.alias("known"))
+    new = delivered.join(known, bar == F.col("known"), "left_anti")
     log.info("%s: %d bars appended", raw.spec.name, raw.append(new).row_count)
     return bars

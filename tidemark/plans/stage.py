@@ -6,17 +6,17 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark import schemas, scratch
 from tidemark.functions.times import moment
-from tidemark.operators import deliveries, incremental, staging
+from tidemark.operators import deliveries, incremental, staging, trades
 from tidemark.quality import lineage
 from tidemark.schemas import declare
 from tidemark.session import run_together
-from tidemark.sources.lake import OPS, RAW_PRICES, RAW_SENTIMENT, STG_PRICES, STG_SENTIMENT, Lake
-from tidemark.sources.tables import Marks, TableSpec, Written
+from tidemark.sources.lake import OPS, RAW_PRICES, RAW_SENTIMENT, STG_PRICES, STG_SENTIMENT, STG_TRADES, Lake
+from tidemark.sources.tables import Marks, Table, TableSpec, Written
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,9 @@ Staging = Callable[[DataFrame], DataFrame]
 _STAGED_THROUGH = "raw_version"
 
 REJECTED_PRICES = TableSpec(OPS, "rejected_prices", declare(schemas.RAW_PRICES, reason="string"))
+REJECTED_TRADES = TableSpec(
+    OPS, "rejected_trades", declare(schemas.TRADE_TICKS, reference_price="double", status="string")
+)
 # The changes each rollback made. The table's marks name the withdrawn batches.
 ROLLBACKS = TableSpec(
     OPS,
@@ -34,11 +37,13 @@ ROLLBACKS = TableSpec(
         asset_id="string", date="date", action="string", old_close="double", new_close="double", new_batch_id="string"
     ),
     bookkeeping=declare(withdrawn_batch_id="string"),
+    append_only=True,
 )
 
 
-def _without_withdrawn(lake: Lake, raw_prices: DataFrame) -> DataFrame:
-    return deliveries.without_batches(raw_prices, lake.table(ROLLBACKS).manifest().marks)
+def without_withdrawn(lake: Lake, raw_prices: DataFrame) -> DataFrame:
+    """The deliveries of all batches that were not rolled back."""
+    return deliveries.without_batches(raw_prices, lake.table(ROLLBACKS).state().marks)
 
 
 def replace_staged(lake: Lake, spec: TableSpec, rows: DataFrame, now: datetime, marks: Marks | None = None) -> Written:
@@ -47,17 +52,19 @@ def replace_staged(lake: Lake, spec: TableSpec, rows: DataFrame, now: datetime,
 
 
 def _refresh(lake: Lake, source: TableSpec, target: TableSpec, stage: Staging, now: datetime) -> Written:
-    marks = {_STAGED_THROUGH: lake.table(source).manifest().version}
-    raw = lake.read(source)
-    count, written = run_together(lake.spark, raw.count, lambda: replace_staged(lake, target, stage(raw), now, marks))
-    log.info("%s: %d raw rows staged as %d", target.name, count, written.row_count)
+    marks, counter = {_STAGED_THROUGH: lake.table(source).state().version}, Observation()
+    raw = lake.read(source).observe(counter, F.count("*").alias("rows"))
+    written = replace_staged(lake, target, stage(raw), now, marks)
+    # When nothing comes out, Spark may have dropped the counter along with the rest of the plan.
+    raw_rows = counter.get["rows"] if written.row_count else lake.read(source).count()
+    log.info("%s: %d raw rows staged as %d", target.name, raw_rows, written.row_count)
     return written
 
 
 def refresh_prices(lake: Lake, now: datetime, *, clean: bool = True) -> Written:
     """Rebuild staged prices from all of RAW. Without ``clean`` the latest delivery is taken as it is."""
     stage = staging.stage_prices if clean else staging.stage_prices_as_delivered
-    return _refresh(lake, RAW_PRICES, STG_PRICES, lambda raw: stage(_without_withdrawn(lake, raw)), now)
+    return _refresh(lake, RAW_PRICES, STG_PRICES, lambda raw: stage(without_withdrawn(lake, raw)), now)
 
 
 def refresh_sentiment(lake: Lake, now: datetime, *, clean: bool = True) -> Written:
@@ -73,6 +80,18 @@ def refresh_both(lake: Lake, now: datetime, *, clean: bool = True) -> None:
     )
 
 
+def refresh_trades(lake: Lake, ticks: DataFrame) -> DataFrame:
+    """Rebuild the staged trades and their quarantine from the feed, and return every trade with its ``status``."""
+    screened, usable = scratch.materialize(trades.screened(ticks)), F.col("status") == trades.OK
+    staged, rejected = run_together(
+        lake.spark,
+        lambda: lake.table(STG_TRADES).replace(screened.where(usable)),
+        lambda: lake.table(REJECTED_TRADES).replace(screened.where(~usable)),
+    )
+    log.info("%s: %d trades staged, %d in quarantine", STG_TRADES.name, staged.row_count, rejected.row_count)
+    return screened
+
+
 def audit(lake: Lake) -> DataFrame:
     """Put the RAW price rows that staging rejects in quarantine, and count the outcomes of all."""
     raw = lake.read(RAW_PRICES)
@@ -80,24 +99,56 @@ def audit(lake: Lake) -> DataFrame:
     return lineage.outcome_counts(raw)
 
 
-def _merge(lake: Lake, raw: DataFrame, months: Collection[str], now: datetime, marks: Marks | None = None) -> Written:
+def lay_out_by_day(lake: Lake) -> None:
+    """Partition staged prices by day from now on, so that frequent small merges rewrite days instead of months."""
     table = lake.table(STG_PRICES)
-    offered = staging.candidates(_without_withdrawn(lake, raw)).withColumn("_processed_at", moment(now))
-    competing = table.read_partitions(months).union(offered.select(STG_PRICES.stored_schema.names))
-    merged = staging.winners(competing, (*staging.PRICE_PRECEDENCE, "_processed_at"))
-    return table.replace_partitions(months, merged, marks)
+    if (state := table.state()).unit != "day":
+        table.replace(table.read(bookkeeping=True), state.marks, unit="day")
+
+
+def _offered(lake: Lake, raw: DataFrame, now: datetime) -> DataFrame:
+    candidates = staging.candidates(without_withdrawn(lake, raw))
+    return candidates.withColumn("_processed_at", moment(now)).select(STG_PRICES.stored_schema.names)
+
+
+def _merge(table: Table, offered: DataFrame, periods: Collection[str], marks: Marks | None) -> Written:
+    merged = staging.winners(table.replaced_by(periods).union(offered), (*staging.PRICE_PRECEDENCE, "_processed_at"))
+    return table.replace_periods(periods, merged, marks)
+
 
+def merge_prices(lake: Lake, raw: DataFrame, now: datetime, marks: Marks | None = None) -> Written:
+    """Let deliveries compete with the stored rows. Only the periods in which one of them prevails are rewritten."""
+    table, offered = lake.table(STG_PRICES), _offered(lake, raw, now)
+    if not table.state().periods:
+        return _merge(table, offered, (), marks)
+    with scratch.temporarily(staging.prevailing(offered, table.replaced_by(table.periods_of(offered)))) as prevailing:
+        return _merge(table, prevailing, table.periods_of(prevailing), marks)
 
-def merge_prices(lake: Lake, raw: DataFrame, now: datetime) -> Written:
-    """Let deliveries compete with the stored rows. Only the months that they bring valid prices for are rewritten."""
-    return _merge(lake, raw, lake.table(STG_PRICES).partitions_of(raw.where(staging.is_valid_price())), now)
 
+def catch_up(lake: Lake, now: datetime) -> None:
+    """Bring both staged tables up to RAW in one step each, reading only the prices that RAW has gained."""
 
-def _months_by_load(raw: DataFrame) -> dict[str, list[str]]:
-    """For each monthly load, the staged partitions that it brings valid prices for."""
+    def behind(source: TableSpec, target: TableSpec) -> tuple[int, int]:
+        return lake.table(target).state().marks.get(_STAGED_THROUGH, 0), lake.table(source).state().version
+
+    def prices() -> None:
+        done, latest = behind(RAW_PRICES, STG_PRICES)
+        if done < latest:
+            merge_prices(lake, lake.table(RAW_PRICES).added(done, latest), now, {_STAGED_THROUGH: latest})
+
+    def sentiment() -> None:
+        done, latest = behind(RAW_SENTIMENT, STG_SENTIMENT)
+        if done < latest:
+            refresh_sentiment(lake, now)
+
+    run_together(lake.spark, prices, sentiment)
+
+
+def _periods_by_load(raw: DataFrame, staged: Table) -> dict[str, list[str]]:
+    """For each monthly load, the staged periods that it brings valid prices for."""
     days = raw.select(deliveries.ingest_date(), F.when(staging.is_valid_price(), F.col("date")).alias("date"))
     loads = days.distinct().groupBy(deliveries.load_name("ingest_date"))
-    return dict(loads.agg(F.collect_set(STG_PRICES.partition_name())).collect())
+    return dict(loads.agg(F.collect_set(staged.period())).collect())
 
 
 def merge_pending_loads(lake: Lake, now: datetime) -> list[str]:
@@ -106,35 +157,41 @@ def merge_pending_loads(lake: Lake, now: datetime) -> list[str]:
     A load is recorded as done in the same step as its rows, so a stopped run resumes with the first unfinished one.
     """
     source, staged = lake.table(RAW_PRICES), lake.table(STG_PRICES)
-    version, done = source.manifest().version, staged.manifest().marks
-    raw = source.read_added(done.get(_STAGED_THROUGH, 0), version)
-    loads = _months_by_load(raw)
+    version, done = source.state().version, staged.state().marks
+    raw = source.added(done.get(_STAGED_THROUGH, 0), version)
+    loads = _periods_by_load(raw, staged)
     pending = [load for load in loads if done.get(load) != version]
     pending.sort(key=lambda load: (load != deliveries.UNSTAMPED_LOAD, load))
     for load in pending:
-        written = _merge(lake, deliveries.of_load(raw, load), loads[load], now, {load: version})
+        written = _merge(staged, _offered(lake, deliveries.of_load(raw, load), now), loads[load], {load: version})
         log.info("load %s merged: %d staged rows rewritten", load, written.row_count)
     if pending:
         staged.mark({_STAGED_THROUGH: version})
     return pending
 
 
-def roll_back_batch(lake: Lake, batch_id: str, now: datetime) -> DataFrame:
-    """Replace a batch's staged rows by the next best delivery of each day, or remove them, and return the changes.
+def roll_back_batches(lake: Lake, batch_ids: Collection[str], now: datetime) -> DataFrame:
+    """Replace the batches' staged rows by the next best delivery of each day, or remove them, and return the changes.
 
-    RAW stays as it is. The batch is recorded as withdrawn first, so no later refresh, merge or rollback brings it back.
+    RAW stays as it is. A batch is recorded as withdrawn first, so no later refresh, merge or rollback brings it back.
     """
     table, rollbacks = lake.table(STG_PRICES), lake.table(ROLLBACKS)
-    faulty = table.read().where(F.col("_batch_id") == batch_id).select(*schemas.ASSET_DAY, "close")
-    remaining = deliveries.without_batches(_without_withdrawn(lake, lake.read(RAW_PRICES)), [batch_id])
+    faulty = table.read().where(F.col("_batch_id").isin(*batch_ids)).select(*schemas.ASSET_DAY, "close", "_batch_id")
+    remaining = deliveries.without_batches(without_withdrawn(lake, lake.read(RAW_PRICES)), batch_ids)
     with (
         scratch.temporarily(faulty) as withdrawn,
         scratch.temporarily(incremental.replacements(withdrawn, remaining)) as restored,
     ):
-        if batch_id not in rollbacks.manifest().marks:
-            changes = incremental.rollback_changes(withdrawn, restored)
-            rollbacks.append(changes.withColumn("withdrawn_batch_id", F.lit(batch_id)), {batch_id: 1})
-        months = table.partitions_of(withdrawn)
-        kept = deliveries.without_batches(table.read_partitions(months), [batch_id])
-        table.replace_partitions(months, kept.unionByName(restored.withColumn("_processed_at", moment(now))))
-    return rollbacks.read(bookkeeping=True).where(F.col("withdrawn_batch_id") == batch_id).drop("withdrawn_batch_id")
+        if unrecorded := set(batch_ids) - rollbacks.state().marks.keys():
+            changes = incremental.rollback_changes(withdrawn.where(F.col("_batch_id").isin(unrecorded)), restored)
+            rollbacks.append(changes, dict.fromkeys(unrecorded, 1))
+        if periods := table.periods_of(withdrawn):
+            kept = deliveries.without_batches(table.replaced_by(periods), batch_ids)
+            table.replace_periods(periods, kept.unionByName(restored.withColumn("_processed_at", moment(now))))
+    changes = rollbacks.read(bookkeeping=True).select(ROLLBACKS.stored_schema.names)
+    return changes.where(F.col("withdrawn_batch_id").isin(*batch_ids))
+
+
+def roll_back_batch(lake: Lake, batch_id: str, now: datetime) -> DataFrame:
+    """``roll_back_batches`` for one batch."""
+    return roll_back_batches(lake, [batch_id], now).drop("withdrawn_batch_id")

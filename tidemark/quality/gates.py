@@ -46,10 +46,14 @@ def _gate(name: str, rows: DataFrame, measure: Column, acceptable: Callable[[Col
     )
 
 
+def nulls_among(raw: DataFrame, table_name: str) -> DataFrame:
+    """How many of the rows lack a critical value."""
+    return _gate("raw_nulls", raw.where(lacks_critical_value(table_name)), F.count("*"), lambda rows: rows == 0)
+
+
 def null_gate(raw: DataFrame, table_name: str, now: datetime, window: timedelta) -> DataFrame:
     """How many recently loaded rows lack a critical value."""
-    recent = deliveries.since(raw, now - window)
-    return _gate("raw_nulls", recent.where(lacks_critical_value(table_name)), F.count("*"), lambda rows: rows == 0)
+    return nulls_among(deliveries.since(raw, now - window), table_name)
 
 
 def duplicate_gate(staged_prices: DataFrame) -> DataFrame:

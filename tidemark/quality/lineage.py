@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.market import simple_return
 from tidemark.operators import deliveries, staging
-from tidemark.operators.skew import with_group_totals
+from tidemark.operators.dedup import best_per_key
+from tidemark.operators.ranking import exact_medians, with_neighbours
+from tidemark.operators.skew import join_spread, with_group_totals
 from tidemark.schemas import ASSET_DAY
 
 KEPT, SUPERSEDED = "KEPT", "SUPERSEDED"
@@ -101,6 +103,36 @@ def batch_shifts(raw: DataFrame, tolerance: float = 0.02, min_days: int = 10, mi
     )
 
 
+def restatement_ratios(raw: DataFrame) -> DataFrame:
+    """Per batch, asset and day the ``ratio`` of its close to that of the batch it displaced."""
+    traceable = staging.valid_prices(raw).where(F.isnotnull("_batch_id") & F.isnotnull("_ingested_at"))
+    offers = best_per_key(traceable, [*ASSET_DAY, "_batch_id"], ["_ingested_at", "close"])
+
+    def ratio(window: WindowSpec) -> dict[str, Column]:
+        return {"ratio": F.col("close") / F.lag("close").over(window)}
+
+    compared = with_neighbours(offers, ASSET_DAY, staging.price_precedence(through="_batch_id"), 1, ratio)
+    return compared.where(F.isnotnull("ratio")).select("_batch_id", *ASSET_DAY, "ratio")
+
+
+def batch_verdicts(
+    ratios: DataFrame,
+    min_ratios: int = 10,
+    usual: tuple[float, float] = (0.95, 1.05),
+    spread: float = 0.01,
+    min_share: float = 0.8,
+) -> DataFrame:
+    """Per batch of ``restatement_ratios`` the number of ``ratios``, their median ``shift``, and whether it is ``faulty``.
+
+    It is if the median lies outside the ``usual`` range and ``min_share`` of the ratios lie within ``spread`` of it.
+    """
+    medians = exact_medians(ratios, "_batch_id", "ratio").toDF("_batch_id", "ratios", "shift")
+    alike = F.count_if(F.abs(F.col("ratio") - F.col("shift")) <= spread * F.col("shift")) / F.count("*")
+    batches = join_spread(ratios, medians, ["_batch_id"], ASSET_DAY).groupBy(*medians.columns).agg(alike.alias("alike_share"))
+    faulty = (F.col("ratios") >= min_ratios) & ~F.col("shift").between(*usual) & (F.col("alike_share") >= min_share)
+    return batches.withColumn("faulty", faulty)
+
+
 def staging_differences(cleaned: DataFrame, manual: DataFrame) -> DataFrame:
     """The keys that only one staging path has, and those for which the two chose different closes."""
     cleaned_close, manual_close = F.col("cleaned_close"), F.col("manual_close")

@@ -1,25 +1,24 @@
 """Declarative tests of the staged and curated models.
 
-A test names what must not exist. The row tests of one model share a single scan, and every test runs whatever the
-others find.
+A test names what must not exist. All tests of one model share a single scan, and every test runs whatever the others
+find.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import chain
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.market import REGIMES, SENTIMENT_LABELS, SENTIMENT_RANGE
-from tidemark.operators.dedup import repeated_keys
+from tidemark.operators.frames import union_all
 from tidemark.quality import rules
 
 Models = Mapping[str, DataFrame]
@@ -38,12 +37,35 @@ class RowTest:
 
 
 @dataclass(frozen=True)
-class QueryTest:
-    """Fails once for every row that ``offenders`` finds, or as often as the row's ``weight`` column says."""
+class ValueTest:
+    """Fails once for every distinct value, other than null, that ``offending`` takes in ``model``."""
 
     name: str
-    offenders: Callable[[Models], DataFrame]
-    weight: str | None = None
+    model: str
+    offending: Column
+
+
+@dataclass(frozen=True)
+class KeyTest:
+    """Fails once for every ``key`` that several rows of ``model`` have. A model has one key at most."""
+
+    name: str
+    model: str
+    key: tuple[str, ...]
+    nulls_count: bool = True
+
+
+@dataclass(frozen=True)
+class ParentTest:
+    """Fails once for every row of ``model`` whose ``column``, unless null, is in no row of ``parent``."""
+
+    name: str
+    model: str
+    column: str
+    parent: str
+
+
+Test = RowTest | ValueTest | KeyTest | ParentTest
 
 
 def not_null(model: str, *columns: str) -> list[RowTest]:
@@ -51,31 +73,22 @@ def not_null(model: str, *columns: str) -> list[RowTest]:
     return [RowTest(f"not_null:{model}.{column}", model, F.isnull(column)) for column in columns]
 
 
-def unique(model: str, column: str) -> QueryTest:
+def unique(model: str, column: str) -> KeyTest:
     """Counts the values that occur repeatedly. Nulls are left to ``not_null``."""
-    return QueryTest(
-        f"unique:{model}.{column}", lambda models: repeated_keys(models[model].where(F.isnotnull(column)), [column])
-    )
+    return KeyTest(f"unique:{model}.{column}", model, (column,), nulls_count=False)
 
 
-def accepted_values(model: str, column: str, values: Sequence[str]) -> QueryTest:
+def accepted_values(model: str, column: str, values: Sequence[str]) -> ValueTest:
     """Counts the distinct other values. Nulls are left to ``not_null``."""
-    return QueryTest(
-        f"accepted_values:{model}.{column}",
-        lambda models: models[model].where(~F.col(column).isin(*values)).select(column).distinct(),
-    )
+    return ValueTest(f"accepted_values:{model}.{column}", model, F.when(~F.col(column).isin(*values), F.col(column)))
 
 
-def relationships(model: str, column: str, parent: str) -> QueryTest:
+def relationships(model: str, column: str, parent: str) -> ParentTest:
     """Counts the rows whose value is missing from the same column of ``parent``."""
-    return QueryTest(
-        f"relationships:{model}.{column}",
-        lambda models: rules.orphans(models[model], models[parent], column),
-        weight="orphan_rows",
-    )
+    return ParentTest(f"relationships:{model}.{column}", model, column, parent)
 
 
-def standard_suite(today: date) -> list[RowTest | QueryTest]:
+def standard_suite(today: date) -> list[Test]:
     """What the staged tables, their views, the dimension, the fact and the mart promise their readers."""
     return [
         *not_null("stg_prices", "asset_id", "date"),
@@ -90,26 +103,54 @@ def standard_suite(today: date) -> list[RowTest | QueryTest]:
         unique("dim_asset", "asset_id"),
         *not_null(FACT, "asset_id", "date", "close"),
         relationships(FACT, "asset_id", "dim_asset"),
-        QueryTest("fact_unique_key", lambda models: repeated_keys(models[FACT], schemas.ASSET_DAY)),
+        KeyTest("fact_unique_key", FACT, schemas.ASSET_DAY),
         RowTest("prices_non_negative", FACT, reduce(or_, rules.amount_rules().values())),
-        QueryTest("no_future_dates", lambda models: rules.future_rows({m: models[m] for m in DATED_MODELS}, today)),
+        *(RowTest("no_future_dates", model, F.col("date") > today) for model in DATED_MODELS),
         accepted_values("mart_volatility", "volatility_regime", REGIMES),
     ]
 
 
-def _count_broken(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
-    offenders = rows.where(reduce(or_, [test.is_broken for test in tests]))
-    counts = chain(*[(F.lit(test.name), F.count_if(test.is_broken)) for test in tests])
-    return offenders.agg(F.create_map(*counts).alias("counts")).select(F.explode("counts"))
-
-
-def failure_reports(models: Models, tests: Sequence[RowTest | QueryTest]) -> list[DataFrame]:
-    """Reports that together hold ``test_name``, ``failures`` and ``passed`` for each test."""
-    counts, row_tests = [], defaultdict(list)
+def failure_report(models: Models, tests: Sequence[Test]) -> DataFrame:
+    """``test_name``, ``failures`` and ``passed`` for each test. Tests of several models that share a name add up."""
+    by_model = defaultdict(list)
     for test in tests:
-        if isinstance(test, RowTest):
-            row_tests[test.model].append(test)
-        else:
-            counts.append(test.offenders(models).agg(F.lit(test.name), F.zeroifnull(F.sum(test.weight or F.lit(1)))))
-    counts += [_count_broken(models[model], own_tests) for model, own_tests in row_tests.items()]
-    return [count.toDF("test_name", "failures").withColumn("passed", F.col("failures") == 0) for count in counts]
+        by_model[test.model].append(test)
+    counts = union_all(_failures(models, model, own) for model, own in by_model.items())
+    totals = counts.groupBy("test_name").agg(F.zeroifnull(F.sum("failures")).alias("failures"))
+    return totals.withColumn("passed", F.col("failures") == 0)
+
+
+def _failures(models: Models, model: str, tests: Sequence[Test]) -> DataFrame:
+    """One model's rows are counted by key, the counts are rolled up to the columns that have parents, and then to one."""
+    named = {f"test_{number}": test for number, test in enumerate(tests)}
+
+    def of(kind: type) -> dict[str, Test]:
+        return {name: test for name, test in named.items() if isinstance(test, kind)}
+
+    if len({test.key for test in of(KeyTest).values()}) > 1:
+        raise ValueError(f"{model} is tested for more than one key")
+    key = {column for test in of(KeyTest).values() for column in test.key}
+    coarse = {*of(ValueTest), *(test.column for test in of(ParentTest).values())}
+    rows = models[model]
+    if len(of(RowTest)) == len(tests):
+        # Only broken rows matter then, and the scan can skip clean row groups by their statistics.
+        rows = rows.where(reduce(or_, [test.is_broken for test in tests]))
+    counts = (
+        rows.withColumns({name: test.offending for name, test in of(ValueTest).items()})
+        .groupBy(*sorted(key | coarse))
+        .agg(F.count("*").alias("rows"), *[F.count_if(test.is_broken).alias(name) for name, test in of(RowTest).items()])
+    )
+    for name, test in of(KeyTest).items():
+        filled = reduce(and_, map(F.isnotnull, test.key)) | F.lit(test.nulls_count)
+        counts = counts.withColumn(name, (filled & (F.col("rows") > 1)).cast("bigint"))
+    if of(ParentTest):
+        counts = counts.groupBy(*sorted(coarse)).agg(*[F.sum(n).alias(n) for n in ("rows", *of(RowTest), *of(KeyTest))])
+    for name, test in of(ParentTest).items():
+        known = models[test.parent].select(F.col(test.column).alias(name)).distinct()
+        orphans = F.when(F.isnull(name) & F.isnotnull(test.column), F.col("rows"))
+        counts = counts.join(known, F.col(test.column) == F.col(name), "left").withColumn(name, orphans)
+    totals = [
+        F.struct(F.lit(test.name), (F.count_distinct if isinstance(test, ValueTest) else F.sum)(name))
+        for name, test in named.items()
+    ]
+    return counts.agg(F.array(*totals).alias("totals")).select(F.inline("totals")).toDF("test_name", "failures")

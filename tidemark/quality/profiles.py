@@ -21,6 +21,7 @@ RAW_KEYS = {"raw_prices": schemas.ASSET_DAY, "raw_sentiment": ("date",)}
 _SKETCH_BITS = 14
 # With this many counters, a frequent-items sketch is off by less than 0.05 % of all rows.
 _TRACKED_ITEMS = 10_000
+_SKETCH_GROUPS = 1000
 
 
 def null_counts(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,11 +79,20 @@ def delivered_keys(raw_prices: DataFrame) -> DataFrame:
 
 
 def heavy_assets(raw_prices: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """The assets estimated to hold more than ``min_share`` of all rows. Each task forwards one sketch of fixed size."""
+    """The assets estimated to hold more than ``min_share`` of all rows.
+
+    Each task forwards one sketch of fixed size. These are merged in two levels, so no task has to take them all.
+    """
     ids = raw_prices.where(F.isnotnull("asset_id")).select(asset_key(F.col("asset_id")).alias("asset_id"))
-    frequent = F.call_function("approx_top_k", F.col("asset_id"), F.lit(_TRACKED_ITEMS), F.lit(_TRACKED_ITEMS))
+    size = F.lit(_TRACKED_ITEMS)
+    groups = ids.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("asset_id"), size)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     return (
-        ids.agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        groups.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark cannot combine an empty set of sketches, and with a grouping it never has to.
+        .groupBy(F.lit("all"))
+        .agg(F.call_function("approx_top_k_estimate", merged, size).alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("asset_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > min_share * F.col("total_rows"))
     )

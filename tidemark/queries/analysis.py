@@ -21,6 +21,11 @@ def regime_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return regimes.transitions(MarketData(spark, folder).risk())
 
 
+def regime_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether leaving the market in HIGH and EXTREME regimes would have paid for each asset, against holding it."""
+    return regimes.backtest(MarketData(spark, folder).risk())
+
+
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of daily returns per month and regime: a market-wide value-at-risk table."""
     return regimes.return_quantiles(MarketData(spark, folder).risk())

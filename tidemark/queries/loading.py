@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.functions.times import utc_now
+from tidemark.operators import deliveries
+from tidemark.operators.frames import tagged, union_all
 from tidemark.plans import checks, csv_run, daily, layers, loads, manual
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
@@ -80,7 +82,7 @@ def ticks_to_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run(spark: SparkSession, folder: str, now: datetime = defaults.NEXT_RUN, enforce: bool = False) -> DataFrame:
     """Run the whole scheduled flow on top of the RAW history, and return the mart."""
     data = MarketData(spark, folder)
-    lake = data.new_lake(RAW_PRICES, RAW_SENTIMENT)
+    lake = data.loaded_lake()
     daily.daily_run(lake, data, now, enforce=enforce)
     return lake.read(MART_VOLATILITY)
 
@@ -88,7 +90,7 @@ def daily_run(spark: SparkSession, folder: str, now: datetime = defaults.NEXT_RU
 def manual_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the one-shot load on top of the RAW history, and return the wide fact."""
     data = MarketData(spark, folder)
-    lake = data.new_lake(RAW_PRICES, RAW_SENTIMENT)
+    lake = data.loaded_lake()
     manual.manual_load(lake, data, utc_now())
     return lake.read(ASSET_FEATURES)
 
@@ -105,3 +107,18 @@ def csv_batch_run(spark: SparkSession, folder: str) -> DataFrame:
         lambda: csv_files.write_csv(data.raw_sentiment(), sentiment_csv),
     )
     return csv_run.csv_run(lake, prices_csv, sentiment_csv, files, utc_now()).fact
+
+
+def export_raw_csv(spark: SparkSession, folder: str, first_export: datetime = defaults.LAST_MERGE) -> DataFrame:
+    """Export RAW as it stood at ``first_export``, export all of it to the same place, and read the files back."""
+    data = MarketData(spark, folder)
+    lake = data.new_lake()
+    files = lake.new_folder("_exports", "raw")
+    for part in (deliveries.before, deliveries.since):
+        data.load_into(lake, lambda raw: part(raw, first_export))
+        csv_run.export_raw(lake, files)
+    exported = union_all(
+        tagged(csv_files.read_csv(spark, f"{files}/{spec.name}", spec.schema), table_name=spec.name)
+        for spec in (RAW_PRICES, RAW_SENTIMENT)
+    )
+    return exported.select(sorted(exported.columns, key=lambda name: name.startswith("_")))

@@ -2,16 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark import scratch
 from tidemark.operators import curated, features, staging
 from tidemark.plans import curate, layers, stage
+from tidemark.session import run_together
 from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import RAW_PRICES, RAW_SENTIMENT, Lake
-from tidemark.sources.tables import TableSpec
+from tidemark.sources.lake import RAW, RAW_PRICES, RAW_SENTIMENT, Lake
+from tidemark.sources.tables import PERIOD, VERSION, Log, Marks, State, Table, TableSpec, Written
+
+
+class _InputLog(Log):
+    """An input table read in place as the only version of a RAW table."""
+
+    def __init__(self, inputs: Inputs, spec: TableSpec) -> None:
+        super().__init__(inputs.spark, inputs.path(spec.name), spec, on_change=lambda: None)
+        self._inputs = inputs
+
+    def state(self) -> State:
+        return State(version=1, append_only=True)
+
+    def read(self, *, bookkeeping: bool = False) -> DataFrame:
+        return self._current() if bookkeeping else self._inputs.read(self.spec.name)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._inputs.stream(self.spec.name, files_per_batch)
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+        raise PermissionError(f"{self.path} is an input and is only read")
+
+    def _current(self) -> DataFrame:
+        return self.read().withColumns({VERSION: F.lit(1), PERIOD: self.period()})
+
+
+@dataclass(frozen=True)
+class _LakeOverInputs(Lake):
+    folder: str
+    file_format: str
+
+    def table(self, spec: TableSpec) -> Table | Log:
+        inputs = Inputs(self.spark, self.folder, self.file_format)
+        return _InputLog(inputs, spec) if spec.layer == RAW else super().table(spec)
 
 
 class MarketData(Inputs):
@@ -50,15 +87,31 @@ class MarketData(Inputs):
     def mart(self, first: date | None = None, last: date | None = None) -> DataFrame:
         return curated.volatility_mart(self.prices(), self.sentiment(), first, last)
 
-    def new_lake(self, *history: TableSpec) -> Lake:
-        """An empty lake in the shared folder, but for the RAW tables in ``history``, which start as the inputs'."""
-        lake = Lake(self.spark, scratch.new_folder(self.spark, "lake"))
-        layers.import_history(lake, self, history)
+    def new_lake(self) -> Lake:
+        """An empty lake in the shared folder."""
+        return Lake(self.spark, scratch.new_folder(self.spark, "lake"))
+
+    def loaded_lake(self) -> Lake:
+        """A new lake into which the inputs' RAW tables have been copied, for jobs that add to them."""
+        lake = self.new_lake()
+        layers.import_history(lake, self)
         return lake
 
+    def load_into(self, lake: Lake, part: Callable[[DataFrame], DataFrame]) -> None:
+        """Append a ``part`` of both RAW inputs to the lake, as one of the loads that brought them."""
+
+        def append(spec: TableSpec) -> None:
+            lake.table(spec).append(part(self.read(spec.name)))
+
+        run_together(self.spark, lambda: append(RAW_PRICES), lambda: append(RAW_SENTIMENT))
+
+    def lake_over_inputs(self) -> Lake:
+        """A new lake that reads the inputs' RAW tables where they lie, for jobs that only read them."""
+        return _LakeOverInputs(self.spark, scratch.new_folder(self.spark, "lake"), self.folder, self.file_format)
+
     def built_lake(self, now: datetime, *, per_label: bool = False) -> Lake:
-        """A new lake whose staged and curated layers have been built from the inputs' RAW tables."""
-        lake = self.new_lake(RAW_PRICES, RAW_SENTIMENT)
+        """A lake over the inputs whose staged and curated layers have been built."""
+        lake = self.lake_over_inputs()
         stage.refresh_both(lake, now)
         curate.build_models(lake, now, per_label=per_label)
         return lake

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas, scratch
 from tidemark.analytics import intraday
-from tidemark.functions.times import utc_now
+from tidemark.functions.times import utc_now, within_dates
 from tidemark.operators import calendar, curated, deliveries, staging
-from tidemark.plans import checks, curate, layers, stage
+from tidemark.operators.frames import tagged, union_all
+from tidemark.plans import checks, curate, layers, publish, stage
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
 from tidemark.session import run_together
-from tidemark.sources.lake import DIM_ASSET, FACT_MARKET_DAILY, MART_VOLATILITY, RAW_PRICES, RAW_SENTIMENT
+from tidemark.sources.lake import DIM_ASSET, FACT_MARKET_DAILY, MART_VOLATILITY
 
 
 def _staged_before(data: MarketData, time: datetime) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +47,7 @@ def fact_market_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def compute_features(spark: SparkSession, folder: str) -> DataFrame:
     """Stage both feeds and rebuild the wide fact: returns, range, volatility, drawdown, regime and sentiment."""
-    lake = MarketData(spark, folder).new_lake(RAW_PRICES, RAW_SENTIMENT)
+    lake = MarketData(spark, folder).lake_over_inputs()
     stage.refresh_both(lake, utc_now())
     return curate.build_features(lake, lake.staged_prices(), lake.staged_sentiment()).rows
 
@@ -101,9 +103,30 @@ def incremental_features(
 ) -> DataFrame:
     """Bring the wide fact of ``last_build`` up to date, and return only the rows that had to be written anew."""
     data = MarketData(spark, folder)
-    lake = data.new_lake(RAW_PRICES, RAW_SENTIMENT)
+    lake = data.lake_over_inputs()
     curate.build_features(lake, *_staged_before(data, last_build))
-    return curate.refresh_features(lake, data.prices(through="low"), data.sentiment(), last_build)
+    prices = data.prices(through="low")
+    return curate.refresh_features(lake, lambda *days: prices.where(within_dates(*days)), data.sentiment(), last_build)
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the feature history: what was known of each asset every morning, beside what it later became."""
+    return curate.build_feature_history(MarketData(spark, folder).lake_over_inputs()).rows
+
+
+def publish_tables(spark: SparkSession, folder: str, last_merge: datetime = defaults.LAST_MERGE) -> DataFrame:
+    """Publish the tables as of ``last_merge`` and again after merging the rest, and total what readers see each time."""
+    data = MarketData(spark, folder)
+    lake, location = data.new_lake(), scratch.new_folder(spark, "published")
+    publication = publish.Publication(location, database=f"published_{uuid.uuid4().hex}")
+    totals = []
+    for run, part in enumerate((deliveries.before, deliveries.since), 1):
+        data.load_into(lake, lambda raw: part(raw, last_merge))
+        stage.catch_up(lake, utc_now())
+        curate.catch_up(lake, utc_now())
+        publish.publish(lake, publication)
+        totals.append(scratch.materialize(tagged(publish.control_totals(spark, publication), run=run)))
+    return union_all(totals)
 
 
 def liquidity_mart(spark: SparkSession, folder: str) -> DataFrame:

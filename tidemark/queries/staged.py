@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.functions.market import finite_or_null
 from tidemark.functions.times import utc_now
 from tidemark.operators import deliveries, staging
-from tidemark.plans import stage
+from tidemark.plans import curate, recovery, stage
 from tidemark.quality import lineage
 from tidemark.queries import defaults
 from tidemark.queries.market_data import MarketData
-from tidemark.sources.lake import RAW_PRICES, RAW_SENTIMENT, STG_PRICES
+from tidemark.sources.lake import ASSET_FEATURES, STG_PRICES
 
 
 def stage_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh staged prices: normalise RAW, drop invalid rows, and keep the latest delivery per asset and day."""
-    lake = MarketData(spark, folder).new_lake(RAW_PRICES)
+    lake = MarketData(spark, folder).lake_over_inputs()
     return staging.price_view(stage.refresh_prices(lake, utc_now()).rows)
 
 
 def stage_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh staged sentiment: the latest valid index value per day."""
-    lake = MarketData(spark, folder).new_lake(RAW_SENTIMENT)
+    lake = MarketData(spark, folder).lake_over_inputs()
     return staging.sentiment_view(stage.refresh_sentiment(lake, utc_now()).rows)
 
 
@@ -40,7 +42,7 @@ def reconcile_staging_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_stage_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Build staged prices by merging one monthly load after another, and show each row's first and winning load."""
-    lake = MarketData(spark, folder).new_lake(RAW_PRICES)
+    lake = MarketData(spark, folder).lake_over_inputs()
     stage.merge_pending_loads(lake, utc_now())
     staged = lake.table(STG_PRICES).read(bookkeeping=True)
     return staged.select(
@@ -52,14 +54,14 @@ def incremental_stage_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_rollback(spark: SparkSession, folder: str, batch_id: str = defaults.FAULTY_BATCH) -> DataFrame:
     """Withdraw a faulty batch from the staged prices, and list the days that were restored or removed."""
-    lake = MarketData(spark, folder).new_lake(RAW_PRICES)
+    lake = MarketData(spark, folder).lake_over_inputs()
     stage.refresh_prices(lake, utc_now())
     return stage.roll_back_batch(lake, batch_id, utc_now())
 
 
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every RAW price row per ingest day, and put the rejected ones in quarantine."""
-    return stage.audit(MarketData(spark, folder).new_lake(RAW_PRICES))
+    return stage.audit(MarketData(spark, folder).lake_over_inputs())
 
 
 def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +77,21 @@ def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Find the batches that shifted nearly all closes they delivered again, as a wrong currency or unit does."""
     return lineage.batch_shifts(MarketData(spark, folder).raw_prices())
+
+
+def faulty_batch_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Find and withdraw the faulty batches, repair every layer, and show in the wide fact which days they had won."""
+    lake, now = MarketData(spark, folder).lake_over_inputs(), utc_now()
+    stage.refresh_both(lake, now)
+    lake.table(ASSET_FEATURES).create()
+    curate.catch_up(lake, now)
+    repairs = recovery.recover(lake, now).select(*schemas.ASSET_DAY, "withdrawn_batch_id", "shift")
+    return lake.read(ASSET_FEATURES).join(repairs, list(schemas.ASSET_DAY), "left")
+
+
+def screen_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the usable trades, quarantine the others, and show each trade's verdict beside the price around it."""
+    data = MarketData(spark, folder)
+    screened = stage.refresh_trades(data.new_lake(), data.ticks())
+    price = finite_or_null(F.col("price")).alias("price")
+    return screened.select("trade_id", "asset_id", "traded_at", price, "reference_price", "status")

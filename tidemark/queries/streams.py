@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.queries.market_data import MarketData
-from tidemark.sources.lake import RAW_PRICES, STG_PRICES
-from tidemark.streaming import prices, regimes, sentiment, trades
+from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES, STG_PRICES
+from tidemark.streaming import landing, prices, regimes, sentiment, trades
 
 
 def stream_ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,34 +20,30 @@ def stream_ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stage_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the staged price table current as RAW rows arrive, the latest valid delivery winning."""
-    data = MarketData(spark, folder)
-    lake = data.new_lake()
-    prices.stage_prices(lake, data)
+    lake = MarketData(spark, folder).lake_over_inputs()
+    prices.stage_prices(lake)
     return lake.table(STG_PRICES).read(bookkeeping=True).select(*schemas.STAGED_PRICES.names, "_ingested_at")
 
 
 def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Run the two-hour null gate continuously over arriving RAW prices."""
-    data = MarketData(spark, folder)
-    lake = data.new_lake()
-    prices.monitor_ingest(lake, data)
+    lake = MarketData(spark, folder).lake_over_inputs()
+    prices.monitor_ingest(lake)
     return lake.read(prices.INGEST_MONITOR)
 
 
 def stream_regime_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each asset's current volatility, drawdown and regime up to date as prices and corrections arrive."""
-    data = MarketData(spark, folder)
-    lake = data.new_lake()
-    regimes.track_regimes(lake, data)
-    return lake.read(regimes.REGIME_STATE)
+    lake = MarketData(spark, folder).lake_over_inputs()
+    regimes.track_regimes(lake)
+    return regimes.current_regimes(lake)
 
 
 def stream_sentiment_join(spark: SparkSession, folder: str) -> DataFrame:
     """Pair arriving price deliveries with the same day's sentiment as delivered around the same time."""
-    data = MarketData(spark, folder)
-    lake = data.new_lake()
-    sentiment.join_sentiment(lake, data)
-    return lake.read(sentiment.PRICE_SENTIMENT_PAIRS)
+    lake = MarketData(spark, folder).lake_over_inputs()
+    sentiment.join_sentiment(lake)
+    return sentiment.current_pairs(lake)
 
 
 def stream_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +67,13 @@ def stream_trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     data = MarketData(spark, folder)
     lake = data.new_lake()
     trades.track_sessions(lake, data)
-    return lake.read(trades.TRADING_SESSIONS)
+    return trades.current_sessions(lake)
+
+
+def stream_landing_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry landed answers through all layers on top of the RAW history, and give the mart with each row's batch."""
+    data = MarketData(spark, folder)
+    lake = data.loaded_lake()
+    landing.landing_to_mart(lake, data)
+    batches = lake.read(STG_PRICES).select(*schemas.ASSET_DAY, "_batch_id")
+    return lake.read(MART_VOLATILITY).join(batches, list(schemas.ASSET_DAY)).select(*schemas.MART.names, "_batch_id")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rolling frames cost far more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A table has a folder per day or hour at most, and listing those directly is quicker than a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import deque
+from collections.abc import Iterator
+from itertools import accumulate, groupby, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemark import schemas
 from tidemark.functions.market import finite_or_null
+from tidemark.sources.files import Files
 
 OK, MALFORMED = "ok", "malformed"
 PRICE_HEADER_START = "ASSET_ID,SYMBOL,"
@@ -18,7 +26,10 @@ _FILE_OPTIONS = {**_DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-dd
 _NEVER_WRITTEN = "\0null\0"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
-_PRICE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW_PRICES) - 1}}}\z"
+_PRICE_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW_PRICES) - 1}}}"
+
+# A quote that is still open after so many lines is taken to be a stray one, and its line goes to the quarantine.
+MAX_RECORD_LINES = 100
 
 # The only spellings accepted for each type. A plain cast would also take ' 1.5', '1d', 'NaN' or '2023-1'.
 _SPELLINGS = {
@@ -46,7 +57,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in schemas.RAW_PRICES.names)
     return (
         lines.where((line != "") & ~line.startswith(PRICE_HEADER_START))
-        .withColumn("status", F.when(line.rlike(_PRICE_RECORD), OK).otherwise(MALFORMED))
+        .withColumn("status", F.when(line.rlike(rf"\A{_PRICE_RECORD}\z"), OK).otherwise(MALFORMED))
         .withColumn("fields", F.from_csv(F.when(F.col("status") == OK, line), as_text, _DIALECT))
         .withColumns({field.name: _typed(F.col("fields")[field.name], field) for field in schemas.RAW_PRICES})
         .drop("fields")
@@ -54,9 +65,51 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_price_export(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_price_lines`` over CSV files, with each line's ``file_name``. Large files are split between tasks."""
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    return parse_price_lines(spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_name"), line))
+    """``parse_price_lines`` over CSV files, with each record's ``file_name``. Large files are split between tasks.
+
+    A quoted field may hold line breaks. If any line leaves a quote open, the lines that are no record on their own are
+    therefore put in order and joined where they make one. The others are never shuffled.
+    """
+    lines, text = spark.read.text(path, lineSep="\n").select("_metadata.*", "value"), F.col("value")
+    records, whole = lines.select("file_name", text), text.rlike(rf"\A{_PRICE_RECORD}\z")
+    if not lines.where(text.contains('"') & ~whole & (F.regexp_count(text, F.lit('"')) % 2 == 1)).isEmpty():
+        order = ("file_path", "file_block_start", "row")
+        rest = lines.withColumns({"row": F.monotonically_increasing_id(), "value": F.when(~whole, text)})
+        rest = rest.select(*order, *records.columns)
+        fragments = rest.mapInArrow(_one_null_per_gap, rest.schema).repartition("file_path").sortWithinPartitions(*order)
+        records = records.where(whole).union(fragments.mapInArrow(_join_fragments, records.schema))
+    return parse_price_lines(records.select("file_name", F.regexp_replace(text, r"\r\z", "").alias("line")))
+
+
+def _one_null_per_gap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in batches:
+        null = lines["value"].is_null().to_numpy(zero_copy_only=False)
+        yield lines.filter(~null | np.diff(null, prepend=False))
+
+
+def _join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = (line for batch in batches for line in batch.to_pylist())
+    runs = groupby(lines, lambda line: (line["file_path"], line["file_name"], line["value"] is None))
+    records = (
+        {"file_name": file_name, "value": record}
+        for (_, file_name, gap), run in runs
+        if not gap
+        for record in _records(line["value"] for line in run)
+    )
+    while finished := list(islice(records, 10_000)):
+        yield pa.RecordBatch.from_pylist(finished)
+
+
+def _records(lines: Iterator[str]) -> Iterator[str]:
+    """Join each line that leaves a quote open with as many after it as make a record. If none do, it stays as it is."""
+    is_record, ahead = re.compile(_PRICE_RECORD).fullmatch, deque(islice(lines, MAX_RECORD_LINES))
+    while ahead:
+        joined = accumulate(ahead if ahead[0].count('"') % 2 else (), lambda text, line: f"{text}\n{line}")
+        used, record = next(((count, text) for count, text in enumerate(joined, 1) if is_record(text)), (1, ahead[0]))
+        yield record
+        for _ in range(used):
+            ahead.popleft()
+        ahead.extend(islice(lines, used))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -69,6 +122,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_FILE_OPTIONS).csv(path)
 
 
+def replace_csv(rows: DataFrame, path: str) -> int:
+    """``write_csv`` in place of what an earlier call, even a stopped one, has left there. Returns the number of rows."""
+    Files(rows.sparkSession, path).claim(path)
+    counter = Observation()
+    rows.observe(counter, F.count("*").alias("rows")).write.options(**_FILE_OPTIONS).csv(path, mode="overwrite")
+    return counter.get["rows"]
+
+
+def as_export(raw: DataFrame) -> DataFrame:
+    """A RAW table as its exports spell it: upper-case names, and null for empty text and for numbers that are not finite."""
+    texts = {name: F.nullif(name, F.lit("")) for name, kind in raw.dtypes if kind == "string"}
+    numbers = {name: finite_or_null(F.col(name)) for name, kind in raw.dtypes if kind == "double"}
+    return raw.withColumns(texts | numbers).toDF(*map(str.upper, raw.columns))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with headers, such as those of ``write_csv``, whose values all come back unchanged."""
     return spark.read.schema(schema).options(**_FILE_OPTIONS, multiLine="true", nullValue=_NEVER_WRITTEN).csv(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -47,13 +45,27 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all. It must not exist yet."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file, which must not exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished folder its final name, under which readers see it whole or not at all."""
+        # If another job takes the name first, Hadoop moves the draft into that job's folder instead of failing.
+        misplaced = f"{path}/{self._path(draft).getName()}"
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)) or self.exists(misplaced):
             raise FileExistsError(f"{path} was written by another job")
+
+    def claim(self, folder: str) -> None:
+        """Reserve a folder for an output that later runs overwrite. One that holds anything else is refused."""
+        parent, _, name = folder.rstrip("/").rpartition("/")
+        marker = f"{parent}/_{name}.tidemark"
+        if self.exists(marker):
+            return
+        if self.names_in(folder):
+            raise FileExistsError(f"{folder} is not an earlier output of this job, and will not be overwritten")
+        self.write_text(marker, "")

@@ -28,13 +28,11 @@ class Inputs:
     """Tables stored as ``<folder>/<name>.<file_format>``, each a single file or a folder of files.
 
     ``file_format`` is 'parquet', 'orc' or 'json' (one row per line). Parquet and ORC columns match in any case.
-    ``files_per_batch`` limits how much of a stream one micro-batch takes; the rest follows in later ones.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
-    files_per_batch: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
@@ -54,10 +52,10 @@ class Inputs:
         tasks = min(cores, Files(self.spark, self.folder).size(self.path(name)) // _BYTES_WORTH_A_PARSING_TASK)
         return rows.repartition(tasks) if tasks > splits else rows
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).format(self.file_format)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Files(self.spark, self.folder).is_file(self.path(name)):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
             return reader.load(f"{self.folder}/{{{name}.{self.file_format}}}")

@@ -6,8 +6,10 @@ Beside them, SERVING holds the dashboard's data and OPS the quarantines and repo
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,12 +18,13 @@ from tidemark import schemas
 from tidemark.functions.times import utc_now
 from tidemark.operators import curated, staging
 from tidemark.schemas import declare
+from tidemark.session import with_settings
 from tidemark.sources.files import Files
-from tidemark.sources.tables import Partitioning, Table, TableSpec, Written, latest_manifest
+from tidemark.sources.tables import Log, Partitioning, Table, TableSpec, Written, latest_state
 
 RAW, STAGED, CURATED, SERVING, OPS = LAYERS = ("RAW", "STAGED", "CURATED", "SERVING", "OPS")
 
-# RAW is checked and deduplicated by load day. The other layers change mostly in their latest month.
+# RAW is checked and deduplicated by load day. The other layers start out by month; streams lay them out by day.
 BY_INGEST_DAY = Partitioning("_ingested_at", "day")
 BY_MONTH = Partitioning("date", "month")
 
@@ -30,8 +33,8 @@ _UPDATED = declare(_updated_at="timestamp_ntz")
 _ORIGIN = declare(fetch_id="bigint", point_no="int")
 _LAST_MERGE = declare(action="string")
 
-RAW_PRICES = TableSpec(RAW, "raw_prices", schemas.RAW_PRICES, BY_INGEST_DAY, _ORIGIN)
-RAW_SENTIMENT = TableSpec(RAW, "raw_sentiment", schemas.RAW_SENTIMENT, bookkeeping=_ORIGIN)
+RAW_PRICES = TableSpec(RAW, "raw_prices", schemas.RAW_PRICES, BY_INGEST_DAY, _ORIGIN, append_only=True)
+RAW_SENTIMENT = TableSpec(RAW, "raw_sentiment", schemas.RAW_SENTIMENT, bookkeeping=_ORIGIN, append_only=True)
 STG_PRICES = TableSpec(
     STAGED,
     "stg_prices",
@@ -40,6 +43,7 @@ STG_PRICES = TableSpec(
     declare(_ingested_at="timestamp_ntz", _first_ingested_at="timestamp_ntz"),
 )
 STG_SENTIMENT = TableSpec(STAGED, "stg_sentiment", declare(schemas.STAGED_SENTIMENT, _PROCESSED))
+STG_TRADES = TableSpec(STAGED, "stg_trades", schemas.TRADE_TICKS, Partitioning("traded_at", "month"))
 DIM_ASSET = TableSpec(CURATED, "dim_asset", declare(schemas.DIM_ASSET, _UPDATED), bookkeeping=_LAST_MERGE)
 FACT_MARKET_DAILY = TableSpec(
     CURATED,
@@ -61,12 +65,18 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _registered: dict[str, Callable[[], DataFrame]] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def with_settings(self, settings: Mapping[str, str]) -> Lake:
+        """The same lake in a session that differs in ``settings``."""
+        return replace(self, spark=with_settings(self.spark, settings))
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.layer, spec.name), spec)
+    def table(self, spec: TableSpec) -> Table | Log:
+        kind = Log if spec.append_only else Table
+        return kind(self.spark, self.path(spec.layer, spec.name), spec, lambda: self._renew_views(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table or view."""
@@ -80,9 +90,9 @@ class Lake:
         """An unused path for files that are not a table, such as exports and models. Names sort by creation time."""
         return f"{self.path(area, name)}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def staged_prices(self) -> DataFrame:
-        """The staging view of prices that the curated models are built on."""
-        return staging.price_view(self.read(STG_PRICES))
+    def staged_prices(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The staging view of prices that the curated models are built on, or its days from ``first`` to ``last``."""
+        return staging.price_view(self.table(STG_PRICES).between(first, last))
 
     def staged_sentiment(self) -> DataFrame:
         """The staging view of sentiment that the curated models are built on."""
@@ -91,29 +101,39 @@ class Lake:
     def objects(self) -> list[TableSpec]:
         """Every table and view found in storage, with the schema it was last published with."""
         files = Files(self.spark, self.root)
-        manifests = {
-            (layer, name): latest_manifest(files, self.path(layer, name))
+        states = {
+            (layer, name): latest_state(files, self.path(layer, name))
             for layer in LAYERS
             for name in files.names_in(f"{self.root}/{layer}")
         }
         return [
-            TableSpec(layer, name, StructType.fromJson(manifest.schema))
-            for (layer, name), manifest in manifests.items()
-            if manifest.version
+            TableSpec(layer, name, StructType.fromJson(state.schema), append_only=state.append_only)
+            for (layer, name), state in states.items()
+            if state.version
         ]
 
     def register_views(self) -> None:
-        """Expose every object and both staging views to ``spark.sql`` by name, as they stand now."""
-        for spec in self.objects():
-            self.read(spec).createOrReplaceTempView(spec.name)
-        self.staged_prices().createOrReplaceTempView("stg_market_prices")
-        self.staged_sentiment().createOrReplaceTempView("stg_market_sentiment")
+        """Expose every object and both staging views to ``spark.sql`` by name. The names follow this lake's writes."""
+        self._registered.update({spec.name: partial(self.read, spec) for spec in self.objects()})
+        self._registered.update(stg_market_prices=self.staged_prices, stg_market_sentiment=self.staged_sentiment)
+        for name, read in self._registered.items():
+            read().createOrReplaceTempView(name)
+
+    def _renew_views(self, changed: str) -> None:
+        for name in self._registered.keys() & {changed, _VIEW_BUILT_ON.get(changed)}:
+            self._registered[name]().createOrReplaceTempView(name)
 
 
 # A view is listed in its layer like a table but holds no files: each read computes it from the current tables.
 _VIEWS: dict[str, Callable[[Lake], DataFrame]] = {
     MART_VOLATILITY.name: lambda lake: curated.mart_view(lake.read(FACT_MARKET_DAILY), lake.read(DIM_ASSET)),
 }
+_VIEW_BUILT_ON = {
+    STG_PRICES.name: "stg_market_prices",
+    STG_SENTIMENT.name: "stg_market_sentiment",
+    DIM_ASSET.name: MART_VOLATILITY.name,
+    FACT_MARKET_DAILY.name: MART_VOLATILITY.name,
+}
 
 
 def is_view(spec: TableSpec) -> bool:

@@ -1,9 +1,11 @@
-"""Parquet tables whose writes take effect whole or not at all.
+"""Parquet tables whose writes take effect whole or not at all, together with the progress marks of the writing job.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append can stop half done. Here Spark
-writes to a new folder, and a small numbered manifest then names the folders that make up the table. A stopped job
-therefore leaves the previous table readable, a job may read the table it replaces, and a merge rewrites only the
-partitions it touches. Nothing is ever deleted. A table is meant to have one writer at a time.
+writes to a hidden folder, and one rename turns that into the table's next ``version=<n>``. A stopped job therefore leaves
+the previous table readable, and a job may read the table it replaces. Nothing is ever deleted.
+
+``version`` and ``period`` are ordinary partition columns, so it is Spark that skips the files a query does not need.
+A table is meant to have one writer at a time, on a file system that renames folders atomically.
 """
 
 from __future__ import annotations
@@ -12,38 +14,32 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import cached_property, partial
-from itertools import chain
-from typing import Literal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark import schemas
-from tidemark.operators.frames import empty_frame, union_all
+from tidemark.functions.times import Unit, period_name
+from tidemark.operators.frames import empty_frame
+from tidemark.schemas import declare
 from tidemark.sources.files import Files
 
 Marks = Mapping[str, int]
 
-_PARTITION_COLUMN = "_partition"
-_WHOLE_TABLE = "*"
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_DATA_PREFIX = "data-"
+VERSION, PERIOD = "version", "period"
+WHOLE_TABLE = "all"
+_STATE_FILE = "_state.json"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Split a table by the day or month of a date or timestamp column."""
+    """Split a table by the month, day or hour of a date or timestamp column."""
 
     column: str
-    unit: Literal["day", "month"]
-
-    def first_day(self) -> Column:
-        day = F.col(self.column).cast("date")
-        return day if self.unit == "day" else F.trunc(day, "month")
+    unit: Unit
 
 
 @dataclass(frozen=True)
@@ -55,208 +51,198 @@ class TableSpec:
     schema: StructType
     partitioning: Partitioning | None = None
     bookkeeping: StructType = field(default_factory=StructType)
+    append_only: bool = False
 
     @property
     def stored_schema(self) -> StructType:
-        return schemas.declare(self.schema, self.bookkeeping)
-
-    def partition_name(self) -> Column:
-        """The name of a row's partition: its first day in ISO form, as Spark spells it in folder names."""
-        if self.partitioning is None:
-            return F.lit(_WHOLE_TABLE)
-        return F.coalesce(self.partitioning.first_day().cast("string"), F.lit(_UNDATED))
+        return declare(self.schema, self.bookkeeping)
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """One version of a table: its folders by partition, data ``attached`` in place, and jobs' progress ``marks``."""
+class State:
+    """What a version records: the ``marks`` and, if rows can be replaced, the version that holds each of the ``periods``."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    attached: list[str] = field(default_factory=list)
+    unit: Unit | None = None
+    periods: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    append_only: bool = False
 
 
 @dataclass(frozen=True)
 class Written:
-    """The rows one write stored, bookkeeping included, how many they are and which partitions they went to."""
+    """The rows that one write stored, bookkeeping included, and how many they are."""
 
     scan: Callable[[], DataFrame]
     row_count: int
-    partitions: Collection[str]
 
     @cached_property
     def rows(self) -> DataFrame:
         return self.scan()
 
 
-def _manifest_path(table_path: str, version: int) -> str:
-    return f"{table_path}/_manifests/{version:010d}.json"
-
-
-def _read_manifest(files: Files, table_path: str, version: int) -> Manifest:
-    return Manifest(**json.loads(files.read_text(_manifest_path(table_path, version)))) if version else Manifest()
-
-
-def latest_manifest(files: Files, table_path: str) -> Manifest:
-    """The newest manifest, found by bisection because versions have no gaps. Version 0 means no table."""
+def latest_state(files: Files, table_path: str) -> State:
+    """The newest version's state, found by bisection because versions have no gaps. Version 0 means no table."""
 
     def missing(version: int) -> bool:
-        return not files.exists(_manifest_path(table_path, version))
+        return not files.exists(f"{table_path}/{VERSION}={version}")
 
     beyond = 1
     while not missing(beyond):
         beyond *= 2
-    return _read_manifest(files, table_path, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
+    latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+    return State(**json.loads(files.read_text(f"{table_path}/{VERSION}={latest}/{_STATE_FILE}"))) if latest else State()
 
 
-class Table:
-    """A table stored under ``path``.
+class Versioned:
+    """What both kinds of table share. One that was never written has no rows, and later writes change no frame."""
 
-    One that was never written has no rows. A frame that was read from it is not changed by later writes.
-    """
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_change: Callable[[], None]) -> None:
+        self.spark, self.path, self.spec = spark, path, spec
+        self._files, self._on_change = Files(spark, path), on_change
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._files = Files(spark, path)
-
-    def manifest(self) -> Manifest:
-        return latest_manifest(self._files, self.path)
+    def state(self) -> State:
+        return latest_state(self._files, self.path)
 
     def read(self, *, bookkeeping: bool = False) -> DataFrame:
-        """All current rows."""
-        current = self.manifest()
-        schema = self.spec.stored_schema if bookkeeping else self.spec.schema
-        return self._scan(schema, current.folders.values(), current.attached)
-
-    def read_since(self, day: date) -> DataFrame:
-        """Skip the partitions that end before ``day``, but never the newest one. Rows are not filtered."""
-        current = self.manifest()
-        dated = sorted(set(current.folders) - {_UNDATED})
-        started = [name for name in dated if name <= day.isoformat()]
-        recent = dated[max(len(started) - 1, 0) :]
-        return self._scan(self.spec.schema, [current.folders[name] for name in recent], current.attached)
-
-    def read_added(self, after: int, through: int) -> DataFrame:
-        """The rows in the files that the versions ``after`` one and ``through`` another have added."""
-        old, new = (_read_manifest(self._files, self.path, version) for version in (after, through))
-        known = {*chain(*old.folders.values()), *old.attached}
-        added = [path for path in chain(*new.folders.values()) if path not in known]
-        return self._scan(self.spec.schema, [added], [path for path in new.attached if path not in known])
-
-    def read_partitions(self, names: Collection[str]) -> DataFrame:
-        """The rows written to the named partitions, with their bookkeeping. Attached data is in no partition."""
-        folders = self.manifest().folders
-        return self._scan(self.spec.stored_schema, [paths for name, paths in folders.items() if name in names])
-
-    def partitions(self) -> set[str]:
-        """The names of the partitions that hold rows."""
-        return set(self.manifest().folders)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The stored partitions that ``rows`` fall in. At most one name per calendar day is collected."""
-        stored, partitioning = self.partitions(), self.spec.partitioning
-        if partitioning is None or not stored:
-            return stored
-        first_days = rows.select(partitioning.first_day().alias(partitioning.column)).distinct()
-        return stored & {name for (name,) in first_days.select(self.spec.partition_name()).collect()}
+        """All current rows. ``bookkeeping`` adds those columns, and ``version`` and ``period``."""
+        rows = self._current()
+        return rows if bookkeeping else rows.select(self.spec.schema.names)
+
+    def between(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows whose partitioning column falls on the days from ``first`` to ``last``."""
+        unit, day = self._unit(self.state()), F.col(self.spec.partitioning.column).cast("date")
+        rows = self._current()
+        if first:
+            rows = rows.where((F.col(PERIOD) >= period_name(F.lit(first), unit)) & (day >= first))
+        if last:
+            rows = rows.where((F.col(PERIOD) <= period_name(F.lit(f"{last} 23"), unit)) & (day <= last))
+        return rows.select(self.spec.schema.names)
+
+    def period(self) -> Column:
+        """The period that a row belongs to. A table keeps the unit that it was last laid out in."""
+        return self._period(self._unit(self.state()))
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that ``rows`` fall in, whose number the calendar bounds."""
+        return {name for (name,) in rows.select(self.period()).distinct().collect()}
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        current = self.manifest()
-        if current.version == 0:
-            self._publish(current)
-
-    def attach(self, parquet_path: str, marks: Marks | None = None) -> None:
-        """Make Parquet data that will not change part of the table without copying it, and set ``marks`` too."""
-        current, files = self.manifest(), Files(self.spark, parquet_path)
-        if not files.exists(parquet_path):
-            raise FileNotFoundError(parquet_path)
-        self._publish(current, marks, attached=[*current.attached, files.absolute(parquet_path)])
+        if self.state().version == 0:
+            self.mark({})
 
     def mark(self, marks: Marks) -> None:
         """Note progress without changing any row."""
-        self._publish(self.manifest(), marks)
+        self._publish(self._new_draft(), self.state(), marks)
+
+    def _current(self) -> DataFrame:
+        raise NotImplementedError
+
+    def _unit(self, state: State) -> Unit | None:
+        return state.unit or (self.spec.partitioning and self.spec.partitioning.unit)
+
+    def _period(self, unit: Unit | None) -> Column:
+        return period_name(F.col(self.spec.partitioning.column), unit) if unit else F.lit(WHOLE_TABLE)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = declare(self.spec.stored_schema, **{VERSION: "int", PERIOD: "string"})
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+    def _new_draft(self) -> str:
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, base: State, *, gather: bool) -> tuple[str, list[str], Written]:
+        """The draft that holds ``rows``, their periods, and what they will be as the version after ``base``.
+
+        Without ``gather`` every task writes its own share of each period, and nothing is shuffled. With it, small
+        shares are joined and a large period is split over many tasks.
+        """
+        draft, counter, stored = self._new_draft(), Observation(), self.spec.stored_schema
+        given = [name for name in self.spec.bookkeeping.names if name in rows.columns]
+        rows = rows.select(*self.spec.schema.names, *given).to(stored).withColumn(PERIOD, self._period(self._unit(base)))
+        if gather and self.spec.partitioning:
+            rows = rows.hint("rebalance", PERIOD)
+        rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(PERIOD).parquet(draft)
+        periods = [name.partition("=")[2] for name in self._files.names_in(draft) if name.startswith(PERIOD)]
+        paths = [f"{self.path}/{VERSION}={base.version + 1}"] if periods else []
+        return draft, periods, Written(lambda: self._scan(paths).select(stored.names), counter.get["rows"])
+
+    def _publish(self, draft: str, base: State, marks: Marks | None) -> None:
+        """Make the draft the version after ``base``. This fails if another job has written that in the meantime."""
+        state = replace(
+            base,
+            version=base.version + 1,
+            schema=self.spec.schema.jsonValue(),
+            unit=self._unit(base),
+            marks={**base.marks, **(marks or {})},
+            append_only=self.spec.append_only,
+        )
+        self._files.write_text(f"{draft}/{_STATE_FILE}", json.dumps(asdict(state)))
+        self._files.publish(draft, f"{self.path}/{VERSION}={state.version}")
+        self._on_change()
+
+
+class Log(Versioned):
+    """A table that only grows. Every version counts, so its folder is the table for any Parquet reader or file stream."""
+
+    def _current(self) -> DataFrame:
+        return self._scan([self.path] if self._files.exists(self.path) else [])
+
+    def added(self, after: int, through: int) -> DataFrame:
+        """The rows of the versions ``after`` one and ``through`` another."""
+        return self._current().where(F.col(VERSION).between(after + 1, through)).select(self.spec.schema.names)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All rows and those to come, with the declared schema."""
+        self.create()
+        reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", True)
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(self.path)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Add rows and set ``marks`` in one step. Adding nothing leaves the version as it is."""
-        current = self.manifest()
-        added, written = self._write(rows)
-        if added or marks or current.version == 0:
-            grown = {name: current.folders.get(name, []) + paths for name, paths in added.items()}
-            self._publish(current, marks, folders=current.folders | grown)
+        """Add rows and set ``marks`` in one step."""
+        current = self.state()
+        draft, periods, written = self._write(rows, current, gather=True)
+        if periods or marks or current.version == 0:
+            self._publish(draft, current, marks)
+        else:
+            self._files.remove_folder(draft)
         return written
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Replace all rows and all marks."""
-        current = self.manifest()
-        folders, written = self._write(rows)
-        self._publish(Manifest(current.version), marks, folders=folders)
+
+class Table(Versioned):
+    """A table whose rows are replaced, all at once or period by period."""
+
+    def _current(self) -> DataFrame:
+        return self._scan_periods(self.state().periods.items())
+
+    def _scan_periods(self, periods: Iterable[tuple[str, int]]) -> DataFrame:
+        return self._scan([f"{self.path}/{VERSION}={version}/{PERIOD}={name}" for name, version in periods])
+
+    def replaced_by(self, periods: Collection[str]) -> DataFrame:
+        """The rows, with their bookkeeping, that ``replace_periods`` would take out."""
+        replaced = [entry for entry in self.state().periods.items() if entry[0] in periods]
+        return self._scan_periods(replaced).select(self.spec.stored_schema.names)
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None, unit: Unit | None = None) -> Written:
+        """Replace all rows and all marks, and the partitioning's ``unit`` if one is given."""
+        current = self.state()
+        base = State(current.version, unit=unit or current.unit)
+        draft, periods, written = self._write(rows, base, gather=self._unit(base) != "month")
+        self._publish(draft, replace(base, periods=dict.fromkeys(periods, base.version + 1)), marks)
         return written
 
-    def replace_partitions(self, names: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Make ``rows`` the whole content of the named partitions and set ``marks`` in one step.
+    def replace_periods(self, periods: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Make ``rows`` the whole content of ``periods`` and set ``marks`` in one step.
 
-        Rows may also open new partitions, but none may fall in a stored partition that was not named.
+        Rows may also open new periods, but none may fall in a stored one that was not named.
         """
-        current = self.manifest()
-        if current.attached:
-            raise ValueError(f"{self.spec.name} has attached data outside its partitions; compact it first")
-        folders, written = self._write(rows)
-        kept = {name: paths for name, paths in current.folders.items() if name not in names}
-        if strays := kept.keys() & folders.keys():
-            raise ValueError(f"rows for {self.spec.name} fall outside the replaced partitions: {sorted(strays)}")
-        self._publish(current, marks, folders=kept | folders)
+        current = self.state()
+        draft, filled, written = self._write(rows, current, gather=True)
+        kept = {name: version for name, version in current.periods.items() if name not in periods}
+        if strays := kept.keys() & filled:
+            raise ValueError(f"rows for {self.spec.name} fall outside the replaced periods: {sorted(strays)}")
+        self._publish(draft, replace(current, periods=kept | dict.fromkeys(filled, current.version + 1)), marks)
         return written
-
-    def compact(self) -> Written:
-        """Rewrite the partitions that appends have scattered over several folders, and take in attached data."""
-        current = self.manifest()
-        if current.attached:
-            return self.replace(self.read(bookkeeping=True), current.marks)
-        scattered = {name for name, paths in current.folders.items() if len(paths) > 1}
-        return self.replace_partitions(scattered, self.read_partitions(scattered))
-
-    def unused_folders(self) -> list[str]:
-        """Data folders the current version does not use. Their owner may remove them once no job is running."""
-        used = set(chain(*self.manifest().folders.values()))
-        partly_used = {path.partition("/")[0] for path in used} - used
-        found = [name for name in self._files.names_in(self.path) if name.startswith(_DATA_PREFIX)]
-        found += [f"{folder}/{name}" for folder in partly_used for name in self._partition_folders(folder)]
-        return [f"{self.path}/{path}" for path in sorted(set(found) - used - partly_used)]
-
-    def _partition_folders(self, folder: str) -> list[str]:
-        return [name for name in self._files.names_in(f"{self.path}/{folder}") if name.startswith(_PARTITION_COLUMN)]
-
-    def _scan(self, schema: StructType, folders: Iterable[list[str]], attached: Iterable[str] = ()) -> DataFrame:
-        parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in attached]
-        if paths := [f"{self.path}/{folder}" for folder in chain(*folders)]:
-            parts.append(self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths))
-        return union_all(parts) if parts else empty_frame(self.spark, schema)
-
-    def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], Written]:
-        folder = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        given = [name for name in self.spec.bookkeeping.names if name in rows.columns]
-        rows = rows.select(*self.spec.schema.names, *given).to(self.spec.stored_schema)
-        counter = Observation()
-        if self.spec.partitioning is None:
-            rows.observe(counter, F.count("*").alias("rows")).write.parquet(target)
-            folders = {_WHOLE_TABLE: [folder]} if counter.get["rows"] else {}
-        else:
-            # Rebalancing sizes the files: it joins small partitions and splits a large one over many tasks.
-            rows = rows.withColumn(_PARTITION_COLUMN, self.spec.partitioning.first_day())
-            rows = rows.hint("rebalance", _PARTITION_COLUMN).observe(counter, F.count("*").alias("rows"))
-            rows.write.partitionBy(_PARTITION_COLUMN).parquet(target)
-            folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._partition_folders(folder)}
-        scan = partial(self._scan, self.spec.stored_schema, folders.values())
-        return folders, Written(scan, counter.get["rows"], folders.keys())
-
-    def _publish(self, base: Manifest, marks: Marks | None = None, **changes: object) -> None:
-        """Write the version after ``base``. This fails if another job has written it in the meantime."""
-        version, marks = base.version + 1, {**base.marks, **(marks or {})}
-        content = asdict(base) | {"version": version, "schema": self.spec.schema.jsonValue(), "marks": marks} | changes
-        self._files.publish_text(_manifest_path(self.path, version), json.dumps(content))

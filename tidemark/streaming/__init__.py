@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep lake tables current.
 
+The loads append to the lake's RAW tables, and the jobs after them read those as streams, so they chain on one lake.
+
 Backfills and corrections arrive days or months late and must all count, so no watermark can bound these jobs' state.
-State that grows with the data is therefore kept in date-partitioned lake tables, of which a micro-batch reads and
-rewrites only the days it touches, rather than in the executors' state stores.
+State that is small per key lives in Spark's state store. What grows with the rows lives in tables that a micro-batch
+only appends to, or of which it rewrites only the days or hours that it changes.
 """

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +11,10 @@ from tidemark.operators.upsert import upsert
 from tidemark.plans import loads, stage
 from tidemark.quality import gates
 from tidemark.schemas import declare
-from tidemark.session import with_settings
 from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import OPS, Lake
+from tidemark.sources.lake import OPS, RAW_PRICES, Lake
 from tidemark.sources.tables import TableSpec
-from tidemark.streaming.runner import MicroBatch, run_stream
+from tidemark.streaming.runner import DRAIN, MicroBatch, Pace, run_stream
 
 INGEST_MONITOR = TableSpec(
     OPS,
@@ -37,18 +33,19 @@ INGEST_MONITOR = TableSpec(
 _MONITOR_STATE_PARTITIONS = 2
 
 
-def ingest_prices(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
+def ingest_prices(lake: Lake, inputs: Inputs, pace: Pace = DRAIN) -> None:
     """Load daily price answers as they land. A repeated micro-batch adds nothing, as RAW knows its calls."""
-    landed = inputs.stream("price_payloads").where(F.col("job_name") == DAILY.name)
+    landed = inputs.stream("price_payloads", pace.files_per_batch).where(F.col("job_name") == DAILY.name)
     run_stream(
-        lake, "ingest_prices", landed, lambda batch: loads.load_price_answers(lake, batch.rows, inputs, DAILY), every
+        lake, "ingest_prices", landed, lambda batch: loads.load_price_answers(lake, batch.rows, inputs, DAILY), pace
     )
 
 
-def stage_prices(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
+def stage_prices(lake: Lake, pace: Pace = DRAIN) -> None:
     """Merge arriving RAW rows into staged prices. Neither their order nor a repeated micro-batch changes a winner."""
-    raw = inputs.stream("raw_prices")
-    run_stream(lake, "stage_prices", raw, lambda batch: stage.merge_prices(lake, batch.rows, utc_now()), every)
+    stage.lay_out_by_day(lake)
+    raw = lake.table(RAW_PRICES).stream(pace.files_per_batch)
+    run_stream(lake, "stage_prices", raw, lambda batch: stage.merge_prices(lake, batch.rows, utc_now()), pace)
 
 
 def gate_windows(raw_prices: DataFrame) -> DataFrame:
@@ -72,13 +69,13 @@ def gate_windows(raw_prices: DataFrame) -> DataFrame:
     )
 
 
-def monitor_ingest(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
+def monitor_ingest(lake: Lake, pace: Pace = DRAIN) -> None:
     """Keep ``INGEST_MONITOR`` current. Spark holds the running counts, and each changed window overwrites its row."""
     table = lake.table(INGEST_MONITOR)
-    session = with_settings(inputs.spark, {"spark.sql.shuffle.partitions": str(_MONITOR_STATE_PARTITIONS)})
+    raw = lake.with_settings({"spark.sql.shuffle.partitions": str(_MONITOR_STATE_PARTITIONS)}).table(RAW_PRICES)
 
     def apply(batch: MicroBatch) -> None:
         table.replace(upsert(table.read(), batch.rows, ["window_start"]))
 
-    windows = gate_windows(replace(inputs, spark=session).stream("raw_prices"))
-    run_stream(lake, "ingest_monitor", windows, apply, every, output_mode="update")
+    windows = gate_windows(raw.stream(pace.files_per_batch))
+    run_stream(lake, "ingest_monitor", windows, apply, pace, output_mode="update")

@@ -1,75 +1,110 @@
-"""Each asset's current volatility, drawdown and regime, kept up to date as prices and corrections arrive."""
+"""Each asset's current volatility, drawdown and regime, kept up to date as prices and corrections arrive.
+
+Spark's state store remembers the last few days of every asset. A micro-batch touches only the assets that it brings, and
+appends only those whose closes it changed.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark import schemas
-from tidemark.operators import features, staging, upsert
+from tidemark.functions.times import EPOCH, moment
+from tidemark.operators import features, staging
 from tidemark.operators.dedup import best_per_key
-from tidemark.operators.ranking import top_per_group
 from tidemark.schemas import declare
-from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import CURATED, Lake
-from tidemark.sources.tables import TableSpec
-from tidemark.streaming.runner import MicroBatch, run_stream
+from tidemark.sources.lake import CURATED, RAW_PRICES, Lake
+from tidemark.sources.tables import VERSION, TableSpec
+from tidemark.streaming.runner import DRAIN, MicroBatch, Pace, run_stream
 
 # The regime of the row before the latest needs a full frame of returns, and the first of those a close before it. A day
 # that has dropped out can never matter again, because deliveries add or replace days but do not remove them.
 REMEMBERED_DAYS = features.LONG_FRAME_ROWS + 2
 
-_DELIVERY = declare(date="date", _ingested_at="timestamp_ntz", _batch_id="string", close="double")
 _FIGURES = declare(
     declare(date="date", close="double", return_1d="double"), schemas.ROLLING_RISK, previous_regime="string"
 )
-
-REGIME_STATE = TableSpec(
-    CURATED,
-    "regime_state",
-    declare(declare(asset_id="string"), _FIGURES),
-    bookkeeping=declare(action="string").add("recent", ArrayType(_DELIVERY)),
+REGIME_UPDATES = TableSpec(
+    CURATED, "regime_updates", declare(declare(asset_id="string"), _FIGURES, micro_batch="bigint"), append_only=True
 )
-REGIME_UPDATES = TableSpec(CURATED, "regime_updates", declare(REGIME_STATE.schema, micro_batch="bigint"))
 
+_DELIVERY = ["day", "stamp", "batch", "close"]
+_STATE = "day array<int>, stamp array<bigint>, batch array<string>, close array<double>"
+_CHANGE = "asset_id string, day array<int>, close array<double>"
 
-def current_figures(closes: DataFrame) -> DataFrame:
-    """Per asset, the figures of its latest day and the ``recent`` winning deliveries that they depend on."""
-    winners = best_per_key(closes, schemas.ASSET_DAY, staging.price_precedence(through="close"))
-    recent = top_per_group(winners, ["asset_id"], REMEMBERED_DAYS, F.desc("date"))
-    return (
-        features.with_risk(recent)
-        .withColumns(
-            {
-                "previous_regime": F.lag("volatility_regime").over(features.asset_history()),
-                "recent": F.collect_list(F.struct(*_DELIVERY.names)).over(features.whole_history()),
-            }
-        )
-        .where(F.col("position") == 1)
-        .select(*REGIME_STATE.schema.names, "recent")
+# The state grows with the number of assets, so it is kept off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def track_regimes(lake: Lake, pace: Pace = DRAIN) -> None:
+    """Publish in ``REGIME_UPDATES`` the figures of the assets that each micro-batch of RAW prices has changed."""
+    updates = lake.table(REGIME_UPDATES)
+
+    def apply(batch: MicroBatch) -> None:
+        if batch.is_in(updates):
+            # The state store has to see the batch again even though its result is already published.
+            batch.rows.write.format("noop").mode("overwrite").save()
+        else:
+            updates.append(_latest_figures(batch.rows).withColumn("micro_batch", F.lit(batch.number)), batch.mark)
+
+    offers = _comparable(lake.with_settings(_STATE_STORE).table(RAW_PRICES).stream(pace.files_per_batch))
+    # Every task first reduces its own rows, so an asset that floods the feed does not flood its state's task.
+    assets = offers.mapInPandas(lambda batches: map(_latest_winners, batches), offers.schema).groupBy("asset_id")
+    changes = assets.applyInPandasWithState(_remember, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
+    run_stream(lake, "regime_state", changes, apply, pace, output_mode="update")
+
+
+def current_regimes(lake: Lake) -> DataFrame:
+    """The figures that were last published for each asset."""
+    updates = lake.table(REGIME_UPDATES).read(bookkeeping=True)
+    return best_per_key(updates, ["asset_id"], [VERSION, *_FIGURES.names]).drop(VERSION)
+
+
+def _comparable(raw: DataFrame) -> DataFrame:
+    """The valid deliveries as plain values without nulls, which sort in the order of staging."""
+    microseconds = ((F.col("_ingested_at") - moment(EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    return staging.valid_prices(raw).select(
+        "asset_id",
+        F.unix_date("date").alias("day"),
+        F.coalesce(microseconds, F.lit(-(2**63))).alias("stamp"),
+        F.coalesce(F.concat(F.lit("+"), "_batch_id"), F.lit("")).alias("batch"),
+        "close",
     )
 
 
-def advance(state: DataFrame, closes: DataFrame) -> DataFrame:
-    """The state after new ``closes``. Only their assets are computed again; ``action`` tells what became of each."""
-    remembered = state.join(closes.select("asset_id").distinct(), "asset_id", "left_semi")
-    renewed = current_figures(remembered.select("asset_id", F.inline("recent")).unionByName(closes))
-    return upsert.upsert(state, renewed, ["asset_id"], compare=_FIGURES.names)
+def _latest_winners(offers: pd.DataFrame) -> pd.DataFrame:
+    winners = offers.sort_values(_DELIVERY).drop_duplicates(["asset_id", "day"], keep="last")
+    return winners.groupby("asset_id", sort=False).tail(REMEMBERED_DAYS)
 
 
-def track_regimes(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
-    """Keep ``REGIME_STATE`` current, and publish the assets that each micro-batch changed in ``REGIME_UPDATES``."""
-    state, updates = lake.table(REGIME_STATE), lake.table(REGIME_UPDATES)
+def _remember(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Let an asset's new deliveries compete with the remembered ones, and give its closes if any has changed."""
+    known = recent = list(zip(*state.get)) if state.exists else []
+    for offers in batches:
+        ranked = sorted([*recent, *zip(*(offers[name].tolist() for name in _DELIVERY))])
+        recent = list({delivery[0]: delivery for delivery in ranked}.values())[-REMEMBERED_DAYS:]
+    days, _, _, closes = columns = tuple(map(list, zip(*recent)))
+    if recent != known:
+        state.update(columns)
+    if list(zip(days, closes)) != [(day, close) for day, _, _, close in known]:
+        yield pd.DataFrame({"asset_id": key, "day": [days], "close": [closes]})
 
-    def apply(batch: MicroBatch) -> None:
-        if not batch.is_in(state):
-            state.replace(advance(state.read(bookkeeping=True), batch.rows), batch.mark)
-        if not batch.is_in(updates):
-            changed = state.read(bookkeeping=True).where(F.col("action").isin(upsert.INSERTED, upsert.CHANGED))
-            updates.append(changed.withColumn("micro_batch", F.lit(batch.number)), batch.mark)
-
-    closes = staging.valid_prices(inputs.stream("raw_prices")).select("asset_id", *_DELIVERY.names)
-    run_stream(lake, "regime_state", closes, apply, every)
+
+def _latest_figures(changes: DataFrame) -> DataFrame:
+    closes = changes.select("asset_id", F.inline(F.arrays_zip("day", "close")))
+    history = features.asset_history()
+    return (
+        features.with_risk(closes.withColumn("date", F.date_from_unix_date("day")))
+        .withColumns({"previous_regime": F.lag("volatility_regime").over(history), "next": F.lead("day").over(history)})
+        .where(F.isnull("next"))
+    )

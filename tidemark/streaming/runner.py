@@ -11,11 +11,25 @@ from pyspark.sql import DataFrame
 
 from tidemark.sources.files import Files
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import Marks, Table
+from tidemark.sources.tables import Marks, Versioned
 
 CHECKPOINT_AREA = "_streams"
 
 
+@dataclass(frozen=True)
+class Pace:
+    """A job runs until its input is drained or, given ``every``, at that interval until it is stopped.
+
+    ``files_per_batch`` limits how much of each input one micro-batch takes; the rest follows in later ones.
+    """
+
+    every: timedelta | None = None
+    files_per_batch: int | None = None
+
+
+DRAIN = Pace()
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The ``rows`` of one step of a stream. After a stop, Spark offers the unfinished step again under its ``number``.
@@ -33,8 +47,8 @@ class MicroBatch:
     def mark(self) -> Marks:
         return {self.query_id: self.number}
 
-    def is_in(self, table: Table) -> bool:
-        return table.manifest().marks.get(self.query_id, -1) >= self.number
+    def is_in(self, table: Versioned) -> bool:
+        return table.state().marks.get(self.query_id, -1) >= self.number
 
 
 def run_stream(
@@ -42,16 +56,16 @@ def run_stream(
     name: str,
     stream: DataFrame,
     apply: Callable[[MicroBatch], object],
-    every: timedelta | None = None,
+    pace: Pace = DRAIN,
     output_mode: str = "append",
 ) -> None:
-    """Apply each micro-batch until the input is drained or, given ``every``, at that pace until stopped."""
+    """Apply each micro-batch of ``stream``, going on from where the job of this ``name`` last stopped."""
     checkpoint = lake.path(CHECKPOINT_AREA, name)
 
     def step(rows: DataFrame, number: int) -> None:
         query_id = json.loads(Files(lake.spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
         apply(MicroBatch(name, query_id, number, rows))
 
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(step).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer.queryName(f"{name} into {lake.root}").trigger(**trigger).start().awaitTermination()

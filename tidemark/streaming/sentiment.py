@@ -1,7 +1,8 @@
 """Pairing price deliveries with the same day's sentiment as it was delivered around the same time.
 
 Spark's own outer join of two streams needs a watermark, which would drop late rows and hold back the last prices. Here
-both streams feed one query, and each micro-batch renews the pairs of the load days that it can affect.
+both streams feed one query, and each micro-batch appends the pairs that its own rows take part in. A price that found no
+partner is appended alone, and that row stops counting once a partner has arrived.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import scratch
 from tidemark.functions.times import duration
 from tidemark.operators import staging
 from tidemark.operators.frames import union_all
 from tidemark.schemas import declare
-from tidemark.session import run_together
-from tidemark.sources.inputs import Inputs
-from tidemark.sources.lake import CURATED, STAGED, Lake
-from tidemark.sources.tables import Partitioning, TableSpec
-from tidemark.streaming.runner import MicroBatch, run_stream
+from tidemark.sources.lake import CURATED, RAW_PRICES, RAW_SENTIMENT, STAGED, Lake
+from tidemark.sources.tables import PERIOD, Partitioning, TableSpec
+from tidemark.streaming.runner import DRAIN, MicroBatch, Pace, run_stream
 
 MAX_DISTANCE = timedelta(hours=1)
 
@@ -33,6 +33,7 @@ PRICE_SENTIMENT_PAIRS = TableSpec(
     "price_sentiment_pairs",
     declare(_PRICE, sentiment_ingested_at="timestamp_ntz", fear_greed="int"),
     Partitioning("price_ingested_at", "day"),
+    append_only=True,
 )
 
 
@@ -57,26 +58,33 @@ def pair_deliveries(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     return prices.join(partners, matches, "left").select(PRICE_SENTIMENT_PAIRS.schema.names)
 
 
-def join_sentiment(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
-    """Keep ``PRICE_SENTIMENT_PAIRS`` current. Both sides are sets, so a repeated micro-batch changes nothing."""
+def join_sentiment(lake: Lake, pace: Pace = DRAIN) -> None:
+    """Pair the rows of both RAW tables as they arrive. The pairs are a set, so a repeated micro-batch changes nothing."""
     known, pairs = lake.table(SENTIMENT_DELIVERIES), lake.table(PRICE_SENTIMENT_PAIRS)
 
     def apply(batch: MicroBatch) -> None:
-        new_prices = batch.rows.where(F.isnotnull("price_ingested_at")).select(_PRICE.names)
-        new_sentiment = batch.rows.where(F.isnotnull("sentiment_ingested_at")).select(known.spec.schema.names)
-        reached = new_prices.select("price_ingested_at").union(new_sentiment.select(_days_within_reach()))
-        days, sentiment = run_together(
-            lake.spark,
-            lambda: pairs.partitions_of(reached),
-            lambda: known.replace(known.read().union(new_sentiment).distinct()),
-        )
-        prices = pairs.read_partitions(days).select(_PRICE.names).union(new_prices).distinct()
-        pairs.replace_partitions(days, pair_deliveries(prices, sentiment.rows))
-
-    price_stream = staging.valid_prices(inputs.stream("raw_prices")).select("asset_id", "date", "_ingested_at", "close")
-    sentiment_stream = staging.valid_sentiment(inputs.stream("raw_sentiment"))
-    both = [
-        price_stream.toDF(*_PRICE.names),
-        sentiment_stream.select("date", "_ingested_at", "fear_greed_value").toDF(*known.spec.schema.names),
-    ]
-    run_stream(lake, "sentiment_join", union_all(both), apply, every)
+        new_prices = batch.rows.where(F.isnotnull("price_ingested_at")).select(_PRICE.names).distinct()
+        delivered = batch.rows.where(F.isnotnull("sentiment_ingested_at")).select(known.spec.schema.names)
+        with scratch.temporarily(delivered.subtract(known.read())) as new_sentiment:
+            sentiment = known.read().union(new_sentiment)
+            found = pair_deliveries(new_prices, sentiment)
+            if days := pairs.periods_of(new_sentiment.select(_days_within_reach().alias("price_ingested_at"))):
+                waiting = pairs.read(bookkeeping=True).where(F.col(PERIOD).isin(days)).select(_PRICE.names)
+                reached = pair_deliveries(waiting, new_sentiment).where(F.isnotnull("sentiment_ingested_at"))
+                found = found.union(reached.distinct())
+            pairs.append(found)
+            if days:
+                known.replace(sentiment)
+
+    raw_prices, raw_sentiment = (lake.table(spec).stream(pace.files_per_batch) for spec in (RAW_PRICES, RAW_SENTIMENT))
+    prices = staging.valid_prices(raw_prices).select("asset_id", "date", "_ingested_at", "close")
+    moods = staging.valid_sentiment(raw_sentiment).select("date", "_ingested_at", "fear_greed_value")
+    both = union_all([prices.toDF(*_PRICE.names), moods.toDF(*known.spec.schema.names)])
+    run_stream(lake, "sentiment_join", both, apply, pace)
+
+
+def current_pairs(lake: Lake) -> DataFrame:
+    """Each distinct price with each of its partners so far, or once alone if it has none."""
+    partner = F.when(F.isnotnull("sentiment_ingested_at"), F.struct("sentiment_ingested_at", "fear_greed"))
+    prices = lake.read(PRICE_SENTIMENT_PAIRS).groupBy(_PRICE.names).agg(F.collect_set(partner).alias("partners"))
+    return prices.select(*_PRICE.names, F.inline_outer("partners"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import market, times
 from tidemark.operators import features
 from tidemark.operators.frames import union_all
+from tidemark.operators.skew import join_spread
 from tidemark.operators.trades import is_late, notional, tick
 from tidemark.schemas import ASSET_DAY
 
@@ -78,8 +79,8 @@ def breached_days(lows: DataFrame, peaks: DataFrame) -> DataFrame:
 
 
 def breaches(trades: DataFrame, days: DataFrame) -> DataFrame:
-    """The trades that caused the ``breached_days``."""
-    return trades.join(days, list(ASSET_DAY)).where(_is_breach())
+    """The trades that caused the ``breached_days``. Those of a busy asset-day are spread over many tasks."""
+    return join_spread(trades, days, ASSET_DAY, ["trade_id"]).where(_is_breach())
 
 
 def merge_alerts(alerts: DataFrame, new_breaches: DataFrame) -> DataFrame:
@@ -95,31 +96,26 @@ def merge_alerts(alerts: DataFrame, new_breaches: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each asset's stretches of trading without a pause of more than ``SESSION_GAP_MINUTES``.
+def merge_stretches(stretches: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each asset's trading per slot of ``SESSION_GAP_MINUTES``, within which all trades share a session."""
+    ends = dict.fromkeys(("session_start", "session_end"), F.col("traded_at"))
+    single = trades.withColumns({**ends, "trades": F.lit(1), "notional": notional()}).select(stretches.columns)
+    slot = times.slot_start(F.col("session_start"), SESSION_GAP_MINUTES)
+    return _joined(stretches.union(single).withColumn("slot", slot), "slot")
 
-    Trades within one slot of that length always share a session, so they are aggregated first. The window that joins
-    the slots then sees a few dozen rows per asset and day, however busy the asset is.
+
+def sessions(stretches: DataFrame) -> DataFrame:
+    """Each asset's runs of trading without a pause of more than ``SESSION_GAP_MINUTES``.
+
+    The window that joins the stretches sees a few dozen rows per asset and day, however busy the asset is.
     """
-    slots = trades.groupBy("asset_id", times.slot_start(F.col("traded_at"), SESSION_GAP_MINUTES)).agg(
-        F.min("traded_at").alias("session_start"),
-        F.max("traded_at").alias("session_end"),
-        F.count("*").alias("trades"),
-        F.sum(notional()).alias("notional"),
-    )
     in_order = features.asset_history("session_start")
-    earlier_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    paused = F.col("session_start") > earlier_end + times.duration(timedelta(minutes=SESSION_GAP_MINUTES))
-    return (
-        sessions.union(slots.select(sessions.columns))
-        .withColumn("paused", paused)
-        .withColumn("session", F.count_if("paused").over(in_order))
-        .groupBy("asset_id", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("trades").alias("trades"),
-            F.sum("notional").alias("notional"),
-        )
-        .drop("session")
-    )
+    gap = times.duration(timedelta(minutes=SESSION_GAP_MINUTES))
+    paused = stretches.withColumn("paused", F.col("session_start") > F.lag("session_end").over(in_order) + gap)
+    return _joined(paused.withColumn("session", F.count_if("paused").over(in_order)), "session")
+
+
+def _joined(stretches: DataFrame, key: str) -> DataFrame:
+    ends = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    totals = [F.sum(name).alias(name) for name in ("trades", "notional")]
+    return stretches.groupBy("asset_id", key).agg(*ends, *totals).drop(key)

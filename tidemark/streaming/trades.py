@@ -1,29 +1,33 @@
 """Jobs on the live trade feed.
 
-The feed delivers at least once, and a copy may come at any time. Each job therefore keeps a ledger of the trades it has
-counted, partitioned by trade date. Copies are identical, so a micro-batch only has to search the days it brings.
+The feed delivers at least once, and a copy may come at any time. Each job therefore keeps a ledger of the ids it has
+counted. Copies agree in their time, so a micro-batch reads only the hours that it brings, of the ledger and of the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas, scratch
+from tidemark.functions.times import Unit, period_name
 from tidemark.operators.trades import is_late, valid_ticks
 from tidemark.schemas import declare
 from tidemark.session import run_together
+from tidemark.sources.files import Files
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import CURATED, OPS, Lake
-from tidemark.sources.tables import Partitioning, TableSpec
+from tidemark.sources.tables import PERIOD, Partitioning, TableSpec
 from tidemark.streaming import trade_summaries
-from tidemark.streaming.runner import MicroBatch, run_stream
+from tidemark.streaming.runner import DRAIN, MicroBatch, Pace, run_stream
+
+LEDGER_AREA = "_ledgers"
 
-_BY_TRADE_DATE = Partitioning("traded_at", "day")
 _TICK = declare(traded_at="timestamp_ntz", trade_id="bigint", price="double")
 
 HOURLY_BARS = TableSpec(
@@ -36,10 +40,10 @@ HOURLY_BARS = TableSpec(
         trades="bigint",
         late_trades="bigint",
     ),
-    Partitioning("hour_start", "day"),
+    Partitioning("hour_start", "hour"),
     StructType().add("first_tick", _TICK).add("last_tick", _TICK),
 )
-LATE_TRADES = TableSpec(OPS, "late_trades", schemas.TRADE_TICKS)
+LATE_TRADES = TableSpec(OPS, "late_trades", schemas.TRADE_TICKS, append_only=True)
 DRAWDOWN_ALERTS = TableSpec(
     CURATED,
     "drawdown_alerts",
@@ -52,11 +56,11 @@ DRAWDOWN_ALERTS = TableSpec(
         peak="double",
         breaches="bigint",
     ),
-    _BY_TRADE_DATE,
+    Partitioning("traded_at", "day"),
 )
-TRADING_SESSIONS = TableSpec(
+TRADING_STRETCHES = TableSpec(
     CURATED,
-    "trading_sessions",
+    "trading_stretches",
     declare(
         asset_id="string",
         session_start="timestamp_ntz",
@@ -64,76 +68,86 @@ TRADING_SESSIONS = TableSpec(
         trades="bigint",
         notional="double",
     ),
-    Partitioning("session_end", "day"),
+    Partitioning("session_start", "hour"),
 )
 
 
-def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame) -> tuple[DataFrame, Collection[str]]:
-    """Enter the batch's ``ticks`` in the stream's ledger. Return the trades no earlier batch had, and their days."""
-    ledger = lake.table(TableSpec(OPS, f"{batch.stream}_ledger", ticks.schema.toNullable(), _BY_TRADE_DATE))
-    days = ledger.partitions_of(ticks)
-    if batch.is_in(ledger):
-        latest = ledger.manifest().version
-        return ledger.read_added(latest - 1, latest), days
-    new = ticks.dropDuplicates(["trade_id"]).join(ledger.read_partitions(days), "trade_id", "left_anti")
-    entered = ledger.append(new, batch.mark)
-    return entered.rows, entered.partitions
+@contextmanager
+def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame, unit: Unit) -> Iterator[tuple[DataFrame, set[str]]]:
+    """The trades among ``ticks`` that no earlier batch had, and their periods. They enter the ledger after the block.
+
+    The ledger is a set in plain partitioned Parquet. A batch ignores its own entries, so it can be offered again.
+    """
+    spark, path, entry = ticks.sparkSession, lake.path(LEDGER_AREA, batch.stream), f"{batch.query_id} {batch.number}"
+    files, period = Files(spark, path), period_name(F.col("traded_at"), unit).alias(PERIOD)
+
+    def periods_of(rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(period).distinct().collect()}
 
+    unseen = ticks.dropDuplicates(["trade_id"])
+    folders = [f"{path}/{PERIOD}={name}" for name in periods_of(ticks)] if files.exists(path) else []
+    if filled := list(filter(files.exists, folders)):
+        ledger = spark.read.schema("trade_id bigint, entry string").parquet(*filled)
+        unseen = unseen.join(ledger.where(F.col("entry") != entry), "trade_id", "left_anti")
+    with scratch.temporarily(unseen) as trades:
+        yield trades, periods_of(trades)
+        entries = trades.select("trade_id", F.lit(entry).alias("entry"), period).hint("rebalance", PERIOD)
+        entries.write.partitionBy(PERIOD).parquet(path, mode="append")
 
-def build_hourly_bars(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
+
+def build_hourly_bars(lake: Lake, inputs: Inputs, pace: Pace = DRAIN) -> None:
     """Keep ``HOURLY_BARS`` current, and set very late trades aside in ``LATE_TRADES``."""
     bars, late = lake.table(HOURLY_BARS), lake.table(LATE_TRADES)
 
-    def apply(batch: MicroBatch) -> None:
-        trades, days = _first_deliveries(lake, batch, batch.rows)
-
-        def merge() -> None:
-            if not batch.is_in(bars):
-                merged = trade_summaries.merge_bars(bars.read_partitions(days), trades)
-                bars.replace_partitions(days, merged, batch.mark)
+    def merge(batch: MicroBatch, trades: DataFrame, hours: set[str]) -> None:
+        if not batch.is_in(bars):
+            bars.replace_periods(hours, trade_summaries.merge_bars(bars.replaced_by(hours), trades), batch.mark)
 
-        def set_aside() -> None:
-            if not batch.is_in(late):
-                late.append(trades.where(is_late()), batch.mark)
+    def set_aside(batch: MicroBatch, trades: DataFrame) -> None:
+        if not batch.is_in(late):
+            late.append(trades.where(is_late()), batch.mark)
 
-        run_together(lake.spark, merge, set_aside)
+    def apply(batch: MicroBatch) -> None:
+        with _first_deliveries(lake, batch, batch.rows, "hour") as (trades, hours):
+            run_together(lake.spark, lambda: merge(batch, trades, hours), lambda: set_aside(batch, trades))
 
-    run_stream(lake, "hourly_bars", valid_ticks(inputs.stream("trade_ticks")), apply, every)
+    run_stream(lake, "hourly_bars", valid_ticks(inputs.stream("trade_ticks", pace.files_per_batch)), apply, pace)
 
 
-def raise_drawdown_alerts(lake: Lake, inputs: Inputs, prices: DataFrame, every: timedelta | None = None) -> None:
+def raise_drawdown_alerts(lake: Lake, inputs: Inputs, prices: DataFrame, pace: Pace = DRAIN) -> None:
     """Keep ``DRAWDOWN_ALERTS`` current. Peaks come from the staged ``prices`` as they stand when the job starts."""
     alerts = lake.table(DRAWDOWN_ALERTS)
 
     def apply(peaks: DataFrame, batch: MicroBatch) -> None:
-        if batch.is_in(alerts):
-            return
-        # Knowing how few days were breached, Spark can usually pick out their trades without a shuffle.
-        with (
-            scratch.temporarily(trade_summaries.daily_lows(batch.rows)) as lows,
-            scratch.temporarily(trade_summaries.breached_days(lows, peaks)) as breached,
-        ):
-            breaches, days = _first_deliveries(lake, batch, trade_summaries.breaches(batch.rows, breached))
-        merged = trade_summaries.merge_alerts(alerts.read_partitions(days), breaches)
-        alerts.replace_partitions(days, merged, batch.mark)
-
-    ticks = valid_ticks(inputs.stream("trade_ticks")).select("trade_id", "asset_id", "date", "traded_at", "price")
+        with scratch.workspace(batch.rows.sparkSession) as store:
+            breached = store(trade_summaries.breached_days(store(trade_summaries.daily_lows(batch.rows)), peaks))
+            with _first_deliveries(lake, batch, trade_summaries.breaches(batch.rows, breached), "day") as (new, days):
+                if not batch.is_in(alerts):
+                    alerts.replace_periods(days, trade_summaries.merge_alerts(alerts.replaced_by(days), new), batch.mark)
+
+    ticks = valid_ticks(inputs.stream("trade_ticks", pace.files_per_batch))
     with scratch.temporarily(trade_summaries.peak_periods(prices)) as peaks:
-        run_stream(lake, "drawdown_alerts", ticks, partial(apply, peaks), every)
+        needed = ticks.select("trade_id", "asset_id", "date", "traded_at", "price")
+        run_stream(lake, "drawdown_alerts", needed, partial(apply, peaks), pace)
+
 
+def track_sessions(lake: Lake, inputs: Inputs, pace: Pace = DRAIN) -> None:
+    """Keep ``TRADING_STRETCHES`` current, from which ``current_sessions`` follow.
 
-def track_sessions(lake: Lake, inputs: Inputs, every: timedelta | None = None) -> None:
-    """Keep ``TRADING_SESSIONS`` current. Sessions that ended before the eve of a batch's first trade are not read."""
-    sessions = lake.table(TRADING_SESSIONS)
+    A late trade can join sessions of any length. Storing their stretches lets it change one hour instead.
+    """
+    stretches = lake.table(TRADING_STRETCHES)
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_in(sessions):
-            return
-        trades, days = _first_deliveries(lake, batch, batch.rows)
-        first_day = min(map(date.fromisoformat, days), default=date.max)
-        reachable = {name for name in sessions.partitions() if (first_day - date.fromisoformat(name)).days <= 1}
-        merged = trade_summaries.merge_sessions(sessions.read_partitions(reachable), trades)
-        sessions.replace_partitions(reachable, merged, batch.mark)
-
-    ticks = valid_ticks(inputs.stream("trade_ticks")).drop("venue", "side", "received_at")
-    run_stream(lake, "trading_sessions", ticks, apply, every)
+        with _first_deliveries(lake, batch, batch.rows, "hour") as (trades, hours):
+            if not batch.is_in(stretches):
+                merged = trade_summaries.merge_stretches(stretches.replaced_by(hours), trades)
+                stretches.replace_periods(hours, merged, batch.mark)
+
+    ticks = valid_ticks(inputs.stream("trade_ticks", pace.files_per_batch)).drop("venue", "side", "received_at")
+    run_stream(lake, "trading_sessions", ticks, apply, pace)
+
+
+def current_sessions(lake: Lake) -> DataFrame:
+    """Each asset's sessions so far, those still open included."""
+    return trade_summaries.sessions(lake.read(TRADING_STRETCHES))
