@@ -200,7 +200,8 @@ def test_a_lasting_crash_and_a_collapse_over_days_get_the_wildest_state(spark, t
     returns = {f"a{n}": rng.normal(0, (0.008, 0.02, 0.04, 0.08)[n % 4], 200) for n in range(16)}
     returns["a0"][100], returns["a4"][100:105] = np.log(0.4), np.log(0.4)
     rows = [row for asset, own in returns.items() for row in closes(asset, np.exp(np.cumsum(own)))]
-    states = to_pandas(learning.learned_regimes(spark, write_inputs(tmp_path, raw_prices=rows)), KEY).set_index(KEY).state
+    labels = learning.learned_regimes(spark, write_inputs(tmp_path, raw_prices=rows))
+    states = to_pandas(labels, KEY).set_index(KEY).state
     assert {states["a0", day(100)], *(states["a4", day(number)] for number in range(100, 105))} == {3}
     assert (states["a0"] == 0).mean() > 0.9 and (states["a3"] == 3).mean() > 0.9
 

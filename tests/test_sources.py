@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.made_up import CSV_HEADER, answer, at, day, frame, price, write_inputs
+from tests.made_up import CSV_HEADER, answer, at, day, frame, price
 from tests.stopping import stopped_before_publishing
 from tidemark import schemas, scratch
 from tidemark.plans import layers

@@ -165,9 +165,10 @@ def test_a_landed_answer_passes_through_the_chain_of_streams_on_one_lake(spark,
 
 
 def test_the_stream_to_the_mart_reports_null_closes_but_keeps_them_in_raw(spark, lake, tmp_path):
-    landed = [answer(number, {"prices": [[epoch_seconds(NOON) * 1000, close]]}) for number, close in enumerate((5, None))]
+    landed = [answer(n, {"prices": [[epoch_seconds(NOON) * 1000, close]]}) for n, close in enumerate((5, None))]
     tracked = [{"asset_id": "abc", "job_name": "daily"}]
-    landing.landing_to_mart(lake, MarketData(spark, write_inputs(tmp_path, price_payloads=landed, tracked_assets=tracked)))
+    folder = write_inputs(tmp_path, price_payloads=landed, tracked_assets=tracked)
+    landing.landing_to_mart(lake, MarketData(spark, folder))
     assert (lake.read(RAW_PRICES).count(), lake.read(MART_VOLATILITY).first().close) == (2, 5)
     gates = lake.read(checks.CHECK_RESULTS).select("suite", "observed", "passed")
     assert_same_rows(gates, [("raw_prices load gate", 1.0, False), ("raw_sentiment load gate", 0.0, True)])

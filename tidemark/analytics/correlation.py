@@ -1,8 +1,8 @@
 """Which assets move together.
 
 Any two assets that share enough days can be each other's best match, so an exact answer has to weigh every such pair.
-Pairs never become rows, though. Assets are sorted by their span of days into blocks of bounded size. Each pair of blocks
-whose spans overlap enough is a tile that one task multiplies out, and a tile returns only a few rows per asset.
+Pairs never become rows, though. Assets are sorted by their span of days into blocks of bounded size. Each pair of
+blocks whose spans overlap enough is a tile that one task multiplies out, and a tile returns only a few rows per asset.
 """
 
 from __future__ import annotations

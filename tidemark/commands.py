@@ -169,7 +169,7 @@ def stage_trades(lake: Lake, inputs: Inputs) -> None:
 
 @command
 def catch_up(lake: Lake, now: datetime) -> None:
-    """Bring the staged tables, the dimension and the facts up to RAW and to any rollback, rewriting only what changed."""
+    """Bring the staged tables, the dimension and the facts up to RAW and any rollback, rewriting only the changes."""
     stage.catch_up(lake, now)
     curate.catch_up(lake, now)
 

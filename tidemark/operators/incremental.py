@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def changed_days(prices: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def touched_assets(days: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
-    """Per asset among the keys ``days``, its ``touched_days`` and whether it ``looks_back`` beyond the ``recent`` prices.
+    """Per asset among the keys ``days``, its ``touched_days`` and if it ``looks_back`` beyond the ``recent`` prices.
 
     An asset does not if those hold ``reach`` rows before its first touched day.
     """
@@ -54,12 +52,15 @@ def touched_assets(days: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
 def with_reached(histories: DataFrame, reach: int) -> DataFrame:
     """Add ``reached`` to prices that carry their asset's ``touched_days``.
 
-    A day touches its own row or, if it was removed, the next one. Through returns and frames that reaches ``reach`` more.
+    A day touches its own row or, if it was removed, the next one. Through returns and frames that reaches ``reach``
+    more.
     """
     row, previous = F.col("row"), F.col("previous_date")
     touched = F.exists("touched_days", lambda day: (day <= F.col("date")) & F.coalesce(day > previous, F.lit(True)))
     history = features.asset_history()
-    numbered = histories.withColumns({"row": F.row_number().over(history), "previous_date": F.lag("date").over(history)})
+    numbered = histories.withColumns(
+        {"row": F.row_number().over(history), "previous_date": F.lag("date").over(history)}
+    )
     marked = numbered.withColumn("touched_row", F.when(touched, row)).drop("touched_days")
     return marked.withColumn("reached", row - F.max("touched_row").over(features.so_far()) <= reach)
 

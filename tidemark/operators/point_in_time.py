@@ -65,7 +65,7 @@ def _in_reign(morning: Column) -> Column:
 
 
 def _frames(closes: DataFrame) -> DataFrame:
-    """For each morning on which an asset changes, as ``since``: its known closes, but hardly any beyond a frame's reach.
+    """For each morning ``since`` on which an asset changes: its known closes, but hardly any beyond a frame's reach.
 
     A day is out of reach once the days that fill a frame after it, and the one for the first return, are all known.
     """
@@ -83,7 +83,8 @@ def _frames(closes: DataFrame) -> DataFrame:
 
 def _figures(frames: DataFrame) -> DataFrame:
     """The latest day of each frame with its return and rolling risk."""
-    backwards, close, age = Window.partitionBy("asset_id", "since").orderBy(F.desc("date")), F.col("close"), F.col("age")
+    backwards = Window.partitionBy("asset_id", "since").orderBy(F.desc("date"))
+    close, age = F.col("close"), F.col("age")
     ranked = frames.withColumns({"age": F.row_number().over(backwards), "previous": F.lead(close).over(backwards)})
 
     def within(rows: int, value: Column) -> Column:

@@ -51,12 +51,14 @@ def with_neighbours(
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per ``key`` the ``count`` and ``median`` of ``value``, picked out of a range sort so that no task holds a group."""
+    """Per ``key`` the ``count`` and ``median`` of ``value``, picked out of a range sort so no task holds a group."""
     values = rows.select(key, value, F.monotonically_increasing_id().alias("tie")).where(F.isnotnull(value))
     numbered = with_position(values, key, value, "tie")
-    spans = numbered.groupBy(key).agg(F.count("*").alias("count"), (F.min("position") + F.max("position")).alias("ends"))
+    ends = F.min("position") + F.max("position")
+    spans = numbered.groupBy(key).agg(F.count("*").alias("count"), ends.alias("ends"))
     middle = F.explode(F.array(F.shiftright("ends", 1), F.shiftright(F.col("ends") + 1, 1))).alias("position")
-    return numbered.join(spans.select("count", middle), "position").groupBy(key, "count").agg(F.avg(value).alias("median"))
+    central = numbered.join(spans.select("count", middle), "position")
+    return central.groupBy(key, "count").agg(F.avg(value).alias("median"))
 
 
 def with_rank(rows: DataFrame, value: str, unique_key: str) -> DataFrame:

@@ -79,7 +79,8 @@ def screened(ticks: DataFrame, reach: int = 5, min_neighbours: int = 3, max_fact
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         prices = [F.lag("price", step).over(window) for step in range(-reach, reach + 1) if step]
-        return {"around": F.sort_array(F.array(*prices), asc=False), "known": sum(p.isNotNull().cast("int") for p in prices)}
+        known = sum(price.isNotNull().cast("int") for price in prices)
+        return {"around": F.sort_array(F.array(*prices), asc=False), "known": known}
 
     usable, price, known = is_valid_trade().eqNullSafe(True), F.col("price"), F.col("known")
     valid = with_neighbours(ticks.where(usable).distinct(), ["asset_id"], ["traded_at", "trade_id"], reach, neighbours)

@@ -36,7 +36,7 @@ class CsvRun:
 
 
 def export_raw(lake: Lake, folder: str) -> dict[str, int]:
-    """Write both RAW tables as ``<folder>/<name>``, in place of any earlier export, and return their numbers of rows."""
+    """Write both RAW tables as ``<folder>/<name>``, in place of any earlier export, and return their row counts."""
 
     def export(spec: TableSpec) -> tuple[str, int]:
         return spec.name, csv_files.replace_csv(csv_files.as_export(lake.read(spec)), f"{folder}/{spec.name}")

@@ -14,7 +14,7 @@ from tidemark import schemas, scratch
 from tidemark.analytics import intraday
 from tidemark.functions.times import as_utc, moment
 from tidemark.operators import curated, deliveries, features, incremental, point_in_time, staging
-from tidemark.operators.frames import union_all
+from tidemark.operators.frames import empty_frame, union_all
 from tidemark.operators.ranking import top_per_group
 from tidemark.operators.upsert import groups_if_unique, upsert
 from tidemark.plans.stage import ROLLBACKS, without_withdrawn
@@ -118,7 +118,7 @@ def merge_fact(lake: Lake, prices: DataFrame, sentiment: DataFrame, now: datetim
 
 
 def refresh_features(lake: Lake, prices: PricesBetween, sentiment: DataFrame, since: datetime) -> DataFrame:
-    """Upsert the wide fact rows that deliveries ``since`` the last build, or rollbacks, can have changed, and return them.
+    """Upsert and return the wide fact rows that deliveries ``since`` the last build, or rollbacks, can have changed.
 
     ``prices`` and ``sentiment`` give the staged rows as they are now. Days that a rollback removed are deleted.
     """
@@ -143,7 +143,9 @@ def catch_up(lake: Lake, now: datetime) -> None:
     """
     facts = [FACT_MARKET_DAILY, *([ASSET_FEATURES] if lake.table(ASSET_FEATURES).state().version else [])]
     run_together(
-        lake.spark, lambda: _catch_up_dimension(lake, now), *(partial(_catch_up_fact, lake, spec, now) for spec in facts)
+        lake.spark,
+        partial(_catch_up_dimension, lake, now),
+        *(partial(_catch_up_fact, lake, spec, now) for spec in facts),
     )
     lake.table(MART_VOLATILITY).create()
 
@@ -184,7 +186,8 @@ def _catch_up_fact(lake: Lake, spec: TableSpec, now: datetime) -> None:
         return
     periods = (staged.state().periods.keys() | built.periods.keys()) - untouched
     days = incremental.changed_days(staging.price_view(staged.replaced_by(periods)), table.replaced_by(periods))
-    applied = table.read() if built.marks.get(STG_SENTIMENT.name) != marks[STG_SENTIMENT.name] else table.replaced_by(())
+    same_sentiment = built.marks.get(STG_SENTIMENT.name) == marks[STG_SENTIMENT.name]
+    applied = empty_frame(lake.spark, spec.schema) if same_sentiment else table.read()
     with scratch.workspace(lake.spark) as store:
         touched, revised = store(days), store(incremental.outdated_sentiment(applied, sentiment))
         affected = store(_stamped(_renewed_rows(table, touched, revised, lake.staged_prices, sentiment), now))
@@ -211,7 +214,8 @@ def _renewed_rows(
     touched = incremental.touched_assets(days, recent, reach)
     histories = recent.join(touched, "asset_id")
     if not touched.where("looks_back").isEmpty():
-        histories = histories.union(prices(None, horizon - timedelta(days=1)).join(touched.where("looks_back"), "asset_id"))
+        older = prices(None, horizon - timedelta(days=1))
+        histories = histories.union(older.join(touched.where("looks_back"), "asset_id"))
     reached = _fact_rows(table.spec, incremental.with_reached(histories, reach), sentiment).where("reached")
     stored = table.replaced_by(table.periods_of(revised_dates))
     revised = incremental.with_revised_sentiment(stored, sentiment, revised_dates)

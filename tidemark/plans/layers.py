@@ -57,7 +57,8 @@ def verify(lake: Lake) -> DataFrame:
 def folders(lake: Lake) -> DataFrame:
     """Every data folder of every table, and whether it is ``current``.
 
-    A plain Parquet reader gets a table's rows from its current folders. The others may be removed once no job is running.
+    A plain Parquet reader gets a table's rows from its current folders. The others may be removed once no job is
+    running.
     """
     files, found = Files(lake.spark, lake.root), []
     for spec in lake.objects():

@@ -1,8 +1,8 @@
 """Publishing the staged and curated tables for tools that know nothing of this library.
 
-Each table gets one fixed folder of plain Parquet, partitioned by month, and a name in the SQL catalog that points at it.
-Spark overwrites the folder in place, so it is whole between publications, not during one. The lake notes what it has
-published only afterwards, and a stopped publication is completed by the next.
+Each table gets one fixed folder of plain Parquet, partitioned by month, and a name in the SQL catalog that points at
+it. Spark overwrites the folder in place, so it is whole between publications, not during one. The lake notes what it
+has published only afterwards, and a stopped publication is completed by the next.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def _publish_table(lake: Lake, publication: Publication, spec: TableSpec) -> Non
         _write(lake, spec, folder, _changed_months(parts, published) if spec.partitioning else None)
     if not catalog.tableExists(name):
         partitions = f"PARTITIONED BY ({_MONTH} string)" if spec in _BY_MONTH else ""
-        lake.spark.sql(f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {partitions} LOCATION {{at}}", at=folder)
+        definition = f"{name} ({spec.schema.toDDL()}) USING parquet {partitions}"
+        lake.spark.sql(f"CREATE TABLE {definition} LOCATION {{at}}", at=folder)
     if spec in _BY_MONTH:
         lake.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     catalog.refreshTable(name)

@@ -122,13 +122,14 @@ def batch_verdicts(
     spread: float = 0.01,
     min_share: float = 0.8,
 ) -> DataFrame:
-    """Per batch of ``restatement_ratios`` the number of ``ratios``, their median ``shift``, and whether it is ``faulty``.
+    """Per batch of ``restatement_ratios`` the number of ``ratios``, their median ``shift``, and if it is ``faulty``.
 
     It is if the median lies outside the ``usual`` range and ``min_share`` of the ratios lie within ``spread`` of it.
     """
     medians = exact_medians(ratios, "_batch_id", "ratio").toDF("_batch_id", "ratios", "shift")
     alike = F.count_if(F.abs(F.col("ratio") - F.col("shift")) <= spread * F.col("shift")) / F.count("*")
-    batches = join_spread(ratios, medians, ["_batch_id"], ASSET_DAY).groupBy(*medians.columns).agg(alike.alias("alike_share"))
+    compared = join_spread(ratios, medians, ["_batch_id"], ASSET_DAY)
+    batches = compared.groupBy(*medians.columns).agg(alike.alias("alike_share"))
     faulty = (F.col("ratios") >= min_ratios) & ~F.col("shift").between(*usual) & (F.col("alike_share") >= min_share)
     return batches.withColumn("faulty", faulty)
 

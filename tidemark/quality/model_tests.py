@@ -121,7 +121,7 @@ def failure_report(models: Models, tests: Sequence[Test]) -> DataFrame:
 
 
 def _failures(models: Models, model: str, tests: Sequence[Test]) -> DataFrame:
-    """One model's rows are counted by key, the counts are rolled up to the columns that have parents, and then to one."""
+    """A model's rows are counted by key, the counts are rolled up to the columns with parents, and then to one."""
     named = {f"test_{number}": test for number, test in enumerate(tests)}
 
     def of(kind: type) -> dict[str, Test]:
@@ -138,7 +138,7 @@ def _failures(models: Models, model: str, tests: Sequence[Test]) -> DataFrame:
     counts = (
         rows.withColumns({name: test.offending for name, test in of(ValueTest).items()})
         .groupBy(*sorted(key | coarse))
-        .agg(F.count("*").alias("rows"), *[F.count_if(test.is_broken).alias(name) for name, test in of(RowTest).items()])
+        .agg(F.count("*").alias("rows"), *[F.count_if(test.is_broken).alias(n) for n, test in of(RowTest).items()])
     )
     for name, test in of(KeyTest).items():
         filled = reduce(and_, map(F.isnotnull, test.key)) | F.lit(test.nulls_count)

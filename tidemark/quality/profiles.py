@@ -88,11 +88,12 @@ def heavy_assets(raw_prices: DataFrame, min_share: float = 0.0075) -> DataFrame:
     groups = ids.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group")
     sketch = F.call_function("approx_top_k_accumulate", F.col("asset_id"), size)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
+    frequent = F.call_function("approx_top_k_estimate", merged, size)
     return (
         groups.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Spark cannot combine an empty set of sketches, and with a grouping it never has to.
         .groupBy(F.lit("all"))
-        .agg(F.call_function("approx_top_k_estimate", merged, size).alias("frequent"), F.sum("rows").alias("total_rows"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("asset_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > min_share * F.col("total_rows"))
     )

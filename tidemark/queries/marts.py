@@ -115,7 +115,7 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, folder: str, last_merge: datetime = defaults.LAST_MERGE) -> DataFrame:
-    """Publish the tables as of ``last_merge`` and again after merging the rest, and total what readers see each time."""
+    """Publish the tables as of ``last_merge`` and after merging the rest, and total what readers see each time."""
     data = MarketData(spark, folder)
     lake, location = data.new_lake(), scratch.new_folder(spark, "published")
     publication = publish.Publication(location, database=f"published_{uuid.uuid4().hex}")

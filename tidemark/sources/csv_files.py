@@ -76,7 +76,8 @@ def read_price_export(spark: SparkSession, path: str) -> DataFrame:
         order = ("file_path", "file_block_start", "row")
         rest = lines.withColumns({"row": F.monotonically_increasing_id(), "value": F.when(~whole, text)})
         rest = rest.select(*order, *records.columns)
-        fragments = rest.mapInArrow(_one_null_per_gap, rest.schema).repartition("file_path").sortWithinPartitions(*order)
+        fragments = rest.mapInArrow(_one_null_per_gap, rest.schema)
+        fragments = fragments.repartition("file_path").sortWithinPartitions(*order)
         records = records.where(whole).union(fragments.mapInArrow(_join_fragments, records.schema))
     return parse_price_lines(records.select("file_name", F.regexp_replace(text, r"\r\z", "").alias("line")))
 
@@ -123,7 +124,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def replace_csv(rows: DataFrame, path: str) -> int:
-    """``write_csv`` in place of what an earlier call, even a stopped one, has left there. Returns the number of rows."""
+    """``write_csv`` in place of what an earlier call, even a stopped one, has left there. Returns the row count."""
     Files(rows.sparkSession, path).claim(path)
     counter = Observation()
     rows.observe(counter, F.count("*").alias("rows")).write.options(**_FILE_OPTIONS).csv(path, mode="overwrite")
@@ -131,7 +132,7 @@ def replace_csv(rows: DataFrame, path: str) -> int:
 
 
 def as_export(raw: DataFrame) -> DataFrame:
-    """A RAW table as its exports spell it: upper-case names, and null for empty text and for numbers that are not finite."""
+    """A RAW table as exports spell it: upper-case names, and null for empty text and numbers that are not finite."""
     texts = {name: F.nullif(name, F.lit("")) for name, kind in raw.dtypes if kind == "string"}
     numbers = {name: finite_or_null(F.col(name)) for name, kind in raw.dtypes if kind == "double"}
     return raw.withColumns(texts | numbers).toDF(*map(str.upper, raw.columns))

@@ -1,8 +1,8 @@
 """Parquet tables whose writes take effect whole or not at all, together with the progress marks of the writing job.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append can stop half done. Here Spark
-writes to a hidden folder, and one rename turns that into the table's next ``version=<n>``. A stopped job therefore leaves
-the previous table readable, and a job may read the table it replaces. Nothing is ever deleted.
+writes to a hidden folder, and one rename turns that into the table's next ``version=<n>``. A stopped job therefore
+leaves the previous table readable, and a job may read the table it replaces. Nothing is ever deleted.
 
 ``version`` and ``period`` are ordinary partition columns, so it is Spark that skips the files a query does not need.
 A table is meant to have one writer at a time, on a file system that renames folders atomically.
@@ -60,7 +60,7 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class State:
-    """What a version records: the ``marks`` and, if rows can be replaced, the version that holds each of the ``periods``."""
+    """What a version records. ``periods`` names the version that holds each period, if rows can be replaced."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
@@ -162,7 +162,8 @@ class Versioned:
         """
         draft, counter, stored = self._new_draft(), Observation(), self.spec.stored_schema
         given = [name for name in self.spec.bookkeeping.names if name in rows.columns]
-        rows = rows.select(*self.spec.schema.names, *given).to(stored).withColumn(PERIOD, self._period(self._unit(base)))
+        rows = rows.select(*self.spec.schema.names, *given).to(stored)
+        rows = rows.withColumn(PERIOD, self._period(self._unit(base)))
         if gather and self.spec.partitioning:
             rows = rows.hint("rebalance", PERIOD)
         rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(PERIOD).parquet(draft)
@@ -186,7 +187,7 @@ class Versioned:
 
 
 class Log(Versioned):
-    """A table that only grows. Every version counts, so its folder is the table for any Parquet reader or file stream."""
+    """A table that only grows. Every version counts, so its folder is the table for any Parquet reader or stream."""
 
     def _current(self) -> DataFrame:
         return self._scan([self.path] if self._files.exists(self.path) else [])

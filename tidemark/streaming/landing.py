@@ -39,7 +39,7 @@ def landing_to_mart(lake: Lake, inputs: Inputs, pace: Pace = DRAIN) -> None:
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_in(lake.table(checks.CHECK_RESULTS)):
-            prices, moods = (batch.rows.where(F.col("feed") == feed).select(INPUT_SCHEMAS[feed].names) for feed in _FEEDS)
+            prices, moods = (_answers_of(feed, batch.rows) for feed in _FEEDS)
             verdicts = run_together(lake.spark, lambda: load_prices(prices), lambda: load_sentiment(moods))
             checks.record(lake, verdicts, utc_now(), batch.mark)
         follow_raw()
@@ -48,3 +48,7 @@ def landing_to_mart(lake: Lake, inputs: Inputs, pace: Pace = DRAIN) -> None:
     follow_raw()
     landed = union_all(tagged(inputs.stream(feed, pace.files_per_batch), feed=feed) for feed in _FEEDS)
     run_stream(lake, "landing_to_mart", landed.where(F.col("job_name") == DAILY.name), apply, pace)
+
+
+def _answers_of(feed: str, landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("feed") == feed).select(INPUT_SCHEMAS[feed].names)

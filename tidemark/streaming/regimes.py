@@ -1,7 +1,7 @@
 """Each asset's current volatility, drawdown and regime, kept up to date as prices and corrections arrive.
 
-Spark's state store remembers the last few days of every asset. A micro-batch touches only the assets that it brings, and
-appends only those whose closes it changed.
+Spark's state store remembers the last few days of every asset. A micro-batch touches only the assets that it brings,
+and appends only those whose closes it changed.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Pairing price deliveries with the same day's sentiment as it was delivered around the same time.
 
 Spark's own outer join of two streams needs a watermark, which would drop late rows and hold back the last prices. Here
-both streams feed one query, and each micro-batch appends the pairs that its own rows take part in. A price that found no
-partner is appended alone, and that row stops counting once a partner has arrived.
+both streams feed one query, and each micro-batch appends the pairs that its own rows take part in. A price that found
+no partner is appended alone, and that row stops counting once a partner has arrived.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def pair_deliveries(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def join_sentiment(lake: Lake, pace: Pace = DRAIN) -> None:
-    """Pair the rows of both RAW tables as they arrive. The pairs are a set, so a repeated micro-batch changes nothing."""
+    """Pair the rows of both RAW tables as they arrive. The pairs are a set, so a repeated batch changes nothing."""
     known, pairs = lake.table(SENTIMENT_DELIVERIES), lake.table(PRICE_SENTIMENT_PAIRS)
 
     def apply(batch: MicroBatch) -> None:

@@ -1,7 +1,8 @@
 """Jobs on the live trade feed.
 
 The feed delivers at least once, and a copy may come at any time. Each job therefore keeps a ledger of the ids it has
-counted. Copies agree in their time, so a micro-batch reads only the hours that it brings, of the ledger and of the result.
+counted. Copies agree in their time, so a micro-batch reads only the hours that it brings, of the ledger and of the
+result.
 """
 
 from __future__ import annotations
@@ -73,7 +74,9 @@ TRADING_STRETCHES = TableSpec(
 
 
 @contextmanager
-def _first_deliveries(lake: Lake, batch: MicroBatch, ticks: DataFrame, unit: Unit) -> Iterator[tuple[DataFrame, set[str]]]:
+def _first_deliveries(
+    lake: Lake, batch: MicroBatch, ticks: DataFrame, unit: Unit
+) -> Iterator[tuple[DataFrame, set[str]]]:
     """The trades among ``ticks`` that no earlier batch had, and their periods. They enter the ledger after the block.
 
     The ledger is a set in plain partitioned Parquet. A batch ignores its own entries, so it can be offered again.
@@ -123,7 +126,8 @@ def raise_drawdown_alerts(lake: Lake, inputs: Inputs, prices: DataFrame, pace: P
             breached = store(trade_summaries.breached_days(store(trade_summaries.daily_lows(batch.rows)), peaks))
             with _first_deliveries(lake, batch, trade_summaries.breaches(batch.rows, breached), "day") as (new, days):
                 if not batch.is_in(alerts):
-                    alerts.replace_periods(days, trade_summaries.merge_alerts(alerts.replaced_by(days), new), batch.mark)
+                    merged = trade_summaries.merge_alerts(alerts.replaced_by(days), new)
+                    alerts.replace_periods(days, merged, batch.mark)
 
     ticks = valid_ticks(inputs.stream("trade_ticks", pace.files_per_batch))
     with scratch.temporarily(trade_summaries.peak_periods(prices)) as peaks:
