@@ -41,7 +41,8 @@ def test_odd_rows_repetitive_texts_and_the_exact_limit_equal_brute_force(spark):
         *[(20, f"{prose(2, 247)} {passage}"), (21, f"{passage.upper()}, {prose(2, 248)}"), (None, passage)],
         *[(22, passage.replace("q3", "x")), (22, passage.replace("q9", "x")), (23, passage[:-4])],
     ]
-    benchmark = [(1, passage), (1, passage), (10, passage), (2, repetitive[0][:120]), (3, "two Words!"), (None, "no id")]
+    benchmark = [(1, passage), (1, passage), (10, passage), (2, repetitive[0][:120])]
+    benchmark += [(3, "two Words!"), (None, "no id")]
     benchmark += [(4, None), (5, "..."), (6, "never seen anywhere")]
     docs = with_columns(documents(spark, rows), "term", "position", "document", "text_key")
     measured = contamination.measure(docs, with_columns(items(spark, benchmark), "words", "doc_id"))

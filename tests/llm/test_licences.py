@@ -41,7 +41,7 @@ def test_expressions(expression, labels, freedom):
     assert licence_terms.evaluate(expression) == (labels, freedom)
 
 
-@pytest.mark.parametrize("expression", ["", "MIT OR", "(MIT", "()", "AND MIT", "(MIT OR ISC) WITH x", "a WITH b WITH c"])
+@pytest.mark.parametrize("expression", ["", "MIT OR", "(MIT", "()", "AND MIT", "(a OR b) WITH c", "a WITH b WITH c"])
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
         licence_terms.evaluate(expression)

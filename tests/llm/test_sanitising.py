@@ -97,7 +97,7 @@ def test_odd_rows_overlaps_and_clashing_columns(spark):
         assert [span[:3] for span in row.spans] == plain_spans(row.text)
 
 
-@pytest.mark.parametrize("texts", [[], [f"w{n} all@example.org v{n} signed" for n in range(5)]], ids=["empty", "everywhere"])
+@pytest.mark.parametrize("texts", [[], [f"w{n} all@example.org v{n} signed" for n in range(5)]])
 def test_nothing_is_revealed_about_no_entity_or_one_that_every_row_has(spark, texts):
     docs = documents(spark, enumerate(texts))
     terms = disclosure.revealing_terms(docs)

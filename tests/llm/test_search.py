@@ -35,7 +35,8 @@ def by_brute_force(rows, question: str, k: int) -> list[tuple[int, float]]:
 def random_lists(seed: int, n_docs: int, levels: int) -> tuple[np.ndarray, ScoredLists]:
     """Impacts by term and document, for terms from very frequent and light to rare and heavy."""
     rng, ranks = np.random.default_rng(seed), np.arange(1, 301)[:, None]
-    impacts = (rng.random((300, n_docs)) < 1 / ranks) * rng.integers(1, levels + 1, (300, n_docs)) * np.ceil(np.log1p(ranks))
+    present = rng.random((300, n_docs)) < 1 / ranks
+    impacts = present * rng.integers(1, levels + 1, present.shape) * np.ceil(np.log1p(ranks))
     terms, docs = np.nonzero(impacts)
     return impacts, ScoredLists(n_docs, np.bincount(terms, minlength=300), docs, impacts[terms, docs])
 
@@ -65,7 +66,8 @@ def test_many_shards_and_query_blocks_give_the_brute_force_result(scattered, tmp
     docs = with_columns(documents(scattered, rows), "terms", "score")
     index = search.write_index(docs, str(tmp_path / "index"), shard_bytes=500)
     questions = documents(scattered, [*asked.items(), (2, "copy"), *unanswered]).toDF("query_id", "text")
-    found = search.search(index, with_columns(questions, "terms", "block"), k=4, block_terms=400).orderBy("rank").collect()
+    hits = search.search(index, with_columns(questions, "terms", "block"), k=4, block_terms=400)
+    found = hits.orderBy("rank").collect()
     assert index.count() > 20 and {row.query_id for row in found} == set(asked)
     for query_id, question in asked.items():
         own = [(row.rank, row.doc_id, pytest.approx(row.score, 1e-5)) for row in found if row.query_id == query_id]
@@ -74,8 +76,10 @@ def test_many_shards_and_query_blocks_give_the_brute_force_result(scattered, tmp
 
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, "word")]), ([(1, "word")], []), ([(1, None)], [(1, "word")])])
 def test_nothing_to_find_or_nothing_asked(spark, rows, asked):
-    assert search.search_documents(documents(spark, rows), documents(spark, asked).toDF("query_id", "text")).count() == 0
+    questions = documents(spark, asked).toDF("query_id", "text")
+    assert search.search_documents(documents(spark, rows), questions).collect() == []
 
 
 def test_the_query_equals_its_statement(spark, sample_folder):
-    assert_same_rows(queries.similar_documents(spark, sample_folder), run_sql(statements.SIMILAR_DOCUMENTS, sample_folder))
+    expected = run_sql(statements.SIMILAR_DOCUMENTS, sample_folder)
+    assert_same_rows(queries.similar_documents(spark, sample_folder), expected)

@@ -40,7 +40,7 @@ def by_brute_force(rows) -> list[tuple]:
     distinct = {fingerprint for _, fingerprint in prints}
     groups = groups_of(distinct, close_pairs(distinct, 2))
     return [
-        (key, own, min((other for other, theirs in prints if theirs in groups[own] and other is not None), default=None))
+        (key, own, min((other for other, its in prints if its in groups[own] and other is not None), default=None))
         for key, own in prints
     ]
 

@@ -25,7 +25,7 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Texts in which the places where tokenizers and patterns cut come up often.
 awkward_texts = st.lists(
-    st.sampled_from([*"aZé梦😀1 \n\t\r.,'_▁\0\xa0　", "  ", "the", "'s", "<|endoftext|>", "<s>"])
+    st.sampled_from([*"aZé×÷梦😀1 \n\t\r.,'_▁\0\xa0　", "  ", "the", "'s", "<|endoftext|>", "<s>"])
     | st.characters(codec="utf-8"),
     max_size=30,
 ).map("".join)

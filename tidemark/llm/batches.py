@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 PORTION_SIZE = 2 << 20
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: int | str, size: int = PORTION_SIZE) -> Iterator[pa.RecordBatch]:
+def portions(
+    batches: Iterable[pa.RecordBatch], column: int | str, size: int = PORTION_SIZE
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes or list elements, or else a single row.
 
     A column of whole numbers is taken to state the rows' sizes.
@@ -63,8 +65,8 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from portions of ``source``, one value per row.
 
-    If ``beside`` names a further column, ``compute`` gets that too. As with ``withColumn``, a new column takes the place
-    of one that has its name. Nothing is shuffled.
+    If ``beside`` names a further column, ``compute`` gets that too. As with ``withColumn``, a new column takes the
+    place of one that has its name. Nothing is shuffled.
     """
     added, schema, name = StructType.fromDDL(fields), arrow_schema(fields), unused_name()
 

@@ -63,7 +63,7 @@ class ScoredLists:
         self._list_max = self._block_max.max(axis=1, initial=0)
 
     def top(self, lists: np.ndarray, k: int, threshold: float = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The documents and scores of the ``k`` best for the given lists, with all ties, if they reach ``threshold``."""
+        """The documents and scores of the ``k`` best for ``lists``, with all ties, if they reach ``threshold``."""
         rows = self._long_row[lists]
         long, short = np.sort(rows[rows >= 0]), lists[rows < 0]
         postings = ranges(self._starts[short], self._sizes[short])

@@ -1,4 +1,4 @@
-"""The text form of a conversation: ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line feed per turn.
+"""A conversation as text: per turn ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line feed.
 
 Whatever a turn says, it cannot end itself or begin another, and its role and text can be recovered exactly.
 """

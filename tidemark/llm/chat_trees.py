@@ -102,8 +102,8 @@ class _Tree:
 def sequences(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id``, ``part`` and ``turns`` in order, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Every row is a turn, repeats too. Rows are ordered by ``turn`` with nulls last, and ties by role and text. A null role
-    or text is empty, rows without ``conv_id`` are one conversation, and other columns are ignored.
+    Every row is a turn, repeats too. Rows are ordered by ``turn`` with nulls last, and ties by role and text. A null
+    role or text is empty, rows without ``conv_id`` are one conversation, and other columns are ignored.
 
     A conversation of more than ``part_turns`` turns, which no model could attend over, goes on in further parts. Its
     rows are numbered by a range sort, so no task ever holds more than a part.
@@ -191,7 +191,8 @@ def unpack(packs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         visible = np.concatenate([np.arange(part["start"], part["end"]) for part in (*node["ancestors"], node)])
         ids, edges = ids[visible], np.flatnonzero(np.diff(mask[visible], prepend=False, append=False))
         formatted = decoded(ids)
-        return formatted, parse(formatted), "".join(unescape(decoded(run, ("", ""))) for run in np.split(ids, edges)[1::2])
+        learned = (unescape(decoded(run, controls=("", ""))) for run in np.split(ids, edges)[1::2])
+        return formatted, parse(formatted), "".join(learned)
 
     def read(portion: pa.RecordBatch):
         rows = []
@@ -203,15 +204,16 @@ def unpack(packs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 
     fields = """members array<struct<conv_id long, part long>>,
         formatted string, turns array<struct<role string, text string>>, loss_text string"""
-    paths = from_portions(packs.select("input_ids", "loss_mask", "nodes", "members"), "input_ids", fields, read, 1 << 18)
+    needed = packs.select("input_ids", "loss_mask", "nodes", "members")
+    paths = from_portions(needed, "input_ids", fields, read, size=32 * PACK_TOKENS)
     return paths.select(F.inline("members"), "formatted", "turns", "loss_text")
 
 
 def digests(unpacked: DataFrame) -> DataFrame:
-    """Per conversation of ``unpack``: ``n_turns``, ``turns_sha256``, ``loss_chars``, ``loss_sha256``, ``formatted_chars``.
+    """Per conversation of ``unpack``, the sizes and SHA-256 digests of its turns and of its learned text.
 
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed. A digest must see its input in order,
-    so the parts of a conversation stream through it one by one.
+    ``turns_sha256`` covers each turn's role and text, both followed by a line feed. A digest must see its input in
+    order, so the parts of a conversation stream through it one by one.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = unpacked.select(
@@ -222,7 +224,8 @@ def digests(unpacked: DataFrame) -> DataFrame:
         "loss_text",
         F.length("formatted").alias("formatted_chars"),
     )
-    fields = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    fields = """conv_id long, n_turns long, turns_sha256 string,
+        loss_chars long, loss_sha256 string, formatted_chars long"""
 
     def summary(conv_id: int | None, own_parts: Iterable[dict]) -> tuple:
         turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.llm import positional_index
 from tidemark.llm.batches import unused_name
+from tidemark.llm.bounds import BROADCAST_ROWS, broadcast_if_within
 from tidemark.llm.words import word_array
 
 WINDOW_WORDS = 13
@@ -32,8 +33,10 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return windows.withColumn("phrase_id", F.unhex(F.md5(F.concat_ws(" ", "words"))))
 
 
-def benchmark_matches(index: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
-    """Every occurrence of a window: ``document``, ``item_id``, ``first`` and ``last`` word, and whether it is ``exact``.
+def benchmark_matches(
+    index: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """Every occurrence of a window: ``document``, ``item_id``, ``first`` and ``last`` word, and if it is ``exact``.
 
     ``slop`` also admits passages in which words were inserted or swapped; see ``positional_index.find_phrases``.
     """
@@ -43,7 +46,11 @@ def benchmark_matches(index: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def measure_indexed(
-    index: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0, one_hit_in: int = ONE_HIT_IN
+    index: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    slop: int = 0,
+    one_hit_in: int = ONE_HIT_IN,
 ) -> DataFrame:
     """``measure`` on a stored index, which can serve one benchmark after another."""
     matches = benchmark_matches(index, benchmark, window_words, slop)
@@ -82,7 +89,6 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged and with their repeats, that ``measure`` does not find contaminated."""
     name = unused_name()
     flagged = measure(docs, benchmark, window_words, slop, one_hit_in).where("contaminated")
-    # Stored on their own, the flagged ids have a known size, and if that is small no text is shuffled.
     flagged = scratch.materialize(flagged.select(positional_index.document().alias(name)))
     own = F.struct("doc_id", positional_index.text_key().alias("text_key"))
-    return docs.join(flagged, own == F.col(name), "left_anti")
+    return docs.join(broadcast_if_within(flagged, BROADCAST_ROWS), own == F.col(name), "left_anti")

@@ -31,9 +31,9 @@ REMOVED = "[REDACTED]"
 class Policy:
     """What is protected, and how strictly.
 
-    A term is revealing if its disclosure of some entity exceeds ``max_disclosure``. Any rare word seems to imply the one
-    address it happens to stand beside, so that takes ``min_contexts`` different pieces of evidence: mentions that have
-    the term within ``reach`` words, and differ in both the word before and the word after. Copies thus count once.
+    A term is revealing if its disclosure of some entity exceeds ``max_disclosure``. Any rare word seems to imply the
+    one address it happens to stand beside, so that takes ``min_contexts`` different pieces of evidence: mentions that
+    have the term within ``reach`` words, and differ in both the word before and the word after. Copies thus count once.
 
     A revealing term is generalised to its first ``stem_letters`` letters if that stem discloses no more than
     ``max_stem_disclosure``, and is removed otherwise.

@@ -1,7 +1,7 @@
 """Direct identifiers in a text: e-mail addresses, IP addresses, card numbers and telephone numbers.
 
-Each kind is searched on its own, leftmost first and without overlap. A match that fails its kind's check is dropped, and
-no part of it is tried again. The search takes linear time on any text.
+Each kind is searched on its own, leftmost first and without overlap. A match that fails its kind's check is dropped,
+and no part of it is tried again. The search takes linear time on any text.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Licence expressions such as ``MIT OR (GPL-2.0+ WITH Classpath-exception-2.0)``, and how freely they allow reuse.
 
-A shunting-yard pass evaluates them as SPDX defines: WITH binds tightest, then AND, then OR. Under OR the user may choose
-the freer licence, under AND the stricter one limits, and an exception relaxes a copyleft licence.
+A shunting-yard pass evaluates them as SPDX defines: WITH binds tightest, then AND, then OR. Under OR the user may
+choose the freer licence, under AND the stricter one limits, and an exception relaxes a copyleft licence.
 """
 
 from __future__ import annotations

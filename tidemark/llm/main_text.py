@@ -1,8 +1,8 @@
 """The main text of web pages as their maximum-scoring subsequence.
 
 Words score above zero and tags below. How much is learned from labelled pages: a word is worth the share of such words
-that were content, and a tag costs the share of such tags that were not. One linear scan then finds the contiguous region
-with the highest sum. See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
+that were content, and a tag costs the share of such tags that were not. One linear scan then finds the contiguous
+region with the highest sum. See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009).
 
 A labelled page is one whose content is marked as ``article`` or ``main``, by its publisher or by an annotator. Each is
@@ -86,5 +86,9 @@ def extract(pages: DataFrame, evidence: Evidence) -> DataFrame:
     Character references are decoded, and all white space becomes single spaces. A null or empty page, or one that is
     only furniture, has the empty text. Repeated rows give repeated results. Without evidence the prior weights apply.
     """
-    texts = with_computed(pages, "html", "text string", lambda rows: [[main_text(h, evidence) for h in rows.to_pylist()]])
+
+    def main_texts(portion: pa.Array):
+        return [[main_text(html, evidence) for html in portion.to_pylist()]]
+
+    texts = with_computed(pages, "html", "text string", main_texts)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

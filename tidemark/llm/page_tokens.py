@@ -25,8 +25,8 @@ NOT_TEXT = frozenset("iframe noscript script style template textarea title".spli
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related "
-    "share sidebar sponsor sponsored subscribe".split()
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo "
+    "related share sidebar sponsor sponsored subscribe".split()
 )
 
 # Where a token stands: in furniture, inside or outside the marked content, or on a page that marks none.
@@ -42,7 +42,7 @@ _STATE_PREFIXES = ("has", "with", "no", "is", "tag", "category")
 
 
 class Token(NamedTuple):
-    """``element`` is a tag's name, or the block that holds the words. ``text`` is a space for a tag that parts words."""
+    """``element`` is a tag's name, or the block that holds the words. A tag that parts words has a space as text."""
 
     kind: str
     element: str

@@ -31,7 +31,8 @@ _INVALID_BYTE = re.compile(r"[\udc80-\udcff]")
 class PieceModel:
     """A BPE model with byte fallback that leaves its input unnormalised. Other models are refused.
 
-    Symbols are piece ids. A character that is no piece is the symbol ``size + code point`` until it falls back to bytes.
+    Symbols are piece ids. A character that is no piece is the symbol ``size + code point`` until it falls back to
+    bytes.
     """
 
     def __init__(self, path: str) -> None:

@@ -35,7 +35,8 @@ def write_index(docs: DataFrame, path: str) -> DataFrame:
     A text without words leaves one posting with a null term and position, so the index knows every document.
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
-    postings = keyed.select("doc_id", "text_key", F.posexplode_outer(word_array(F.col("text"))).alias("position", "term"))
+    words = F.posexplode_outer(word_array(F.col("text"))).alias("position", "term")
+    postings = keyed.select("doc_id", "text_key", words)
     # Sorting by a number instead of the term itself lets Spark use its radix sort.
     postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
@@ -47,7 +48,9 @@ def word_counts(index: DataFrame) -> DataFrame:
     return last.select(document(), F.coalesce(F.col("last") + 1, F.lit(0)).cast("long").alias("n_words"))
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Every occurrence of ``phrases``, which have a unique ``phrase_id`` and an array of ``words``.
 
     With ``slop`` above 0, each word may stand up to that many places from where the phrase's rarest word expects it.
@@ -73,7 +76,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_
 
         texts_left = store(places.select("document.text_key").distinct())
         if texts_left.count() <= broadcast_rows:
-            postings = index.join(F.broadcast(texts_left), "text_key", "left_semi").join(vocabulary, "term", "left_semi")
+            narrowed = index.join(F.broadcast(texts_left), "text_key", "left_semi")
+            postings = narrowed.join(vocabulary, "term", "left_semi")
         found = _words_in_place(places, broadcast_if_within(terms, broadcast_rows), postings, slop)
         return scratch.materialize(_complete(found, slop))
 

@@ -41,7 +41,7 @@ def with_spans(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) ->
 
 
 def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Replace every span of ``text``. Overlapping spans become one, named after the first. Other texts, and nulls, stay."""
+    """Replace every span of ``text``. Overlapping spans become one, named after the first. A null stays null."""
 
     def rewrite(texts: pa.Array, spans: dict[int, list[Span]]):
         rewritten = pa.array([_replaced(texts[row].as_py(), own) for row, own in spans.items()], texts.type)
@@ -95,7 +95,11 @@ def _from_spans(docs: DataFrame, terms: DataFrame, policy: Policy, field: str, f
     terms = terms.select("term", "replacement")
     if len(few := terms.take(policy.broadcast_terms + 1)) <= policy.broadcast_terms:
         replacements = dict(few)
-        return with_computed(docs, "text", field, lambda texts: [finish(texts, _find_spans(texts, replacements, policy))])
+
+        def with_all_terms(texts: pa.Array):
+            return [finish(texts, _find_spans(texts, replacements, policy))]
+
+        return with_computed(docs, "text", field, with_all_terms)
 
     def with_own_terms(texts: pa.Array, own_terms: pa.Array):
         replacements = {pair["term"]: pair["replacement"] for pair in own_terms.flatten().to_pylist()}

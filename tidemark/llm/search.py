@@ -1,8 +1,8 @@
 """Exact BM25 top-k search of a corpus.
 
 The inverted index is partitioned by document into shards of bounded size, so building it shuffles nothing and the list
-of a very frequent word is spread over all shards. Every shard scores by the statistics of the whole corpus and prunes by
-block-max WAND. The best of the shards' best are therefore exactly the best of all.
+of a very frequent word is spread over all shards. Every shard scores by the statistics of the whole corpus and prunes
+by block-max WAND. The best of the shards' best are therefore exactly the best of all.
 
 Terms are case-folded words. A term counts once however often a query repeats it.
 """
@@ -65,7 +65,8 @@ def search(
     Ties go to the lower id. Only documents that share a term with the query are found, so a null or empty query has no
     rows. Rows that share a ``query_id``, or have none, are one query with all their terms.
 
-    Queries are sent to the shards in blocks of about ``block_terms`` terms, and each block takes one pass over the index.
+    Queries are sent to the shards in blocks of about ``block_terms`` terms, and each block takes one pass over the
+    index.
     """
     if k < 1 or not 0 <= k1 <= 10 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 between 0 and 10, and b between 0 and 1")
@@ -97,7 +98,8 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 
 def _unpacked(packed: pa.Scalar, count: int) -> np.ndarray:
-    return stream_vbyte.decode(*np.split(np.frombuffer(packed.as_py(), np.uint8), [(count + 3) // 4]), np.array([count]))
+    control, data = np.split(np.frombuffer(packed.as_py(), np.uint8), [(count + 3) // 4])
+    return stream_vbyte.decode(control, data, np.array([count]))
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def _query_terms(queries: DataFrame) -> DataFrame:
         words = split_words(folded(texts))
         return [as_lists(words.values, words.offsets)]
 
-    worded = with_computed(queries.select(F.col("query_id").cast("long"), "text"), "text", "terms array<string>", words_of)
+    texts = queries.select(F.col("query_id").cast("long"), "text")
+    worded = with_computed(texts, "text", "terms array<string>", words_of)
     terms = worded.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
     return terms.groupBy("query_id").agg(F.collect_set("term").alias("terms"))
 

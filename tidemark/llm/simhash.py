@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.llm.arrays import flat_list, row_numbers
 from tidemark.llm.batches import unused_name, with_computed
+from tidemark.llm.bounds import BROADCAST_ROWS, broadcast_if_within
 from tidemark.llm.words import WHITE_SPACE, word_array
 from tidemark.operators.components import with_component
 from tidemark.operators.skew import SALTS, with_group_totals
@@ -61,8 +62,8 @@ def _majority_bits(hash_lists: pa.Array) -> np.ndarray:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Verified pairs ``fingerprint``, ``partner`` that connect all fingerprints within ``max_distance`` bits.
 
-    Of the fingerprints that meet in a variant, the one nearest to it is close enough to all that have any partner there.
-    Pairing them with it alone gives the same groups as pairing all with all.
+    Of the fingerprints that meet in a variant, one that is at most half the distance from it, rounded down, is close
+    enough to all the others. Pairing them with the least such one gives the same groups as pairing all with all.
     """
     if not 0 <= max_distance <= _WIDEST_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {_WIDEST_DISTANCE}")
@@ -80,7 +81,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return met.where(own != F.col("partner")).distinct().where(distance("partner") <= max_distance)
 
 
-def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_copy_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """For every row ``doc_id``, ``fingerprint`` and ``component_id``: the least id it reaches by a chain of links.
 
     Texts without words are linked like any others. Repeated rows are each answered. A row without an id joins its
@@ -94,15 +97,29 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     return prints.join(named, ["fingerprint", "salt"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Keep, with all its columns, the document of least id in each group.
 
     Rows equal in id and text are kept once. Different texts under one id stay or go together: they stay if one of them
     leads a group. Rows without an id cannot be told apart by it, and stay.
+
+    The texts are shuffled only if the ids to remove are too many to broadcast.
     """
+    key, repeat = unused_name(), unused_name()
+    leads = F.coalesce(F.bool_or(F.col("doc_id") == F.col("component_id")), F.lit(True))
     groups = near_copy_groups(docs, shingle_words, max_distance)
-    leading = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"))
-    kept = docs.join(leading.where(~F.col("leads")).select("doc_id"), "doc_id", "left_anti")
-    repeat = unused_name()
+    by_id = groups.groupBy(F.col("doc_id").alias(key)).agg(leads.alias("stays"), F.count("*").alias("rows"))
+    exceptions = scratch.materialize(by_id.where(~F.col("stays") | (F.col("rows") > 1)))
+
+    def rows_of(ids: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_within(ids.select(key), BROADCAST_ROWS)
+        return docs.join(listed, F.col("doc_id").eqNullSafe(F.col(key)), how)
+
+    kept = rows_of(exceptions, "left_anti")
+    if exceptions.where("stays").isEmpty():
+        return kept
     repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    return kept.withColumn(repeat, F.row_number().over(repeats)).where(F.col(repeat) == 1).drop(repeat)
+    repeated = rows_of(exceptions.where("stays"), "left_semi").withColumn(repeat, F.row_number().over(repeats))
+    return kept.union(repeated.where(F.col(repeat) == 1).drop(repeat))

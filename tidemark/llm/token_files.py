@@ -135,7 +135,7 @@ def _tokens_by_frequency(stored: DataFrame) -> np.ndarray:
 
 
 def _rank_coded(stored: DataFrame, tokens: np.ndarray) -> DataFrame:
-    """Each document's ``control`` and ``data`` bytes. Coding comes before the sort, which then moves a third as much."""
+    """Each document's ``control`` and ``data`` bytes. Coding comes before the sort, which then has less to move."""
     rank_of = np.zeros(tokens.max(initial=0) + 1, np.uint32)
     rank_of[tokens] = np.arange(len(tokens))
 

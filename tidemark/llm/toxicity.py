@@ -103,7 +103,7 @@ def _learn_lexicons(examples: DataFrame, training: Training) -> list[tuple[str,
     clean = from_portions(examples.where("label = 0"), "text", "term string, fold int, clean long", clean_counts)
 
     def learned_without(fold: int):
-        n_toxic, n_clean = (F.sum(F.when(F.col("fold") != fold, F.col(name)).otherwise(0)) for name in ("toxic", "clean"))
+        n_toxic, n_clean = (F.sum((F.col("fold") != fold).cast("int") * F.col(name)) for name in ("toxic", "clean"))
         return (n_toxic >= training.min_toxic) & (n_toxic >= training.min_precision * (n_toxic + n_clean))
 
     counts = toxic.unionByName(clean, allowMissingColumns=True).fillna(0).groupBy("term")
@@ -147,7 +147,11 @@ def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFra
     if model.trees is None:
         return docs.withColumn(name, F.lit(model.base_rate))
     lexicon, (features, raw, calibrated) = model.lexicon, (unused_name() for _ in range(3))
-    described = with_computed(docs, "text", f"{features} array<double>", lambda t: [_as_rows(feature_matrix(t, lexicon))])
+
+    def describe(texts: pa.Array):
+        return [_as_rows(feature_matrix(texts, lexicon))]
+
+    described = with_computed(docs, "text", f"{features} array<double>", describe)
     trees = model.trees.copy().setFeaturesCol(features).setProbabilityCol(raw)
     scored = trees.transform(described.withColumn(features, array_to_vector(features)))
     calibration = model.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated)
