@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 
+# A sieve has a 64-bit word per term, up to this many, which take 32 MB.
+_MOST_SIEVE_WORDS = 1 << 22
+
 
 def sample_by(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of ``key`` and so the same in every run. Meant for narrow rows."""
@@ -16,3 +23,22 @@ def sample_by(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def broadcast_if_within(stored: DataFrame, limit: int) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``limit``. A larger one joins by shuffle."""
     return F.broadcast(stored) if stored.count() <= limit else stored
+
+
+class Sieve:
+    """A bit set of bounded size that lets through every ``term`` of a stored table, and few other texts.
+
+    Tasks use it to drop most words before a shuffle. An exact join must follow; a fuller sieve only makes that dearer.
+    """
+
+    def __init__(self, stored: DataFrame) -> None:
+        self._words = np.zeros(min(stored.count() + 1, _MOST_SIEVE_WORDS), np.int64)
+        bit = F.crc32(F.col("term").cast("binary")) % (64 * len(self._words))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+        places, masks = stored.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow().columns
+        self._words[places.to_numpy()] = masks.to_numpy()
+
+    def passes(self, terms: pa.Array) -> np.ndarray:
+        encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        bits = np.fromiter(map(zlib.crc32, encoded), np.int64, len(encoded)) % (64 * len(self._words))
+        return self._words[bits >> 6] >> (bits & 63) & 1 == 1

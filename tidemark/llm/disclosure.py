@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.llm.arrays import counted_pairs, flat_bytes, numbered, offsets_of, row_numbers
 from tidemark.llm.batches import from_portions
+from tidemark.llm.bounds import Sieve
 from tidemark.llm.identifiers import KINDS, Kind, find_mentions
 from tidemark.llm.words import Words, folded, split_words
+from tidemark.operators.skew import join_spread
 
 REMOVED = "[REDACTED]"
 
@@ -38,7 +40,7 @@ class Policy:
     A revealing term is generalised to its first ``stem_letters`` letters if that stem discloses no more than
     ``max_stem_disclosure``, and is removed otherwise.
 
-    Up to ``broadcast_terms`` terms are sent to every task. More are joined by shuffle, with the same result.
+    Up to ``broadcast_terms`` revealing terms are sent to every task. More are joined by shuffle, with the same result.
     """
 
     kinds: tuple[Kind, ...] = KINDS
@@ -67,8 +69,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = docs.select("text")
     with scratch.workspace(docs.sparkSession) as store:
         pairs = store(_co_occurrences(store(_contexts(texts, policy)), policy))
-        # Counting takes a pass over all texts, which is spared if no term has the evidence to be judged.
-        frequencies = _row_frequencies(texts.limit(0) if pairs.isEmpty() else texts, pairs.select("term"), policy)
+        frequencies = _row_frequencies(texts, Sieve(pairs), policy)
         n_rows = F.lit(float(texts.count()))
         information = F.log(n_rows / F.col("n_entity"))
         mutual = F.log(F.col("n_both") / F.col("n_term")) + information
@@ -82,7 +83,7 @@ def _stem(term: Column, policy: Policy) -> Column:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each row and entity in it: the ``terms`` near its mentions, and the words ``before`` and ``after`` the first."""
+    """Per row and entity: the ``terms`` near its mentions, and the words ``before`` and ``after`` the first."""
 
     def contexts(portion: pa.RecordBatch):
         found = find_mentions(portion["text"], policy.kinds)
@@ -104,13 +105,13 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
         return [[row[field] for row in rows] for field in range(4)]
 
     found = from_portions(texts, "text", "entity string, terms array<string>, before string, after string", contexts)
-    return found.withColumn("entity", F.unhex(F.sha2("entity", 256)))
+    return found.withColumns({"entity": F.unhex(F.sha2("entity", 256)), "row": F.monotonically_increasing_id()})
 
 
 def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
     """``term``, ``n_both`` and ``n_entity`` for the pairs of an entity and a term or stem that have enough evidence."""
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    recurring = contexts.join(entities.where(F.col("n_entity") >= policy.min_contexts), "entity")
+    recurring = join_spread(contexts, entities.where(F.col("n_entity") >= policy.min_contexts), ["entity"], ["row"])
     term = F.explode(F.array_union("terms", F.transform("terms", lambda word: _stem(word, policy))))
     pairs = recurring.withColumn("term", term).groupBy("entity", "n_entity", "term")
     evidence = F.least(F.count_distinct("before"), F.count_distinct("after"))
@@ -118,10 +119,8 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
     return counted.where(F.col("evidence") >= policy.min_contexts).select("term", "n_both", "n_entity").distinct()
 
 
-def _row_frequencies(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """In how many rows each of ``terms`` occurs. If they are too many to send to the tasks, all words are counted."""
-    wanted = terms.distinct().limit(policy.broadcast_terms + 1).toArrow()["term"].combine_chunks()
-    wanted = wanted.cast(pa.large_string()) if len(wanted) <= policy.broadcast_terms else None
+def _row_frequencies(texts: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
+    """In how many rows each ``wanted`` word or stem occurs, as ``term`` and ``n_term``."""
 
     def count(portion: pa.RecordBatch):
         words = split_words(folded(portion["text"]))
@@ -131,7 +130,7 @@ def _row_frequencies(texts: DataFrame, terms: DataFrame, policy: Policy) -> Data
         rows, present, _ = counted_pairs(row_numbers(words.offsets), places)
         counts = np.concatenate([np.bincount(present), np.bincount(counted_pairs(rows, stem_places[present])[1])])
         names = pa.concat_arrays([distinct, stems])
-        needed = np.ones(len(names), bool) if wanted is None else pc.is_in(names, wanted).to_numpy(zero_copy_only=False)
+        needed = wanted.passes(names)
         return names.filter(needed), counts[needed]
 
     counts = from_portions(texts, "text", "term string, n long", count)

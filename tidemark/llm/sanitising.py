@@ -14,11 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import scratch
 from tidemark.llm.arrays import counted_pairs, numbered, row_numbers, row_sums
 from tidemark.llm.batches import from_portions, unused_name, with_computed
+from tidemark.llm.bounds import Sieve
 from tidemark.llm.disclosure import Policy, located_words
 from tidemark.llm.identifiers import find_mentions
 from tidemark.llm.words import folded, split_words
+from tidemark.operators.skew import join_spread
 
 REVEALING = "revealing"
 
@@ -113,12 +116,15 @@ def _from_spans(docs: DataFrame, terms: DataFrame, policy: Policy, field: str, f
 
 def _terms_by_key(keyed_texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The rows of ``terms`` that occur in the texts of each key. Keys may collide: a surplus term just is not found."""
+    sieve = Sieve(terms)
 
-    def distinct_words(portion: pa.RecordBatch):
+    def likely_words(portion: pa.RecordBatch):
         words = split_words(folded(portion["text"]))
         distinct, places = numbered(words.values)
-        rows, present, _ = counted_pairs(row_numbers(words.offsets), places)
+        likely = sieve.passes(distinct)[places]
+        rows, present, _ = counted_pairs(row_numbers(words.offsets)[likely], places[likely])
         return portion.column(0).take(rows), distinct.take(present)
 
-    occurring = from_portions(keyed_texts, "text", "key long, term string", distinct_words).join(terms, "term")
+    candidates = scratch.materialize(from_portions(keyed_texts, "text", "key long, term string", likely_words))
+    occurring = join_spread(candidates, terms, ["term"], ["key"])
     return occurring.groupBy("key").agg(F.collect_set(F.struct("term", "replacement")))
