@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def test_rows_of_numbers_come_back_even_in_another_order(rows):
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | awkward_texts, max_size=8))
+@example(texts=["end\n\n", "next", "a\n\n<|endoftext|>", "a\n\n\nb", "×. é."])
 def test_word_by_word_encoding_equals_the_library(tokenizer, library_tokenizer, texts):
     expected = [library_tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == expected

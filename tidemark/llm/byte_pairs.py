@@ -16,12 +16,15 @@ from tidemark.llm.arrays import as_lists, as_texts, flat_bytes, flat_list, numbe
 # A space and Latin letters, which the byte-level split pattern always leaves in one piece.
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
+# A task remembers the ids of this many bytes of words. The frequent ones come early, so later ones need no place.
+_REMEMBERED_BYTES = 8 << 20
+
 
 class BytePairTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     The file is read where the application starts, and its content travels with the tasks. A plain byte-level tokenizer
-    treats every word alike wherever it stands, so each distinct word of an array is encoded only once, which is several
+    treats every word alike wherever it stands, so a task encodes each distinct word only once, which is several
     times faster. Other tokenizers are given whole texts.
 
     With ``literal_specials`` the string of a special token inside a text is ordinary text instead of that token.
@@ -32,6 +35,7 @@ class BytePairTokenizer:
         self._literal_specials = literal_specials
         self._word_by_word = _is_plain_byte_level(json.loads(self._definition))
         self._loaded: Tokenizer | None = None
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
         self.size = self._tokenizer().get_vocab_size()
 
     def __getstate__(self) -> dict:
@@ -52,12 +56,20 @@ class BytePairTokenizer:
             return self._encode_each(as_texts(data, bounds))
         cuts = _word_starts(data, bounds)
         words, places = numbered(as_texts(data, cuts))
-        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        encoded = pa.concat_arrays([self._encode_plain(words.filter(plain)), self._encode_each(words.filter(~plain))])
-        rows = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        ids, offsets = flat_list(encoded.take(rows[places]))
+        ids, offsets = flat_list(self._encode_distinct(words).take(places))
         return as_lists(ids, offsets[np.searchsorted(cuts, bounds)])
 
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        rows = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(rows < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        rows[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._known_words) + np.arange(len(new))
+        id_lists = pa.concat_arrays([self._known_ids, self._encode_plain(plain), self._encode_each(other)])
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, plain, other]), id_lists
+        return id_lists.take(rows)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer().encode
         id_lists = [encode(text, add_special_tokens=False).ids for text in texts.to_numpy(zero_copy_only=False)]
@@ -81,14 +93,20 @@ class BytePairTokenizer:
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern is sure to cut, whatever stands around them.
 
-    These are a space or line feed after visible ASCII, a space before a letter, and a full stop or comma after a letter.
+    These lie before a space or line feed that stands next to a visible character, after a line feed that is followed by
+    one, and between a letter and a full stop or comma. Visible characters are recognised in ASCII and Latin-1. White
+    space before ``<`` is left alone, because a special token may begin there.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+    accented = np.flatnonzero(data == 0xC3)
+    accented = accented[data[accented + 1] | 0x20 != "÷".encode()[1]]
+    visible, letter = (data > 0x20) & (data < 0x7F), ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    visible[accented] = visible[accented + 1] = letter[accented + 1] = True
+    line_feed, stop = data == ord("\n"), (data == ord(".")) | (data == ord(","))
+    blank, opening = line_feed | (data == ord(" ")), visible & (data != ord("<"))
+    opening[bounds[bounds < len(data)]] = False
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (space | (data == ord("\n")))[1:] & visible[:-1] | stop[1:] & letter[:-1]
-    cut[:-2] |= space[:-1] & letter[1:]
+    cut[1:-1] = visible[:-1] & blank[1:] | line_feed[:-1] & opening[1:] | letter[:-1] & stop[1:]
+    cut[:-2] |= blank[:-1] & opening[1:]
     cut[bounds] = True
     return np.flatnonzero(cut)
 
