@@ -1,13 +1,17 @@
-"""What the Spark jobs of a block of code read, shuffled and wrote, from the session's own bookkeeping of stages."""
+"""What the Spark jobs of a block of code read, shuffled and wrote, according to an event log kept for that block."""
 
 from __future__ import annotations
 
+import json
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +25,24 @@ class Work:
     written: list[int] = field(default_factory=list)
 
 
+@contextmanager
+def _event_log(context: SparkContext) -> Iterator[list[dict]]:
+    jvm, inner, events = context._jvm, context._jsc.sc(), []
+    settings = inner.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, place, settings)
+        log.start()
+        inner.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            inner.listenerBus().waitUntilEmpty(120_000)
+            inner.removeSparkListener(log)
+            log.stop()
+        events.extend(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+
+
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """Jobs of other threads, such as tests in the background, are told apart by a tag."""
@@ -35,13 +57,14 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         finally:
             context.removeJobTag(tag)
 
-    with tagged(), pytest.MonkeyPatch.context() as patch:
+    with _event_log(context) as events, tagged(), pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", lambda writer, step: for_each_batch(writer, tagged()(step)))
         yield work
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    store, tracker = context._jsc.sc().statusStore(), context._jsc.sc().statusTracker()
-    jobs = map(context.statusTracker().getJobInfo, tracker.getJobIdsForTag(tag))
-    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
-        work.read.append(stage.inputRecords())
-        work.shuffled.append(stage.shuffleWriteRecords())
-        work.written.append(stage.outputRecords())
+    jobs = [event for event in events if event["Event"] == "SparkListenerJobStart"]
+    own = {stage for job in jobs if tag in job["Properties"].get("spark.job.tags", "") for stage in job["Stage IDs"]}
+    for stage in (event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"):
+        if stage["Stage ID"] in own:
+            totals = {total.get("Name"): total["Value"] for total in stage["Accumulables"]}
+            work.read.append(totals.get("internal.metrics.input.recordsRead", 0))
+            work.shuffled.append(totals.get("internal.metrics.shuffle.write.recordsWritten", 0))
+            work.written.append(totals.get("internal.metrics.output.recordsWritten", 0))

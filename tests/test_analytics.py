@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at, closes, day, messy_market, trade, write_inputs
 from tidemark.analytics import correlation, identity, intraday
 from tidemark.queries import defaults
