@@ -79,7 +79,7 @@ def test_every_data_test_can_fail(spark):
         "fact_market_daily": model(schemas.DAILY_FACT, {}, orphan, orphan, orphan),
         "mart_volatility": model(schemas.MART, {}, {"volatility_regime": "WILD"}, {"volatility_regime": "WILD"}),
     }
-    verdict = evaluate("data tests", [model_tests.failure_report(models, model_tests.standard_suite(START))])
+    verdict = model_tests.run(models, model_tests.standard_suite(START))
     failures = {finding.check_name: finding.observed for finding in verdict.findings}
     assert len(verdict.failed) == 26
     assert failures["relationships:fact_market_daily.asset_id"] == failures["prices_non_negative"] == 3
@@ -158,3 +158,9 @@ def test_return_quantiles_are_values_of_nearly_the_right_rank(request, spark, in
         for name, share in QUANTILES.items():
             positions = np.flatnonzero(values == estimate[name]) + 1
             assert np.abs(positions - share * len(values)).min() <= 0.001 * len(values) + 1
+
+
+def test_a_repeated_key_is_found_even_if_its_rows_offend_in_different_ways(spark):
+    rows = frame(spark, "raw_sentiment", [mood(classification="odd"), mood(classification="odder"), mood()])
+    suite = [model_tests.unique("index", "date"), model_tests.accepted_values("index", "classification", ["Neutral"])]
+    assert [finding.observed for finding in model_tests.run({"index": rows}, suite).findings] == [2, 1]

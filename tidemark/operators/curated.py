@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -45,9 +45,9 @@ def label_history(prices: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_figures(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
+def with_daily_figures(prices: DataFrame, sentiment: DataFrame, previous_close: Column | None = None) -> DataFrame:
     """Add the returns, the intraday range and the day's sentiment to staged prices."""
-    ranged = features.with_returns(prices).withColumn(
+    ranged = features.with_returns(prices, previous_close).withColumn(
         "high_low_range", intraday_range(F.col("high"), F.col("low"), F.col("close"))
     )
     return features.with_sentiment(ranged, sentiment)

@@ -50,10 +50,11 @@ def day_after(column: str) -> Column:
     return F.when(adjacent, F.lead(column).over(asset_history()))
 
 
-def with_returns(prices: DataFrame) -> DataFrame:
-    """Add ``previous_close``, ``return_1d`` and ``log_return_1d``, from the asset's previous row however old."""
+def with_returns(prices: DataFrame, previous_close: Column | None = None) -> DataFrame:
+    """Add ``return_1d`` and ``log_return_1d`` from ``previous_close``, by default the previous row's however old."""
     close, previous = F.col("close"), F.col("previous_close")
-    return prices.withColumn("previous_close", F.lag(close).over(asset_history())).withColumns(
+    before = F.lag(close).over(asset_history()) if previous_close is None else previous_close
+    return prices.withColumn("previous_close", before).withColumns(
         {"return_1d": market.simple_return(close, previous), "log_return_1d": market.log_return(close, previous)}
     )
 

@@ -1,4 +1,4 @@
-"""MERGE semantics as a join, since plain Parquet has no row-level writes."""
+"""MERGE semantics as an aggregate, since plain Parquet has no row-level writes."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.frames import union_all
+
 INSERTED, UPDATED, CHANGED, SAME, KEPT = "INSERTED", "UPDATED", "CHANGED", "SAME", "KEPT"
 
 
@@ -39,24 +41,34 @@ def upsert(
     UPDATED or, if ``compare`` names columns, CHANGED or SAME by whether one of them differs. Other source rows are
     INSERTED and other target rows KEPT. Null keys match each other.
     """
-    values = [name for name in source.columns if name not in keys]
+    pairs = paired(target.select(source.columns), source, keys)
+    return resolved(pairs, keys, insert_only, compare).select(*source.columns, "action")
+
+
+def paired(target: DataFrame, source: DataFrame, keys: Sequence[str], shuffle_by: str | None = None) -> DataFrame:
+    """Per key, the other columns of its target row as ``old`` and of its source row as ``new``, or null without one.
+
+    Shuffling by just one of the keys lets windows over that key follow without another shuffle.
+    """
+    sides = {"old": target, "new": source}
+    both = union_all(rows.select(*keys, F.struct(rows.drop(*keys).columns).alias(side)) for side, rows in sides.items())
+    grouped = (both.repartition(shuffle_by) if shuffle_by else both).groupBy(*keys)
+    return grouped.agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*[F.col(key).alias(f"{side}_{key}") for key in keys], F.struct(*values).alias(side))
 
-    old, new = F.col("old"), F.col("new")
+def resolved(
+    pairs: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = (), compare: Sequence[str] = ()
+) -> DataFrame:
+    """The row and ``action`` that ``upsert`` makes of each of the ``paired`` rows."""
+    old, new, values = F.col("old"), F.col("new"), pairs.schema["new"].dataType.names
     matched = F.lit(UPDATED)
     if compare:
         unchanged = F.struct(*[old[name] for name in compare]) == F.struct(*[new[name] for name in compare])
         matched = F.when(unchanged, SAME).otherwise(CHANGED)
-    merged = {key: F.coalesce(f"new_{key}", f"old_{key}") for key in keys}
-    merged |= {name: (F.coalesce(old, new) if name in insert_only else F.coalesce(new, old))[name] for name in values}
-    same_key = [F.col(f"old_{key}").eqNullSafe(F.col(f"new_{key}")) for key in keys]
-    return (
-        packed(target, "old")
-        .join(packed(source, "new"), same_key, "full")
-        .select(
-            *[merged[name].alias(name) for name in source.columns],
-            F.when(old.isNull(), INSERTED).when(new.isNull(), KEPT).otherwise(matched).alias("action"),
-        )
-    )
+
+    def merged(name: str) -> Column:
+        keeps_old = old.isNotNull() if name in insert_only else new.isNull()
+        return F.when(keeps_old, old[name]).otherwise(new[name]).alias(name)
+
+    action = F.when(old.isNull(), INSERTED).when(new.isNull(), KEPT).otherwise(matched)
+    return pairs.select(*keys, *map(merged, values), action.alias("action"))

@@ -73,7 +73,7 @@ def stored_models(lake: Lake) -> model_tests.Models:
 def run_data_tests(lake: Lake, now: datetime) -> Verdict:
     """The standard suite over the stored models."""
     suite = model_tests.standard_suite(as_utc(now).date())
-    return evaluate("data tests", [model_tests.failure_report(stored_models(lake), suite)])
+    return model_tests.run(stored_models(lake), suite)
 
 
 def record(lake: Lake, verdicts: Iterable[Verdict], now: datetime, marks: Marks | None = None) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas, scratch
@@ -16,7 +16,7 @@ from tidemark.functions.times import as_utc, moment
 from tidemark.operators import curated, deliveries, features, incremental, point_in_time, staging
 from tidemark.operators.frames import empty_frame, union_all
 from tidemark.operators.ranking import top_per_group
-from tidemark.operators.upsert import groups_if_unique, upsert
+from tidemark.operators.upsert import groups_if_unique, paired, resolved, upsert
 from tidemark.plans.stage import ROLLBACKS, without_withdrawn
 from tidemark.schemas import ASSET_DAY
 from tidemark.session import run_together
@@ -104,8 +104,8 @@ def merge_dimension(lake: Lake, assets: DataFrame, now: datetime) -> Written:
 def merge_fact(lake: Lake, prices: DataFrame, sentiment: DataFrame, now: datetime) -> Written:
     """Upsert the fact rows of the staged prices into the periods they fall in, each row's ``action`` as bookkeeping.
 
-    Matched rows take every new value, and none is deleted. The keys are checked on the staged rows themselves, so the
-    fact rows are computed only once.
+    Matched rows take every new value, and none is deleted. Prices and stored rows meet in one shuffle by asset, which
+    also serves the returns.
     """
     table = lake.table(FACT_MARKET_DAILY)
     periods, _ = run_together(
@@ -113,8 +113,13 @@ def merge_fact(lake: Lake, prices: DataFrame, sentiment: DataFrame, now: datetim
         lambda: groups_if_unique(prices, ASSET_DAY, table.period()),
         lambda: groups_if_unique(sentiment, ["date"], table.period()),
     )
-    source = _stamped(curated.daily_fact(prices, sentiment), now)
-    return table.replace_periods(periods, upsert(table.replaced_by(periods), source, ASSET_DAY, compare=_FACT_INPUTS))
+    pairs = paired(table.replaced_by(periods), prices.select(*ASSET_DAY, *schemas.AMOUNTS), ASSET_DAY, "asset_id")
+    earlier = features.asset_history().rowsBetween(Window.unboundedPreceding, -1)
+    previous_close = F.last("new", ignorenulls=True).over(earlier)["close"]
+    figures = _stamped(curated.with_daily_figures(pairs.select("*", "new.*"), sentiment, previous_close), now)
+    values = [name for name in (*table.spec.schema.names, "previous_close") if name not in ASSET_DAY]
+    pairs = figures.withColumn("new", F.when(F.isnotnull("new"), F.struct(*values)))
+    return table.replace_periods(periods, resolved(pairs, ASSET_DAY, compare=_FACT_INPUTS))
 
 
 def refresh_features(lake: Lake, prices: PricesBetween, sentiment: DataFrame, since: datetime) -> DataFrame:

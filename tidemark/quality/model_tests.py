@@ -6,11 +6,11 @@ find.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.market import REGIMES, SENTIMENT_LABELS, SENTIMENT_RANGE
-from tidemark.operators.frames import union_all
 from tidemark.quality import rules
+from tidemark.quality.verdict import Finding, Verdict, conclude
+from tidemark.session import run_together
 
 Models = Mapping[str, DataFrame]
 
@@ -38,7 +39,7 @@ class RowTest:
 
 @dataclass(frozen=True)
 class ValueTest:
-    """Fails once for every distinct value, other than null, that ``offending`` takes in ``model``."""
+    """Fails once for every distinct value, other than null, that ``offending`` takes in ``model``. Meant for labels."""
 
     name: str
     model: str
@@ -110,47 +111,49 @@ def standard_suite(today: date) -> list[Test]:
     ]
 
 
-def failure_report(models: Models, tests: Sequence[Test]) -> DataFrame:
-    """``test_name``, ``failures`` and ``passed`` for each test. Tests of several models that share a name add up."""
-    by_model = defaultdict(list)
+def run(models: Models, tests: Sequence[Test]) -> Verdict:
+    """The failures of each test, counted for all models side by side. Tests that share a name add up."""
+    by_model, failures = defaultdict(list), Counter()
     for test in tests:
         by_model[test.model].append(test)
-    counts = union_all(_failures(models, model, own) for model, own in by_model.items())
-    totals = counts.groupBy("test_name").agg(F.zeroifnull(F.sum("failures")).alias("failures"))
-    return totals.withColumn("passed", F.col("failures") == 0)
+    spark = next(iter(models.values())).sparkSession
+    for counts in run_together(spark, *(partial(_failures, models, *entry) for entry in by_model.items())):
+        failures.update(counts)
+    return conclude("data tests", (Finding(name, count, count == 0) for name, count in failures.items()))
 
 
-def _failures(models: Models, model: str, tests: Sequence[Test]) -> DataFrame:
+def _failures(models: Models, model: str, tests: Sequence[Test]) -> dict[str, int]:
     """A model's rows are counted by key, the counts are rolled up to the columns with parents, and then to one."""
     named = {f"test_{number}": test for number, test in enumerate(tests)}
 
     def of(kind: type) -> dict[str, Test]:
         return {name: test for name, test in named.items() if isinstance(test, kind)}
 
-    if len({test.key for test in of(KeyTest).values()}) > 1:
-        raise ValueError(f"{model} is tested for more than one key")
     key = {column for test in of(KeyTest).values() for column in test.key}
-    coarse = {*of(ValueTest), *(test.column for test in of(ParentTest).values())}
-    rows = models[model]
-    if len(of(RowTest)) == len(tests):
-        # Only broken rows matter then, and the scan can skip clean row groups by their statistics.
-        rows = rows.where(reduce(or_, [test.is_broken for test in tests]))
-    counts = (
-        rows.withColumns({name: test.offending for name, test in of(ValueTest).items()})
-        .groupBy(*sorted(key | coarse))
-        .agg(F.count("*").alias("rows"), *[F.count_if(test.is_broken).alias(n) for n, test in of(RowTest).items()])
-    )
+    linked = {test.column for test in of(ParentTest).values()}
+    if len({test.key for test in of(KeyTest).values()}) > 1 or key and not linked <= key:
+        raise ValueError(f"{model} can have only one key, and that must include the columns with parents")
+    rows = models[model].withColumns({name: test.offending for name, test in of(ValueTest).items()})
+    if not (key or of(ParentTest)):
+        # Only offending rows matter then, and the scan can skip clean row groups by their statistics.
+        offences = [*(test.is_broken for test in of(RowTest).values()), *map(F.isnotnull, of(ValueTest))]
+        rows = rows.where(reduce(or_, offences))
+    broken = [F.count_if(test.is_broken).alias(name) for name, test in of(RowTest).items()]
+    values = [F.collect_set(name).alias(name) for name in of(ValueTest)]
+    counts = rows.groupBy(*sorted(key | linked)).agg(F.count("*").alias("rows"), *broken, *values)
     for name, test in of(KeyTest).items():
         filled = reduce(and_, map(F.isnotnull, test.key)) | F.lit(test.nulls_count)
         counts = counts.withColumn(name, (filled & (F.col("rows") > 1)).cast("bigint"))
-    if of(ParentTest):
-        counts = counts.groupBy(*sorted(coarse)).agg(*[F.sum(n).alias(n) for n in ("rows", *of(RowTest), *of(KeyTest))])
+    if linked:
+        sums = [F.sum(name).alias(name) for name in ("rows", *of(RowTest), *of(KeyTest))]
+        counts = counts.groupBy(*sorted(linked)).agg(*sums, *(_united(name).alias(name) for name in of(ValueTest)))
     for name, test in of(ParentTest).items():
         known = models[test.parent].select(F.col(test.column).alias(name)).distinct()
         orphans = F.when(F.isnull(name) & F.isnotnull(test.column), F.col("rows"))
         counts = counts.join(known, F.col(test.column) == F.col(name), "left").withColumn(name, orphans)
-    totals = [
-        F.struct(F.lit(test.name), (F.count_distinct if isinstance(test, ValueTest) else F.sum)(name))
-        for name, test in named.items()
-    ]
-    return counts.agg(F.array(*totals).alias("totals")).select(F.inline("totals")).toDF("test_name", "failures")
+    totals = [F.size(_united(name)) if name in of(ValueTest) else F.sum(name) for name in named]
+    return {test.name: total or 0 for test, total in zip(tests, counts.agg(*totals).collect()[0], strict=True)}
+
+
+def _united(value_sets: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(value_sets)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -46,7 +46,12 @@ class Verdict:
 def evaluate(suite: str, reports: Sequence[DataFrame]) -> Verdict:
     """Run reports with one row of name, observed value and passed per check side by side, and log the outcome."""
     results = run_together(reports[0].sparkSession, *[report.collect for report in reports])
-    verdict = Verdict(suite, tuple(sorted(Finding(*row) for rows in results for row in rows)))
+    return conclude(suite, (Finding(*row) for rows in results for row in rows))
+
+
+def conclude(suite: str, findings: Iterable[Finding]) -> Verdict:
+    """The verdict on a suite's findings, which is also logged."""
+    verdict = Verdict(suite, tuple(sorted(findings)))
     log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
     return verdict
 
