@@ -51,8 +51,11 @@ def with_neighbours(
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per ``key`` the ``count`` and ``median`` of ``value``, picked out of a range sort so no task holds a group."""
-    values = rows.select(key, value, F.monotonically_increasing_id().alias("tie")).where(F.isnotnull(value))
+    """Per ``key`` the ``count`` and ``median`` of ``value``, picked out of a range sort so no task holds a group.
+
+    The other columns spread a value that many rows share over many tasks.
+    """
+    values = rows.select(key, value, F.xxhash64("*").alias("tie")).where(F.isnotnull(value))
     numbered = with_position(values, key, value, "tie")
     ends = F.min("position") + F.max("position")
     spans = numbered.groupBy(key).agg(F.count("*").alias("count"), ends.alias("ends"))
