@@ -117,7 +117,7 @@ def sequences(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFra
     if not overlong.isEmpty():
         matching = F.col("conv_id").eqNullSafe(F.col("overlong_id"))
         to_cut = rows.join(overlong, matching, "left_semi").withColumn("row", F.monotonically_increasing_id())
-        numbered = with_position(to_cut, "conv_id", "entry", "row")
+        numbered = with_position(scratch.materialize(to_cut), "conv_id", "entry", "row")
         numbered = with_group_totals(numbered, ["conv_id"], "position", first=(F.min, "position"))
         cut = numbered.select("conv_id", "entry", F.floor((F.col("position") - F.col("first")) / part_turns))
         parts = parts.join(overlong, matching, "left_anti").union(cut)

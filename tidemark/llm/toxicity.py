@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
@@ -72,14 +72,16 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         if base_rate in (0, 1):
             return ToxicityModel(base_rate)
         *fold_lexicons, lexicon = _learn_lexicons(examples, training)
-        described = store(_cross_fitted(examples, fold_lexicons).repartition(1))
+        # A fixed order makes the fit repeatable, and the bound holds even if many rows share an id.
+        ordered = _cross_fitted(examples, fold_lexicons).orderBy(F.xxhash64("features", "label", "fold"))
+        described = store(ordered.limit(training.max_examples))
         return ToxicityModel(base_rate, lexicon, *_fit_trees(described, training))
 
 
-def _family():
+def _family() -> Column:
     """The least hash of a text's word triples, which near copies mostly share. They then count once, in one fold."""
 
-    def least(words):
+    def least(words: Column) -> Column:
         triples = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
         return F.coalesce(F.array_min(triples), F.lit(0))
 
@@ -102,7 +104,7 @@ def _learn_lexicons(examples: DataFrame, training: Training) -> list[tuple[str,
     toxic = toxic.groupBy("term", "fold").agg(F.count_distinct("family").alias("toxic"))
     clean = from_portions(examples.where("label = 0"), "text", "term string, fold int, clean long", clean_counts)
 
-    def learned_without(fold: int):
+    def learned_without(fold: int) -> Column:
         n_toxic, n_clean = (F.sum((F.col("fold") != fold).cast("int") * F.col(name)) for name in ("toxic", "clean"))
         return (n_toxic >= training.min_toxic) & (n_toxic >= training.min_precision * (n_toxic + n_clean))
 
