@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -57,8 +57,11 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         finally:
             context.removeJobTag(tag)
 
+    def tag_own_batches(writer: DataStreamWriter, step: Callable) -> DataStreamWriter:
+        return for_each_batch(writer, tagged()(step) if tag in context.getJobTags() else step)
+
     with _event_log(context) as events, tagged(), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataStreamWriter, "foreachBatch", lambda writer, step: for_each_batch(writer, tagged()(step)))
+        patch.setattr(DataStreamWriter, "foreachBatch", tag_own_batches)
         yield work
     jobs = [event for event in events if event["Event"] == "SparkListenerJobStart"]
     own = {stage for job in jobs if tag in job["Properties"].get("spark.job.tags", "") for stage in job["Stage IDs"]}

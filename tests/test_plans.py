@@ -110,7 +110,7 @@ def test_the_data_tests_scan_the_staged_prices_once_and_the_fact_at_most_twice(s
 def test_a_merge_computes_its_source_once(spark, built):
     with measured(spark) as work:
         curate.merge_fact(built, built.staged_prices(), built.staged_sentiment(), NOON)
-    assert table_sized(work.read) == len(["keys", "source", "target"])
+    assert sum(work.read) == ROWS * len(["keys", "source", "target"])
     assert table_sized(work.shuffled) == len(["keys", "both sides by asset", "result by period"])
 
 
