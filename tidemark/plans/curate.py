@@ -145,6 +145,7 @@ def catch_up(lake: Lake, now: datetime) -> None:
 
     Each notes which staged versions it reflects, and looks only at the periods that were rewritten since, be it by a
     merge or by a rollback. The outcome equals a full rebuild, and a stopped run goes on with the tables left.
+    Rows without an asset or a date, which only uncleaned staging keeps, are not followed and need a rebuild.
     """
     facts = [FACT_MARKET_DAILY, *([ASSET_FEATURES] if lake.table(ASSET_FEATURES).state().version else [])]
     run_together(
