@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -37,6 +39,17 @@ def portions(
             start = stop
 
 
+def then_release(results: Iterator) -> Iterator:
+    """A task's results, after the last of which its freed memory goes back to the system.
+
+    Spark keeps Python workers alive between stages. Otherwise each would sit on its peak while the JVM needs the room.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow form of columns declared in Spark's DDL."""
     return to_arrow_schema(StructType.fromDDL(fields))
@@ -70,9 +83,11 @@ def with_computed(
     """
     added, schema, name = StructType.fromDDL(fields), arrow_schema(fields), unused_name()
 
+    def results(portion: pa.RecordBatch) -> pa.Array:
+        return pa.StructArray.from_arrays(typed(compute(*portion.columns), schema), fields=list(schema))
+
     def extend(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for portion in portions(map(pa.RecordBatch.from_struct_array, inputs), 0, size):
-            yield pa.StructArray.from_arrays(typed(compute(*portion.columns), schema), fields=list(schema))
+        return then_release(map(results, portions(map(pa.RecordBatch.from_struct_array, inputs), 0, size)))
 
     # Marked so, the function is not copied into later filters and projections, where it would run again.
     once = F.arrow_udf(extend, added).asNondeterministic()
@@ -86,11 +101,10 @@ def from_portions(
     """A table of ``fields`` to which ``compute`` adds any number of rows for each portion, measured on ``column``."""
     schema = arrow_schema(fields)
 
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, column, size):
-            yield pa.record_batch(typed(compute(portion), schema), schema=schema)
+    def results(portion: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(typed(compute(portion), schema), schema=schema)
 
-    return rows.mapInArrow(derive, fields)
+    return rows.mapInArrow(lambda batches: then_release(map(results, portions(batches, column, size))), fields)
 
 
 def from_rows(
@@ -107,4 +121,4 @@ def from_rows(
         while finished := list(islice(results, batch_rows)):
             yield pa.record_batch(typed(list(zip(*finished)), schema), schema=schema)
 
-    return rows.mapInArrow(derive, fields)
+    return rows.mapInArrow(lambda batches: then_release(derive(batches)), fields)
