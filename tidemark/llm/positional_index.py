@@ -63,7 +63,8 @@ def find_phrases(
         terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
         vocabulary = broadcast_if_within(store(terms.select("term").distinct()), broadcast_rows)
         postings = index.join(vocabulary, "term", "left_semi")
-        terms = store(_by_rarity(terms, postings))
+        list_sizes = broadcast_if_within(store(postings.groupBy("term").count()), broadcast_rows)
+        terms = store(_by_rarity(terms, list_sizes))
         rarest, second = (
             broadcast_if_within(terms.where(F.col("rarity") == F.least(F.lit(rarity), "length")), broadcast_rows)
             for rarity in (1, 2)
@@ -82,10 +83,10 @@ def find_phrases(
         return scratch.materialize(_complete(found, slop))
 
 
-def _by_rarity(terms: DataFrame, postings: DataFrame) -> DataFrame:
+def _by_rarity(terms: DataFrame, list_sizes: DataFrame) -> DataFrame:
     """Number each phrase's terms from the rarest on. One that the corpus lacks comes first and ends the search."""
     phrase = Window.partitionBy("phrase_id")
-    counted = terms.join(postings.groupBy("term").count(), "term", "left")
+    counted = terms.join(list_sizes, "term", "left")
     rarity = F.row_number().over(phrase.orderBy(F.asc_nulls_first("count"), "offset"))
     return counted.select(*terms.columns, rarity.alias("rarity"), F.count("*").over(phrase).alias("length"))
 
