@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import prose, sample_table, with_columns
+from tests.measuring import measured
 from tidemark.llm import chat_template, chat_trees, queries, tables
+from tidemark.llm.byte_pairs import BytePairTokenizer
 from tidemark.llm.chat_template import TURN_END, TURN_START
 from tidemark.operators.frames import small_frame
 from tidemark.schemas import declare
@@ -92,6 +98,29 @@ def test_odd_rows_and_an_overlong_conversation_come_back_whole(spark, tokenizer)
     assert_same_rows(chat_trees.digests(parts).drop("formatted_chars"), plain_digests(rows))
 
 
+@pytest.mark.parametrize("by_table", [True, False])
+def test_any_ids_around_a_control_decode_as_the_library_decodes_them(tmp_path, by_table):
+    definition = json.loads(Path(tables.tokenizer_file(tables.BYTE_PAIR_TOKENIZER)).read_text(encoding="utf-8"))
+    if not by_table:
+        definition["decoder"] = {"type": "Sequence", "decoders": [definition["decoder"]]}
+    (tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    tokenizer = BytePairTokenizer(str(tmp_path / "tokenizer.json"))
+    decoded, random = tokenizer.decoder(TURN_START, TURN_END), np.random.default_rng(0)
+    every_token, broken_characters = random.permutation(tokenizer.size).tolist(), random.integers(0, 256, 5000).tolist()
+    expected = tokenizer.decode(every_token) + TURN_END + tokenizer.decode(broken_characters)
+    assert decoded(np.array([*every_token, tokenizer.size + 1, *broken_characters])) == expected
+    assert decoded(np.zeros(0, int)) == ""
+
+
+def test_whole_conversations_are_digested_without_a_shuffle(spark, tokenizer, tmp_path):
+    rows = dialogues(*([f"question {n}", f"answer {n}"] for n in range(50)), ["a", "b", "c", "d", "e"])
+    chat_trees.pack(small_frame(spark, rows, TURNS), tokenizer, part_turns=2).write.parquet(str(tmp_path / "packs"))
+    with measured(spark) as work:
+        digests = chat_trees.digests(chat_trees.unpack(spark.read.parquet(str(tmp_path / "packs")), tokenizer))
+        assert_same_rows(digests.drop("formatted_chars"), plain_digests(rows))
+    assert sum(work.shuffled) == len(["a b", "c d", "e"])
+
+
 def test_an_empty_table(spark):
     assert queries.chat_digests(small_frame(spark, [], TURNS)).collect() == []
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,9 @@ class BytePairTokenizer:
     def __init__(self, path: str, literal_specials: bool = False) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._literal_specials = literal_specials
-        self._word_by_word = _is_plain_byte_level(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._word_by_word = _is_plain_byte_level(definition)
+        self._spelt_in_bytes = (definition["decoder"] or {}).get("type") == "ByteLevel"
         self._loaded: Tokenizer | None = None
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
         self.size = self._tokenizer().get_vocab_size()
@@ -89,6 +92,33 @@ class BytePairTokenizer:
     def decode(self, ids: list[int]) -> str:
         return self._tokenizer().decode(ids, skip_special_tokens=False)
 
+    def decoder(self, *controls: str) -> Callable[[np.ndarray], str]:
+        """``decode`` for arrays in which the ids after the tokenizer's own stand for ``controls``.
+
+        A byte-level token is a fixed string of bytes, so tasks look it up in a table and need not load the tokenizer.
+        """
+
+        def run_by_run(ids: np.ndarray) -> str:
+            plain, *marked = np.split(ids, np.flatnonzero(ids >= self.size))
+            texts = (controls[run[0] - self.size] + self.decode(run[1:].tolist()) for run in marked)
+            return self.decode(plain.tolist()) + "".join(texts)
+
+        if not self._spelt_in_bytes:
+            return run_by_run
+        tokens = [self._tokenizer().id_to_token(number) or "" for number in range(self.size)]
+        spellings = np.array([*_token_bytes(tokens), *map(str.encode, controls)], object)
+        return lambda ids: b"".join(spellings[ids].tolist()).decode(errors="replace")
+
+
+def _token_bytes(tokens: list[str]) -> list[bytes]:
+    """Visible bytes are their own letters, and the others get those after Latin-1. Added tokens may be plain text."""
+    alphabet = set(ByteLevel.alphabet())
+    invisible = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    return [
+        token.translate(invisible).encode("latin-1") if alphabet.issuperset(token) else token.encode()
+        for token in tokens
+    ]
+
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern is sure to cut, whatever stands around them.

@@ -11,7 +11,7 @@ A pack is one training sequence:
 - ``loss_mask``, true on what the assistant says;
 - ``nodes``, one per turn: its tokens from ``start`` to ``end``, and as ``ancestors`` the intervals it attends to
   besides its own earlier tokens;
-- ``members``: each conversation's ``conv_id`` and ``part``, and the ``node`` on which it ends.
+- ``members``: each conversation's ``conv_id`` and ``part``, whether that is the ``whole`` of it, and its last ``node``.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ _MOST_MEMBERS = 10_000
 PACK_FIELDS = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, ancestors array<struct<start int, end int>>>>,
-    members array<struct<conv_id long, part long, node int>>
+    members array<struct<conv_id long, part long, whole boolean, node int>>
 """
 
 
@@ -72,7 +72,7 @@ class _Tree:
     def __init__(self) -> None:
         self.turns: list[_Turn] = []
         self.nodes: list[_Node] = []
-        self.members: list[tuple[int | None, int, int]] = []
+        self.members: list[tuple[int | None, int, bool, int]] = []
         self.path: list[int] = []
         self.size = 0
 
@@ -80,7 +80,7 @@ class _Tree:
         shared = takewhile(lambda pair: self.turns[pair[0]].said == pair[1].said, zip(self.path, turns))
         return turns[sum(1 for _ in shared) :]
 
-    def add(self, conv_id: int | None, part: int, turns: list[_Turn]) -> None:
+    def add(self, conv_id: int | None, part: int, whole: bool, turns: list[_Turn]) -> None:
         new = self.new_turns(turns)
         del self.path[len(turns) - len(new) :]
         for turn in new:
@@ -89,7 +89,7 @@ class _Tree:
             self.nodes.append(_Node(self.size, self.size + len(turn.ids), ancestors))
             self.turns.append(turn)
             self.size += len(turn.ids)
-        self.members.append((conv_id, part, self.path[-1]))
+        self.members.append((conv_id, part, whole, self.path[-1]))
 
     def row(self) -> tuple:
         positions, mask = np.arange(self.size, dtype=np.int32), np.zeros(self.size, bool)
@@ -106,23 +106,23 @@ def sequences(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFra
     role or text is empty, rows without ``conv_id`` are one conversation, and other columns are ignored.
 
     A conversation of more than ``part_turns`` turns, which no model could attend over, goes on in further parts. Its
-    rows are numbered by a range sort, so no task ever holds more than a part.
+    rows are numbered by a range sort, so no task ever holds more than a part. All others are marked as ``whole``.
     """
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said)
     rows = conversations.select(F.col("conv_id").cast("long"), entry.alias("entry"))
     overlong = rows.groupBy("conv_id").count().where(F.col("count") > part_turns)
     overlong = scratch.materialize(overlong.select(F.col("conv_id").alias("overlong_id")))
-    parts = rows.withColumn("part", F.lit(0).cast("long"))
+    parts = rows.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
     if not overlong.isEmpty():
         matching = F.col("conv_id").eqNullSafe(F.col("overlong_id"))
         to_cut = rows.join(overlong, matching, "left_semi").withColumn("row", F.monotonically_increasing_id())
         numbered = with_position(scratch.materialize(to_cut), "conv_id", "entry", "row")
         numbered = with_group_totals(numbered, ["conv_id"], "position", first=(F.min, "position"))
         cut = numbered.select("conv_id", "entry", F.floor((F.col("position") - F.col("first")) / part_turns))
-        parts = parts.join(overlong, matching, "left_anti").union(cut)
+        parts = parts.join(overlong, matching, "left_anti").union(cut.withColumn("whole", F.lit(False)))
     turns = F.transform(F.sort_array(F.collect_list("entry")), lambda turn: turn.dropFields("unnumbered", "turn"))
-    return parts.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    return parts.groupBy("conv_id", "part", "whole").agg(turns.alias("turns"))
 
 
 def pack(
@@ -145,18 +145,18 @@ def pack(
         tree = _Tree()
         for portion in portions(batches, "size"):
             turns = _tokenized(portion["turns"].flatten(), tokenizer, learn_turn_end)
-            columns = portion["conv_id"], portion["part"], portion["turns"].value_lengths()
-            for conv_id, part, length in zip(*(column.to_pylist() for column in columns)):
+            columns = portion["conv_id"], portion["part"], portion["whole"], portion["turns"].value_lengths()
+            for conv_id, part, whole, length in zip(*(column.to_pylist() for column in columns)):
                 own = list(islice(turns, length))
                 needed = sum(len(turn.ids) for turn in tree.new_turns(own))
                 if tree.size and (needed and tree.size + needed > pack_tokens or len(tree.members) == _MOST_MEMBERS):
                     yield tree
                     tree = _Tree()
-                tree.add(conv_id, part, own)
+                tree.add(conv_id, part, whole, own)
         if tree.size:
             yield tree
 
-    sized = ordered.select("conv_id", "part", "turns", size.alias("size"))
+    sized = ordered.select("conv_id", "part", "whole", "turns", size.alias("size"))
     return from_rows(sized, PACK_FIELDS, lambda batches: map(_Tree.row, trees(batches)), batch_rows=32)
 
 
@@ -179,19 +179,16 @@ def _tokenized(turns: pa.StructArray, tokenizer: BytePairTokenizer, learn_turn_e
 def unpack(packs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Read each conversation back as a model sees it, through the attention intervals of its last node.
 
-    Gives ``conv_id``, ``part``, the ``formatted`` text, the ``turns`` parsed from it, and the unescaped ``loss_text``.
+    Gives ``conv_id``, ``part``, ``whole``, the ``formatted`` text, the ``turns`` parsed from it, and the unescaped
+    ``loss_text``.
     """
-
-    def decoded(ids: np.ndarray, controls: tuple[str, str] = (TURN_START, TURN_END)) -> str:
-        plain, *marked = np.split(ids, np.flatnonzero(ids >= tokenizer.size))
-        texts = (controls[run[0] - tokenizer.size] + tokenizer.decode(run[1:].tolist()) for run in marked)
-        return tokenizer.decode(plain.tolist()) + "".join(texts)
+    decoded, first_control = tokenizer.decoder(TURN_START, TURN_END), tokenizer.size
 
     def seen_from(node: dict, ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[tuple[str, str]], str]:
         visible = np.concatenate([np.arange(part["start"], part["end"]) for part in (*node["ancestors"], node)])
         ids, edges = ids[visible], np.flatnonzero(np.diff(mask[visible], prepend=False, append=False))
         formatted = decoded(ids)
-        learned = (unescape(decoded(run, controls=("", ""))) for run in np.split(ids, edges)[1::2])
+        learned = (unescape(decoded(run[run < first_control])) for run in np.split(ids, edges)[1::2])
         return formatted, parse(formatted), "".join(learned)
 
     def read(portion: pa.RecordBatch):
@@ -202,7 +199,7 @@ def unpack(packs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
                 rows.append((list(ending_there), *seen_from(nodes[node].as_py(), *tokens)))
         return list(zip(*rows))
 
-    fields = """members array<struct<conv_id long, part long>>,
+    fields = """members array<struct<conv_id long, part long, whole boolean>>,
         formatted string, turns array<struct<role string, text string>>, loss_text string"""
     needed = packs.select("input_ids", "loss_mask", "nodes", "members")
     paths = from_portions(needed, "input_ids", fields, read, size=32 * PACK_TOKENS)
@@ -212,18 +209,27 @@ def unpack(packs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 def digests(unpacked: DataFrame) -> DataFrame:
     """Per conversation of ``unpack``, the sizes and SHA-256 digests of its turns and of its learned text.
 
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed. A digest must see its input in
-    order, so the parts of a conversation stream through it one by one.
+    ``turns_sha256`` covers each turn's role and text, both followed by a line feed. A whole conversation is digested
+    where it lies, so only the texts of those in several parts are shuffled.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = unpacked.select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
-        F.length("formatted").alias("formatted_chars"),
+    whole, transcript = F.col("whole"), F.array_join(lines, "")
+    sizes = F.size("turns").cast("long").alias("n_turns"), F.length("formatted").cast("long").alias("formatted_chars")
+    finished = F.struct(
+        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
     )
+    texts = F.struct("part", transcript.alias("transcript"), "loss_text")
+    either = F.when(whole, finished).alias("finished"), F.when(~whole, texts).alias("texts")
+    stored = scratch.materialize(unpacked.select("conv_id", "whole", *sizes, *either))
+    shared = "conv_id", "n_turns", "formatted_chars"
+    joined = _digests_across_parts(stored.where(~whole).select(*shared, "texts.*"))
+    return joined.unionByName(stored.where(whole).select(*shared, "finished.*"))
+
+
+def _digests_across_parts(parts: DataFrame) -> DataFrame:
+    """A digest must see its input in order, so the parts of a conversation stream through it one by one."""
     fields = """conv_id long, n_turns long, turns_sha256 string,
         loss_chars long, loss_sha256 string, formatted_chars long"""
 
