@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.files import Files
+from tidemark.sources.files import Files, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +49,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    parquet_writer(frame).save(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

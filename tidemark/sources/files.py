@@ -1,8 +1,14 @@
-"""Small-file access through Hadoop's file systems, so every path that Spark can read works here too."""
+"""File access through Hadoop's file systems, so every path that Spark can read works here too."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Prices and ratios hardly ever repeat, so no file builds a dictionary of them only to throw it away."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.format("parquet").options(**plain)
 
 
 class Files:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.times import Unit, period_name
 from tidemark.operators.frames import empty_frame
 from tidemark.schemas import declare
-from tidemark.sources.files import Files
+from tidemark.sources.files import Files, parquet_writer
 
 Marks = Mapping[str, int]
 
@@ -166,7 +166,7 @@ class Versioned:
         rows = rows.withColumn(PERIOD, self._period(self._unit(base)))
         if gather and self.spec.partitioning:
             rows = rows.hint("rebalance", PERIOD)
-        rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(PERIOD).parquet(draft)
+        parquet_writer(rows.observe(counter, F.count("*").alias("rows"))).partitionBy(PERIOD).save(draft)
         periods = [name.partition("=")[2] for name in self._files.names_in(draft) if name.startswith(PERIOD)]
         paths = [f"{self.path}/{VERSION}={base.version + 1}"] if periods else []
         return draft, periods, Written(lambda: self._scan(paths).select(stored.names), counter.get["rows"])
