@@ -10,7 +10,6 @@ Terms are case-folded words. A term counts once however often a query repeats it
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +77,13 @@ def search(
         asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
         frequencies = store(_doc_frequencies(index, asked.select("block", F.explode("terms").alias("term")).distinct()))
 
-        def answer(block: int) -> DataFrame:
+        answers = scratch.new_folder(index.sparkSession, "answers")
+        for block in range(n_blocks):
             own_queries, own_terms = (table.where(F.col("block") == block).toArrow() for table in (asked, frequencies))
             hits = index.mapInArrow(_QueryBlock(own_queries, own_terms, scoring, k).hits, _HIT_FIELDS)
             best = top_per_group(hits, ["query_id"], k, F.desc("score"), "doc_id")
-            return scratch.materialize(best.select("query_id", F.col("position").alias("rank"), "doc_id", "score"))
-
-        return reduce(DataFrame.union, map(answer, range(n_blocks)))
+            best.withColumnRenamed("position", "rank").write.mode("append").parquet(answers)
+    return index.sparkSession.read.schema("query_id long, rank int, doc_id long, score double").parquet(answers)
 
 
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
