@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import awkward_texts, documents, odd_rows, prose, sample_table, with_columns
 from tidemark.llm import queries, stream_vbyte, token_files
 from tidemark.llm.arrays import flat_bytes
+from tidemark.llm.batches import from_portions, per_worker
 from tidemark.llm.byte_pairs import BytePairTokenizer
 from tidemark.llm.tables import BYTE_PAIR_TOKENIZER, tokenizer_file
 
@@ -38,6 +39,7 @@ def test_rows_of_numbers_come_back_even_in_another_order(rows):
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | awkward_texts, max_size=8))
 @example(texts=["end\n\n", "next", "a\n\n<|endoftext|>", "a\n\n\nb", "×. é."])
+@example(texts=["it's", "o'clock'll", "we'd've!?", "a1b2", "Straße###x", "a|b>c<|endoftext|>d", "ɏ'S"])
 def test_word_by_word_encoding_equals_the_library(tokenizer, library_tokenizer, texts):
     expected = [library_tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == expected
@@ -51,6 +53,25 @@ def test_other_kinds_of_tokenizer_and_literal_special_tokens():
     assert literal.size - 1 not in literal.encode(pa.array([text]))[0].as_py()
 
 
+def test_an_added_token_with_marks_and_digits_stays_whole(tmp_path):
+    library, text = Tokenizer.from_file(tokenizer_file(BYTE_PAIR_TOKENIZER)), "a_b.c1<turn_1.x>d <turn_1"
+    library.add_special_tokens(["<turn_1.x>"])
+    library.save(str(tmp_path / "tokenizer.json"))
+    ids = BytePairTokenizer(str(tmp_path / "tokenizer.json")).encode(pa.array([text]))[0].as_py()
+    assert ids == library.encode(text, add_special_tokens=False).ids and library.token_to_id("<turn_1.x>") in ids
+
+
+def test_the_tasks_of_a_worker_share_one_copy(spark):
+    visits = per_worker(spark, [])
+
+    def visit(portion: pa.RecordBatch):
+        visits().append(len(portion))
+        return [[len(visits())]]
+
+    tasks = spark.range(100, numPartitions=100)
+    assert max(from_portions(tasks, "id", "visits long", visit).collect()).visits > 1
+
+
 @pytest.fixture(scope="module")
 def written(scattered, tokenizer, tmp_path_factory):
     """Odd and ordinary rows in no order, written as many small blocks."""

@@ -7,17 +7,20 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PORTION_SIZE = 2 << 20
 
+T = TypeVar("T")
+
 
 def portions(
     batches: Iterable[pa.RecordBatch], column: int | str, size: int = PORTION_SIZE
@@ -50,6 +53,15 @@ def then_release(results: Iterator) -> Iterator:
         c_library.malloc_trim(0)
 
 
+def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function that gives all tasks of a Python worker the same copy of ``value``, whose caches so outlive a task.
+
+    The copy is put into a broadcast, which a worker unpacks once and drops when it turns to other work.
+    """
+    shelf = spark.sparkContext.broadcast({})
+    return lambda: shelf.value.setdefault("copy", value)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow form of columns declared in Spark's DDL."""
     return to_arrow_schema(StructType.fromDDL(fields))

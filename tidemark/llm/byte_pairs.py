@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tidemark.llm.arrays import as_lists, as_texts, flat_bytes, flat_list, numbe
 # A space and Latin letters, which the byte-level split pattern always leaves in one piece.
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
-# A task remembers the ids of this many bytes of words. The frequent ones come early, so later ones need no place.
+# A tokenizer remembers the ids of this many bytes of words. Frequent ones come early, so later ones need no place.
 _REMEMBERED_BYTES = 8 << 20
 
 
@@ -36,6 +37,8 @@ class BytePairTokenizer:
         self._literal_specials = literal_specials
         definition = json.loads(self._definition)
         self._word_by_word = _is_plain_byte_level(definition)
+        added = "".join(token["content"] for token in definition["added_tokens"])
+        self._special_marks = "".join({mark for mark in added if mark.isascii() and not mark.isalpha()})
         self._spelt_in_bytes = (definition["decoder"] or {}).get("type") == "ByteLevel"
         self._loaded: Tokenizer | None = None
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
@@ -57,7 +60,7 @@ class BytePairTokenizer:
         data, bounds = flat_bytes(texts)
         if not self._word_by_word:
             return self._encode_each(as_texts(data, bounds))
-        cuts = _word_starts(data, bounds)
+        cuts = _word_starts(data, bounds, self._special_marks)
         words, places = numbered(as_texts(data, cuts))
         ids, offsets = flat_list(self._encode_distinct(words).take(places))
         return as_lists(ids, offsets[np.searchsorted(cuts, bounds)])
@@ -80,12 +83,11 @@ class BytePairTokenizer:
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Words that need no splitting go straight to the tokenizer's model, spelt in its alphabet of bytes."""
-        merge = self._tokenizer().model.tokenize
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        space = spell(" ")[0][0]
+        merge, (data, bounds) = self._tokenizer().model.tokenize, flat_bytes(words)
+        spelt = _byte_letters().take(data).tobytes().decode("utf-16-le")
         ids, offsets = [], [0]
-        for word in words.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in merge(word.replace(" ", space) if word.isascii() else spell(word)[0][0])]
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in merge(spelt[start:end])]
             offsets.append(len(ids))
         return as_lists(np.array(ids, np.int32), np.array(offsets))
 
@@ -110,28 +112,37 @@ class BytePairTokenizer:
         return lambda ids: b"".join(spellings[ids].tolist()).decode(errors="replace")
 
 
+def _byte_letters() -> np.ndarray:
+    """The code point that spells each byte. Visible bytes are their own, and the others get those after Latin-1."""
+    letters = np.arange(256, dtype="<u2")
+    invisible = ~np.isin(letters, list(map(ord, ByteLevel.alphabet())))
+    letters[invisible] = 256 + np.arange(invisible.sum())
+    return letters
+
+
 def _token_bytes(tokens: list[str]) -> list[bytes]:
-    """Visible bytes are their own letters, and the others get those after Latin-1. Added tokens may be plain text."""
-    alphabet = set(ByteLevel.alphabet())
-    invisible = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    """The bytes that each token spells. Added tokens may be plain text."""
+    alphabet, byte_of = set(ByteLevel.alphabet()), dict(zip(_byte_letters().tolist(), range(256)))
     return [
-        token.translate(invisible).encode("latin-1") if alphabet.issuperset(token) else token.encode()
+        token.translate(byte_of).encode("latin-1") if alphabet.issuperset(token) else token.encode()
         for token in tokens
     ]
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, bounds: np.ndarray, special_marks: str) -> np.ndarray:
     """Places where the byte-level split pattern is sure to cut, whatever stands around them.
 
     These lie before a space or line feed that stands next to a visible character, after a line feed that is followed by
-    one, and between a letter and a full stop or comma. Visible characters are recognised in ASCII and Latin-1. White
-    space before ``<`` is left alone, because a special token may begin there.
+    one, and between a letter and a digit or mark. Visible characters are recognised in ASCII and Latin-1. White space
+    before ``<`` is left alone, because a special token may begin there, and so are the ``special_marks`` inside those.
     """
     accented = np.flatnonzero(data == 0xC3)
     accented = accented[data[accented + 1] | 0x20 != "÷".encode()[1]]
     visible, letter = (data > 0x20) & (data < 0x7F), ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    line_feed, stop = data == ord("\n"), visible & ~letter
+    for mark in special_marks:
+        stop &= data != ord(mark)
     visible[accented] = visible[accented + 1] = letter[accented + 1] = True
-    line_feed, stop = data == ord("\n"), (data == ord(".")) | (data == ord(","))
     blank, opening = line_feed | (data == ord(" ")), visible & (data != ord("<"))
     opening[bounds[bounds < len(data)]] = False
     cut = np.zeros(len(data) + 1, bool)
@@ -151,7 +162,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and all(
             token["content"][0] == "<"
-            and not set(token["content"]) & set(" \n.,")
+            and not set(token["content"]) & set(" \n")
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.llm import stream_vbyte
 from tidemark.llm.arrays import as_binary, flat_bytes, flat_list, offsets_of
-from tidemark.llm.batches import arrow_schema, from_portions, typed, with_computed
+from tidemark.llm.batches import arrow_schema, from_portions, per_worker, typed, with_computed
 from tidemark.llm.byte_pairs import BytePairTokenizer
 from tidemark.operators.ranking import ROW_BITS
 from tidemark.sources.files import Files
@@ -51,9 +51,10 @@ def tokenize(docs: DataFrame, tokenizer: BytePairTokenizer, end_id: int) -> Data
 
     A null or empty text has only the end id.
     """
+    own_tokenizer = per_worker(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array):
-        ids, offsets = flat_list(tokenizer.encode(texts))
+        ids, offsets = flat_list(own_tokenizer().encode(texts))
         ended = np.insert(ids.view("<u4"), offsets[1:], end_id)
         return [as_binary(ended, 4 * (offsets + np.arange(len(offsets))))]
 
