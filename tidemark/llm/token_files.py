@@ -19,6 +19,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,14 +70,14 @@ def write(tokenized: DataFrame, folder: str, block_tokens: int = BLOCK_TOKENS) -
     """
     spark = tokenized.sparkSession
     with scratch.temporary_folder(spark) as working:
-        tokenized.select("doc_id", "ids").write.parquet(f"{working}/ids", compression="zstd")
-        stored = _stored(spark, f"{working}/ids", "doc_id long, ids binary")
+        keyed = tokenized.select("doc_id", F.xxhash64("ids").alias("tie"), "ids")
+        keyed.write.parquet(f"{working}/ids", compression="zstd")
+        stored = _stored(spark, f"{working}/ids", "doc_id long, tie long, ids binary")
         tokens = _tokens_by_frequency(stored)
         ranks = pa.table({"rank": np.arange(len(tokens)), "token": tokens})
         spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
 
-        ordered = _rank_coded(stored, tokens).orderBy("doc_id", F.xxhash64("control", "data"))
-        ordered = ordered.withColumn("row", F.monotonically_increasing_id())
+        ordered = _coded_in_order(stored, tokens).withColumn("row", F.monotonically_increasing_id())
         _write_blocks(ordered, _blocks_of(spark, folder), block_tokens).write.parquet(f"{working}/blocks")
         blocks = _stored(spark, f"{working}/blocks", "file string, row long, n_tokens long")
         _with_starts(blocks).write.parquet(f"{folder}/index")
@@ -135,17 +136,37 @@ def _tokens_by_frequency(stored: DataFrame) -> np.ndarray:
     return totals.sort_by([("n", "descending"), ("token", "ascending")])["token"].to_numpy()
 
 
-def _rank_coded(stored: DataFrame, tokens: np.ndarray) -> DataFrame:
-    """Each document's ``control`` and ``data`` bytes. Coding comes before the sort, which then has less to move."""
+def _sort_keys(rows: pa.RecordBatch | pa.Table) -> list[tuple[bool, int, int]]:
+    pairs = zip(rows["doc_id"].to_pylist(), rows["tie"].to_pylist())
+    return [(doc_id is not None, doc_id or 0, tie) for doc_id, tie in pairs]
+
+
+def _range_limits(stored: DataFrame) -> list[tuple[bool, int, int]]:
+    """Where each range of documents after the first begins. There are no more ranges than shuffle partitions."""
+    ranges = stored.select("doc_id", "tie").repartitionByRange("doc_id", "tie")
+    firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("doc_id", "tie")).alias("first"))
+    return sorted(_sort_keys(firsts.select("first.*").toArrow()))[1:]
+
+
+def _coded_in_order(stored: DataFrame, tokens: np.ndarray) -> DataFrame:
+    """Each document's ``control`` and ``data`` bytes, sorted by ``doc_id`` and ``tie``.
+
+    Coding comes before the sort, which then has less to move. ``orderBy`` would code everything a second time only to
+    sample the ids, so the ranges are taken from the ids alone.
+    """
+    limits = _range_limits(stored)
     rank_of = np.zeros(tokens.max(initial=0) + 1, np.uint32)
     rank_of[tokens] = np.arange(len(tokens))
 
     def code(portion: pa.RecordBatch):
         ids, offsets = flat_bytes(portion["ids"])
         control, data = stream_vbyte.encode(rank_of.take(ids.view("<u4")), np.diff(offsets) // 4)
-        return portion["doc_id"], np.diff(offsets) // 4, control, data
+        ranges = [bisect_right(limits, key) for key in _sort_keys(portion)]
+        return ranges, portion["doc_id"], portion["tie"], np.diff(offsets) // 4, control, data
 
-    return from_portions(stored, "ids", "doc_id long, n_tokens long, control binary, data binary", code)
+    fields = "range int, doc_id long, tie long, n_tokens long, control binary, data binary"
+    coded = from_portions(stored, "ids", fields, code)
+    return coded.repartitionById(len(limits) + 1, "range").sortWithinPartitions("doc_id", "tie")
 
 
 def _write_blocks(ordered: DataFrame, blocks: str, block_tokens: int) -> DataFrame:
