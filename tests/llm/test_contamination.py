@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, plain_words, prose, run_sql, sample_table, with_columns
-from tidemark.llm import contamination, positional_index, queries, statements
+from tests.measuring import measured
+from tidemark.llm import bounds, contamination, positional_index, queries, statements
 
 
 def items(spark, rows):
@@ -20,7 +22,7 @@ def by_brute_force(rows, benchmark, window: int = 13) -> list[tuple]:
         words = plain_words(text)
         for at in range(max(len(words) - window + 1, bool(words))):
             owners[tuple(words[at : at + window])].add(item_id)
-    sizes, measured = {len(phrase) for phrase in owners}, []
+    sizes, results = {len(phrase) for phrase in owners}, []
     for key, text in {(key, text or "") for key, text in rows}:
         words, hit, found = plain_words(text), set(), set()
         for size in sizes:
@@ -28,8 +30,8 @@ def by_brute_force(rows, benchmark, window: int = 13) -> list[tuple]:
                 if own := owners.get(tuple(words[at : at + size])):
                     hit.update(range(at, at + size))
                     found |= own - {None}
-        measured.append((key, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
-    return measured
+        results.append((key, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
+    return results
 
 
 def test_odd_rows_repetitive_texts_and_the_exact_limit_equal_brute_force(spark):
@@ -45,10 +47,10 @@ def test_odd_rows_repetitive_texts_and_the_exact_limit_equal_brute_force(spark):
     benchmark += [(3, "two Words!"), (None, "no id")]
     benchmark += [(4, None), (5, "..."), (6, "never seen anywhere")]
     docs = with_columns(documents(spark, rows), "term", "position", "document", "text_key")
-    measured = contamination.measure(docs, with_columns(items(spark, benchmark), "words", "doc_id"))
+    judged = contamination.measure(docs, with_columns(items(spark, benchmark), "words", "doc_id"))
     expected = by_brute_force(rows, benchmark)
     assert {key: flagged for key, *_, flagged in expected if key in (20, 21, 22)} == {20: True, 21: False, 22: False}
-    assert_same_rows(measured.drop("text_key"), expected)
+    assert_same_rows(judged.drop("text_key"), expected)
 
 
 def test_clean_rows_stay_as_they_are(spark):
@@ -73,6 +75,23 @@ def test_proximity_admits_inserted_and_swapped_words(spark, tmp_path, broadcast_
     assert_same_rows(found.select("document.doc_id", "first", "last", "exact"), expected)
 
 
+def test_too_many_phrases_to_broadcast_shuffle_only_the_lists_they_need(scattered, tmp_path):
+    rows = [(key, f"{prose(key, 2000)} q0 q1 q2") for key in range(10)]
+    index = positional_index.write_index(documents(scattered, rows), str(tmp_path / "index"))
+    words = F.array(*(F.concat(F.lit("q"), F.floor(F.col("id") / step) % 4) for step in (16, 4, 1)))
+    phrases = scattered.range(64).select(F.col("id").alias("phrase_id"), words.alias("words"))
+    with measured(scattered) as work:
+        found = positional_index.find_phrases(index, phrases, broadcast_rows=10)
+    assert_same_rows(found.select("document.doc_id", "phrase_id", "first"), [(key, 6, 2000) for key in range(10)])
+    assert max(work.shuffled) < index.count() / 20
+
+
+def test_a_dominant_key_is_spread_when_its_partners_cannot_be_broadcast(scattered):
+    rows, stored = scattered.range(4000).withColumn("key", F.lit(0)), scattered.range(2).toDF("key")
+    sizes = bounds.join_stored(rows, stored, "key", limit=1).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 1000
+
+
 def test_the_query_equals_its_statement_and_brute_force(spark, smallest_folder):
     reported = queries.benchmark_contamination(spark, smallest_folder)
     assert_same_rows(reported, run_sql(statements.BENCHMARK_CONTAMINATION, smallest_folder))

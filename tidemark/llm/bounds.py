@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import join_spread
+
 BROADCAST_ROWS = 1_000_000
 
 # A sieve has a 64-bit word per term, up to this many, which take 32 MB.
@@ -25,6 +27,26 @@ def broadcast_if_within(stored: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= limit else stored
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, key: str, limit: int) -> DataFrame:
+    """The inner join with a stored table of narrow rows, however many of ``rows`` share their ``key``.
+
+    Up to ``limit`` rows are broadcast. Beyond that the join is shuffled, with each key cut into salted slices.
+    """
+    if stored.count() <= limit:
+        return rows.join(F.broadcast(stored), key)
+    return join_spread(rows, stored, [key], rows.columns)
+
+
+def narrowed(rows: DataFrame, stored_keys: DataFrame, limit: int) -> DataFrame:
+    """Drop the rows that a stored table of keys does not list, if its at most ``limit`` keys can be broadcast.
+
+    This only spares a later shuffle the rows that it would discard, so an exact join must follow.
+    """
+    if stored_keys.count() <= limit:
+        return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_semi")
+    return rows
+
+
 class Sieve:
     """A bit set of bounded size that lets through every ``term`` of a stored table, and few other texts.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark import scratch
 from tidemark.llm import positional_index
 from tidemark.llm.batches import unused_name
-from tidemark.llm.bounds import BROADCAST_ROWS, broadcast_if_within
+from tidemark.llm.bounds import BROADCAST_ROWS, broadcast_if_within, join_stored
 from tidemark.llm.words import word_array
 
 WINDOW_WORDS = 13
@@ -40,9 +40,10 @@ def benchmark_matches(
 
     ``slop`` also admits passages in which words were inserted or swapped; see ``positional_index.find_phrases``.
     """
-    windows = benchmark_windows(benchmark, window_words)
+    windows = scratch.materialize(benchmark_windows(benchmark, window_words))
     found = positional_index.find_phrases(index, windows.select("phrase_id", "words").distinct(), slop)
-    return found.join(windows.drop("words"), "phrase_id").select("document", "item_id", "first", "last", "exact")
+    owned = join_stored(found, windows.drop("words"), "phrase_id", BROADCAST_ROWS)
+    return owned.select("document", "item_id", "first", "last", "exact")
 
 
 def measure_indexed(

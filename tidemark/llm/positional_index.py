@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.llm.bounds import BROADCAST_ROWS, broadcast_if_within
+from tidemark.llm.bounds import BROADCAST_ROWS, join_stored, narrowed
 from tidemark.llm.words import word_array
 
 _PLACE = ["document", "phrase_id", "start"]
@@ -57,44 +57,43 @@ def find_phrases(
     An occurrence has its ``document``, the ``phrase_id``, the positions of its ``first`` and ``last`` word, and whether
     it is ``exact``. Overlapping occurrences are all reported; a phrase without words has none.
 
-    Tables of terms and candidates are broadcast up to ``broadcast_rows`` rows and joined by shuffle beyond that.
+    Tables of terms and candidates are broadcast up to ``broadcast_rows`` rows and joined in salted slices beyond that.
+    Phrases have far fewer distinct terms than rows, so even then mostly just the lists that they need are shuffled.
     """
     with scratch.workspace(index.sparkSession) as store:
-        terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
-        vocabulary = broadcast_if_within(store(terms.select("term").distinct()), broadcast_rows)
-        postings = index.join(vocabulary, "term", "left_semi")
-        list_sizes = broadcast_if_within(store(postings.groupBy("term").count()), broadcast_rows)
-        terms = store(_by_rarity(terms, list_sizes))
-        rarest, second = (
-            broadcast_if_within(terms.where(F.col("rarity") == F.least(F.lit(rarity), "length")), broadcast_rows)
-            for rarity in (1, 2)
-        )
-
-        start = (F.col("position") - F.col("offset")).alias("start")
-        places = index.join(rarest, "term").select(document(), "phrase_id", start)
-        places = _words_in_place(places, second, index.join(second, "term", "left_semi"), slop)
-        places = store(places.select(_PLACE).distinct())
-
-        texts_left = store(places.select("document.text_key").distinct())
-        if texts_left.count() <= broadcast_rows:
-            narrowed = index.join(F.broadcast(texts_left), "text_key", "left_semi")
-            postings = narrowed.join(vocabulary, "term", "left_semi")
-        found = _words_in_place(places, broadcast_if_within(terms, broadcast_rows), postings, slop)
+
+        def only(postings: DataFrame, source: DataFrame, key: str) -> DataFrame:
+            return narrowed(postings, store(source.select(key).distinct()), broadcast_rows)
+
+        def words_in_place(places: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
+            expected = join_stored(places, terms, "phrase_id", broadcast_rows)
+            return _standing(expected, only(postings, terms, "term"), slop)
+
+        words = F.posexplode("words").alias("offset", "term")
+        terms = phrases.select("phrase_id", F.size("words").alias("length"), words)
+        list_sizes = store(only(index, terms, "term").groupBy("term").count())
+        terms = store(_by_rarity(join_stored(terms, list_sizes, "term", broadcast_rows)))
+        rarest, second = (terms.where(F.col("rarity") == F.least(F.lit(rarity), "length")) for rarity in (1, 2))
+
+        anchors = join_stored(only(index, rarest, "term"), rarest, "term", broadcast_rows)
+        places = anchors.select(document(), "phrase_id", (F.col("position") - F.col("offset")).alias("start"))
+        places = store(words_in_place(places, second, index).select(_PLACE).distinct())
+        found = words_in_place(places, terms, only(index, places, "document.text_key"))
         return scratch.materialize(_complete(found, slop))
 
 
-def _by_rarity(terms: DataFrame, list_sizes: DataFrame) -> DataFrame:
-    """Number each phrase's terms from the rarest on. One that the corpus lacks comes first and ends the search."""
+def _by_rarity(counted: DataFrame) -> DataFrame:
+    """Number each phrase's terms from the rarest on. A phrase with a term that the corpus lacks is not searched."""
     phrase = Window.partitionBy("phrase_id")
-    counted = terms.join(list_sizes, "term", "left")
-    rarity = F.row_number().over(phrase.orderBy(F.asc_nulls_first("count"), "offset"))
-    return counted.select(*terms.columns, rarity.alias("rarity"), F.count("*").over(phrase).alias("length"))
+    rarity = F.row_number().over(phrase.orderBy("count", "offset"))
+    numbered = counted.withColumns({"rarity": rarity, "n_known": F.count("*").over(phrase)})
+    return numbered.where(F.col("n_known") == F.col("length")).drop("count", "n_known")
 
 
-def _words_in_place(places: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """For each candidate place, those of ``terms`` that stand where it expects them, ``shift`` positions aside."""
+def _standing(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Of the terms that candidate places expect, those that stand there, ``shift`` positions aside."""
     leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
-    expected = places.join(terms, "phrase_id").withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
+    expected = expected.withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     return expected.join(postings.select(document(), "position", "term"), ["document", "position", "term"], "left_semi")
 
