@@ -107,6 +107,13 @@ def test_the_files_can_be_read_without_spark_and_rank_ids_by_frequency(written):
         token_files.read_block(contents[0][:-1], by_rank)
 
 
+def test_writing_is_spread_over_all_partitions_even_if_most_rows_share_an_id(spark, tokenizer, tmp_path):
+    docs = spark.range(800, numPartitions=1).selectExpr("greatest(id, 600) AS doc_id", "string(id) AS text")
+    token_files.write(token_files.tokenize(docs, tokenizer, END), str(tmp_path / "tokens"))
+    sizes = pq.read_table(tmp_path / "tokens" / "index")["n_tokens"].to_pylist()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 2 * min(sizes)
+
+
 def test_an_empty_table_gives_an_empty_stream(spark, tokenizer, tmp_path):
     token_files.write(token_files.tokenize(documents(spark, []), tokenizer, END), str(tmp_path / "tokens"))
     assert token_files.read(spark, str(tmp_path / "tokens")).collect() == []

@@ -142,8 +142,12 @@ def _sort_keys(rows: pa.RecordBatch | pa.Table) -> list[tuple[bool, int, int]]:
 
 
 def _range_limits(stored: DataFrame) -> list[tuple[bool, int, int]]:
-    """Where each range of documents after the first begins. There are no more ranges than shuffle partitions."""
-    ranges = stored.select("doc_id", "tie").repartitionByRange("doc_id", "tie")
+    """Where each range of documents after the first begins, with a range for each shuffle partition.
+
+    The number is stated, because Spark would otherwise merge ranges by the size of the ids and not of their tokens.
+    """
+    n_ranges = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = stored.select("doc_id", "tie").repartitionByRange(n_ranges, "doc_id", "tie")
     firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("doc_id", "tie")).alias("first"))
     return sorted(_sort_keys(firsts.select("first.*").toArrow()))[1:]
 
