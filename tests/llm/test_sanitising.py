@@ -79,6 +79,24 @@ def test_revealing_terms_are_generalised_or_removed_and_nothing_else_changes(spa
     assert_same_rows(sanitising.sanitise(docs, terms, policy), [(key, masked(text)) for key, text in corpus])
 
 
+def test_fixed_neighbours_in_different_documents_are_evidence_and_near_copies_are_not(spark):
+    footer = prose(7, 15)
+    layouts = [
+        "{0} Overmoor <kim@example.org> {1}",
+        "{0} Zandrel {1} lee@example.org",
+        "{0} {1} {footer} Quillby Tel. +1 555 010 0199 {footer}",
+    ]
+    different = [
+        layout.format(*(" ".join(f"{side}{at}n{n}w{word}" for word in range(9)) for side in "ab"), footer=footer)
+        for at, layout in enumerate(layouts)
+        for n in range(3)
+    ]
+    near_copies = [f"{prose(1, 80)} Yondwick w{n} shop@example.org v{n}" for n in range(8)]
+    others = [f"Tel. {footer} {n}" for n in range(40)]
+    terms = disclosure.revealing_terms(documents(spark, enumerate([*different, *near_copies, *others])))
+    assert_same_rows(terms, [(term, 1.0, "[REDACTED]") for term in ("overmoor", "zandrel", "quillby")])
+
+
 def test_further_entities_can_be_protected(spark):
     diagnosis = Kind("diagnosis", r"(?i)\bflimsitis\b", str.lower)
     texts = [f"takes zorbex w{n} Flimsitis v{n}" for n in range(4)] + [f"takes {prose(n, 5)}" for n in range(40)]

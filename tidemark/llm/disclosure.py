@@ -23,6 +23,7 @@ from tidemark.llm.arrays import counted_pairs, flat_bytes, numbered, offsets_of,
 from tidemark.llm.batches import from_portions
 from tidemark.llm.bounds import Sieve
 from tidemark.llm.identifiers import KINDS, Kind, find_mentions
+from tidemark.llm.resemblance import copy_families
 from tidemark.llm.words import Words, folded, split_words
 from tidemark.operators.skew import join_spread
 
@@ -34,8 +35,9 @@ class Policy:
     """What is protected, and how strictly.
 
     A term is revealing if its disclosure of some entity exceeds ``max_disclosure``. Any rare word seems to imply the
-    one address it happens to stand beside, so that takes ``min_contexts`` different pieces of evidence: mentions that
-    have the term within ``reach`` words, and differ in both the word before and the word after. Copies thus count once.
+    one address it happens to stand beside, so that takes ``min_contexts`` different pieces of evidence: rows that have
+    the term within ``reach`` words of a mention. Rows that have a share of ``copy_resemblance`` of their word shingles
+    in common are near copies, and each family of those counts once.
 
     A revealing term is generalised to its first ``stem_letters`` letters if that stem discloses no more than
     ``max_stem_disclosure``, and is removed otherwise.
@@ -47,6 +49,7 @@ class Policy:
     max_disclosure: float = 0.95
     max_stem_disclosure: float = 0.5
     min_contexts: int = 3
+    copy_resemblance: float = 0.7
     reach: int = 10
     stem_letters: int = 3
     broadcast_terms: int = 200_000
@@ -68,7 +71,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = docs.select("text")
     with scratch.workspace(docs.sparkSession) as store:
-        pairs = store(_co_occurrences(store(_contexts(texts, policy)), policy))
+        pairs = store(_co_occurrences(store(_recurring(store(_contexts(texts, policy)), policy)), policy))
         frequencies = _row_frequencies(texts, Sieve(pairs), policy)
         n_rows = F.lit(float(texts.count()))
         information = F.log(n_rows / F.col("n_entity"))
@@ -83,7 +86,7 @@ def _stem(term: Column, policy: Policy) -> Column:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per row and entity: the ``terms`` near its mentions, and the words ``before`` and ``after`` the first."""
+    """Per row and entity: the ``terms`` near its mentions, and as ``text`` all words outside of identifiers."""
 
     def contexts(portion: pa.RecordBatch):
         found = find_mentions(portion["text"], policy.kinds)
@@ -99,23 +102,27 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
             for mention, at in zip(mentions, offsets_of(outside)[lows].tolist()):
                 before = others[max(at - policy.reach, 0) : at].to_pylist()
                 after = others[at : at + policy.reach].to_pylist()
-                context = entities.setdefault(mention.entity, (set(), "".join(before[-1:]), "".join(after[:1])))
-                context[0].update(before, after)
-            rows += [(entity, list(terms), before, after) for entity, (terms, before, after) in entities.items()]
-        return [[row[field] for row in rows] for field in range(4)]
+                entities.setdefault(mention.entity, set()).update(before, after)
+            text = " ".join(others.to_pylist())
+            rows += [(entity, list(terms), text) for entity, terms in entities.items()]
+        return [[row[field] for row in rows] for field in range(3)]
 
-    found = from_portions(texts, "text", "entity string, terms array<string>, before string, after string", contexts)
+    found = from_portions(texts, "text", "entity string, terms array<string>, text string", contexts)
     return found.withColumns({"entity": F.unhex(F.sha2("entity", 256)), "row": F.monotonically_increasing_id()})
 
 
-def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
-    """``term``, ``n_both`` and ``n_entity`` for the pairs of an entity and a term or stem that have enough evidence."""
+def _recurring(contexts: DataFrame, policy: Policy) -> DataFrame:
+    """The contexts of the entities that are in enough rows to have any evidence, with that number as ``n_entity``."""
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    recurring = join_spread(contexts, entities.where(F.col("n_entity") >= policy.min_contexts), ["entity"], ["row"])
+    return join_spread(contexts, entities.where(F.col("n_entity") >= policy.min_contexts), ["entity"], ["row"])
+
+
+def _co_occurrences(recurring: DataFrame, policy: Policy) -> DataFrame:
+    """``term``, ``n_both`` and ``n_entity`` for the pairs of an entity and a term or stem that have enough evidence."""
+    families = copy_families(recurring, policy.copy_resemblance)
     term = F.explode(F.array_union("terms", F.transform("terms", lambda word: _stem(word, policy))))
-    pairs = recurring.withColumn("term", term).groupBy("entity", "n_entity", "term")
-    evidence = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    counted = pairs.agg(F.count("*").alias("n_both"), evidence.alias("evidence"))
+    pairs = recurring.join(families, "row", "left").withColumn("term", term).groupBy("entity", "n_entity", "term")
+    counted = pairs.agg(F.count("*").alias("n_both"), F.count_distinct(F.coalesce("family", "row")).alias("evidence"))
     return counted.where(F.col("evidence") >= policy.min_contexts).select("term", "n_both", "n_entity").distinct()
 
 
