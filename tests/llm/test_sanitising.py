@@ -97,6 +97,23 @@ def test_fixed_neighbours_in_different_documents_are_evidence_and_near_copies_ar
     assert_same_rows(terms, [(term, 1.0, "[REDACTED]") for term in ("overmoor", "zandrel", "quillby")])
 
 
+def test_a_term_co_occurs_anywhere_in_a_document_but_never_inside_an_identifier(scattered):
+    body = prose(3, 40)
+
+    def letter(n: int) -> str:
+        """Overmoor is always far from the address, Zandrel in every other letter, and Kim is also part of it."""
+        own = " ".join(f"n{n}w{word}" for word in range(30))
+        far, near = ("Zandrel", "") if n % 2 else ("", "Kim Zandrel")
+        return f"Overmoor {far} {body} {own} {near} w{n} kim@example.org v{n}"
+
+    letters, others = [letter(n) for n in range(6)], [f"{body} desk{n}@zandrel.example" for n in range(40)]
+    docs = documents(scattered, enumerate([*letters, *others]))
+    terms = disclosure.revealing_terms(docs)
+    assert_same_rows(terms, [(term, 1.0, "[REDACTED]") for term in ("overmoor", "zandrel", "kim")])
+    masked = [re.sub("Overmoor|Zandrel|Kim", "[REDACTED]", re.sub(r"\S+@\S+", "[EMAIL]", t)) for t in letters + others]
+    assert_same_rows(sanitising.sanitise(docs, terms), list(enumerate(masked)))
+
+
 def test_further_entities_can_be_protected(spark):
     diagnosis = Kind("diagnosis", r"(?i)\bflimsitis\b", str.lower)
     texts = [f"takes zorbex w{n} Flimsitis v{n}" for n in range(4)] + [f"takes {prose(n, 5)}" for n in range(40)]

@@ -5,11 +5,13 @@ information ``IC(c) = -log p(c)``, of which a term ``t`` gives away ``PMI(c, t)
 ratio is the term's disclosure: 0 for a word that says nothing about the entity, 1 for one that implies it. This follows
 Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 
-Probabilities are shares of rows, and a term co-occurs with an entity in a row if it stands near a mention of it.
+Probabilities are shares of rows, and a term co-occurs with an entity in every row that has both, however far apart.
+Words inside an identifier are masked with it, so they count neither for nor against a disclosure.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import scratch
-from tidemark.llm.arrays import counted_pairs, flat_bytes, numbered, offsets_of, row_numbers
+from tidemark.llm.arrays import as_lists, counted_pairs, flat_bytes, numbered, offsets_of, row_numbers
 from tidemark.llm.batches import from_portions
 from tidemark.llm.bounds import Sieve
-from tidemark.llm.identifiers import KINDS, Kind, find_mentions
+from tidemark.llm.identifiers import KINDS, Kind, Mention, find_mentions
 from tidemark.llm.resemblance import copy_families
 from tidemark.llm.words import Words, folded, split_words
 from tidemark.operators.skew import join_spread
@@ -36,7 +38,7 @@ class Policy:
 
     A term is revealing if its disclosure of some entity exceeds ``max_disclosure``. Any rare word seems to imply the
     one address it happens to stand beside, so that takes ``min_contexts`` different pieces of evidence: rows that have
-    the term within ``reach`` words of a mention. Rows that have a share of ``copy_resemblance`` of their word shingles
+    both the term and the entity. Rows that have a share of ``copy_resemblance`` of their word shingles
     in common are near copies, and each family of those counts once.
 
     A revealing term is generalised to its first ``stem_letters`` letters if that stem discloses no more than
@@ -50,7 +52,6 @@ class Policy:
     max_stem_disclosure: float = 0.5
     min_contexts: int = 3
     copy_resemblance: float = 0.7
-    reach: int = 10
     stem_letters: int = 3
     broadcast_terms: int = 200_000
 
@@ -71,13 +72,11 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = docs.select("text")
     with scratch.workspace(docs.sparkSession) as store:
-        pairs = store(_co_occurrences(store(_recurring(store(_contexts(texts, policy)), policy)), policy))
-        frequencies = _row_frequencies(texts, Sieve(pairs), policy)
-        n_rows = F.lit(float(texts.count()))
-        information = F.log(n_rows / F.col("n_entity"))
-        mutual = F.log(F.col("n_both") / F.col("n_term")) + information
-        judged = pairs.join(frequencies, "term").groupBy("term")
-        risks = store(judged.agg(F.max(F.try_divide(mutual, information)).alias("disclosure")))
+        n_rows, mentioning = texts.count(), store(_mentioning_rows(texts, policy))
+        recurring = store(_with_recurring_entities(mentioning, policy))
+        pairs = store(_co_occurrences(recurring, copy_families(recurring, policy.copy_resemblance), policy))
+        suspects = store(_suspects(pairs, mentioning, n_rows, policy))
+        risks = store(_risks(pairs, _row_frequencies(texts, Sieve(suspects), policy), n_rows))
         return scratch.materialize(_with_replacements(risks, policy))
 
 
@@ -85,56 +84,91 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_letters), F.lit("*"))
 
 
-def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per row and entity: the ``terms`` near its mentions, and as ``text`` all words outside of identifiers."""
+def _terms(policy: Policy) -> Column:
+    """A row for each distinct word and stem of a ``text`` that is words between spaces, as ``term``."""
+    words = F.array_distinct(F.array_remove(F.split("text", " "), ""))
+    terms = F.flatten(F.transform(words, lambda word: F.array(word, _stem(word, policy))))
+    return F.explode(F.array_distinct(terms)).alias("term")
 
-    def contexts(portion: pa.RecordBatch):
+
+def _words_outside(texts: pa.Array, found: Mapping[int, list[Mention]]) -> tuple[pa.Array, np.ndarray]:
+    """The case-folded words that overlap none of their row's mentions, and the offsets of the rows among them."""
+    words = located_words(texts)
+    outside = np.ones(len(words.values), bool)
+    for row, mentions in found.items():
+        first, end = words.offsets[row : row + 2]
+        lows = np.searchsorted(words.ends[first:end], [mention.start for mention in mentions], "right")
+        highs = np.searchsorted(words.starts[first:end], [mention.end for mention in mentions])
+        for low, high in zip(first + lows, first + highs):
+            outside[low:high] = False
+    return words.values.filter(outside), offsets_of(outside)[words.offsets]
+
+
+def _mentioning_rows(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``row`` that has an identifier: its distinct ``entities``, and as ``text`` all its other words."""
+
+    def mentioning(portion: pa.RecordBatch):
         found = find_mentions(portion["text"], policy.kinds)
-        words = located_words(portion["text"].take(pa.array(found, pa.int64())))
-        rows = []
-        for first, end, mentions in zip(words.offsets, words.offsets[1:], found.values()):
-            outside = np.ones(end - first, bool)
-            lows = np.searchsorted(words.ends[first:end], [mention.start for mention in mentions], "right")
-            highs = np.searchsorted(words.starts[first:end], [mention.end for mention in mentions])
-            for low, high in zip(lows, highs):
-                outside[low:high] = False
-            others, entities = words.values[first:end].filter(outside), {}
-            for mention, at in zip(mentions, offsets_of(outside)[lows].tolist()):
-                before = others[max(at - policy.reach, 0) : at].to_pylist()
-                after = others[at : at + policy.reach].to_pylist()
-                entities.setdefault(mention.entity, set()).update(before, after)
-            text = " ".join(others.to_pylist())
-            rows += [(entity, list(terms), text) for entity, terms in entities.items()]
-        return [[row[field] for row in rows] for field in range(3)]
-
-    found = from_portions(texts, "text", "entity string, terms array<string>, text string", contexts)
-    return found.withColumns({"entity": F.unhex(F.sha2("entity", 256)), "row": F.monotonically_increasing_id()})
-
-
-def _recurring(contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The contexts of the entities that are in enough rows to have any evidence, with that number as ``n_entity``."""
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    return join_spread(contexts, entities.where(F.col("n_entity") >= policy.min_contexts), ["entity"], ["row"])
-
-
-def _co_occurrences(recurring: DataFrame, policy: Policy) -> DataFrame:
-    """``term``, ``n_both`` and ``n_entity`` for the pairs of an entity and a term or stem that have enough evidence."""
-    families = copy_families(recurring, policy.copy_resemblance)
-    term = F.explode(F.array_union("terms", F.transform("terms", lambda word: _stem(word, policy))))
-    pairs = recurring.join(families, "row", "left").withColumn("term", term).groupBy("entity", "n_entity", "term")
-    counted = pairs.agg(F.count("*").alias("n_both"), F.count_distinct(F.coalesce("family", "row")).alias("evidence"))
+        chosen = portion["text"].take(pa.array(found, pa.int64()))
+        words, offsets = _words_outside(chosen, dict(enumerate(found.values())))
+        entities = [sorted({mention.entity for mention in mentions}) for mentions in found.values()]
+        return entities, pc.binary_join(as_lists(words.cast(pa.string()), offsets), " ")
+
+    rows = from_portions(texts, "text", "entities array<string>, text string", mentioning)
+    hashed = F.transform("entities", lambda entity: F.unhex(F.sha2(entity, 256)))
+    return rows.withColumns({"entities": hashed, "row": F.monotonically_increasing_id()})
+
+
+def _with_recurring_entities(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The rows that can be evidence, with those ``entities`` that are in enough rows, each with that ``n_entity``."""
+    mentions = rows.select("row", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    recurring = join_spread(mentions, entities.where(F.col("n_entity") >= policy.min_contexts), ["entity"], ["row"])
+    by_row = recurring.groupBy("row").agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
+    return rows.drop("entities").join(by_row, "row")
+
+
+def _co_occurrences(recurring: DataFrame, families: DataFrame, policy: Policy) -> DataFrame:
+    """``term``, ``n_both`` and ``n_entity`` for the pairs of an entity and a term or stem that have enough evidence.
+
+    Rows without a copy share the null family, so each task sums them up before the shuffle. That goes by entity and
+    term together, which spreads even an entity that most rows mention.
+    """
+    terms = recurring.join(families, "row", "left").select("entities", "family", _terms(policy))
+    pairs = terms.select(F.inline("entities"), "term", "family")
+    by_family = pairs.groupBy("entity", "n_entity", "term", "family").agg(F.count("*").alias("n"))
+    evidence = F.sum(F.when(F.isnull("family"), F.col("n")).otherwise(1)).alias("evidence")
+    counted = by_family.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), evidence)
     return counted.where(F.col("evidence") >= policy.min_contexts).select("term", "n_both", "n_entity").distinct()
 
 
+def _risks(pairs: DataFrame, frequencies: DataFrame, n_rows: int) -> DataFrame:
+    """The highest ``disclosure`` of each ``term`` that ``frequencies`` lists."""
+    information = F.log(float(n_rows) / F.col("n_entity"))
+    mutual = F.log(F.col("n_both") / F.col("n_term")) + information
+    judged = pairs.join(frequencies, "term").groupBy("term")
+    return judged.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+
+
+def _suspects(pairs: DataFrame, mentioning: DataFrame, n_rows: int, policy: Policy) -> DataFrame:
+    """Every word that can be revealing, and its stem, as ``term``.
+
+    Rows without an identifier can only lower a disclosure, so a word that is harmless before they count stays so.
+    """
+    frequencies = mentioning.select(_terms(policy)).groupBy("term").agg(F.count("*").alias("n_term"))
+    words = _revealing(_risks(pairs, frequencies, n_rows), policy)
+    return words.select(F.explode(F.array("term", _stem(F.col("term"), policy))).alias("term")).distinct()
+
+
 def _row_frequencies(texts: DataFrame, wanted: Sieve, policy: Policy) -> DataFrame:
-    """In how many rows each ``wanted`` word or stem occurs, as ``term`` and ``n_term``."""
+    """In how many rows each ``wanted`` word or stem occurs outside of identifiers, as ``term`` and ``n_term``."""
 
     def count(portion: pa.RecordBatch):
-        words = split_words(folded(portion["text"]))
-        distinct, places = numbered(words.values)
+        words, offsets = _words_outside(portion["text"], find_mentions(portion["text"], policy.kinds))
+        distinct, places = numbered(words)
         beginnings = pc.utf8_slice_codeunits(distinct, 0, policy.stem_letters).cast(pa.string())
         stems, stem_places = numbered(pc.binary_join_element_wise(beginnings, "*", "").cast(distinct.type))
-        rows, present, _ = counted_pairs(row_numbers(words.offsets), places)
+        rows, present, _ = counted_pairs(row_numbers(offsets), places)
         counts = np.concatenate([np.bincount(present), np.bincount(counted_pairs(rows, stem_places[present])[1])])
         names = pa.concat_arrays([distinct, stems])
         needed = wanted.passes(names)
@@ -144,9 +178,13 @@ def _row_frequencies(texts: DataFrame, wanted: Sieve, policy: Policy) -> DataFra
     return counts.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
+def _revealing(risks: DataFrame, policy: Policy) -> DataFrame:
+    return risks.where(~F.col("term").endswith("*") & (F.col("disclosure") > policy.max_disclosure))
+
+
 def _with_replacements(risks: DataFrame, policy: Policy) -> DataFrame:
     term = F.col("term")
-    revealing = risks.where(~term.endswith("*") & (F.col("disclosure") > policy.max_disclosure))
+    revealing = _revealing(risks, policy)
     stems = risks.toDF("stem", "stem_disclosure")
     harmless = (F.col("stem_disclosure") <= policy.max_stem_disclosure) & (F.length(term) > policy.stem_letters)
     replacement = F.when(harmless, F.col("stem")).otherwise(REMOVED).alias("replacement")
