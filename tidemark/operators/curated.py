@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.market import intraday_range
+from tidemark.functions.market import intraday_range, log_return, simple_return
 from tidemark.functions.times import within_dates
 from tidemark.operators import features
 from tidemark.operators.dedup import best_per_key
@@ -69,6 +69,18 @@ def labelled_mart(wide: DataFrame, dimension: DataFrame) -> DataFrame:
     return wide.join(labels, "asset_id", "left").select(schemas.MART.names)
 
 
+def fact_by_asset(fact: DataFrame) -> DataFrame:
+    """The rows of ``daily_fact``, shuffled by asset.
+
+    Returns do not compress, while a previous close only repeats the row before. Where there is one, the returns are
+    therefore left out of the shuffle and made from it again.
+    """
+    close, previous = F.col("close"), F.col("previous_close")
+    returns = {"return_1d": simple_return(close, previous), "log_return_1d": log_return(close, previous)}
+    lean = fact.withColumns({name: F.when(previous.isNull(), F.col(name)) for name in returns})
+    return lean.repartition("asset_id").withColumns({name: F.coalesce(name, returns[name]) for name in returns})
+
+
 def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """The volatility mart over a stored fact and dimension. Labels join after the windows and cannot change them."""
     return labelled_mart(features.with_rolling_risk(fact), dimension)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import features, staging
+from tidemark.operators import features, sieve, staging
 from tidemark.operators.frames import union_all
 from tidemark.schemas import ASSET_DAY
 
@@ -25,9 +25,25 @@ def outdated_sentiment(fact: DataFrame, sentiment: DataFrame) -> DataFrame:
     return applied.where(~F.col("was").eqNullSafe(F.col("fear_greed"))).select("date").distinct()
 
 
+def _differing_weeks(prices: DataFrame, fact: DataFrame) -> DataFrame:
+    """The first and the last key of each asset's weeks in which the two differ, by a checksum of 128 bits.
+
+    Each side has a key at most once, so the rows that both have cancel out.
+    """
+    both = union_all(rows.select(*ASSET_DAY, *schemas.AMOUNTS) for rows in (prices, fact))
+    # A hash skips nulls, so it has to be told where they are.
+    content = ["date", *schemas.AMOUNTS, *map(F.isnull, schemas.AMOUNTS)]
+    low, high = (F.bit_xor(F.xxhash64(F.lit(half), *content)) for half in range(2))
+    weeks = both.groupBy("asset_id", F.trunc("date", "week")).agg(
+        F.array(F.min("date"), F.max("date")).alias("ends"), ((low != 0) | (high != 0)).alias("differs")
+    )
+    return weeks.where("differs").select("asset_id", F.explode("ends").alias("date"))
+
+
 def changed_days(prices: DataFrame, fact: DataFrame) -> DataFrame:
     """The keys that only the staged ``prices`` or only the ``fact`` has, and those whose amounts differ."""
-    staged, built = (rows.select(*ASSET_DAY, F.struct(*schemas.AMOUNTS).alias("amounts")) for rows in (prices, fact))
+    weeks, amounts = _differing_weeks(prices, fact), F.struct(*schemas.AMOUNTS).alias("amounts")
+    staged, built = (sieve.near(rows, weeks).select(*ASSET_DAY, amounts) for rows in (prices, fact))
     both = staged.join(built.withColumnRenamed("amounts", "built"), list(ASSET_DAY), "full")
     return both.where(~F.col("amounts").eqNullSafe(F.col("built"))).select(*ASSET_DAY)
 

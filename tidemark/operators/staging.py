@@ -15,6 +15,7 @@ from tidemark import schemas
 from tidemark.functions.market import SENTIMENT_RANGE, finite_or_null, is_positive
 from tidemark.functions.text import asset_key
 from tidemark.operators.dedup import best_per_key
+from tidemark.operators.frames import union_all
 from tidemark.schemas import AMOUNTS, ASSET_DAY
 
 # The latest delivery wins. The other columns break ties, so that row order and reruns never matter.
@@ -85,25 +86,27 @@ def candidates(raw: DataFrame) -> DataFrame:
     return valid_prices(raw).withColumn("_first_ingested_at", F.col("_ingested_at"))
 
 
-def winners(staged: DataFrame, precedence: Sequence[str]) -> DataFrame:
+def winners(staged: DataFrame, precedence: Sequence[str], *aggregates: Column) -> DataFrame:
     """The best of the rows offered for each asset and day, with the stamp of the key's first delivery.
 
     Winners can compete again with new candidates, in any order and any number of times, with the same outcome.
     """
     # A missing stamp counts as the earliest.
     first_delivery = F.when(F.every(F.isnotnull("_first_ingested_at")), F.min("_first_ingested_at"))
-    return best_per_key(staged, ASSET_DAY, precedence, first_delivery.alias("_first_ingested_at"))
+    return best_per_key(staged, ASSET_DAY, precedence, first_delivery.alias("_first_ingested_at"), *aggregates)
 
 
 def prevailing(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best of the ``offered`` rows for each key, unless the ``stored`` row would stay just as it is."""
-    best = winners(offered, [*PRICE_PRECEDENCE, "_processed_at"])
-    standing = F.struct(*PRICE_PRECEDENCE)
-    # Within a struct a missing stamp compares as the earliest.
-    first = F.struct("_first_ingested_at")
-    rivals = stored.select(*ASSET_DAY, standing.alias("stored"), first.alias("stored_first"))
-    changes = F.isnull("stored") | (standing > F.col("stored")) | (first < F.col("stored_first"))
-    return best.join(rivals, list(ASSET_DAY), "left").where(changes).select(offered.columns)
+    """The best of the ``offered`` and the ``stored`` rows for each key, and whether that has ``changed`` the key.
+
+    A stored row that stays just as it is keeps its ``_processed_at``.
+    """
+    standing = F.struct(*PRICE_PRECEDENCE, "_first_ingested_at")
+    holders = stored.withColumn("was", F.struct(standing.alias("standing"), "_processed_at"))
+    best = winners(union_all([holders, offered]), [*PRICE_PRECEDENCE, "_processed_at"], F.max("was").alias("was"))
+    changed = ~standing.eqNullSafe(F.col("was.standing"))
+    processed = F.when(changed, F.col("_processed_at")).otherwise(F.col("was._processed_at"))
+    return best.withColumns({"changed": changed, "_processed_at": processed}).select(*offered.columns, "changed")
 
 
 def stage_prices(raw: DataFrame, through: str = PRICE_PRECEDENCE[-1]) -> DataFrame:

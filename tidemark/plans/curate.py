@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 from tidemark import schemas, scratch
 from tidemark.analytics import intraday
 from tidemark.functions.times import as_utc, moment
-from tidemark.operators import curated, deliveries, features, incremental, point_in_time, staging
+from tidemark.operators import curated, deliveries, features, incremental, point_in_time, sieve, staging
 from tidemark.operators.frames import empty_frame, union_all
-from tidemark.operators.ranking import top_per_group
 from tidemark.operators.upsert import groups_if_unique, paired, resolved, upsert
 from tidemark.plans.stage import ROLLBACKS, without_withdrawn
 from tidemark.schemas import ASSET_DAY
@@ -135,7 +135,7 @@ def refresh_features(lake: Lake, prices: PricesBetween, sentiment: DataFrame, si
     earlier_sentiment = staging.stage_sentiment(deliveries.before(lake.read(RAW_SENTIMENT), since))
     revised = incremental.revised_sentiment(earlier_sentiment, sentiment)
     with scratch.temporarily(days.distinct()) as touched:
-        affected = scratch.materialize(_renewed_rows(table, touched, revised, prices, sentiment))
+        affected = _renewed_rows(table, touched, revised, prices, sentiment, scratch.materialize)
         _exchange_rows(table, touched, affected, {ROLLBACKS.name: latest})
     return affected
 
@@ -196,7 +196,7 @@ def _catch_up_fact(lake: Lake, spec: TableSpec, now: datetime) -> None:
     applied = empty_frame(lake.spark, spec.schema) if same_sentiment else table.read()
     with scratch.workspace(lake.spark) as store:
         touched, revised = store(days), store(incremental.outdated_sentiment(applied, sentiment))
-        affected = store(_stamped(_renewed_rows(table, touched, revised, lake.staged_prices, sentiment), now))
+        affected = _stamped(_renewed_rows(table, touched, revised, lake.staged_prices, sentiment, store), now)
         _exchange_rows(table, touched, affected, marks)
 
 
@@ -205,34 +205,47 @@ def _fact_rows(spec: TableSpec, prices: DataFrame, sentiment: DataFrame) -> Data
     return features.with_rolling_risk(daily) if spec is ASSET_FEATURES else daily
 
 
-def _renewed_rows(
-    table: Table, days: DataFrame, revised_dates: DataFrame, prices: PricesBetween, sentiment: DataFrame
-) -> DataFrame:
-    """The rows of a fact that the changed keys ``days`` reach, and those on the dates whose sentiment was revised.
+def _histories(days: DataFrame, prices: PricesBetween, reach: int) -> DataFrame:
+    """The prices of the assets among the keys ``days``, with their ``touched_days`` and ``reach`` rows before these.
 
-    Prices well before the earliest change are read only if some asset has to look back that far.
+    Prices well before an asset's first change are shuffled only if it has to look back that far.
     """
-    reach = features.LONG_FRAME_ROWS if table.spec is ASSET_FEATURES else 1
     look_back = timedelta(days=_USUAL_DAYS_PER_ROW * reach)
-    earliest = days.agg(F.min("date")).first()[0] or date.max
-    horizon = max(earliest, date.min + 2 * look_back) - look_back
-    recent = prices(horizon, None)
-    touched = incremental.touched_assets(days, recent, reach)
-    histories = recent.join(touched, "asset_id")
-    if not touched.where("looks_back").isEmpty():
-        older = prices(None, horizon - timedelta(days=1))
-        histories = histories.union(older.join(touched.where("looks_back"), "asset_id"))
-    reached = _fact_rows(table.spec, incremental.with_reached(histories, reach), sentiment).where("reached")
-    stored = table.replaced_by(table.periods_of(revised_dates))
-    revised = incremental.with_revised_sentiment(stored, sentiment, revised_dates)
-    preferred = top_per_group(union_all([reached, revised]), ASSET_DAY, 1, F.desc_nulls_last("reached"))
-    return preferred.select(table.spec.stored_schema.names)
+    ends = days.agg(F.min("date"), F.max("date")).first()
+    earliest, latest = (max(day or date.max, date.min + 2 * look_back) - look_back for day in ends)
+    histories = sieve.near(prices(earliest, None), days, look_back.days, math.inf)
+    touched = incremental.touched_assets(days, histories, reach)
+    looking_back = touched.where("looks_back").select("asset_id", F.array_min("touched_days").alias("date"))
+    if not looking_back.isEmpty():
+        skipped = sieve.apart(prices(earliest, latest), days, look_back.days, math.inf)
+        older = prices(None, earliest - timedelta(days=1)).union(skipped)
+        histories = histories.union(sieve.near(older, looking_back, math.inf, math.inf))
+    return histories.join(touched, "asset_id")
+
+
+def _renewed_rows(
+    table: Table,
+    days: DataFrame,
+    revised_dates: DataFrame,
+    prices: PricesBetween,
+    sentiment: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``store`` the rows of a fact that the changed keys ``days`` reach, and those whose sentiment was revised."""
+    reach = features.LONG_FRAME_ROWS if table.spec is ASSET_FEATURES else 1
+    rows = _fact_rows(table.spec, incremental.with_reached(_histories(days, prices, reach), reach), sentiment)
+    reached = store(rows.where("reached").to(table.spec.stored_schema))
+    if not (periods := table.periods_of(revised_dates)):
+        return reached
+    revised = incremental.with_revised_sentiment(table.replaced_by(periods), sentiment, revised_dates)
+    renewed = reached.join(F.broadcast(revised_dates), "date", "left_semi")
+    return reached.unionByName(store(revised.join(renewed, list(ASSET_DAY), "left_anti")))
 
 
 def _exchange_rows(table: Table, days: DataFrame, affected: DataFrame, marks: Marks) -> None:
     """Take the keys ``days`` out of a fact and upsert ``affected``, rewriting only the periods that these fall in."""
     keys = days.select(*ASSET_DAY).union(affected.select(*ASSET_DAY))
     periods = table.periods_of(keys)
-    kept = table.replaced_by(periods).join(keys, list(ASSET_DAY), "left_anti")
-    written = table.replace_periods(periods, kept.union(affected.select(kept.columns)), marks)
+    kept = sieve.without(table.replaced_by(periods), keys)
+    written = table.replace_periods(periods, kept.union(affected.select(kept.columns)), marks, compact=False)
     log.info("%s: %d rows rewritten", table.spec.name, written.row_count)

@@ -19,7 +19,7 @@ from tidemark.functions.times import period_name
 from tidemark.operators.frames import tagged, union_all
 from tidemark.schemas import declare
 from tidemark.session import run_together
-from tidemark.sources.files import Files
+from tidemark.sources.files import Files, table_writer
 from tidemark.sources.lake import DIM_ASSET, FACT_MARKET_DAILY, MART_VOLATILITY, STG_PRICES, STG_SENTIMENT, Lake
 from tidemark.sources.tables import PERIOD, Marks, TableSpec
 
@@ -98,9 +98,9 @@ def _write(lake: Lake, spec: TableSpec, folder: str, months: set[str] | None) ->
     else:
         stored = lake.table(spec).read(bookkeeping=True)
         rows = stored.where(F.substring(PERIOD, 1, _MONTH_LENGTH).isin(months)).select(spec.schema.names)
-    writer = rows.write
+    writer = table_writer(rows)
     if spec in _BY_MONTH:
-        writer = rows.withColumn(_MONTH, period_name(F.col("date"), _MONTH)).write.partitionBy(_MONTH)
+        writer = table_writer(rows.withColumn(_MONTH, period_name(F.col("date"), _MONTH))).partitionBy(_MONTH)
     writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(folder, mode="overwrite")
 
 

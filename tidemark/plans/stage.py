@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas, scratch
 from tidemark.functions.times import moment
-from tidemark.operators import deliveries, incremental, staging, trades
+from tidemark.operators import deliveries, incremental, sieve, staging, trades
 from tidemark.quality import lineage
 from tidemark.schemas import declare
 from tidemark.session import run_together
@@ -113,16 +113,23 @@ def _offered(lake: Lake, raw: DataFrame, now: datetime) -> DataFrame:
 
 def _merge(table: Table, offered: DataFrame, periods: Collection[str], marks: Marks | None) -> Written:
     merged = staging.winners(table.replaced_by(periods).union(offered), (*staging.PRICE_PRECEDENCE, "_processed_at"))
-    return table.replace_periods(periods, merged, marks)
+    return table.replace_periods(periods, merged, marks, compact=False)
 
 
 def merge_prices(lake: Lake, raw: DataFrame, now: datetime, marks: Marks | None = None) -> Written:
-    """Let deliveries compete with the stored rows. Only the periods in which one of them prevails are rewritten."""
+    """Let deliveries compete with the stored rows. Only the periods in which one of them prevails are rewritten.
+
+    Stored rows far from any delivery are copied without a shuffle.
+    """
     table, offered = lake.table(STG_PRICES), _offered(lake, raw, now)
     if not table.state().periods:
         return _merge(table, offered, (), marks)
-    with scratch.temporarily(staging.prevailing(offered, table.replaced_by(table.periods_of(offered)))) as prevailing:
-        return _merge(table, prevailing, table.periods_of(prevailing), marks)
+    rivals = sieve.near(table.replaced_by(table.periods_of(offered)), offered)
+    with scratch.temporarily(staging.prevailing(offered, rivals)) as prevailing:
+        periods = table.periods_of(prevailing.where("changed"))
+        contested = prevailing.where(table.period().isin(periods)).drop("changed")
+        merged = sieve.apart(table.replaced_by(periods), offered).unionByName(contested)
+        return table.replace_periods(periods, merged, marks, compact=False)
 
 
 def catch_up(lake: Lake, now: datetime) -> None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,44 +11,53 @@ from pyspark.sql import functions as F
 
 from tidemark import scratch
 from tidemark.operators import curated, features, staging
+from tidemark.operators.frames import union_all
 from tidemark.plans import curate, layers, stage
 from tidemark.session import run_together
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import RAW, RAW_PRICES, RAW_SENTIMENT, Lake
 from tidemark.sources.tables import PERIOD, VERSION, Log, Marks, State, Table, TableSpec, Written
 
+# Picks the rows of one load out of a RAW input.
+Part = Callable[[DataFrame], DataFrame]
+
 
 class _InputLog(Log):
-    """An input table read in place as the only version of a RAW table."""
+    """An input table read in place as a RAW table that has a version for each of its ``loads``."""
 
-    def __init__(self, inputs: Inputs, spec: TableSpec) -> None:
+    def __init__(self, inputs: Inputs, spec: TableSpec, loads: Sequence[Part]) -> None:
         super().__init__(inputs.spark, inputs.path(spec.name), spec, on_change=lambda: None)
-        self._inputs = inputs
+        self._inputs, self._loads = inputs, loads
 
     def state(self) -> State:
-        return State(version=1, append_only=True)
+        return State(version=len(self._loads), append_only=True)
 
     def read(self, *, bookkeeping: bool = False) -> DataFrame:
-        return self._current() if bookkeeping else self._inputs.read(self.spec.name)
+        return self._current() if bookkeeping else union_all(self._parts(self._inputs.read(self.spec.name)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._inputs.stream(self.spec.name, files_per_batch)
+        return union_all(self._parts(self._inputs.stream(self.spec.name, files_per_batch)))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
         raise PermissionError(f"{self.path} is an input and is only read")
 
     def _current(self) -> DataFrame:
-        return self.read().withColumns({VERSION: F.lit(1), PERIOD: self.period()})
+        versions = enumerate(self._parts(self._inputs.read(self.spec.name)), 1)
+        return union_all(rows.withColumns({VERSION: F.lit(number), PERIOD: self.period()}) for number, rows in versions)
+
+    def _parts(self, rows: DataFrame) -> list[DataFrame]:
+        return [part(rows) for part in self._loads]
 
 
 @dataclass(frozen=True)
 class _LakeOverInputs(Lake):
     folder: str
     file_format: str
+    loads: Sequence[Part] = (lambda raw: raw,)
 
     def table(self, spec: TableSpec) -> Table | Log:
         inputs = Inputs(self.spark, self.folder, self.file_format)
-        return _InputLog(inputs, spec) if spec.layer == RAW else super().table(spec)
+        return _InputLog(inputs, spec, self.loads) if spec.layer == RAW else super().table(spec)
 
 
 class MarketData(Inputs):
@@ -97,7 +106,7 @@ class MarketData(Inputs):
         layers.import_history(lake, self)
         return lake
 
-    def load_into(self, lake: Lake, part: Callable[[DataFrame], DataFrame]) -> None:
+    def load_into(self, lake: Lake, part: Part) -> None:
         """Append a ``part`` of both RAW inputs to the lake, as one of the loads that brought them."""
 
         def append(spec: TableSpec) -> None:
@@ -109,6 +118,11 @@ class MarketData(Inputs):
         """A new lake that reads the inputs' RAW tables where they lie, for jobs that only read them."""
         return _LakeOverInputs(self.spark, scratch.new_folder(self.spark, "lake"), self.folder, self.file_format)
 
+    def lake_after_each(self, *loads: Part) -> Iterator[Lake]:
+        """One ``lake_over_inputs``, as it stands each time that its RAW tables have gained another of the ``loads``."""
+        lake = self.lake_over_inputs()
+        return (replace(lake, loads=loads[: done + 1]) for done in range(len(loads)))
+
     def built_lake(self, now: datetime, *, per_label: bool = False) -> Lake:
         """A lake over the inputs whose staged and curated layers have been built."""
         lake = self.lake_over_inputs()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,12 +117,11 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, folder: str, last_merge: datetime = defaults.LAST_MERGE) -> DataFrame:
     """Publish the tables as of ``last_merge`` and after merging the rest, and total what readers see each time."""
-    data = MarketData(spark, folder)
-    lake, location = data.new_lake(), scratch.new_folder(spark, "published")
+    data, location = MarketData(spark, folder), scratch.new_folder(spark, "published")
     publication = publish.Publication(location, database=f"published_{uuid.uuid4().hex}")
+    loads = [partial(part, time=last_merge) for part in (deliveries.before, deliveries.since)]
     totals = []
-    for run, part in enumerate((deliveries.before, deliveries.since), 1):
-        data.load_into(lake, lambda raw: part(raw, last_merge))
+    for run, lake in enumerate(data.lake_after_each(*loads), 1):
         stage.catch_up(lake, utc_now())
         curate.catch_up(lake, utc_now())
         publish.publish(lake, publication)

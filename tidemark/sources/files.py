@@ -11,6 +11,11 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**plain)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """``parquet_writer`` for files that are kept. Zstandard shrinks prices, which Snappy leaves nearly as they are."""
+    return parquet_writer(rows).option("compression", "zstd")
+
+
 class Files:
     """The file system that holds ``location``."""
 

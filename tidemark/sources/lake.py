@@ -124,10 +124,13 @@ class Lake:
             self._registered[name]().createOrReplaceTempView(name)
 
 
+def _mart(lake: Lake) -> DataFrame:
+    fact = curated.fact_by_asset(lake.table(FACT_MARKET_DAILY).read(bookkeeping=True))
+    return curated.mart_view(fact, lake.read(DIM_ASSET))
+
+
 # A view is listed in its layer like a table but holds no files: each read computes it from the current tables.
-_VIEWS: dict[str, Callable[[Lake], DataFrame]] = {
-    MART_VOLATILITY.name: lambda lake: curated.mart_view(lake.read(FACT_MARKET_DAILY), lake.read(DIM_ASSET)),
-}
+_VIEWS: dict[str, Callable[[Lake], DataFrame]] = {MART_VOLATILITY.name: _mart}
 _VIEW_BUILT_ON = {
     STG_PRICES.name: "stg_market_prices",
     STG_SENTIMENT.name: "stg_market_sentiment",

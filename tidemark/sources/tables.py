@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.times import Unit, period_name
 from tidemark.operators.frames import empty_frame
 from tidemark.schemas import declare
-from tidemark.sources.files import Files, parquet_writer
+from tidemark.sources.files import Files, table_writer
 
 Marks = Mapping[str, int]
 
@@ -166,7 +166,7 @@ class Versioned:
         rows = rows.withColumn(PERIOD, self._period(self._unit(base)))
         if gather and self.spec.partitioning:
             rows = rows.hint("rebalance", PERIOD)
-        parquet_writer(rows.observe(counter, F.count("*").alias("rows"))).partitionBy(PERIOD).save(draft)
+        table_writer(rows.observe(counter, F.count("*").alias("rows"))).partitionBy(PERIOD).save(draft)
         periods = [name.partition("=")[2] for name in self._files.names_in(draft) if name.startswith(PERIOD)]
         paths = [f"{self.path}/{VERSION}={base.version + 1}"] if periods else []
         return draft, periods, Written(lambda: self._scan(paths).select(stored.names), counter.get["rows"])
@@ -235,13 +235,16 @@ class Table(Versioned):
         self._publish(draft, replace(base, periods=dict.fromkeys(periods, base.version + 1)), marks)
         return written
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Written:
+    def replace_periods(
+        self, periods: Collection[str], rows: DataFrame, marks: Marks | None = None, *, compact: bool = True
+    ) -> Written:
         """Make ``rows`` the whole content of ``periods`` and set ``marks`` in one step.
 
-        Rows may also open new periods, but none may fall in a stored one that was not named.
+        Rows may also open new periods, but none may fall in a stored one that was not named. Without ``compact``,
+        months are written unshuffled, as by ``replace``.
         """
         current = self.state()
-        draft, filled, written = self._write(rows, current, gather=True)
+        draft, filled, written = self._write(rows, current, gather=compact or self._unit(current) != "month")
         kept = {name: version for name, version in current.periods.items() if name not in periods}
         if strays := kept.keys() & filled:
             raise ValueError(f"rows for {self.spec.name} fall outside the replaced periods: {sorted(strays)}")
