@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import NOON, closes, day, write_inputs
 from tests.measuring import measured
+from tidemark.operators import point_in_time
 from tidemark.plans import checks, curate
 from tidemark.queries import analysis, checking, loading, marts, panels, staged
 from tidemark.queries.market_data import MarketData
@@ -73,6 +74,13 @@ def test_choosing_an_asset_narrows_the_mart_before_any_shuffle(spark, messy_fold
     assert plan.index("partial_max") < plan.index("chosen")
 
 
+def test_the_frames_of_the_feature_history_are_reduced_without_being_sorted(spark, messy_folder, plan_of):
+    data = MarketData(spark, messy_folder)
+    plan = plan_of(point_in_time.feature_history(data.raw_prices(), data.raw_sentiment(), data.closes()))
+    reduction = plan.index("partial_stddev_samp")
+    assert not re.search("Sort|Window|Exchange", plan[reduction : plan.index("Generate", reduction)])
+
+
 @pytest.fixture(scope="module")
 def plain_folder(tmp_path_factory) -> str:
     rows = [row for asset in range(ROWS // 100) for row in closes(f"a{asset}", range(1, 101))]

@@ -60,14 +60,20 @@ def _reigns(valid: DataFrame, keys: list[str], precedence: tuple[str, ...], cut:
     return best_per_key(dated, [*keys, "since"], precedence).withColumn("until", F.lead("since").over(later))
 
 
+def _covers(since: Column, until: Column, morning: Column) -> Column:
+    return (since <= morning) & F.coalesce(morning < until, F.lit(True))
+
+
 def _in_reign(morning: Column) -> Column:
-    return (F.col("since") <= morning) & F.coalesce(morning < F.col("until"), F.lit(True))
+    return _covers(F.col("since"), F.col("until"), morning)
 
 
 def _frames(closes: DataFrame) -> DataFrame:
-    """For each morning ``since`` on which an asset changes: its known closes, but hardly any beyond a frame's reach.
+    """For each morning ``since`` on which an asset changes: a frame of its known closes, by ``age`` from 1.
 
     A day is out of reach once the days that fill a frame after it, and the one for the first return, are all known.
+    Frames are cut from one list per asset, which the calendar bounds. They hold many times the rows of the input, so
+    they come out in order and with each ``previous`` close, and no task has to sort or keep them.
     """
     days = closes.groupBy(*ASSET_DAY).agg(
         F.min("since").alias("first_known"), F.collect_list(F.struct("since", "until", "close")).alias("reigns")
@@ -75,24 +81,33 @@ def _frames(closes: DataFrame) -> DataFrame:
     following = features.asset_history().rowsBetween(1, features.LONG_FRAME_ROWS + 1)
     passed = F.when(F.count("*").over(following) > features.LONG_FRAME_ROWS, F.max("first_known").over(following))
     reigns = days.withColumn("passed", passed).select(*ASSET_DAY, "passed", F.inline("reigns"))
-    reigns = reigns.withColumns(
-        {"until": F.least("until", "passed"), "changes": F.collect_set("since").over(Window.partitionBy("asset_id"))}
+    reigns = reigns.withColumn("until", F.least("until", "passed"))
+    within_reach = F.when(_in_reign(F.col("since")), F.struct("date", "since", "until", "close"))
+    assets = reigns.groupBy("asset_id").agg(
+        F.collect_set("since").alias("changes"), F.sort_array(F.collect_list(within_reach), asc=False).alias("reigns")
     )
-    return reigns.select(*ASSET_DAY, "close", F.explode(F.filter("changes", _in_reign)).alias("since"))
+
+    def frame(morning: Column) -> Column:
+        known = F.filter("reigns", lambda reign: _covers(reign.since, reign.until, morning))
+        return F.struct(morning.alias("since"), F.slice(known, 1, features.LONG_FRAME_ROWS + 1).alias("frame"))
+
+    frames = assets.select("asset_id", F.inline(F.transform("changes", frame)))
+    aged = frames.withColumn("age", F.explode(F.sequence(F.lit(1), F.size("frame"))))
+    day, before = F.get("frame", F.col("age") - 1), F.get("frame", "age")
+    values = {"date": day["date"], "close": day["close"], "previous": before["close"]}
+    return aged.withColumns(values).drop("frame")
 
 
 def _figures(frames: DataFrame) -> DataFrame:
     """The latest day of each frame with its return and rolling risk."""
-    backwards = Window.partitionBy("asset_id", "since").orderBy(F.desc("date"))
     close, age = F.col("close"), F.col("age")
-    ranked = frames.withColumns({"age": F.row_number().over(backwards), "previous": F.lead(close).over(backwards)})
 
     def within(rows: int, value: Column) -> Column:
         return F.when(age <= rows, value)
 
     log_return = market.log_return(close, F.col("previous"))
     latest_close, peak = F.max(within(1, close)), F.max(within(features.LONG_FRAME_ROWS, close))
-    figures = ranked.groupBy("asset_id", "since").agg(
+    figures = frames.groupBy("asset_id", "since").agg(
         F.max("date").alias("date"),
         latest_close.alias("close"),
         F.max(within(1, market.simple_return(close, F.col("previous")))).alias("return_1d"),
