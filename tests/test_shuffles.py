@@ -6,11 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.made_up import NOON, closes, day, frame, price
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.made_up import NOON, closes, day, frame, price, write_inputs
 from tests.measuring import measured
 from tidemark.operators import curated, incremental, sieve, staging
 from tidemark.plans import curate, stage
+from tidemark.queries import streams
 from tidemark.schemas import ASSET_DAY
 from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES
 
@@ -49,3 +50,14 @@ def test_swapped_values_moved_nulls_and_one_sided_days_count_as_changed(spark):
     built = [*closes("swap", [2, 1, 3]), price("null", high=1.0), price("removed"), price("same")]
     changed = incremental.changed_days(frame(spark, "raw_prices", staged), frame(spark, "raw_prices", built))
     assert_same_rows(changed, [("swap", day(1)), *((asset, day(0)) for asset in ("swap", "null", "added", "removed"))])
+
+
+def table_sized(counts: list[int]) -> int:
+    return sum(count >= len(HISTORY) / 2 for count in counts)
+
+
+def test_the_streamed_mart_shuffles_neither_to_copy_raw_nor_to_name_its_batches(scattered, tmp_path):
+    folder = write_inputs(tmp_path, raw_prices=HISTORY)
+    with measured(scattered) as work:
+        assert_matches_sql(streams.stream_landing_to_mart(scattered, folder), "stream_landing_to_mart", folder)
+    assert table_sized(work.shuffled) == len(["staging", "staged by day", "returns", "fact by day", "mart"])

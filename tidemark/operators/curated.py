@@ -86,6 +86,17 @@ def mart_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return labelled_mart(features.with_rolling_risk(fact), dimension)
 
 
+def with_batch_ids(mart: DataFrame, prices: DataFrame) -> DataFrame:
+    """The mart's rows with the ``_batch_id`` of their staged ``prices``.
+
+    The ids travel as one map per asset, which the calendar bounds, so the mart stays where its windows have put it.
+    """
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", "_batch_id")))
+    batches = prices.where(F.isnotnull("date")).groupBy("asset_id").agg(by_day.alias("batches"))
+    staged = mart.join(batches, "asset_id").where(F.map_contains_key("batches", F.col("date")))
+    return staged.select(*mart.columns, F.element_at("batches", F.col("date")).alias("_batch_id"))
+
+
 def with_current_labels(prices: DataFrame) -> DataFrame:
     """Give all of an asset's rows the labels of its latest. This shares the features' sorted pass and needs no join."""
     return prices.withColumns({name: F.last(name).over(features.whole_history()) for name in ("symbol", "name")})

@@ -27,7 +27,7 @@ def import_history(lake: Lake, inputs: Inputs, specs: Sequence[TableSpec] = (RAW
         table, path = lake.table(spec), inputs.path(spec.name)
         source = Files(lake.spark, path).absolute(path)
         if source not in table.state().marks:
-            table.append(inputs.read(spec.name), {source: 1})
+            table.append(inputs.read(spec.name), {source: 1}, compact=False)
 
 
 def _row_counts(lake: Lake, specs: Sequence[TableSpec]) -> DataFrame:

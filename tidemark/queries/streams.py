@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.operators import curated
 from tidemark.queries.market_data import MarketData
 from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES, STG_PRICES
 from tidemark.streaming import landing, prices, regimes, sentiment, trades
@@ -75,5 +76,4 @@ def stream_landing_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     data = MarketData(spark, folder)
     lake = data.loaded_lake()
     landing.landing_to_mart(lake, data)
-    batches = lake.read(STG_PRICES).select(*schemas.ASSET_DAY, "_batch_id")
-    return lake.read(MART_VOLATILITY).join(batches, list(schemas.ASSET_DAY)).select(*schemas.MART.names, "_batch_id")
+    return curated.with_batch_ids(lake.read(MART_VOLATILITY), lake.read(STG_PRICES))

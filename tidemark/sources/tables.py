@@ -202,10 +202,13 @@ class Log(Versioned):
         reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", True)
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(self.path)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Add rows and set ``marks`` in one step."""
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, compact: bool = True) -> Written:
+        """Add rows and set ``marks`` in one step.
+
+        Without ``compact`` nothing is shuffled and each task writes its own files, which suits a copy of large ones.
+        """
         current = self.state()
-        draft, periods, written = self._write(rows, current, gather=True)
+        draft, periods, written = self._write(rows, current, gather=compact)
         if periods or marks or current.version == 0:
             self._publish(draft, current, marks)
         else:
