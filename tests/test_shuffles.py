@@ -11,7 +11,7 @@ from tests.made_up import NOON, closes, day, frame, price, write_inputs
 from tests.measuring import measured
 from tidemark.operators import curated, incremental, sieve, staging
 from tidemark.plans import curate, stage
-from tidemark.queries import streams
+from tidemark.queries import staged, streams
 from tidemark.schemas import ASSET_DAY
 from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES
 
@@ -46,9 +46,9 @@ def test_the_sieve_is_exact_also_when_assets_share_a_slot(spark, monkeypatch, sl
 
 
 def test_swapped_values_moved_nulls_and_one_sided_days_count_as_changed(spark):
-    staged = [*closes("swap", [1, 2, 3]), price("null", open=1.0), price("added"), price("same")]
+    prices = [*closes("swap", [1, 2, 3]), price("null", open=1.0), price("added"), price("same")]
     built = [*closes("swap", [2, 1, 3]), price("null", high=1.0), price("removed"), price("same")]
-    changed = incremental.changed_days(frame(spark, "raw_prices", staged), frame(spark, "raw_prices", built))
+    changed = incremental.changed_days(frame(spark, "raw_prices", prices), frame(spark, "raw_prices", built))
     assert_same_rows(changed, [("swap", day(1)), *((asset, day(0)) for asset in ("swap", "null", "added", "removed"))])
 
 
@@ -61,3 +61,14 @@ def test_the_streamed_mart_shuffles_neither_to_copy_raw_nor_to_name_its_batches(
     with measured(scattered) as work:
         assert_matches_sql(streams.stream_landing_to_mart(scattered, folder), "stream_landing_to_mart", folder)
     assert table_sized(work.shuffled) == len(["staging", "staged by day", "returns", "fact by day", "mart"])
+
+
+def test_a_recovery_shuffles_whole_tables_only_to_build_and_to_judge(scattered, tmp_path):
+    folder = write_inputs(tmp_path, raw_prices=HISTORY + closes("a1", range(200, 220, 2), **RESTATED))
+    with measured(scattered) as work:
+        repaired = staged.faulty_batch_recovery(scattered, folder)
+        assert_matches_sql(repaired, "faulty_batch_recovery", folder)
+    assert repaired.where("withdrawn_batch_id = 'b2'").count() == 10
+    whole = ["staging", "fact", "wide fact", "offers", "their order", "ratios"]
+    assert sum(count >= len(HISTORY) for count in work.shuffled) == len(whole)
+    assert table_sized(work.shuffled) == len([*whole, "keys of the repaired month, for the dimension"])

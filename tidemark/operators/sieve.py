@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.frames import union_all
 from tidemark.schemas import ASSET_DAY
 
 SLOTS = 1 << 20
@@ -31,6 +32,11 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return apart(rows, keys).unionByName(others)
 
 
+def left_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with the other columns of ``keys`` where asset and date match, and with nulls elsewhere."""
+    return union_all([near(rows, keys).join(keys, list(ASSET_DAY), "left"), apart(rows, keys)])
+
+
 def _sifted(rows: DataFrame, keys: DataFrame, before: float, after: float, how: str) -> DataFrame:
     slot, day = F.pmod(F.xxhash64("asset_id"), F.lit(SLOTS)), F.unix_date("date").cast("bigint")
     spans = keys.groupBy(slot.alias("_slot")).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))

@@ -194,7 +194,8 @@ def roll_back_batches(lake: Lake, batch_ids: Collection[str], now: datetime) ->
             rollbacks.append(changes, dict.fromkeys(unrecorded, 1))
         if periods := table.periods_of(withdrawn):
             kept = deliveries.without_batches(table.replaced_by(periods), batch_ids)
-            table.replace_periods(periods, kept.unionByName(restored.withColumn("_processed_at", moment(now))))
+            repaired = kept.unionByName(restored.withColumn("_processed_at", moment(now)))
+            table.replace_periods(periods, repaired, compact=False)
     changes = rollbacks.read(bookkeeping=True).select(ROLLBACKS.stored_schema.names)
     return changes.where(F.col("withdrawn_batch_id").isin(*batch_ids))
 

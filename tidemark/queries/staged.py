@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.market import finite_or_null
 from tidemark.functions.times import utc_now
-from tidemark.operators import deliveries, staging
+from tidemark.operators import deliveries, sieve, staging
 from tidemark.plans import curate, recovery, stage
 from tidemark.quality import lineage
 from tidemark.queries import defaults
@@ -86,7 +86,7 @@ def faulty_batch_recovery(spark: SparkSession, folder: str) -> DataFrame:
     lake.table(ASSET_FEATURES).create()
     curate.catch_up(lake, now)
     repairs = recovery.recover(lake, now).select(*schemas.ASSET_DAY, "withdrawn_batch_id", "shift")
-    return lake.read(ASSET_FEATURES).join(repairs, list(schemas.ASSET_DAY), "left")
+    return sieve.left_join(lake.read(ASSET_FEATURES), repairs)
 
 
 def screen_trades(spark: SparkSession, folder: str) -> DataFrame:
