@@ -11,7 +11,7 @@ from tests.made_up import NOON, closes, day, frame, price, write_inputs
 from tests.measuring import measured
 from tidemark.operators import curated, incremental, sieve, staging
 from tidemark.plans import curate, stage
-from tidemark.queries import staged, streams
+from tidemark.queries import loading, staged, streams
 from tidemark.schemas import ASSET_DAY
 from tidemark.sources.lake import MART_VOLATILITY, RAW_PRICES
 
@@ -72,3 +72,10 @@ def test_a_recovery_shuffles_whole_tables_only_to_build_and_to_judge(scattered,
     whole = ["staging", "fact", "wide fact", "offers", "their order", "ratios"]
     assert sum(count >= len(HISTORY) for count in work.shuffled) == len(whole)
     assert table_sized(work.shuffled) == len([*whole, "keys of the repaired month, for the dimension"])
+
+
+def test_loading_and_exporting_raw_shuffles_nothing(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_prices=[*HISTORY, price(_ingested_at=NOON + timedelta(days=70))])
+    with measured(spark) as work:
+        assert_matches_sql(loading.export_raw_csv(spark, folder), "export_raw_csv", folder)
+    assert sum(work.shuffled) == 0

@@ -38,7 +38,7 @@ class _InputLog(Log):
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return union_all(self._parts(self._inputs.stream(self.spec.name, files_per_batch)))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, compact: bool = True) -> Written:
         raise PermissionError(f"{self.path} is an input and is only read")
 
     def _current(self) -> DataFrame:
@@ -110,7 +110,7 @@ class MarketData(Inputs):
         """Append a ``part`` of both RAW inputs to the lake, as one of the loads that brought them."""
 
         def append(spec: TableSpec) -> None:
-            lake.table(spec).append(part(self.read(spec.name)))
+            lake.table(spec).append(part(self.read(spec.name)), compact=False)
 
         run_together(self.spark, lambda: append(RAW_PRICES), lambda: append(RAW_SENTIMENT))
 
